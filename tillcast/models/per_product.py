@@ -54,7 +54,7 @@ def _for_each_product(function: Callable[..., Any], result_type: str) -> Callabl
         with np.errstate(over="raise", divide="raise", invalid="raise"):
             return pa.array([attempt(*cells) for cells in zip(*map(_cells, columns))], arrow_type)
 
-    return F.arrow_udf(per_product, result_type, F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(per_product, result_type)
 
 
 class ProductForecaster(ABC):

@@ -55,8 +55,7 @@ def screen_lines(lines: DataFrame, service_codes: DataFrame) -> DataFrame:
     Both the clean lines and the audit follow from this, so a job that needs both shuffles once.
     """
     distinct = normalise_ids(lines).groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
-    services = service_codes.select(F.col("stock_code").alias("service_code"))
-    is_service = services.where(F.col("service_code") == F.col("stock_code").outer()).exists()
+    is_service = F.col("stock_code").isin(service_codes.select("stock_code"))
     verdicts = [F.when(~passes, name) for name, passes in _line_rules().items()]
     return distinct.withColumn("removed_by", F.coalesce(*verdicts, F.when(is_service, SERVICE_CODE_RULE)))
 
