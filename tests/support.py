@@ -3,18 +3,23 @@
 import csv
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillcast.settings import TRAINING_CUTOFF
+from tillcast.settings import MIN_ACTIVE_DAYS, TRAINING_CUTOFF
 from tillcast.sources import schemas
+from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.tables import as_struct
 
 NAN, INF = float("nan"), float("inf")
@@ -115,3 +120,56 @@ def json_records(folder: str) -> list[dict]:
 def file_stamps(folder: str) -> dict[str, int]:
     """When each file under a folder was last written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def series_of(data_dir: str, cutoff: date = TRAINING_CUTOFF) -> dict[str, list[tuple[date, int]]]:
+    """Each product's days and demand up to ``cutoff``, in order."""
+    histories = defaultdict(list)
+    for day, stock_code, _, units in sorted(table_rows(data_dir, "demand_history")):
+        if day <= cutoff:
+            histories[stock_code].append((day, units))
+    return dict(histories)
+
+
+def eligible_products(data_dir: str) -> set[str]:
+    everything = series_of(data_dir, date.max)
+    return {code for code, rows in everything.items() if sum(units > 0 for _, units in rows) >= MIN_ACTIVE_DAYS}
+
+
+def with_other_holdout(data_dir: str, folder: Path) -> str:
+    """A copy of the demand tables in which every sale after the cutoff is far larger."""
+    rows = table_rows(data_dir, "demand_history")
+    changed = [(day, code, name, units * 50 if day > TRAINING_CUTOFF else units) for day, code, name, units in rows]
+    return write_tables(folder, demand_history=changed[::-1], shop_holidays=table_rows(data_dir, "shop_holidays"))
+
+
+def beats_last_value(forecast: pd.DataFrame, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> bool:
+    """Whether a forecast's overall absolute error is below that of repeating each product's last value."""
+    actual = {(code, day): units for day, code, _, units in table_rows(data_dir, "demand_history")}
+    last = {code: rows[-1][1] for code, rows in series_of(data_dir, cutoff).items()}
+    scored = [row for row in forecast.itertuples() if (row.stock_code, row.forecast_date) in actual]
+    error = sum(abs(actual[row.stock_code, row.forecast_date] - row.predicted_demand) for row in scored)
+    return error < sum(abs(actual[row.stock_code, row.forecast_date] - last[row.stock_code]) for row in scored)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_at(output: str) -> Iterator[None]:
+    """Expect the block to be stopped just before it writes an output whose name contains ``output``."""
+
+    def guarded(write):
+        def checked(folder, name, *arguments, **options):
+            if output in name:
+                raise Stopped(f"stopped before {name}")
+            return write(folder, name, *arguments, **options)
+
+        return checked
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("write_table", "write_csv", "write_json"):
+            patch.setattr(OutputFolder, method, guarded(getattr(OutputFolder, method)))
+        with pytest.raises(Exception, match="stopped before"):
+            yield

@@ -50,7 +50,7 @@ def accumulate(counts: DataFrame, keys: Sequence[str], measures: Sequence[str])
 
     Running sums are taken in two levels: within narrow bands of values, all bands in parallel, and
     across the bands' totals. The range of doubles limits the number of bands, however many rows
-    there are.
+    there are. Both levels read ``counts``, so it should be checkpointed.
     """
     banded = counts.withColumn("band", _band(F.col("value")))
     band_keys = [*keys, "band"]

@@ -10,6 +10,7 @@ from tillcast.functions.statistics import ks_p_value, mean_shift_pct
 from tillcast.operators.distributions import accumulate, accumulate_small_groups
 from tillcast.operators.features import demand_feature_names, lag_and_rolling
 from tillcast.operators.predictions import usable
+from tillcast.session import checkpoint
 from tillcast.settings import MonitoringPeriods
 
 REFERENCE, CURRENT = PERIODS = ("reference", "current")
@@ -27,8 +28,6 @@ SIGNIFICANCE = 0.05
 # Scores are in reference deviations; a constant reference counts as deviating by this much.
 MIN_DEVIATION = 0.001
 
-_MEASURES = ("reference_rows", "current_rows", "reference_mass")
-
 
 def _in(period: str) -> Column:
     return F.col("period_name") == period
@@ -52,18 +51,16 @@ def split_periods(demand: DataFrame, periods: MonitoringPeriods) -> tuple[DataFr
     )
 
 
-def monitored_features(demand: DataFrame, periods: MonitoringPeriods) -> DataFrame:
-    """The monitored features of both periods, with zero wherever one is undefined or not finite.
-
-    Features are built before the periods are cut, so a period's first rows look back beyond it.
-    """
+def _features_in_periods(demand: DataFrame, periods: MonitoringPeriods) -> DataFrame:
+    """Features are built before the periods are cut, so a period's first rows look back beyond it."""
     seen = demand.where(F.col("demand_date") <= periods.current_end).select("stock_code", "demand_date", "demand")
-    return in_periods(lag_and_rolling(seen), periods).select(
-        "period_name",
-        "stock_code",
-        "demand_date",
-        *(or_zero(finite_or_null(name)).alias(name) for name in MONITORED_FEATURES),
-    )
+    return in_periods(lag_and_rolling(seen).drop("trend_index"), periods)
+
+
+def monitored_features(demand: DataFrame, periods: MonitoringPeriods) -> DataFrame:
+    """The monitored features of both periods. Undefined features, and demand that is not finite, count as zero."""
+    features = _features_in_periods(demand.withColumn("demand", or_zero(finite_or_null("demand"))), periods)
+    return features.withColumns({name: or_zero(name) for name in MONITORED_FEATURES})
 
 
 def feature_values(dataset: DataFrame, features: Sequence[str] = MONITORED_FEATURES) -> DataFrame:
@@ -84,6 +81,32 @@ def _curve_gap() -> Column:
     return F.abs(reference - current)
 
 
+def _curves(counts: DataFrame, key: str, small_groups: bool = False) -> DataFrame:
+    """Value counts with their running and total sums, which is all that the statistics below need."""
+    masses = {f"{period}_mass": F.col("value") * F.col(f"{period}_rows") for period in PERIODS}
+    measures = [*(f"{period}_rows" for period in PERIODS), *masses]
+    if small_groups:
+        return accumulate_small_groups(counts.withColumns(masses), [key], measures)
+    return accumulate(checkpoint(counts).withColumns(masses), [key], measures)
+
+
+def _rows(period: str) -> Column:
+    return F.sum(f"{period}_rows")
+
+
+def _mean(period: str) -> Column:
+    return F.try_divide(f"{period}_mass_total", f"{period}_rows_total")
+
+
+def _squared_deviations(period: str) -> Column:
+    return F.sum(F.col(f"{period}_rows") * (F.col("value") - _mean(period)) ** 2)
+
+
+def _sizes_and_means() -> list[Column]:
+    sizes = [_rows(period).alias(f"{period}_rows") for period in PERIODS]
+    return sizes + [F.max(_mean(period)).alias(f"{period}_mean") for period in PERIODS]
+
+
 def score_drift(
     counts: DataFrame, key: str, threshold: float = DRIFT_THRESHOLD, small_groups: bool = False
 ) -> DataFrame:
@@ -92,20 +115,15 @@ def score_drift(
     This is the first Wasserstein distance over every value, unbinned. Set ``small_groups`` where a
     group's distinct values are known to be few, which saves the second level of sums.
     """
-    value = F.col("value")
-    weighted = counts.withColumn("reference_mass", value * F.col("reference_rows"))
-    curves = (accumulate_small_groups if small_groups else accumulate)(weighted, [key], _MEASURES)
-    reference_mean = F.try_divide("reference_mass_total", "reference_rows_total")
-    variance = F.try_divide(F.sum(F.col("reference_rows") * (value - reference_mean) ** 2), F.sum("reference_rows"))
-    area = F.sum(or_zero(F.col("next_value") - value) * _curve_gap())
-    scores = curves.groupBy(key).agg(
-        F.sum("reference_rows").alias("reference_rows"),
-        F.sum("current_rows").alias("current_rows"),
-        F.max(reference_mean).alias("reference_mean"),
-        F.try_divide(F.sum(value * F.col("current_rows")), F.sum("current_rows")).alias("current_mean"),
-        (area / F.greatest(F.sqrt(variance), F.lit(MIN_DEVIATION))).alias("drift_score"),
+    area = F.sum(or_zero(F.col("next_value") - F.col("value")) * _curve_gap())
+    deviation = F.sqrt(F.try_divide(_squared_deviations(REFERENCE), _rows(REFERENCE)))
+    score = area / F.greatest(deviation, F.lit(MIN_DEVIATION))
+    return (
+        _curves(counts, key, small_groups)
+        .groupBy(key)
+        .agg(*_sizes_and_means(), score.alias("drift_score"))
+        .withColumn("drift_detected", or_zero("drift_score") > threshold)
     )
-    return scores.withColumn("drift_detected", or_zero("drift_score") > threshold)
 
 
 def _for_every_feature(results: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -161,30 +179,26 @@ def drift_report(scores: DataFrame, threshold: float = DRIFT_THRESHOLD) -> DataF
     return labelled.orderBy(F.desc("drift_detected"), "drift_score", "feature_name")
 
 
-def _period_statistics(values: DataFrame, key: str) -> DataFrame:
-    statistics = {"rows": F.count, "mean": F.avg, "std": F.stddev_samp}
-    described = values.groupBy(key).agg(
-        *(
-            statistic(F.when(_in(period), F.col("value"))).alias(f"{period}_{label}")
-            for label, statistic in statistics.items()
-            for period in PERIODS
-        )
-    )
-    return described.withColumn("mean_shift_pct", mean_shift_pct(F.col("reference_mean"), F.col("current_mean")))
+def _with_mean_shift(statistics: DataFrame) -> DataFrame:
+    return statistics.withColumn("mean_shift_pct", mean_shift_pct(F.col("reference_mean"), F.col("current_mean")))
 
 
 def shift_statistics(dataset: DataFrame, features: Sequence[str] = MONITORED_FEATURES) -> DataFrame:
     """Each feature's mean and sample deviation in either period, and the shift of its mean."""
-    statistics = _period_statistics(feature_values(dataset, features), "feature_name")
-    return _for_every_feature(statistics.drop("reference_rows", "current_rows"), features)
+    statistics = (
+        statistic(F.when(_in(period), F.col("value"))).alias(f"{period}_{label}")
+        for label, statistic in {"mean": F.avg, "std": F.stddev_samp}.items()
+        for period in PERIODS
+    )
+    described = feature_values(dataset, features).groupBy("feature_name").agg(*statistics)
+    return _with_mean_shift(_for_every_feature(described, features))
 
 
 def undefined_feature_counts(demand: DataFrame, periods: MonitoringPeriods) -> DataFrame:
     """Per period and feature: how many values monitoring had to replace by zero, and why."""
-    seen = demand.where(F.col("demand_date") <= periods.current_end).select("stock_code", "demand_date", "demand")
     is_missing = F.col("value").isNull() | F.isnan("value")
     return (
-        feature_values(in_periods(lag_and_rolling(seen), periods))
+        feature_values(_features_in_periods(demand, periods))
         .groupBy("period_name", "feature_name")
         .agg(
             F.count("*").alias("total_rows"),
@@ -206,23 +220,26 @@ def prediction_tests(
 ) -> DataFrame:
     """Per model: a two-sample Kolmogorov-Smirnov test of its predictions in two backtest windows."""
     compared = predictions.where(F.col("window_name").isin(reference_window, current_window))
-    values = usable(compared.where(F.col("model_name").isNotNull()), "model_name", "window_name").select(
+    values = usable(compared, "model_name", "window_name").select(
         "model_name",
         F.when(F.col("window_name") == reference_window, REFERENCE).otherwise(CURRENT).alias("period_name"),
         F.col("predicted_demand").alias("value"),
     )
-    curves = accumulate(count_values(values, "model_name"), ["model_name"], ["reference_rows", "current_rows"])
-    gaps = curves.groupBy("model_name").agg(F.max(_curve_gap()).alias("ks_statistic"))
+    deviations = (
+        F.sqrt(_squared_deviations(period) / F.greatest(_rows(period) - 1, F.lit(1))).alias(f"{period}_std")
+        for period in PERIODS
+    )
+    described = (
+        _curves(count_values(values, "model_name"), "model_name")
+        .groupBy("model_name")
+        .agg(*_sizes_and_means(), *deviations, F.max(_curve_gap()).alias("widest_gap"))
+    )
     models = (
-        predictions.select("model_name")
-        .distinct()
-        .join(_period_statistics(values, "model_name"), "model_name", "left")
-        .join(gaps, "model_name", "left")
-        .fillna({"reference_rows": 0, "current_rows": 0, "ks_statistic": 0.0})
-        .withColumns(
-            {f"{period}_std": F.when(F.col(f"{period}_rows") > 0, or_zero(f"{period}_std")) for period in PERIODS}
-        )
+        _with_mean_shift(predictions.select("model_name").distinct().join(described, "model_name", "left"))
+        .fillna({"reference_rows": 0, "current_rows": 0})
+        .withColumn("ks_statistic", or_zero("widest_gap"))
         .withColumn("p_value", ks_p_value(F.col("ks_statistic"), F.col("reference_rows"), F.col("current_rows")))
+        .drop("widest_gap")
     )
     drifted = F.col("p_value") < significance
     untestable = F.least("reference_rows", "current_rows") == 0

@@ -5,6 +5,7 @@ Rows count by position, so a missing day is skipped rather than filled.
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,36 +28,32 @@ def lag_and_rolling(
 
     The statistics are sums over lagged values, which is twice as fast as sliding frames. Values are
     measured from the latest one, so large levels lose no precision and a flat stretch has a
-    deviation of exactly zero.
+    deviation of exactly zero. Each window continues the sums of the next shorter one, which keeps
+    the generated code small enough for the JVM to compile.
     """
     if min(*lags, *windows) < 1:
         raise ValueError("Lags and windows must be at least 1, or a feature would see its own day")
     in_order = "OVER (PARTITION BY stock_code ORDER BY demand_date)"
     memory = range(1, max(windows) + 1)
-    sums, statistics = [], []
-    for w in windows:
-        shifts = [f"shift_{k}" for k in memory[:w]]
-        sums += [
-            f"least(trend_index, {w}) AS n_{w}",
-            " + ".join(shifts) + f" AS sum_{w}",
-            " + ".join(f"{shift} * {shift}" for shift in shifts) + f" AS squares_{w}",
-        ]
-        variance = f"(squares_{w} - sum_{w} * sum_{w} / n_{w}) / (n_{w} - 1)"
-        statistics += [
-            f"try_divide(lag_1 * n_{w} + sum_{w}, n_{w}) AS rolling_mean_{w}",
-            f"if(n_{w} < 2, 0, sqrt(greatest({variance}, 0))) AS rolling_std_{w}",
-        ]
-    return (
-        demand.selectExpr(
+    lagged = [f"lag(units, {k}) {in_order} AS lag_{k}" for k in sorted({*lags, *memory})]
+    features = (
+        demand.selectExpr("*", "double(demand) AS units")
+        .selectExpr("*", f"bigint(row_number() {in_order} - 1) AS trend_index", *lagged)
+        .selectExpr("*", "0D AS sum", "0D AS squares", *(f"coalesce(lag_{k} - lag_1, 0) AS shift_{k}" for k in memory))
+    )
+    for shorter, w in pairwise(sorted({0, *windows})):
+        shifts = [f"shift_{k}" for k in memory[shorter:w]]
+        sums = {
+            "n": f"double(least(trend_index, {w}))",
+            "sum": " + ".join(["sum", *shifts]),
+            "squares": " + ".join(["squares", *(f"{shift} * {shift}" for shift in shifts)]),
+        }
+        features = features.withColumns({name: F.expr(sql) for name, sql in sums.items()}).selectExpr(
             "*",
-            f"bigint(row_number() {in_order} - 1) AS trend_index",
-            *(f"double(lag(demand, {k}) {in_order}) AS lag_{k}" for k in sorted({*lags, *memory})),
+            f"(lag_1 * n + sum) / greatest(n, 1) AS rolling_mean_{w}",
+            f"sqrt(abs(squares * n - sum * sum) / greatest(n * (n - 1), 1)) AS rolling_std_{w}",
         )
-        .selectExpr("*", *(f"coalesce(lag_{k} - lag_1, 0) AS shift_{k}" for k in memory))
-        .selectExpr("*", *sums)
-        .selectExpr("*", *statistics)
-        .select(*demand.columns, "trend_index", *demand_feature_names(lags, windows))
-    )
+    return features.select(*demand.columns, "trend_index", *demand_feature_names(lags, windows))
 
 
 def features_after(

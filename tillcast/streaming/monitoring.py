@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import week_number
 from tillcast.operators import drift, inventory
 from tillcast.plans.inventory import read_forecast_profile
-from tillcast.session import cached
 from tillcast.settings import MONITORING_PERIODS, PRODUCTION_MODEL, STOCK_POLICY, MonitoringPeriods, StockPolicy
 from tillcast.sources.incremental import DistinctRows
 from tillcast.sources.outputs import OutputFolder
@@ -59,9 +58,8 @@ def stream_weekly_drift(
     demand = drift.in_periods(read_stream(spark, data_dir, "demand_history", files_per_batch), periods)
     week = F.when(F.col("period_name") == drift.CURRENT, week_number("demand_date", F.lit(periods.current_start)))
 
-    def rewrite_report(all_counts: DataFrame, batch_no: int) -> None:
-        with cached(all_counts) as counts:
-            outputs.write_table("weekly_drift", _score_weeks(counts, periods, threshold))
+    def rewrite_report(counts: DataFrame, batch_no: int) -> None:
+        outputs.write_table("weekly_drift", _score_weeks(counts, periods, threshold))
 
     value_counts = demand.groupBy(week.alias("week_no"), "demand").count()
     process_new_input(value_counts, outputs, "weekly_drift", rewrite_report, output_mode="complete")
