@@ -64,15 +64,19 @@ def _export_lines() -> list[tuple]:
     def record(quantity="1", time="2011-03-04 09:05:00", price="1.5", customer="12.0", description="MUG") -> str:
         return f"007, a1 ,{description},{quantity},{time},{price},{customer},Brévane"
 
+    quantities = ["-0", "+1", " 1", "1.0", "١", "1e3", '"7"', str(2**63), str(-(2**63)), "-"]
+    prices = ["-2", "1.", ".5", "1e3", "NaN", "Infinity", '"2,40"', "9" * 400, "1d", "01.50"]
+    customers = ["012", "12.00", "12.5", "-12", "nan", str(2**63), "0" * 30 + "5", '"5\n"']
+    days = ["2011-02-29", "2012-02-29", "2011-03-27", "2011-3-4", "0000-01-01"]
     texts = [
         "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country",
         *["", ",,,,,,,", ",,,,,,", ",,,,,,,,", '"","","","","","","",""', "-- page --", "#,,,,,,,", record(), record()],
         *(record(description=text) for text in ['"A, ""B"""', '""""', '9" POT', '"OPEN', '"A"B', ' "A"', '"A" ', "\\"]),
         *(record(description=text) for text in ['"' + 'x""' * 30_000 + '"', "y" * 100_000, '"A\nB"', "😀", " "]),
-        *(record(quantity=text) for text in ["-0", "+1", " 1", "1.0", "١", "1e3", '"7"', str(2**63), str(-(2**63)), "-"]),
-        *(record(price=text) for text in ["-2", "1.", ".5", "1e3", "NaN", "Infinity", '"2,40"', "9" * 400, "1d", "01.50"]),
-        *(record(customer=text) for text in ["012", "12.00", "12.5", "-12", "nan", str(2**63), "0" * 30 + "5", '"5\n"']),
-        *(record(time=f"{day} 01:30:00") for day in ["2011-02-29", "2012-02-29", "2011-03-27", "2011-3-4", "0000-01-01"]),
+        *(record(quantity=text) for text in quantities),
+        *(record(price=text) for text in prices),
+        *(record(customer=text) for text in customers),
+        *(record(time=f"{day} 01:30:00") for day in days),
         *(record(time=f"2011-03-04{time}") for time in ["", " 24:00:00", " 23:59:60", "T09:05:00", " 09:05:00.1"]),
         *(record(time=f"{day} 00:00:00") for day in ["1582-10-10", "0001-01-01", "9999-12-31"]),
     ]
@@ -118,7 +122,8 @@ def _predictions(rng: random.Random, cutoff: date, models: list[str], days: int)
                     predicted = float(round(predicted / 10))
                 if rng.random() < 0.1:
                     actual, predicted = (rng.choice([value, None, NAN, INF, -INF]) for value in (actual, predicted))
-                rows.append((cutoff + timedelta(days=step), code, model, actual, NAN if model == "broken" else predicted))
+                day = cutoff + timedelta(days=step)
+                rows.append((day, code, model, actual, NAN if model == "broken" else predicted))
     return rows
 
 

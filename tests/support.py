@@ -4,7 +4,7 @@ import csv
 import json
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -152,12 +152,24 @@ def beats_last_value(forecast: pd.DataFrame, data_dir: str, cutoff: date = TRAIN
     return error < sum(abs(actual[row.stock_code, row.forecast_date] - last[row.stock_code]) for row in scored)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 
 
 @contextmanager
-def stopping_at(output: str) -> Iterator[None]:
+def stopping_at(output: str, methods: Sequence[str] = ("write_table", "write_csv", "write_json")) -> Iterator[None]:
     """Expect the block to be stopped just before it writes an output whose name contains ``output``."""
 
     def guarded(write):
@@ -169,7 +181,7 @@ def stopping_at(output: str) -> Iterator[None]:
         return checked
 
     with pytest.MonkeyPatch.context() as patch:
-        for method in ("write_table", "write_csv", "write_json"):
+        for method in methods:
             patch.setattr(OutputFolder, method, guarded(getattr(OutputFolder, method)))
         with pytest.raises(Exception, match="stopped before"):
             yield

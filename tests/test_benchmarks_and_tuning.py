@@ -18,12 +18,12 @@ from tests.support import (
     series_of,
     with_other_holdout,
 )
-from tillcast.models import boosted
+from tillcast.models.boosted import BoostedForecaster
 from tillcast.models.tuning import validation_problems
 from tillcast.operators import series
-from tillcast.plans import baselines_sql, benchmarks, forecasts, tuning
+from tillcast.plans import baselines_sql, benchmarks, demand, forecasts, tuning
 from tillcast.plans.inputs import read_demand
-from tillcast.settings import TRAINING_CUTOFF
+from tillcast.settings import TRAINING_CUTOFF, ProductScope
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.run_log import read_run_log
 
@@ -31,12 +31,6 @@ VALIDATION_CUTOFF = TRAINING_CUTOFF - timedelta(days=30)
 WEIGHTS = [step / 20 for step in range(21)]
 
 
-@pytest.fixture
-def few_trees(monkeypatch):
-    """For tests of what surrounds the boosted trees rather than of their accuracy."""
-    monkeypatch.setitem(boosted.TREE_SETTINGS, "maxIter", 3)
-
-
 def eligible_longer_than(data_dir: str, rows: int) -> set[str]:
     return {code for code, history in series_of(data_dir).items() if len(history) > rows} & eligible_products(data_dir)
 
@@ -46,7 +40,8 @@ def on_validation_days(spark, data_dir: str, job, **settings) -> pd.DataFrame:
     histories = series_of(data_dir)
     whole = {code for code in eligible_longer_than(data_dir, 75) if histories[code][-31][0] == VALIDATION_CUTOFF}
     actual = read_demand(spark, data_dir).withColumnRenamed("demand_date", "forecast_date")
-    days = job(spark, data_dir, cutoff=VALIDATION_CUTOFF, **settings).join(actual, ["stock_code", "forecast_date"]).toPandas()
+    forecast = job(spark, data_dir, cutoff=VALIDATION_CUTOFF, **settings)
+    days = forecast.join(actual, ["stock_code", "forecast_date"]).toPandas()
     return days[days.stock_code.isin(whole)]
 
 
@@ -70,11 +65,15 @@ def test_benchmark_has_exact_baselines_and_better_learned_models(spark, small, o
 
 
 def test_benchmark_goes_on_when_a_model_fails(spark, awkward, out, monkeypatch):
-    monkeypatch.setitem(boosted.TREE_SETTINGS, "maxDepth", 99)
-    board = benchmarks.model_benchmark(spark, awkward, out).toPandas()
+    unharmed = benchmarks.model_benchmark(spark, awkward).where("model_name != 'boosted'")
+    monkeypatch.setattr(BoostedForecaster, "learn", lambda *arguments: 1 / 0)
+    board = benchmarks.model_benchmark(spark, awkward, out)
     status = spark.read.parquet(f"{out}/benchmark_status").toPandas().set_index(["stock_code", "model_name"]).status
+    by_fallback = spark.read.parquet(f"{out}/benchmark_predictions").where("model_name = 'boosted'").toPandas()
 
-    assert set(board.model_name) == {"naive", "ma_7", "ma_14", "ma_28", "additive"}
+    assert {row.model_name for row in unharmed.collect()} == {"naive", "ma_7", "ma_14", "ma_28", "additive"}
+    assert_same_rows(board.where("model_name != 'boosted'"), unharmed)
+    assert set(by_fallback.stock_code) == {"YOUNG1", "YOUNG30", "YOUNG31"}
     assert len(status) == 6 * len(eligible_products(awkward))
     assert [status["W1", "boosted"], status["W1", "additive"]] == ["failed", "ok"]
     assert [status["YOUNG1", "naive"], status["YOUNG1", "additive"]] == ["ok", "short_history"]
@@ -83,7 +82,9 @@ def test_benchmark_goes_on_when_a_model_fails(spark, awkward, out, monkeypatch):
 def test_blend_weights_are_the_best_on_validation_days(spark, small, out):
     scores = benchmarks.ensemble_benchmark(spark, small, out).toPandas()
     days = on_validation_days(spark, small, forecasts.hybrid_forecast)
-    by_weight = pd.DataFrame({w: errors(days, w * days.additive_prediction + (1 - w) * days.sequence_prediction) for w in WEIGHTS})
+    by_weight = pd.DataFrame(
+        {w: errors(days, w * days.additive_prediction + (1 - w) * days.sequence_prediction) for w in WEIGHTS}
+    )
     weights = scores.groupby("stock_code").additive_weight.first()
 
     assert weights[by_weight.index].to_dict() == by_weight.idxmin(axis=1).to_dict()
@@ -99,8 +100,9 @@ def test_ensemble_benchmark_on_awkward_series(spark, awkward, tmp_path, out):
     mae = scores.pivot(index="stock_code", columns="model_name", values="mae")
     weights = scores.groupby("stock_code").additive_weight.first()
     scored = query(awkward, baselines_sql.BASELINE_PRODUCT_SCORES).to_pandas().groupby("stock_code").scored_days.first()
+    expected = scored[scored.index.isin(eligible_longer_than(awkward, 30))]
 
-    assert set(zip(scores.stock_code, scores.scored_days)) == set(scored[scored.index.isin(eligible_longer_than(awkward, 30))].items())
+    assert set(zip(scores.stock_code, scores.scored_days)) == set(expected.items())
     assert (mae.ensemble <= weights * mae.additive + (1 - weights) * mae.sequence + 1e-9).all()
     assert set(weights[["YOUNG31", "YOUNG70"]]) == {0.5}
     assert "YOUNG30" in set(spark.read.parquet(f"{out}/blend_skipped_products").toPandas().stock_code)
@@ -112,23 +114,32 @@ def test_three_model_ensemble_weights_by_inverse_error_and_plans_stock(spark, sm
     days = benchmarks.three_model_ensemble_run(spark, small, out).toPandas()
     merits = {row["model_name"]: 1 / float(row["val_mae"]) for row in csv_records(f"{out}/ensemble_weights")}
     products = eligible_longer_than(small, 60)
-    demands = {code: np.array([units for _, units in rows]) for code, rows in series_of(small).items() if code in products}
+    histories = series_of(small)
+    demands = {code: np.array([units for _, units in histories[code]]) for code in products}
+    baseline_error = np.mean([np.abs(y[-30:] - y[-58:-30].mean()) for y in demands.values()])
 
     assert days.groupby("stock_code").size().to_dict() == dict.fromkeys(products, 30)
-    assert 1 / merits["baseline"] == pytest.approx(np.mean([np.abs(y[-30:] - y[-58:-30].mean()) for y in demands.values()]))
-    assert np.allclose(days.baseline_prediction, days.stock_code.map({code: y[-28:].mean() for code, y in demands.items()}))
+    assert 1 / merits["baseline"] == pytest.approx(baseline_error)
+    assert np.allclose(
+        days.baseline_prediction, days.stock_code.map({code: y[-28:].mean() for code, y in demands.items()})
+    )
     for model, merit in merits.items():
         assert np.allclose(days[f"{model}_weight"], merit / sum(merits.values()))
-    assert np.allclose(days.predicted_demand, sum(days[f"{model}_weight"] * days[f"{model}_prediction"] for model in merits))
+    assert np.allclose(
+        days.predicted_demand, sum(days[f"{model}_weight"] * days[f"{model}_prediction"] for model in merits)
+    )
     assert beats_last_value(days, small)
-    planned = {row["stock_code"]: float(row["total_forecast"]) for row in csv_records(f"{out}/inventory_recommendations")}
+    planned = {
+        row["stock_code"]: float(row["total_forecast"]) for row in csv_records(f"{out}/inventory_recommendations")
+    }
     assert planned == pytest.approx(days.groupby("stock_code").predicted_demand.sum().to_dict())
     assert {row["model_name"] for row in csv_records(f"{out}/ensemble_comparison")} == {"ensemble", *merits}
     (summary,) = json_records(f"{out}/ensemble_summary")
-    assert sum(level["products"] for level in summary["stock"]) == len(csv_records(f"{out}/stockout_risk")) == len(products)
+    assert sum(level["products"] for level in summary["stock"]) == len(products)
+    assert len(csv_records(f"{out}/stockout_risk")) == len(products)
 
 
-def test_holdout_reaches_neither_fits_nor_weights_of_the_ensemble(spark, awkward, tmp_path, few_trees):
+def test_holdout_reaches_neither_fits_nor_weights_of_the_ensemble(spark, awkward, tmp_path):
     ensemble = benchmarks.three_model_ensemble_run(spark, awkward)
     assert set(ensemble.toPandas().stock_code) == eligible_longer_than(awkward, 60)
     assert_same_rows(benchmarks.three_model_ensemble_run(spark, with_other_holdout(awkward, tmp_path)), ensemble)
@@ -153,7 +164,11 @@ def test_no_demand_gives_no_rows(spark, empty, job):
 @pytest.mark.parametrize(
     ("search", "forecast", "settings"),
     [
-        (tuning.tune_additive_model, forecasts.additive_forecast, {"trend_flexibility": 0.5, "seasonality_strength": 1.0}),
+        (
+            tuning.tune_additive_model,
+            forecasts.additive_forecast,
+            {"trend_flexibility": 0.5, "seasonality_strength": 1.0},
+        ),
         (tuning.tune_sequence_model, forecasts.sequence_forecast, {"lookback": 45}),
     ],
 )
@@ -166,18 +181,24 @@ def test_a_trial_equals_a_forecast_with_its_settings(spark, small, search, forec
     chosen = trials[(trials[list(settings)] == pd.Series(settings)).all(axis=1)].set_index("stock_code")
     assert chosen.val_mae[expected.index].to_dict() == pytest.approx(expected.to_dict())
     assert (trials.groupby("stock_code").val_mae.std() > 1e-4).mean() > 0.9
-    assert trials[trials.is_best].set_index("stock_code").val_mae[expected.index].mean() < errors(days, last_value).mean()
+    winners = trials[trials.is_best].set_index("stock_code")
+    assert winners.val_mae[expected.index].mean() < errors(days, last_value).mean()
 
 
 def test_searches_keep_all_trials_and_agree_on_the_best(spark, awkward, tmp_path, out):
-    additive, sequence = (job(spark, awkward, out).toPandas() for job in (tuning.tune_additive_model, tuning.tune_sequence_model))
+    additive, sequence = (
+        job(spark, awkward, out).toPandas() for job in (tuning.tune_additive_model, tuning.tune_sequence_model)
+    )
     best = tuning.tune_forecasters(spark, with_other_holdout(awkward, tmp_path)).toPandas()
     products, histories = eligible_longer_than(awkward, 75), series_of(awkward)
 
     assert (sequence.train_windows == sequence.stock_code.map(histories).map(len) - 30 - sequence.lookback).all()
     assert (best.ensemble_mae <= best[["additive_mae", "sequence_mae"]].min(axis=1) + 1e-4).all()
     assert set(best.additive_weight) <= set(WEIGHTS)
-    searches = {"additive": (additive, 12, ["trend_flexibility", "seasonality_strength"]), "sequence": (sequence, 3, ["lookback"])}
+    searches = {
+        "additive": (additive, 12, ["trend_flexibility", "seasonality_strength"]),
+        "sequence": (sequence, 3, ["lookback"]),
+    }
     for model, (trials, count, settings) in searches.items():
         assert trials.groupby("stock_code").size().to_dict() == dict.fromkeys(products, count)
         assert spark.read.parquet(f"{out}/{model}_trials").count() == len(trials) and np.isfinite(trials.val_mae).all()
@@ -189,6 +210,18 @@ def test_searches_keep_all_trials_and_agree_on_the_best(spark, awkward, tmp_path
         )
 
 
+def test_training_can_be_narrowed_to_named_or_top_products(spark, small):
+    def tuned(scope: ProductScope) -> set[str]:
+        return set(tuning.tune_sequence_model(spark, small, scope=scope).toPandas().stock_code)
+
+    top = [row.stock_code for row in demand.top_eligible_products(spark, small, count=5).orderBy("place").collect()]
+    ineligible = min(series_of(small).keys() - eligible_products(small))
+
+    assert tuned(ProductScope(top_products=5)) == set(top)
+    assert tuned(ProductScope(stock_codes=[top[4], ineligible, "unknown"])) == {top[4]}
+    assert tuned(ProductScope(stock_codes=top[2:], top_products=1)) == {top[2]}
+
+
 def test_tuning_refuses_history_after_the_cutoff(spark, tiny):
     leaky = series.pack(read_demand(spark, tiny), TRAINING_CUTOFF + timedelta(days=1))
     with pytest.raises(PySparkException, match="after the cutoff 2011-11-09"):
@@ -199,10 +232,13 @@ def test_tuning_run_records_itself_once(spark, tiny, out):
     for _ in range(2):
         best = tuning.tune_forecasters(spark, tiny, out, run_id="sweep").toPandas()
     folder = f"{out}/run_sweep"
-    comparison = {(row["period_name"], row["model_name"]): float(row["mae"]) for row in csv_records(f"{folder}/model_comparison")}
+    comparison = {
+        (row["period_name"], row["model_name"]): float(row["mae"]) for row in csv_records(f"{folder}/model_comparison")
+    }
     logged = read_run_log(OutputFolder(spark, out), tuning.EXPERIMENT).where("entry_name = 'MAE'")
 
-    assert len(comparison) == 12 and comparison["validation", "tuned_ensemble"] == pytest.approx(best.ensemble_mae.mean())
+    assert len(comparison) == 12
+    assert comparison["validation", "tuned_ensemble"] == pytest.approx(best.ensemble_mae.mean())
     for model in ("additive", "sequence"):
         assert comparison["validation", f"tuned_{model}"] <= comparison["validation", f"default_{model}"]
     holdout = [(f"sweep/{model}", mae) for (period, model), mae in comparison.items() if period == "holdout"]

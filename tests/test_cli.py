@@ -9,7 +9,7 @@ from tests.support import assert_same_rows
 from tillcast import cli
 from tillcast.catalog import all_jobs
 from tillcast.plans import baselines
-from tillcast.settings import StockPolicy
+from tillcast.settings import ProductScope, StockPolicy
 
 
 def arguments_of(command: str) -> dict:
@@ -26,6 +26,7 @@ def test_options_take_the_types_of_the_arguments():
     retraining = arguments_of("weekly_retraining_run --run-id 7 --cutoff 2011-10-05 --force-tuning")
     assert (retraining["run_id"], retraining["cutoff"], retraining["force_tuning"]) == ("7", date(2011, 10, 5), True)
     assert arguments_of("inventory_plan --service-level 0.99")["policy"] == StockPolicy(service_level=0.99)
+    assert arguments_of("model_benchmark --top-products 50")["scope"] == ProductScope(top_products=50)
     assert arguments_of("feature_matrix --lags 1 2")["lags"] == [1, 2]
     assert arguments_of("filtered_monthly_revenue --countries")["countries"] == []
 
@@ -36,6 +37,13 @@ def test_periods_in_the_holdout_are_refused_before_any_data_is_read(capsys):
     assert "holdout" in capsys.readouterr().err
 
 
+def test_missing_input_ends_with_a_plain_message(spark, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "get_session", lambda master: spark)
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["clean_sales", "--data-dir", "no-such-folder"])
+    assert capsys.readouterr().err.endswith("Input table not found: no-such-folder/invoice_lines.parquet\n")
+
+
 def test_result_is_shown_or_written(spark, tiny, out, capsys, monkeypatch):
     monkeypatch.setattr(cli, "get_session", lambda master: spark)
     cli.main(["weekday_demand", "--data-dir", tiny])

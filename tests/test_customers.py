@@ -64,13 +64,17 @@ def test_segments_are_a_converged_and_good_clustering(small, segments):
 
 def test_models_do_not_depend_on_the_order_of_the_ledger(spark, small, models, report, tmp_path):
     lines = table_rows(small, "invoice_lines")
-    shuffled = write_tables(tmp_path, invoice_lines=lines[::-1] + lines[:999], service_codes=table_rows(small, "service_codes"))
+    shuffled = write_tables(
+        tmp_path, invoice_lines=lines[::-1] + lines[:999], service_codes=table_rows(small, "service_codes")
+    )
     assert_same_rows(customers.churn_scores(spark, shuffled), customers.churn_scores(spark, small, models))
 
 
 def test_segment_profile_describes_the_stored_segments(spark, small, models, segments):
     figures = {"customer_id": "size", "churn": "sum", **dict.fromkeys(MEASURES, "mean")}
-    assert_same_rows(customers.segment_profile(spark, small, models), segments.groupby("cluster").agg(figures).itertuples())
+    assert_same_rows(
+        customers.segment_profile(spark, small, models), segments.groupby("cluster").agg(figures).itertuples()
+    )
     assert len(csv_records(f"{models}/customer_segments")) == len(segments)
 
 
@@ -132,6 +136,13 @@ def test_customers_who_are_all_alike_form_one_segment(spark, tmp_path, out, ids)
     assert_same_rows(customers.churn_scores(spark, data_dir, out), [(customer, 0, 0.0, 0) for customer in ids])
 
 
+@pytest.mark.parametrize("kinds", [2, 4, 5])
+def test_few_kinds_of_customers_fill_as_many_segments_as_they_can(spark, tmp_path, kinds):
+    lines = [line(customer_id=customer, quantity=max(kinds - customer, 1)) for customer in range(60)]
+    data_dir = write_tables(tmp_path, invoice_lines=lines, service_codes=[])
+    assert customers.segment_profile(spark, data_dir).count() == min(kinds, 4)
+
+
 def test_ledger_without_customers(spark, empty, out):
     assert customers.segment_profile(spark, empty, out).isEmpty()
     assert customers.churn_scores(spark, empty, out).isEmpty()

@@ -47,6 +47,13 @@ def test_days_without_sales_are_zero(spark, tmp_path, out):
     assert [audit["final_rows"] for audit in json_records(f"{out}/cleaning_audit")] == [4]
 
 
+def test_calendar_can_be_cut_and_extended(spark, tmp_path):
+    lines = [line(quantity=day, invoice_date=datetime(2011, 1, day)) for day in (1, 3)]
+    data_dir = write_tables(tmp_path, invoice_lines=lines, service_codes=[])
+    grid = demand.prepare_daily_demand(spark, data_dir, first_day=date(2011, 1, 2), last_day=date(2011, 1, 4))
+    assert sorted((row.demand_date.day, row.demand) for row in grid.collect()) == [(2, 0), (3, 3), (4, 0)]
+
+
 @pytest.mark.parametrize(
     ("row", "fault"),
     [
@@ -79,17 +86,17 @@ def test_overlapping_splits_fail_the_query(spark):
 
 def test_audit_tolerates_the_allowed_share_of_nulls(spark):
     full, holed = (frame(spark, [(1, "a"), (2, text)], "n int, text string") for text in ("", None))
-    statuses = [validation.audit_against_reference(full, holed, max_null_share=share).first().status for share in (0.2, 0.25)]
+    statuses = [
+        validation.audit_against_reference(full, holed, max_null_share=share).first().status for share in (0.2, 0.25)
+    ]
     assert statuses == ["WARNING", "PASS"]
     assert validation.audit_against_reference(full, full, ["n", "gone"]).first().missing_columns == "gone"
 
 
 def test_uploads_merge_alike_in_any_order_and_after_a_stop(spark, awkward, tmp_path, out):
     history, uploads = table_rows(awkward, "demand_history"), table_rows(awkward, "demand_uploads")
-    late, early = (
-        write_tables(tmp_path / str(is_late), demand_history=history, demand_uploads=[r for r in uploads if (r[0] > 12) == is_late])
-        for is_late in (True, False)
-    )
+    late = write_tables(tmp_path / "late", demand_history=history, demand_uploads=[r for r in uploads if r[0] > 12])
+    early = write_tables(tmp_path / "early", demand_history=history, demand_uploads=[r for r in uploads if r[0] <= 12])
     demand.demand_upload_merge(spark, late, out)
     with stopping_at("restated_demand"):
         demand.demand_upload_merge(spark, early, out)

@@ -5,8 +5,6 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -20,16 +18,13 @@ from tests.support import (
     series_of,
     stopping_at,
     table_rows,
-    with_other_holdout,
     write_tables,
 )
-from tillcast.models.boosted import BoostedForecaster
 from tillcast.models.per_product import ProductForecaster
 from tillcast.operators import series
-from tillcast.operators.features import training_matrix
-from tillcast.plans import forecasts
+from tillcast.plans import baselines, forecasts
 from tillcast.plans.inputs import read_demand
-from tillcast.settings import TRAINING_CUTOFF, backtest_cutoffs
+from tillcast.settings import TRAINING_CUTOFF, ModelWeights, backtest_cutoffs
 from tillcast.sources.outputs import OutputFolder
 
 # The rows of history that each job needs for a product.
@@ -57,7 +52,9 @@ def path_of(forecast) -> list[float]:
 def test_every_long_enough_series_is_forecast_from_its_own_end(spark, request, job, tables):
     data_dir = request.getfixturevalue(tables)
     histories = series_of(data_dir)
-    expected = [(code, day) for code, rows in histories.items() if len(rows) >= JOBS[job] for day in days_after(rows[-1][0])]
+    expected = [
+        (code, day) for code, rows in histories.items() if len(rows) >= JOBS[job] for day in days_after(rows[-1][0])
+    ]
 
     forecast = job(spark, data_dir).toPandas()
 
@@ -71,15 +68,16 @@ def test_every_long_enough_series_is_forecast_from_its_own_end(spark, request, j
             assert row.method == ("boosted" if len(demands) >= 38 else "ma_28")
             assert row.method == "boosted" or row.predicted_demand == pytest.approx(np.mean(demands[-28:]))
         if job is forecasts.sequence_forecast:
-            assert row.predicted_demand >= min(demands) and (len(set(demands)) > 1 or row.predicted_demand == demands[0])
+            assert row.predicted_demand >= min(demands)
+            assert len(set(demands)) > 1 or row.predicted_demand == demands[0]
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [*JOBS, forecasts.mixed_ensemble_forecast])
 def test_forecast_beats_the_last_value_on_the_holdout(spark, small, job):
     assert beats_last_value(job(spark, small).toPandas(), small)
 
 
-@pytest.mark.parametrize("job", PER_PRODUCT_JOBS)
+@pytest.mark.parametrize("job", [*PER_PRODUCT_JOBS, forecasts.boosted_recursive_forecast])
 def test_other_products_and_later_rows_change_nothing(spark, small, tmp_path, job):
     code = max(series_of(small).items(), key=lambda item: len(item[1]))[0]
     rows = [row for row in table_rows(small, "demand_history") if row[1] == code and row[0] <= TRAINING_CUTOFF]
@@ -103,7 +101,8 @@ def test_additive_model_recovers_trend_seasons_and_holidays(spark, tmp_path):
 
     def truth(day: date) -> int:
         t = (day - date(2009, 1, 1)).days
-        return round(500 + 0.3 * t + 80 * np.sin(2 * np.pi * t / 365.25) - 200 * (day.weekday() == 5) + 300 * (day in fairs))
+        seasons = 80 * np.sin(2 * np.pi * t / 365.25) - 200 * (day.weekday() == 5)
+        return round(500 + 0.3 * t + seasons + 300 * (day in fairs))
 
     history = demand_rows("A", [truth(day) for day in days_after(TRAINING_CUTOFF - timedelta(days=1000), 1000)])
     data_dir = write_tables(tmp_path, demand_history=history, shop_holidays=[(day, "Fair") for day in fairs])
@@ -164,33 +163,6 @@ def test_underdetermined_autoregression_takes_the_smallest_norm(spark, tmp_path,
     assert_same_rows(forecasts.autoregressive_forecast(spark, data_dir), brute_force_autoregression(data_dir))
 
 
-def test_boosted_recursion_equals_applying_the_saved_model_day_by_day(spark, tiny, out):
-    packed = series.pack_history(read_demand(spark, tiny), TRAINING_CUTOFF, 9)
-    rolled = BoostedForecaster.fit(packed, out, maxIter=8, stepSize=0.3).with_forecast(packed)
-    saved = GBTRegressionModel.load(out)
-    histories = {code: rows for code, rows in series_of(tiny).items() if len(rows) >= 38}
-    levels = {code: sum(units for _, units in rows) / len(rows) for code, rows in histories.items()}
-    paths = {code: [(day, units / levels[code]) for day, units in rows] for code, rows in histories.items() if levels[code]}
-
-    for _ in range(9):
-        rows = [(code, *point) for code, path in paths.items() for point in [*path, (path[-1][0] + timedelta(days=1), None)]]
-        matrix = training_matrix(frame(spark, rows, "stock_code string, demand_date date, demand double"))
-        upcoming = VectorAssembler(inputCols=matrix.columns[3:], outputCol="features").transform(matrix.where("demand IS NULL"))
-        for row in saved.transform(upcoming).collect():
-            paths[row.stock_code].append((row.demand_date, max(row.prediction, 0.0)))
-
-    expected = [(code, [levels[code] * value for _, value in path[-9:]]) for code, path in paths.items()]
-    assert_same_rows(rolled.where(F.col("stock_code").isin(*paths)).select("stock_code", "boosted"), expected)
-
-
-def test_boosted_trees_ignore_the_holdout_and_the_order_of_rows(spark, tiny, tmp_path, out):
-    first, second = (
-        BoostedForecaster.fit(series.pack(read_demand(spark, data_dir), TRAINING_CUTOFF), out, maxIter=5)
-        for data_dir in (tiny, with_other_holdout(tiny, tmp_path))
-    )
-    assert first == second
-
-
 def test_hybrid_is_the_mean_of_its_saved_components(spark, awkward, out):
     hybrid = forecasts.hybrid_forecast(spark, awkward, out)
     keys = ["stock_code", "forecast_date"]
@@ -200,19 +172,49 @@ def test_hybrid_is_the_mean_of_its_saved_components(spark, awkward, out):
 
     assert sorted(rows_of(hybrid)) == sorted(rows_of(expected))
     assert_same_rows(forecasts.forecast_from_saved_models(OutputFolder(spark, out)), hybrid)
-    saved = spark.read.parquet(f"{out}/hybrid_models").select("cutoff", "trend_flexibility", "seasonality_strength", "lookback")
+    saved = spark.read.parquet(f"{out}/hybrid_models").select(
+        "cutoff", "trend_flexibility", "seasonality_strength", "lookback"
+    )
     assert set(rows_of(saved)) == {(TRAINING_CUTOFF, 0.05, 10.0, 30)}
 
 
+def test_mixed_ensemble_shares_the_weights_among_the_models_that_fit(spark, awkward):
+    keys = ["stock_code", "forecast_date"]
+    components = {
+        "additive": forecasts.additive_forecast(spark, awkward),
+        "sequence": forecasts.sequence_forecast(spark, awkward),
+        "boosted": forecasts.boosted_recursive_forecast(spark, awkward),
+        "baseline": baselines.moving_average_forecasts(spark, awkward, windows=[28]),
+    }
+    alone = pd.DataFrame({name: each.toPandas().set_index(keys).predicted_demand for name, each in components.items()})
+    weights = [4.0, 3.0, 2.0, 1.0]
+    expected = (alone * weights).sum(axis=1) / (alone.notna() * weights).sum(axis=1)
+
+    mixed = forecasts.mixed_ensemble_forecast(spark, awkward, weights=ModelWeights(*weights)).toPandas().set_index(keys)
+
+    assert alone.isna().any(axis=None)
+    assert mixed.predicted_demand.to_dict() == pytest.approx(expected.to_dict())
+    assert mixed.lower_bound.isna().equals(mixed.additive_prediction.isna())
+
+
+def test_models_without_weight_are_left_out_of_the_ensemble(spark, tmp_path):
+    data_dir = write_tables(tmp_path, demand_history=demand_rows("A", [3] * 40) + demand_rows("SHORT", [3]))
+    mixed = forecasts.mixed_ensemble_forecast(spark, data_dir, horizon=1, weights=ModelWeights(0, 2, 0, 0))
+    assert rows_of(mixed) == [("A", TRAINING_CUTOFF + timedelta(days=1), 3.0, None, None, 3.0)]
+    for weights in ((0, 0, 0, 0), (1, -1, 1, 1)):
+        with pytest.raises(ValueError, match="cannot be negative"):
+            ModelWeights(*weights)
+
+
 def test_backtest_windows_equal_forecasts_made_at_their_cutoffs(spark, awkward):
     backtest = forecasts.learned_rolling_backtest(spark, awkward)
     actual = {(code, day): float(units) for day, code, _, units in table_rows(awkward, "demand_history")}
     expected = [
-        (window, row.forecast_date, row.stock_code, model, actual[row.stock_code, row.forecast_date], row[f"{model}_prediction"])
+        (window, day, code, model, actual[code, day], predicted)
         for window, cutoff in backtest_cutoffs().items()
-        for row in forecasts.hybrid_forecast(spark, awkward, cutoff=cutoff, horizon=250).collect()
-        if (row.stock_code, row.forecast_date) in actual and 1 <= (row.forecast_date - cutoff).days <= 30
-        for model in ("additive", "sequence")
+        for code, day, *predictions in forecasts.hybrid_forecast(spark, awkward, cutoff=cutoff, horizon=250).collect()
+        if (code, day) in actual and 1 <= (day - cutoff).days <= 30
+        for model, predicted in zip(("additive", "sequence"), predictions)
     ]
     assert_same_rows(backtest, expected)
 

@@ -26,7 +26,8 @@ def test_white_space_is_what_unicode_calls_so():
 
 
 def test_codes_lose_outer_space_only(spark):
-    codes = [f"{space}a{space}1{space}" for space in text.WHITE_SPACE] + ["007", "\N{ZERO WIDTH SPACE}é", " ", "~ ", None]
+    codes = [f"{space}a{space}1{space}" for space in text.WHITE_SPACE]
+    codes += ["007", "\N{ZERO WIDTH SPACE}é", " ", "~ ", None]
     expected = [f"A{space}1" for space in text.WHITE_SPACE] + ["007", "\N{ZERO WIDTH SPACE}É", "", "~", None]
     assert evaluate(spark, text.normalise_code("code"), zip(codes), "code string") == expected
 
@@ -88,7 +89,16 @@ def test_unknown_measure_is_refused():
 
 
 def test_kolmogorov_tail_matches_its_table(spark):
-    table = {0.0: 1.0, 0.05: 1.0, 0.5: 0.963945, 0.999999: 0.270001, 1.0: 0.27, 1.358099: 0.05, 1.627624: 0.01, 40.0: 0.0}
+    table = {
+        0.0: 1.0,
+        0.05: 1.0,
+        0.5: 0.963945,
+        0.999999: 0.270001,
+        1.0: 0.27,
+        1.358099: 0.05,
+        1.627624: 0.01,
+        40.0: 0.0,
+    }
     tails = evaluate(spark, statistics.kolmogorov_tail(F.col("x")), zip(table), "x double")
     assert tails == pytest.approx(list(table.values()), abs=1e-6)
 
@@ -96,7 +106,8 @@ def test_kolmogorov_tail_matches_its_table(spark):
 def test_p_value_survives_huge_and_empty_samples(spark):
     samples = [(89 / 1500, 1500, 1500), (1e-3, 10**12, 10**12), (0.0, 0, 0), (0.0, 5, 0)]
     p_value = statistics.ks_p_value(F.col("d"), F.col("n"), F.col("m"))
-    assert evaluate(spark, p_value, samples, "d double, n bigint, m bigint") == pytest.approx([0.010178, 0, 1, 1], abs=1e-6)
+    found = evaluate(spark, p_value, samples, "d double, n bigint, m bigint")
+    assert found == pytest.approx([0.010178, 0, 1, 1], abs=1e-6)
 
 
 def test_z_scores():
@@ -109,7 +120,8 @@ def test_z_scores():
 def test_stock_levels(spark):
     safety = stock.safety_stock(F.col("std"), F.lit(7), F.lit(stock.z_score(0.95)))
     levels = F.array(safety, *(stock.stock_to_cover(F.lit(days), F.col("mean"), safety) for days in (7, 21)))
-    assert evaluate(spark, levels, [(20.0, 10.0), (20.0, 0.0)], "mean double, std double") == [[44, 184, 464], [0, 140, 420]]
+    found = evaluate(spark, levels, [(20.0, 10.0), (20.0, 0.0)], "mean double, std double")
+    assert found == [[44, 184, 464], [0, 140, 420]]
 
 
 def test_risk_levels(spark):

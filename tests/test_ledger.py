@@ -4,7 +4,6 @@ from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
@@ -14,12 +13,13 @@ from tests.support import (
     line,
     query,
     rows_of,
+    settings,
     stopping_at,
     table_rows,
     write_tables,
 )
 from tillcast.errors import DataQualityError
-from tillcast.plans import ledger, ledger_sql
+from tillcast.plans import demand, ledger, ledger_sql
 from tillcast.sources import incremental
 from tillcast.sources.outputs import OutputFolder
 
@@ -41,7 +41,8 @@ def test_each_rule_counts_only_what_earlier_ones_left(spark, tmp_path, out):
     sales = ledger.clean_sales(spark, data_dir, out)
 
     assert_same_rows(
-        sales.select("invoice", "description", "revenue"), [("1001", "MUG", 2.5), ("1003", "MUG", 2.5), (None, "MUG", None)]
+        sales.select("invoice", "description", "revenue"),
+        [("1001", "MUG", 2.5), ("1003", "MUG", 2.5), (None, "MUG", None)],
     )
     removed = {f"{rule}_removed": 1 for rule in ("duplicates", "cancellations", "quantity", "price", "service_codes")}
     kept = {"final_rows": 3, "descriptions_filled": 1, "guest_rows": 1, "null_id_rows": 1, "retention_pct": 37.5}
@@ -53,6 +54,22 @@ def test_lines_made_equal_by_filling_all_stay(spark, tmp_path):
     assert rows_of(ledger.clean_sales(spark, data_dir)) == [(*line(), 2.5)] * 2
 
 
+def test_sales_are_not_complete_before_the_filled_lines_are_in(spark, awkward, out):
+    with stopping_at("clean_sales", methods=["finish_table"]):
+        ledger.clean_sales(spark, awkward, out)
+    assert not OutputFolder(spark, out).is_complete("clean_sales")
+
+    assert_same_rows(ledger.clean_sales(spark, awkward, out), query(awkward, ledger_sql.CLEAN_SALES))
+    assert OutputFolder(spark, out).is_complete("clean_sales")
+
+
+@pytest.mark.parametrize("job", [ledger.clean_sales, demand.prepare_daily_demand])
+def test_stored_audit_accounts_for_every_line(spark, awkward, out, job):
+    job(spark, awkward, out)
+    (expected,) = query(awkward, ledger_sql.CLEANING_AUDIT).to_pylist()
+    assert json_records(f"{out}/cleaning_audit") == [pytest.approx(expected)]
+
+
 def test_missing_input_and_missing_columns_are_named(spark, tmp_path, tiny):
     with pytest.raises(FileNotFoundError, match="invoice_lines"):
         ledger.clean_sales(spark, str(tmp_path))
@@ -75,6 +92,22 @@ def test_ingest_quarantines_malformed_lines_once(spark, tmp_path, out):
     assert_same_rows(spark.read.parquet(f"{out}/export_quarantine"), [(n, "a.csv", n, texts[n - 1]) for n in (3, 4)])
 
 
+def test_csv_files_keep_their_line_numbers_when_read_in_blocks(spark, tmp_path, out):
+    # Made-up exports, in which every seventh line is cut off on purpose.
+    texts = [f"{n:04},A1" if n % 7 == 0 else f"{n:04},A1,MUG,1,2011-03-04 09:05:00,1.5,," for n in range(2, 300)]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for year, ending in ((2010, "\n"), (2011, "\r\n")):
+        (inbox / f"{year}.csv").write_bytes(ending.join(["header", *texts]).encode())
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        ingested = ledger.ingest_invoice_exports(spark, "no-such-folder", out, csv_files=str(inbox))
+
+    assert ingested.select("line_id").distinct().count() == ingested.count() == 2 * len(texts)
+    quarantine = spark.read.parquet(f"{out}/export_quarantine").select("line_no", "line_text")
+    assert_same_rows(quarantine, [(n, f"{n:04},A1") for n in range(7, 300, 7)] * 2)
+
+
 def test_deliveries_applied_one_by_one_equal_a_rebuild(spark, awkward, out):
     for delivery in (1, 5, None):
         totals = ledger.late_delivery_upsert(spark, awkward, out, through_delivery=delivery)
@@ -87,7 +120,9 @@ def test_deliveries_applied_one_by_one_equal_a_rebuild(spark, awkward, out):
     assert file_stamps(out) == before
 
 
-@pytest.mark.parametrize("output", ["daily_totals/batch_no=0", "daily_totals/batch_no=1", "applied_deliveries/batch_no=1"])
+@pytest.mark.parametrize(
+    "output", ["daily_totals/batch_no=0", "daily_totals/batch_no=1", "applied_deliveries/batch_no=1"]
+)
 def test_restart_counts_no_delivery_twice(spark, awkward, out, output):
     with stopping_at(output):
         ledger.late_delivery_upsert(spark, awkward, out, through_delivery=2)
@@ -101,23 +136,36 @@ def test_delivery_sent_again_under_a_new_number_changes_nothing(spark, tmp_path,
     assert_same_rows(ledger.late_delivery_upsert(spark, write_tables(tmp_path / "resent", **tables), out), before)
 
 
+def test_deliveries_may_come_out_of_order_and_leave_the_input(spark, tmp_path, awkward, out):
+    tables = {name: table_rows(awkward, name) for name in ("invoice_lines", "service_codes")}
+    for numbers in ((40, 2), (1, 5)):
+        handed_in = [row for row in table_rows(awkward, "invoice_deliveries") if row[0] in numbers]
+        data_dir = write_tables(tmp_path / str(numbers[0]), invoice_deliveries=handed_in, **tables)
+        totals = ledger.late_delivery_upsert(spark, data_dir, out)
+    assert_same_rows(totals, query(awkward, ledger_sql.LATE_DELIVERY_UPSERT))
+
+
 def test_running_totals_survive_snapshots_and_replays(spark, out, monkeypatch):
     monkeypatch.setattr(incremental, "SNAPSHOT_EVERY", 3)
     schema = "key string, units bigint"
-    totals = incremental.RunningTotals(OutputFolder(spark, out), "totals", schema, ["key"], {"units": F.sum})
+    totals = incremental.KeyedTable(OutputFolder(spark, out), "totals", schema, ["key"])
     for batch_no in (0, 1, 1, 2, 3, 3, 4):
-        totals.upsert(batch_no, frame(spark, [("all", 1), (f"only {batch_no}", 5)], schema))
+        totals.add(batch_no, frame(spark, [("all", 1), (f"only {batch_no}", 5)], schema))
 
     assert_same_rows(totals.read(), [("all", 5), *((f"only {batch_no}", 5) for batch_no in range(5))])
     assert [totals.read_batch(batch_no).count() for batch_no in (2, 3, 4)] == [2, 5, 2]
     with pytest.raises(RuntimeError, match="already has batches"):
-        totals.upsert(0, frame(spark, [], schema))
+        totals.add(0, frame(spark, [], schema))
 
 
 def test_copies_are_found_on_widely_scattered_days(spark, out):
     schema = "id int, time timestamp_ntz"
     days = [date(1, 1, 1), *(date(2011, 1, 1) + timedelta(days=n * n) for n in range(50))]
-    rows = [(n, datetime.combine(day, time)) for n, day in enumerate(days) for time in (datetime.min.time(), datetime.max.time())]
+    rows = [
+        (n, datetime.combine(day, time))
+        for n, day in enumerate(days)
+        for time in (datetime.min.time(), datetime.max.time())
+    ]
     rows += [(None, None)]
     table = incremental.DistinctRows(OutputFolder(spark, out), "rows", schema, ["id", "time"], "time")
 

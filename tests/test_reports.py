@@ -15,14 +15,18 @@ from tillcast.sources.outputs import OutputFolder, run_folder_name
 
 def test_exploration_report_writes_every_table(spark, tiny, out):
     exploration.sales_exploration_report(spark, tiny, out)
-    for name in exploration.REPORT_TABLES.keys() - {"headline"}:
+    profiles = {path.name for path in Path(out).iterdir()} - {"headline"}
+    assert len(profiles) == 9
+    for name in profiles:
         assert_same_rows(spark.read.parquet(f"{out}/{name}"), query(tiny, getattr(exploration_sql, name.upper())))
 
 
 @pytest.mark.parametrize("quantities", [[7, 7], [1, 2], [10, 15, 35], [51]])
 def test_histogram_of_few_quantities(spark, tmp_path, quantities):
     data_dir = write_tables(tmp_path, invoice_lines=[line(quantity=quantity) for quantity in quantities])
-    assert_same_rows(exploration.quantity_histogram(spark, data_dir), query(data_dir, exploration_sql.QUANTITY_HISTOGRAM))
+    assert_same_rows(
+        exploration.quantity_histogram(spark, data_dir), query(data_dir, exploration_sql.QUANTITY_HISTOGRAM)
+    )
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
@@ -81,7 +85,9 @@ def test_unreadable_overview_is_computed_again(spark, tiny, out, damaged):
 def test_revenue_extracts_are_in_reading_order(spark, small, out):
     months = rows_of(revenue.filtered_monthly_revenue(spark, small, out))
     revenue.top_products_by_revenue(spark, small, out, count=3)
-    assert [row["month_start"] for row in csv_records(f"{out}/monthly_revenue")] == sorted(str(row[0]) for row in months)
+    assert [row["month_start"] for row in csv_records(f"{out}/monthly_revenue")] == sorted(
+        str(row[0]) for row in months
+    )
     assert [row["place"] for row in csv_records(f"{out}/top_products")] == ["1", "2", "3"]
 
     assert revenue.filtered_monthly_revenue(spark, small, out, countries=[]).isEmpty()
@@ -96,7 +102,9 @@ def test_inventory_extracts_put_the_urgent_first(spark, small, out):
     assert totals == sorted(totals, reverse=True) and levels == sorted(levels, key=["HIGH", "MEDIUM", "LOW"].index)
 
 
-@pytest.mark.parametrize("change", [{"lead_days": 0}, {"service_level": 0.49}, {"service_level": 1}, {"review_days": -1}])
+@pytest.mark.parametrize(
+    "change", [{"lead_days": 0}, {"service_level": 0.49}, {"service_level": 1}, {"review_days": -1}]
+)
 def test_impossible_policy_is_refused(change):
     with pytest.raises(ValueError):
         StockPolicy(**change)

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, settings
 from tillcast.operators import distributions
+from tillcast.operators.grouping import aggregate_by_each
 from tillcast.operators.joins import lookup_join
 from tillcast.operators.ranking import number_within
 from tillcast.plans import baselines, demand, evaluation, exploration, features, ledger, revenue
@@ -20,12 +21,9 @@ from tillcast.session import checkpoint, concurrently, shared_folder
 @pytest.fixture
 def as_if_large(spark):
     """Plan as for inputs that are too large to broadcast or to fit into one partition."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, large):
+        yield
 
 
 def final_plan(result, capsys) -> str:
@@ -43,7 +41,9 @@ def test_lookup_join_equals_a_plain_join(spark, as_if_large, how):
     keys = ["hot"] * 600 + [None] * 200 + ["unknown"] * 50 + [f"k{n}" for n in range(50)]
     rows = frame(spark, [(key, number // 2) for number, key in enumerate(keys)], "key string, number int")
     lookup = frame(spark, [("hot", 1), ("k3", 2), ("unused", 3), (None, 4)], "key string, found int")
-    assert_same_rows(lookup_join(rows, lookup, "key", ["number"], how, rows_per_piece=10), rows.join(lookup, "key", how))
+    assert_same_rows(
+        lookup_join(rows, lookup, "key", ["number"], how, rows_per_piece=10), rows.join(lookup, "key", how)
+    )
 
 
 @pytest.mark.parametrize("hot_key", ["hot", None])
@@ -59,7 +59,9 @@ def test_numbering_spans_partitions(spark, as_if_large):
     rows = [(rng.choice(["big"] * 8 + ["a", "z"]), rng.choice([None, 1.0, rng.random()]), n) for n in range(3000)]
     in_order = sorted(rows, key=lambda row: (row[1] is None, row[1], -row[2]))
     expected = [
-        (*row, place) for group in ("big", "a", "z") for place, row in enumerate((r for r in in_order if r[0] == group), 1)
+        (*row, place)
+        for group in ("big", "a", "z")
+        for place, row in enumerate((r for r in in_order if r[0] == group), 1)
     ]
     numbered = number_within(frame(spark, rows, "g string, x double, n int"), "g", [F.asc_nulls_last("x"), F.desc("n")])
     assert_same_rows(numbered, expected)
@@ -69,16 +71,32 @@ def test_two_level_sums_equal_one_level_sums(spark, as_if_large):
     rng = random.Random(2)
     values = {0.0, 5e-324, -5e-324, 1e308, -1e308, *(rng.gauss(0, 3) for _ in range(500))}
     values |= {1 + step * 1e-12 for step in range(50)}
-    counts = frame(spark, [(g, v, rng.randrange(9)) for g in "ab" for v in values], "g string, value double, rows bigint")
+    counts = frame(
+        spark, [(g, v, rng.randrange(9)) for g in "ab" for v in values], "g string, value double, rows bigint"
+    )
     assert sorted(rows_of(distributions.accumulate(counts, ["g"], ["rows"]))) == sorted(
         rows_of(distributions.accumulate_small_groups(counts, ["g"], ["rows"]))
     )
 
 
+def test_bands_stay_balanced_when_values_cluster(spark):
+    clustered = spark.range(20_000).select(F.when(F.col("id") > 9, 1 + F.col("id") * 1e-12).otherwise(F.col("id")))
+    sizes = Counter(band for _, band in rows_of(distributions.with_bands(clustered.toDF("value"))))
+    assert max(sizes.values()) < 1000
+
+
+def test_one_pass_gives_each_aggregation_apart_from_null_keys(spark):
+    rows = frame(spark, [("a", None, 1), ("a", 1, 2), (None, None, 4), (None, 1, 8)], "x string, y int, n int")
+    key_sets = [["x"], ["y"], ["x", "y"]]
+    for keys, table in zip(key_sets, aggregate_by_each(rows, key_sets, F.sum("n")), strict=True):
+        assert_same_rows(table, rows.groupBy(*keys).agg(F.sum("n")))
+
+
 @pytest.mark.parametrize("values", [[4], [1, 2], [3, 3, 3, 90], list(range(-50, 51)), [1] * 999 + [10**12]])
 def test_percentiles_interpolate_like_numpy(spark, values):
     percents = (0, 7, 25, 50, 99, 100)
-    found = distributions.describe(distributions.value_counts(frame(spark, zip(values), "x bigint"), "x"), percents).first()
+    counts = distributions.value_counts(frame(spark, zip(values), "x bigint"), "x")
+    found = distributions.describe(counts, percents).first()
     assert [found[f"p{percent}"] for percent in percents] == pytest.approx(np.percentile(values, percents))
 
 
@@ -116,7 +134,8 @@ def test_whole_lines_are_shuffled_once(spark, tiny, capsys, job):
 
 
 @pytest.mark.parametrize(
-    "job", [ledger.cleaning_audit, demand.product_daily_series, demand.schema_quality_audit, evaluation.model_leaderboard]
+    "job",
+    [ledger.cleaning_audit, demand.product_daily_series, demand.schema_quality_audit, evaluation.model_leaderboard],
 )
 def test_no_rows_are_paired_without_a_key(spark, as_if_large, tiny, capsys, job):
     assert not re.search("NestedLoop|Cartesian", final_plan(job(spark, tiny), capsys))

@@ -26,7 +26,16 @@ from tests.support import (
 )
 from tillcast.errors import DataQualityError, LeakageError
 from tillcast.operators import drift, scoring
-from tillcast.plans import demand_sql, evaluation, forecasts, monitoring, monitoring_sql, retraining, retraining_sql, runs
+from tillcast.plans import (
+    demand_sql,
+    evaluation,
+    forecasts,
+    monitoring,
+    monitoring_sql,
+    retraining,
+    retraining_sql,
+    runs,
+)
 from tillcast.plans.inputs import read_demand
 from tillcast.plans.runs_sql import LOG_FORECAST_RUNS
 from tillcast.settings import MONITORING_PERIODS, RETRAINING_PERIODS, TRAINING_CUTOFF, backtest_cutoffs
@@ -38,10 +47,10 @@ STEADY = demand_rows("A", [10] * 500, HOLDOUT_END)
 SURGING = demand_rows("A", [10] * 400 + [30] * 100, HOLDOUT_END)
 
 
-def backtest_with(*weekly_predictions: float) -> list[tuple]:
+def backtest_with(*by_week: float) -> list[tuple]:
     """Two models that predict the given values week by week, against a demand of 100."""
     return [
-        (window, cutoff + timedelta(days=day + 1), "A", model, 100.0, weekly_predictions[day // 7 % len(weekly_predictions)])
+        (window, cutoff + timedelta(days=day + 1), "A", model, 100.0, by_week[day // 7 % len(by_week)])
         for window, cutoff in backtest_cutoffs().items()
         for model in ("additive", "sequence")
         for day in range(28)
@@ -68,9 +77,12 @@ def test_periods_move_with_the_cutoff():
 
 
 def test_drift_score_is_the_shift_in_reference_deviations(spark):
-    rows = [("reference", value, value, 5.0) for value in (1.0, 5.0)] + [("current", v, v + 3, 5.5) for v in (1.0, 5.0) * 3]
+    rows = [("reference", value, value, 5.0) for value in (1.0, 5.0)]
+    rows += [("current", value, value + 3, 5.5) for value in (1.0, 5.0) * 3]
     dataset = frame(spark, rows, "period_name string, same double, moved double, flat double")
-    scores = drift.feature_scores(dataset, ["same", "moved", "flat"]).select("feature_name", "drift_score", "drift_detected")
+    scores = drift.feature_scores(dataset, ["same", "moved", "flat"]).select(
+        "feature_name", "drift_score", "drift_detected"
+    )
     assert_same_rows(scores, [("same", 0.0, False), ("moved", 1.5, True), ("flat", 500.0, True)])
 
 
@@ -84,20 +96,31 @@ def test_one_empty_period_gives_no_score(spark, tmp_path, last_day):
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 def test_estimated_drift_keeps_its_error_bound(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = {name: (n, m, pytest.approx(score, abs=0.002)) for name, n, m, score, _ in rows_of(query(data_dir, monitoring_sql.FEATURE_DRIFT))}
+    scores = rows_of(query(data_dir, monitoring_sql.FEATURE_DRIFT))
+    exact = {name: (n, m, pytest.approx(score, abs=0.002)) for name, n, m, score, _ in scores}
     assert {row[0]: row[1:4] for row in rows_of(monitoring.approx_feature_drift(spark, data_dir))} == exact
 
 
 def test_drift_table_lists_drifted_features_first(spark, small, out):
     scores = sorted(row[3] for row in rows_of(query(small, monitoring_sql.FEATURE_DRIFT)))
     monitoring.feature_drift(spark, small, out, threshold=(scores[4] + scores[5]) / 2)
-    assert [float(row["drift_score"]) for row in csv_records(f"{out}/feature_drift")] == pytest.approx(scores[5:] + scores[:5])
+    listed = [float(row["drift_score"]) for row in csv_records(f"{out}/feature_drift")]
+    assert listed == pytest.approx(scores[5:] + scores[:5])
 
 
 def test_prediction_test_tells_noise_from_a_shift(spark, tmp_path):
     rng = random.Random(5)
-    centres = {("Window_1", "stable"): 50, ("Window_3", "stable"): 50, ("Window_1", "moved"): 50, ("Window_3", "moved"): 55}
-    rows = [(w, TRAINING_CUTOFF, str(n), model, None, rng.gauss(mean, 8)) for (w, model), mean in centres.items() for n in range(400)]
+    centres = {
+        ("Window_1", "stable"): 50,
+        ("Window_3", "stable"): 50,
+        ("Window_1", "moved"): 50,
+        ("Window_3", "moved"): 55,
+    }
+    rows = [
+        (w, TRAINING_CUTOFF, str(n), model, None, rng.gauss(mean, 8))
+        for (w, model), mean in centres.items()
+        for n in range(400)
+    ]
     tests = monitoring.prediction_drift(spark, write_tables(tmp_path, backtest_predictions=rows))
     assert dict(rows_of(tests.select("model_name", "status"))) == {"stable": "STABLE", "moved": "DRIFT_DETECTED"}
 
@@ -115,7 +138,8 @@ def test_prediction_test_tells_noise_from_a_shift(spark, tmp_path):
 )
 def test_monitoring_verdicts(spark, tmp_path, history, predictions, options, performance, verdict):
     backtest = {"backtest_predictions": backtest_with(*predictions)} if predictions else {}
-    found = monitoring.weekly_monitoring_run(spark, write_tables(tmp_path, demand_history=history, **backtest), **options).first()
+    data_dir = write_tables(tmp_path, demand_history=history, **backtest)
+    found = monitoring.weekly_monitoring_run(spark, data_dir, **options).first()
     assert (found.performance_status, found.governance_status) == (performance, verdict)
 
 
@@ -132,25 +156,37 @@ def test_restarted_monitoring_completes_its_own_folder(spark, tiny, out):
     (record,) = json_records(f"{folder}/governance")
     assert (record["run_id"], record["verdict"]["alert_level"]) == ("week:45", expected[0][-1])
     assert json_records(f"{folder}/drift_summary") == [record["feature_drift"]]
-    assert len(json_records(f"{folder}/quality_summary")[0]["feature_statistics"]) == len(csv_records(f"{folder}/feature_drift")) == 12
+    assert len(json_records(f"{folder}/quality_summary")[0]["feature_statistics"]) == 12
+    assert len(csv_records(f"{folder}/feature_drift")) == 12
 
 
 @pytest.mark.parametrize(
     ("production", "candidate", "active"),
-    [(107.0419, 101.3338, "candidate"), (100.0, 98.0, "production"), (100.0, 97.99, "candidate"), (0.0, 0.0, "production")],
+    [
+        (107.0419, 101.3338, "candidate"),
+        (100.0, 98.0, "production"),
+        (100.0, 97.99, "candidate"),
+        (0.0, 0.0, "production"),
+    ],
 )
 def test_promotion_needs_more_than_two_percent(spark, production, candidate, active):
     schema = "stock_code string, actual_demand double, production_prediction double, candidate_prediction double"
-    assert scoring.decide_promotion(frame(spark, [("A", 0.0, production, candidate)], schema)).first().active_model == active
+    matched = frame(spark, [("A", 0.0, production, candidate)], schema)
+    assert scoring.decide_promotion(matched).first().active_model == active
 
 
 @pytest.mark.parametrize(
-    ("required_pct", "statuses"), [(-99.0, ["SUPERSEDED", "ACTIVE_PRODUCTION"]), (99.0, ["ACTIVE_PRODUCTION", "REJECTED_CHALLENGER"])]
+    ("required_pct", "statuses"), [
+        (-99.0, ["SUPERSEDED", "ACTIVE_PRODUCTION"]),
+        (99.0, ["ACTIVE_PRODUCTION", "REJECTED_CHALLENGER"]),
+    ]
 )
 def test_promotion_is_written_with_both_models_standing(spark, small, out, required_pct, statuses):
     decision = evaluation.promotion_decision(spark, small, out, min_improvement_pct=required_pct).first()
     assert [row["status"] for row in csv_records(f"{out}/promotion_metrics")] == statuses
-    assert json_records(f"{out}/promotion_decision") == [{**decision.asDict(), "required_improvement_pct": required_pct}]
+    assert json_records(f"{out}/promotion_decision") == [
+        {**decision.asDict(), "required_improvement_pct": required_pct},
+    ]
 
 
 def test_retraining_compares_the_saved_candidate_with_the_default_hybrid(spark, small, out):
@@ -162,7 +198,8 @@ def test_retraining_compares_the_saved_candidate_with_the_default_hybrid(spark,
 
     everything, history = series_of(small, date.max), series_of(small)
     judged = [code for code in eligible_products(small) if 60 <= len(history[code]) <= len(everything[code]) - 30]
-    actual = read_demand(spark, small).where(F.col("stock_code").isin(judged)).withColumnRenamed("demand_date", "forecast_date")
+    actual = read_demand(spark, small).where(F.col("stock_code").isin(judged))
+    actual = actual.withColumnRenamed("demand_date", "forecast_date")
     contenders = {
         "production_mae": forecasts.hybrid_forecast(spark, small),
         "candidate_mae": forecasts.forecast_from_saved_models(OutputFolder(spark, out).for_run("w45")),
@@ -173,7 +210,9 @@ def test_retraining_compares_the_saved_candidate_with_the_default_hybrid(spark,
         assert found[name] == pytest.approx((days.demand - days.predicted_demand).abs().mean())
 
 
-@pytest.mark.parametrize(("history", "forced", "tuned"), [(STEADY, False, False), (STEADY, True, True), (SURGING, False, True)])
+@pytest.mark.parametrize(
+    ("history", "forced", "tuned"), [(STEADY, False, False), (STEADY, True, True), (SURGING, False, True)]
+)
 def test_retraining_tunes_only_on_drift_or_when_forced(spark, tmp_path, out, history, forced, tuned):
     data_dir = write_tables(tmp_path, demand_history=history, shop_holidays=[])
     found = retraining.weekly_retraining_run(spark, data_dir, out, run_id="w", force_tuning=forced).first()
@@ -188,7 +227,11 @@ def test_retraining_without_products_keeps_production(spark, empty):
 
 
 def test_retraining_stops_on_unusable_demand(spark, tmp_path, out):
-    rows = frame(spark, [(TRAINING_CUTOFF, "A", "", NAN)], "demand_date date, stock_code string, description string, demand double")
+    rows = frame(
+        spark,
+        [(TRAINING_CUTOFF, "A", "", NAN)],
+        "demand_date date, stock_code string, description string, demand double",
+    )
     rows.write.parquet(f"{write_tables(tmp_path, shop_holidays=[])}/demand_history.parquet")
     with pytest.raises(DataQualityError):
         retraining.weekly_retraining_run(spark, str(tmp_path), out, run_id="w")
@@ -200,7 +243,9 @@ def test_restarted_retraining_resumes_and_logs_once(spark, awkward, out):
         retraining.weekly_retraining_run(spark, awkward, out, run_id="w", force_tuning=True)
     finished = file_stamps(out)
 
-    first, second = (rows_of(retraining.weekly_retraining_run(spark, awkward, out, run_id="w", force_tuning=True)) for _ in range(2))
+    first, second = (
+        rows_of(retraining.weekly_retraining_run(spark, awkward, out, run_id="w", force_tuning=True)) for _ in range(2)
+    )
 
     assert first == second and any("hybrid_models" in path for path in finished)
     assert finished.items() < file_stamps(out).items()
@@ -220,12 +265,16 @@ def test_run_log_takes_each_run_once(spark, awkward, tmp_path, out):
 
     assert_same_rows(log, query(awkward, LOG_FORECAST_RUNS))
     for experiment in ("Weekly", "", "küche/1", "unknown"):
-        assert_same_rows(read_run_log(OutputFolder(spark, out), experiment), log.where(F.col("experiment") == experiment))
+        assert_same_rows(
+            read_run_log(OutputFolder(spark, out), experiment), log.where(F.col("experiment") == experiment)
+        )
 
 
 def test_runs_of_one_experiment(spark, awkward):
     everything = runs.experiment_run_comparison(spark, awkward)
-    assert_same_rows(runs.experiment_run_comparison(spark, awkward, experiment="Weekly"), everything.where("experiment = 'Weekly'"))
+    assert_same_rows(
+        runs.experiment_run_comparison(spark, awkward, experiment="Weekly"), everything.where("experiment = 'Weekly'")
+    )
     assert runs.experiment_run_comparison(spark, awkward, experiment="unknown").isEmpty()
 
 

@@ -10,6 +10,7 @@ from types import UnionType
 from typing import Any, get_args, get_origin
 
 from tillcast.catalog import Job, all_jobs
+from tillcast.errors import DataQualityError
 from tillcast.session import get_session
 
 
@@ -33,7 +34,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
         type=date.fromisoformat if value_type is date else value_type,
         nargs="*" if get_origin(annotation) is Sequence else None,
         default=default,
-        help="default: %(default)s",
+        help="optional" if default in (None, ()) else "default: %(default)s",
     )
 
 
@@ -47,6 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data-dir", required=True, help="folder that holds the input tables")
         command.add_argument("--master", help="Spark master; by default that of spark-submit")
         command.add_argument("--result-dir", help="new folder to write the result to as Parquet, instead of showing it")
+        command.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
         for option in _options_of(job):
             _add_option(command, option.name, option.annotation, option.default)
     return parser
@@ -73,8 +75,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
-    result = parsed.job(get_session(parsed.master), parsed.data_dir, **options)
+    try:
+        result = parsed.job(get_session(parsed.master), parsed.data_dir, **options)
+    except (FileNotFoundError, DataQualityError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if parsed.result_dir:
         result.write.parquet(parsed.result_dir)
     else:
-        result.show(truncate=False)
+        result.show(parsed.rows, truncate=False)

@@ -2,6 +2,9 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,10 +42,14 @@ def week_number(day: ColumnOrName, first_day: ColumnOrName) -> Column:
     return (F.floor(F.datediff(day, first_day) / 7) + 1).cast("int")
 
 
+def _cycle(function, period: int) -> list[float]:
+    """Sine or cosine of each position in a cycle, from 0 to ``period``."""
+    values = (function(2 * math.pi * step / period) for step in range(period + 1))
+    return [value if abs(value) >= NOISE_FLOOR else 0.0 for value in values]
+
+
 def _wave(function, position: Column, period: int) -> Column:
-    """Sine or cosine of a position in a cycle, looked up among its few possible values."""
-    values = [function(2 * math.pi * step / period) for step in range(period + 1)]
-    return F.get(F.lit([value if abs(value) >= NOISE_FLOOR else 0.0 for value in values]), position)
+    return F.get(F.lit(_cycle(function, period)), position)
 
 
 def calendar_features(day: Column) -> dict[str, Column]:
@@ -62,3 +69,14 @@ def calendar_features(day: Column) -> dict[str, Column]:
         "sin_month": _wave(math.sin, month, 12),
         "cos_month": _wave(math.cos, month, 12),
     }
+
+
+def calendar_matrix(days: np.ndarray) -> np.ndarray:
+    """:func:`calendar_features` as columns, for a model that runs within a task. Days count from 1970-01-01."""
+    dates = pa.array(days.astype(np.int32), pa.date32())
+    parts = (pc.day_of_week, pc.day, pc.month, pc.year, pc.iso_week, pc.day_of_year)
+    fields = [part(dates).to_numpy() for part in parts]
+    weekday, month = fields[0], fields[2]
+    cycles = ((weekday, 7), (month, 12))
+    waves = [np.take(_cycle(wave, period), position) for position, period in cycles for wave in (math.sin, math.cos)]
+    return np.column_stack([*fields, weekday >= SATURDAY, weekday == SATURDAY, *waves])

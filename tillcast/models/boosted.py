@@ -1,132 +1,155 @@
-"""Gradient-boosted trees on calendar, lag and rolling features, pooled over the catalogue.
+"""Boosted forecaster: each product's own gradient-boosted trees on calendar, lag and rolling features.
 
-Demand is learned relative to each product's mean, so that slow and fast sellers share their trees.
+A product has a few hundred examples, so its trees are grown inside the task that holds its series.
+The catalogue is trained in one pass, where trees pooled over all products take one per tree level.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Any
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import calendar_features
-from tillcast.functions.numeric import array_sum
-from tillcast.models.training import reproducible_layout
-from tillcast.operators.baselines import moving_average
-from tillcast.operators.features import LAGS, ROLLING_WINDOWS, features_after, training_matrix
-from tillcast.operators.series import last_history_date, last_values
-from tillcast.settings import SEED
-
-TREE_SETTINGS = {"maxIter": 60, "stepSize": 0.05, "maxDepth": 4, "minInstancesPerNode": 5, "seed": SEED}
+from tillcast.functions.dates import calendar_matrix
+from tillcast.models.per_product import ProductForecaster, Record
+from tillcast.operators.baselines import BASELINE_WINDOW, moving_average
+from tillcast.operators.features import LAGS, ROLLING_WINDOWS
 
 # A product with fewer training examples is forecast by its moving average instead.
 MIN_EXAMPLES = 10
-FALLBACK_WINDOW = 28
+FALLBACK_METHOD = f"ma_{BASELINE_WINDOW}"
+
+MIN_LEAF_EXAMPLES = 5
+
+# A feature may be split at the limits of this many equally full bins.
+BINS = 16
+
+# Whole numbers up to this size, and their sums, are exact in single precision.
+EXACT_TOTAL = 2**23
+
+
+def has_enough_history(memory: int) -> Column:
+    return F.size("history") >= memory + MIN_EXAMPLES
+
+
+def or_moving_average(predictions: Column, memory: int) -> Column:
+    """The ``predicted`` targets and their ``method``, for trees whose features look ``memory`` rows back."""
+    by_trees = F.struct(predictions.alias("predicted"), F.lit("boosted").alias("method"))
+    fallback = F.struct(moving_average(BASELINE_WINDOW).alias("predicted"), F.lit(FALLBACK_METHOD).alias("method"))
+    return F.when(has_enough_history(memory), by_trees).otherwise(fallback)
+
+
+def _candidate_splits(examples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Feature and threshold of every split to try. The first sends everything right: a node that stays whole."""
+    limits = np.sort(examples, axis=0)[np.arange(1, BINS + 1) * (len(examples) - 1) // BINS].T
+    features, bins = np.nonzero(limits[:, :-1] < limits[:, 1:])
+    return np.append(0, features), np.append(-np.inf, limits[features, bins])
 
 
-def _with_level(series: DataFrame) -> DataFrame:
-    return series.withColumn("level", F.try_divide(array_sum("history.demand"), F.size("history")))
+def _best_splits(sums: np.ndarray) -> np.ndarray:
+    """Per node, the split that lowers the squared error most, given the count and residual each sends right."""
+    (right_size, right_mass), (size, mass) = sums, sums[:, :, :1]
+    balance = right_size * (size - right_size)
+    gain = np.square(right_mass * size - mass * right_size) / np.maximum(balance, 1)
+    return (gain * (np.minimum(right_size, size - right_size) >= MIN_LEAF_EXAMPLES)).argmax(axis=1)
 
 
-def trees_as_sql(spark: SparkSession, model: GBTRegressionModel, path: str) -> str:
-    """Save ``model`` at ``path`` and return its prediction as an expression over an array named ``features``.
+def _grow_tree(goes_right: np.ndarray, residuals: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The splits level by level, left children before right ones, and the leaf of each example.
 
-    The tree settings bound the number of nodes that are read back; the data does not affect it.
+    ``goes_right`` has a row per candidate split, so one matrix product scores them all at every node
+    of a level. Residuals are rounded first, which makes the sums exact and the tree the same on
+    any processor.
     """
-    model.write().overwrite().save(path)
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{path}/data").collect()}
 
-    def subtree(tree: int, node_id: int) -> str:
-        node = nodes[tree, node_id]
-        if node.leftChild < 0:
-            return f"{node.prediction!r}D"
-        test = f"features[{node.split.featureIndex}] <= {node.split.leftCategoriesOrThreshold[0]!r}D"
-        return f"if({test}, {subtree(tree, node.leftChild)}, {subtree(tree, node.rightChild)})"
+    def sums_of(members: np.ndarray) -> np.ndarray:
+        return (goes_right @ members.reshape(-1, len(residuals)).T).T.reshape(2, -1, len(goes_right)).copy()
 
-    return " + ".join(f"{weight!r}D * {subtree(tree, 0)}" for tree, weight in enumerate(model.treeWeights))
+    rounded = np.rint(residuals / (np.abs(residuals).sum() or 1.0) * EXACT_TOTAL)
+    members = np.array([[np.ones_like(rounded)], [rounded]], np.float32)
+    sums, splits = sums_of(members), []
+    for level in range(1, depth + 1):
+        splits.append(_best_splits(sums))
+        right = members * goes_right[splits[-1]]
+        members = np.concatenate([members - right, right], axis=1)
+        if level < depth:
+            right_sums = sums_of(right)
+            sums = np.concatenate([sums - right_sums, right_sums], axis=1)
+    return np.concatenate(splits), (np.arange(2**depth, dtype=np.float32) @ members[0]).astype(int)
 
 
-@dataclass(frozen=True)
-class BoostedForecaster:
-    """Fitted trees, held as one SQL expression.
+class BoostedForecaster(ProductForecaster):
+    """Least-squares boosting (Friedman, 2001) on the features of the training matrix.
 
-    A day's features need the predictions before it. Applying the MLlib model would take a pass over
-    the catalogue per day; as an expression, the whole recursion runs within each product's row.
+    Days are predicted in order, and each prediction counts as demand in the features of the next.
     """
 
-    prediction_sql: str
-    lags: Sequence[int] = LAGS
-    windows: Sequence[int] = ROLLING_WINDOWS
-
-    @classmethod
-    def fit(
-        cls,
-        series: DataFrame,
-        path: str,
-        lags: Sequence[int] = LAGS,
-        windows: Sequence[int] = ROLLING_WINDOWS,
-        **tree_settings: Any,
-    ) -> "BoostedForecaster":
-        """Train on the histories of packed series and save the MLlib model at ``path``.
-
-        Examples are weighted by their product's mean. Otherwise the rare sales of slow sellers, which
-        are huge in relative terms, would shape the trees.
-        """
-        untrained = cls("0D", lags, windows)
-        usable = _with_level(series.where(untrained.has_enough_history())).where(F.col("level") > 0)
-        rows = usable.agg(F.sum(F.size("history"))).first()[0]
-        if not rows:
-            return untrained
-        days = reproducible_layout(usable.select("stock_code", "level", "history"), "stock_code", rows)
-        relative = days.select("stock_code", "level", F.inline("history")).withColumn(
-            "demand", F.col("demand") / F.col("level")
-        )
-        matrix = training_matrix(relative, lags, windows)
-        assembler = VectorAssembler(inputCols=matrix.drop(*relative.columns).columns, outputCol="features")
-        trees = GBTRegressor(labelCol="demand", weightCol="level", **{**TREE_SETTINGS, **tree_settings})
-        return cls(trees_as_sql(series.sparkSession, trees.fit(assembler.transform(matrix)), path), lags, windows)
-
-    @property
-    def memory(self) -> int:
-        return max(*self.lags, *self.windows)
-
-    def has_enough_history(self) -> Column:
-        return F.size("history") >= self.memory + MIN_EXAMPLES
-
-    def method(self) -> Column:
-        return F.when(self.has_enough_history(), "boosted").otherwise(f"ma_{FALLBACK_WINDOW}")
-
-    def with_forecast(self, series: DataFrame) -> DataFrame:
-        """Add ``boosted``: an array of predictions for the targets of packed series."""
-        level = F.col("level")
-
-        def steps_to(target: Column) -> Column:
-            return F.datediff(target["demand_date"], last_history_date())
-
-        def known_in_advance(step: Column) -> Column:
-            calendar = calendar_features(F.date_add(last_history_date(), step))
-            return F.array(*calendar.values(), F.size("history") + step - 1)
-
-        last_step = steps_to(F.try_element_at("targets", F.lit(-1)))
-        recent = last_values(F.col("history.demand"), self.memory)
-        prepared = _with_level(series).withColumns(
-            {
-                "days": F.transform(F.sequence(F.lit(1), last_step), known_in_advance),
-                "recent": F.transform(recent, lambda units: F.try_divide(units, level)),
-            }
-        )
-
-        def extend(path: Column, day: Column) -> Column:
-            features = F.concat(day, F.array(*features_after(path, self.lags, self.windows)))
-            predict = F.expr(f"features -> greatest({self.prediction_sql}, 0D)")
-            return F.concat(path, F.call_function("transform", F.array(features), predict))
-
-        def at_targets(path: Column) -> Column:
-            return F.transform("targets", lambda target: level * F.element_at(path, self.memory + steps_to(target)))
-
-        rollout = F.aggregate("days", "recent", extend, at_targets)
-        forecast = F.when(self.has_enough_history(), rollout).otherwise(moving_average(FALLBACK_WINDOW))
-        return prepared.select(*series.columns, forecast.alias("boosted"))
+    name = "boosted"
+    default_settings = {"trees": 60, "learning_rate": 0.05, "depth": 4}
+    model_type = (
+        "struct<last_day: int, history_rows: int, recent: array<double>, mean: double, depth: int, "
+        "features: array<int>, thresholds: array<double>, leaves: array<double>>"
+    )
+
+    def __init__(self, lags: Sequence[int] = LAGS, windows: Sequence[int] = ROLLING_WINDOWS):
+        self._lags, self._windows = np.array(lags), tuple(windows)
+        self._memory = max(*lags, *windows)
+
+    def min_rows(self, settings: Record) -> int:
+        return self._memory + MIN_EXAMPLES
+
+    def forecast(self, settings: Column | None = None) -> Column:
+        return or_moving_average(super().forecast(settings)["predicted"], self._memory)
+
+    def examples(self, days: np.ndarray, demand: np.ndarray) -> np.ndarray:
+        """The features of every row that has all its lags."""
+        known = self._known_in_advance(days[self._memory :], self._memory)
+        return np.hstack([known, self._demand_features(sliding_window_view(demand[:-1], self._memory))])
+
+    def learn(self, days: np.ndarray, demand: np.ndarray, candidates: Sequence[Record]) -> list[Record]:
+        examples, labels = self.examples(days, demand), demand[self._memory :]
+        features, thresholds = _candidate_splits(examples)
+        goes_right = (examples.T[features] > thresholds[:, None]).astype(np.float32)
+        series = {"last_day": int(days[-1]), "history_rows": len(days), "recent": demand[-self._memory :]}
+        models = []
+        for settings in candidates:
+            residuals, splits, leaves = labels - labels.mean(), [], []
+            width = 2 ** settings["depth"]
+            for _ in range(settings["trees"]):
+                chosen, leaf_of = _grow_tree(goes_right, residuals, settings["depth"])
+                means = np.bincount(leaf_of, residuals, width) / np.maximum(np.bincount(leaf_of, None, width), 1)
+                splits.append(chosen)
+                leaves.append(settings["learning_rate"] * means)
+                residuals -= leaves[-1][leaf_of]
+            nodes = np.concatenate(splits)
+            trees = {"features": features[nodes], "thresholds": thresholds[nodes], "leaves": np.concatenate(leaves)}
+            models.append({**series, "mean": labels.mean(), "depth": settings["depth"], **trees})
+        return models
+
+    def project(self, model: Record, days: np.ndarray) -> Record:
+        width = 2 ** model["depth"]
+        leaves = np.reshape(model["leaves"], (-1, width))
+        features, thresholds = (np.reshape(model[name], (-1, width - 1)) for name in ("features", "thresholds"))
+        trees, steps = np.arange(len(leaves)), days - model["last_day"]
+        ahead = self._known_in_advance(model["last_day"] + 1 + np.arange(steps.max(initial=0)), model["history_rows"])
+        path = np.concatenate([model["recent"], np.empty(len(ahead))])
+        for step, known in enumerate(ahead):
+            example = np.append(known, self._demand_features(path[None, step : step + self._memory]))
+            goes_right, nodes = example[features] > thresholds, np.zeros_like(trees)
+            for level in range(model["depth"]):
+                nodes += 2**level * goes_right[trees, 2**level - 1 + nodes]
+            path[step + self._memory] = max(model["mean"] + leaves[trees, nodes].sum(), 0.0)
+        return {"predicted": path[self._memory - 1 + steps]}
+
+    def _known_in_advance(self, days: np.ndarray, earlier_rows: int) -> np.ndarray:
+        return np.column_stack([calendar_matrix(days), earlier_rows + np.arange(len(days))])
+
+    def _demand_features(self, recent: np.ndarray) -> np.ndarray:
+        """Lags, rolling means and rolling deviations of the days that follow rows of recent demand."""
+        means, deviations = [], []
+        for window in self._windows:
+            values = recent[:, -window:]
+            means.append(values.sum(axis=1, keepdims=True) / window)
+            deviations.append(np.sqrt(((values - means[-1]) ** 2).sum(axis=1, keepdims=True) / max(window - 1, 1)))
+        return np.hstack([recent[:, -self._lags], *means, *deviations])

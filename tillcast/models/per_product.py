@@ -105,7 +105,8 @@ class ProductForecaster(ABC):
         def predict_all(days, demand, target_days):
             return [self.project(model, target_days)["predicted"] for model in self._learn(days, demand, candidates)]
 
-        predicted = _for_each_product(predict_all, "array<array<double>>")(*self._history(), F.col("targets.demand_date"))
+        try_all = _for_each_product(predict_all, "array<array<double>>")
+        predicted = try_all(*self._history(), F.col("targets.demand_date"))
         choices = (F.lit([candidate[name] for candidate in candidates]).alias(name) for name in self.search_space)
         return F.arrays_zip(*choices, predicted.alias("predicted"))
 

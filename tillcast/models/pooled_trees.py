@@ -1,0 +1,121 @@
+"""One set of gradient-boosted trees for the whole catalogue, trained by MLlib.
+
+Demand is learned relative to each product's mean, so that slow and fast sellers share their trees.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcast.functions.dates import calendar_features
+from tillcast.functions.numeric import array_sum
+from tillcast.models.boosted import has_enough_history, or_moving_average
+from tillcast.models.training import reproducible_layout
+from tillcast.operators.features import LAGS, ROLLING_WINDOWS, features_after, training_matrix
+from tillcast.operators.series import last_history_date, last_values
+from tillcast.settings import SEED
+
+TREE_SETTINGS = {"maxIter": 60, "stepSize": 0.05, "maxDepth": 4, "minInstancesPerNode": 5, "seed": SEED}
+
+
+def _with_level(series: DataFrame) -> DataFrame:
+    return series.withColumn("level", F.try_divide(array_sum("history.demand"), F.size("history")))
+
+
+def trees_as_sql(spark: SparkSession, model: GBTRegressionModel, path: str) -> str:
+    """Save ``model`` at ``path`` and return its prediction as an expression over an array named ``features``.
+
+    The tree settings bound the number of nodes that are read back; the data does not affect it.
+    """
+    model.write().overwrite().save(path)
+    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{path}/data").collect()}
+
+    def subtree(tree: int, node_id: int) -> str:
+        node = nodes[tree, node_id]
+        if node.leftChild < 0:
+            return f"{node.prediction!r}D"
+        test = f"features[{node.split.featureIndex}] <= {node.split.leftCategoriesOrThreshold[0]!r}D"
+        return f"if({test}, {subtree(tree, node.leftChild)}, {subtree(tree, node.rightChild)})"
+
+    return " + ".join(f"{weight!r}D * {subtree(tree, 0)}" for tree, weight in enumerate(model.treeWeights))
+
+
+@dataclass(frozen=True)
+class PooledTrees:
+    """Fitted trees, held as one SQL expression.
+
+    A day's features need the predictions before it. Applying the MLlib model would take a pass over
+    the catalogue per day; as an expression, the whole recursion runs within each product's row.
+    """
+
+    prediction_sql: str
+    lags: Sequence[int] = LAGS
+    windows: Sequence[int] = ROLLING_WINDOWS
+
+    @classmethod
+    def fit(
+        cls,
+        series: DataFrame,
+        path: str,
+        lags: Sequence[int] = LAGS,
+        windows: Sequence[int] = ROLLING_WINDOWS,
+        **tree_settings: Any,
+    ) -> "PooledTrees":
+        """Train on the histories of packed series and save the MLlib model at ``path``.
+
+        Examples are weighted by their product's mean. Otherwise the rare sales of slow sellers, which
+        are huge in relative terms, would shape the trees.
+        """
+        untrained = cls("0D", lags, windows)
+        usable = _with_level(series.where(has_enough_history(untrained.memory))).where(F.col("level") > 0)
+        rows = usable.agg(F.sum(F.size("history"))).first()[0]
+        if not rows:
+            return untrained
+        days = reproducible_layout(usable.select("stock_code", "level", "history"), "stock_code", rows)
+        relative = days.select("stock_code", "level", F.inline("history")).withColumn(
+            "demand", F.col("demand") / F.col("level")
+        )
+        matrix = training_matrix(relative, lags, windows)
+        assembler = VectorAssembler(inputCols=matrix.drop(*relative.columns).columns, outputCol="features")
+        trees = GBTRegressor(labelCol="demand", weightCol="level", **{**TREE_SETTINGS, **tree_settings})
+        return cls(trees_as_sql(series.sparkSession, trees.fit(assembler.transform(matrix)), path), lags, windows)
+
+    @property
+    def memory(self) -> int:
+        return max(*self.lags, *self.windows)
+
+    def with_forecast(self, series: DataFrame) -> DataFrame:
+        """Add ``boosted`` to packed series: their ``predicted`` targets, and the ``method`` that gave them."""
+        level = F.col("level")
+
+        def steps_to(target: Column) -> Column:
+            return F.datediff(target["demand_date"], last_history_date())
+
+        def known_in_advance(step: Column) -> Column:
+            calendar = calendar_features(F.date_add(last_history_date(), step))
+            return F.array(*calendar.values(), F.size("history") + step - 1)
+
+        last_step = steps_to(F.try_element_at("targets", F.lit(-1)))
+        recent = last_values(F.col("history.demand"), self.memory)
+        prepared = _with_level(series).withColumns(
+            {
+                "days": F.transform(F.sequence(F.lit(1), last_step), known_in_advance),
+                "recent": F.transform(recent, lambda units: F.try_divide(units, level)),
+            }
+        )
+
+        def extend(path: Column, day: Column) -> Column:
+            features = F.concat(day, F.array(*features_after(path, self.lags, self.windows)))
+            predict = F.expr(f"features -> greatest({self.prediction_sql}, 0D)")
+            return F.concat(path, F.call_function("transform", F.array(features), predict))
+
+        def at_targets(path: Column) -> Column:
+            return F.transform("targets", lambda target: level * F.element_at(path, self.memory + steps_to(target)))
+
+        rollout = F.aggregate("days", "recent", extend, at_targets)
+        return prepared.select(*series.columns, or_moving_average(rollout, self.memory).alias("boosted"))

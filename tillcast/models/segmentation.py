@@ -13,7 +13,9 @@ from tillcast.settings import SEED
 
 SEGMENTS = 4
 RESTARTS = 10
-MAX_ITERATIONS = 100
+
+# The default block solver fails where there are fewer distinct customers than segments.
+SEARCH_SETTINGS = {"maxIter": 100, "solver": "row"}
 
 # Restarts whose costs differ by less than this share found the same segments.
 SAME_COST = 1e-9
@@ -31,7 +33,7 @@ def fit_segments(
     measured = assembler.transform(customers)
     scaler = StandardScaler(inputCol="measures", outputCol="point", withMean=True).fit(measured)
     searches = [
-        KMeans(featuresCol="point", predictionCol="cluster", k=segments, maxIter=MAX_ITERATIONS, seed=seed + restart)
+        KMeans(featuresCol="point", predictionCol="cluster", k=segments, seed=seed + restart, **SEARCH_SETTINGS)
         for restart in range(restarts)
     ]
     with cached(scaler.transform(measured).select("point")) as points:

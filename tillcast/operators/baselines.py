@@ -12,6 +12,9 @@ from tillcast.operators.series import last_history_date, last_values
 SEASON_DAYS = 7
 AVERAGE_WINDOWS = (7, 14, 28)
 
+# The moving average that joins ensembles and stands in for models that lack history.
+BASELINE_WINDOW = 28
+
 # No default baseline looks further back than this many rows.
 MEMORY_ROWS = max(SEASON_DAYS, *AVERAGE_WINDOWS)
 

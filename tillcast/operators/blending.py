@@ -68,9 +68,9 @@ def weight_trials(matched: DataFrame, metric: str = "mae", steps: int = WEIGHT_S
     return products.select("stock_code", "scored_days", F.inline("trials"))
 
 
-def best_weights(trials: DataFrame) -> DataFrame:
+def best_weights(trials: DataFrame, decimals: int = SCORE_DECIMALS) -> DataFrame:
     """Per product the best trial, the smallest weight among equals, beside the equal blend's score."""
-    best = F.min(F.struct(F.round("score", SCORE_DECIMALS), "additive_weight", "score"))
+    best = F.min(F.struct(F.round("score", decimals), "additive_weight", "score"))
     return trials.groupBy("stock_code", "scored_days").agg(
         best["additive_weight"].alias("additive_weight"),
         best["score"].alias("best_score"),

@@ -15,11 +15,18 @@ LINE_COLUMNS = ("invoice", "stock_code", "description", "quantity", "invoice_dat
 CANCELLATION_PREFIX = "C"
 SERVICE_CODE_RULE = "service_codes"
 
+# What the audit needs to know about a screened line.
+OUTCOME_COLUMNS = ("removed_by", "is_undescribed", "is_guest", "lacks_id")
+
 
 def revenue() -> Column:
     return F.col("quantity") * F.col("price")
 
 
+def with_revenue(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("revenue", revenue())
+
+
 def normalise_ids(lines: DataFrame) -> DataFrame:
     """Trim and upper-case invoice numbers and stock codes. Null ids stay null."""
     return lines.withColumns({name: normalise_code(name) for name in ("invoice", "stock_code")})
@@ -50,50 +57,82 @@ def clean_lines(lines: DataFrame, service_codes: DataFrame) -> DataFrame:
 
 
 def screen_lines(lines: DataFrame, service_codes: DataFrame) -> DataFrame:
-    """Every distinct line with its number of ``copies`` and the first rule it is ``removed_by``, if any.
+    """Every distinct line with the first rule it is ``removed_by``, if any.
 
     Both the clean lines and the audit follow from this, so a job that needs both shuffles once.
     """
-    distinct = normalise_ids(lines).groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
     is_service = F.col("stock_code").isin(service_codes.select("stock_code"))
     verdicts = [F.when(~passes, name) for name, passes in _line_rules().items()]
-    return distinct.withColumn("removed_by", F.coalesce(*verdicts, F.when(is_service, SERVICE_CODE_RULE)))
+    removed_by = F.coalesce(*verdicts, F.when(is_service, SERVICE_CODE_RULE))
+    return normalise_ids(lines).withColumn("removed_by", removed_by).distinct()
+
+
+def is_kept() -> Column:
+    return F.col("removed_by").isNull()
+
+
+def is_described() -> Column:
+    return F.col("description").isNotNull()
 
 
-def kept_lines(screened: DataFrame) -> DataFrame:
-    return screened.where(F.col("removed_by").isNull()).select(*LINE_COLUMNS)
+def with_outcomes(screened: DataFrame) -> DataFrame:
+    """Add the rest of the :data:`OUTCOME_COLUMNS`."""
+    return screened.withColumns(
+        {
+            "is_undescribed": ~is_described(),
+            "is_guest": F.col("customer_id").isNull(),
+            "lacks_id": F.col("invoice").isNull() | F.col("stock_code").isNull(),
+        }
+    )
 
 
-def audit(screened: DataFrame) -> DataFrame:
-    """One row that accounts for every raw line: removed by which rule, or kept."""
-    kept = F.col("removed_by").isNull()
-    rules = [*_line_rules(), SERVICE_CODE_RULE]
-    return screened.agg(
-        total("copies").alias("initial_rows"),
-        total(F.col("copies") - 1).alias("duplicates_removed"),
-        *(F.count_if(F.col("removed_by") == rule).alias(f"{rule}_removed") for rule in rules),
-        F.count_if(kept).alias("final_rows"),
-        F.count_if(kept & F.col("description").isNull()).alias("descriptions_filled"),
-        F.count_if(kept & F.col("customer_id").isNull()).alias("guest_rows"),
-        F.count_if(kept & (F.col("invoice").isNull() | F.col("stock_code").isNull())).alias("null_id_rows"),
-    ).withColumn("retention_pct", percent("final_rows", "initial_rows"))
+def count_outcomes(screened: DataFrame) -> DataFrame:
+    return with_outcomes(screened).groupBy(*OUTCOME_COLUMNS).agg(F.count("*").alias("lines"))
+
+
+def audit(raw_lines: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row that accounts for every raw line: as a copy, as removed by a rule, or as kept.
+
+    ``outcomes`` counts the distinct lines. Of the raw ones only the number is read.
+    """
+
+    def lines(condition: Column) -> Column:
+        return total(F.when(condition, F.col("lines")))
+
+    counts = outcomes.agg(
+        total("lines").alias("distinct_rows"),
+        *(lines(F.col("removed_by") == rule).alias(f"{rule}_removed") for rule in [*_line_rules(), SERVICE_CODE_RULE]),
+        lines(is_kept()).alias("final_rows"),
+        lines(is_kept() & F.col("is_undescribed")).alias("descriptions_filled"),
+        lines(is_kept() & F.col("is_guest")).alias("guest_rows"),
+        lines(is_kept() & F.col("lacks_id")).alias("null_id_rows"),
+    )
+    return counts.withColumn("initial_rows", raw_lines.agg(F.count("*")).scalar()).select(
+        "initial_rows",
+        (F.col("initial_rows") - F.col("distinct_rows")).alias("duplicates_removed"),
+        *counts.drop("distinct_rows").columns,
+        percent("final_rows", "initial_rows").alias("retention_pct"),
+    )
 
 
 def most_used_descriptions(variants: DataFrame) -> DataFrame:
     """Per stock code, the ``usual_description``: that with most ``lines``, and of those the smallest."""
-    candidate = F.when(F.col("description").isNotNull(), F.struct(-F.col("lines"), "description"))
+    candidate = F.when(is_described(), F.struct(-F.col("lines"), "description"))
     usual = F.coalesce(F.min(candidate)["description"], F.lit(UNKNOWN_PRODUCT))
     return variants.groupBy("stock_code").agg(usual.alias("usual_description"))
 
 
+def count_descriptions(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("stock_code", "description").agg(F.count("*").alias("lines"))
+
+
 def usual_descriptions(sales: DataFrame) -> DataFrame:
     """The ``usual_description`` of every stock code in the sales."""
-    return most_used_descriptions(sales.groupBy("stock_code", "description").agg(F.count("*").alias("lines")))
+    return most_used_descriptions(count_descriptions(sales))
 
 
-def fill_descriptions(sales: DataFrame) -> DataFrame:
-    """Give lines without a description their product's usual one. Only those lines enter the join."""
-    is_missing = F.col("description").isNull()
-    filled = lookup_join(sales.where(is_missing), usual_descriptions(sales), "stock_code", spread_by=sales.columns)
-    filled = filled.withColumn("description", F.coalesce("usual_description", F.lit(UNKNOWN_PRODUCT)))
-    return sales.where(~is_missing).unionByName(filled.select(*sales.columns))
+def fill_descriptions(undescribed: DataFrame, sales: DataFrame) -> DataFrame:
+    """Give lines without a description the one that their product usually has in ``sales``."""
+    filled = lookup_join(undescribed, usual_descriptions(sales), "stock_code", spread_by=LINE_COLUMNS)
+    usual = F.coalesce("usual_description", F.lit(UNKNOWN_PRODUCT))
+    return filled.withColumn("description", usual).select(*LINE_COLUMNS)

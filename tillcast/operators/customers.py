@@ -18,9 +18,8 @@ def rfm(sales: DataFrame, churn_after_days: int = CHURN_AFTER_DAYS) -> DataFrame
     Recency is counted in whole 24-hour periods up to a day after the ledger's latest sale, which
     may be a guest's. A large account is added up in parts, by invoice, before its row is formed.
     """
-    buyers = checkpoint(
-        sales_figures(dated(sales), "customer_id").select("customer_id", "last_time", "orders", "revenue", "avg_order_value")
-    )
+    figures = sales_figures(dated(sales), "customer_id")
+    buyers = checkpoint(figures.select("customer_id", "last_time", "orders", "revenue", "avg_order_value"))
     latest_sale = buyers.agg(F.max("last_time")).scalar()
     customers = buyers.where(F.col("customer_id").isNotNull()).select(
         "customer_id",

@@ -5,6 +5,8 @@ per-product window here, however many lines the product has.
 """
 
 from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,11 +14,14 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import day_of
 from tillcast.functions.numeric import total
 from tillcast.functions.text import normalise_code
-from tillcast.operators.cleaning import usual_descriptions
+from tillcast.operators import cleaning
+from tillcast.operators.grouping import aggregate_by_each
 from tillcast.operators.ranking import top_k
-from tillcast.settings import MIN_ACTIVE_DAYS, UNKNOWN_PRODUCT
+from tillcast.session import shuffle_partitions
+from tillcast.settings import MIN_ACTIVE_DAYS, UNKNOWN_PRODUCT, ProductScope
 from tillcast.sources.tables import literal_table
 
+PRODUCT_DAY = ("stock_code", "demand_date")
 SHORT_DESCRIPTION_LENGTH = 30
 
 
@@ -63,14 +68,56 @@ def trailing_mean(column: str, days: int, keys: Sequence[str], day: str) -> Colu
     return F.avg(column).over(Window.partitionBy(*keys).orderBy(day).rowsBetween(1 - days, Window.currentRow))
 
 
-def dense_demand(sales: DataFrame) -> DataFrame:
-    """Every sold product on every day from the first sale to the last, zero where it did not sell."""
-    usable = with_product_and_date(sales)
-    named = daily_totals(usable).join(usual_descriptions(sales), "stock_code")
-    span = date_range(usable, day_of("invoice_date"))
-    return fill_missing_days(named, ["stock_code"], "demand_date", ["demand"], span).select(
-        "demand_date", "stock_code", F.col("usual_description").alias("description"), "demand"
+class ProductSales(NamedTuple):
+    """Clean sales that have a stock code, added up in the two ways that describe a product."""
+
+    # ``demand`` and ``transactions`` per product and day. Undated lines form a null day.
+    days: DataFrame
+    # ``lines`` per product and description.
+    variants: DataFrame
+
+
+def _transactions() -> Column:
+    return F.count("quantity").alias("transactions")
+
+
+def product_sales(sales: DataFrame) -> ProductSales:
+    coded = sales.where(F.col("stock_code").isNotNull())
+    return ProductSales(daily_totals(coded, _transactions()), cleaning.count_descriptions(coded))
+
+
+def audited_product_sales(lines: DataFrame, service_codes: DataFrame) -> tuple[ProductSales, DataFrame]:
+    """The products' sales and the cleaning audit, from a single pass over the raw lines."""
+    # Removed lines lose their code, so they count towards the audit alone.
+    screened = cleaning.with_outcomes(cleaning.screen_lines(lines, service_codes)).withColumns(
+        {"stock_code": F.when(cleaning.is_kept(), F.col("stock_code")), "demand_date": day_of("invoice_date")}
+    )
+    *totals, outcomes = aggregate_by_each(
+        screened,
+        [PRODUCT_DAY, ("stock_code", "description"), cleaning.OUTCOME_COLUMNS],
+        total("quantity").alias("demand"),
+        _transactions(),
+        F.count("*").alias("lines"),
     )
+    products = ProductSales(*(table.where(F.col("stock_code").isNotNull()) for table in totals))
+    return products, cleaning.audit(lines, outcomes)
+
+
+def _names(products: ProductSales) -> DataFrame:
+    return cleaning.most_used_descriptions(products.variants).withColumnRenamed("usual_description", "description")
+
+
+def dense_demand(products: ProductSales, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    """Every product sold within a period on each of its days, zero where it did not sell.
+
+    The period runs from the first sale to the last, unless its limits are given.
+    """
+    day = F.col("demand_date")
+    sold = products.days.where(day.between(first_day or day, last_day or day))
+    first, last = date_range(sold, day)
+    span = (F.lit(first_day or first), F.lit(last_day or last))
+    named = sold.join(_names(products), "stock_code").select("demand_date", "stock_code", "description", "demand")
+    return fill_missing_days(named, ["stock_code"], "demand_date", ["demand"], span)
 
 
 def requested_demand(sales: DataFrame, stock_codes: Sequence[str]) -> DataFrame:
@@ -83,7 +130,7 @@ def requested_demand(sales: DataFrame, stock_codes: Sequence[str]) -> DataFrame:
         normalise_code("code").alias("stock_code"), F.explode(F.array(first, last)).alias("invoice_date")
     )
     totals = daily_totals(with_product_and_date(own.unionByName(anchors, allowMissingColumns=True)))
-    named = totals.join(usual_descriptions(own), "stock_code", "left")
+    named = totals.join(cleaning.usual_descriptions(own), "stock_code", "left")
     return fill_missing_days(named, ["stock_code"], "demand_date", ["demand"]).select(
         "stock_code",
         "demand_date",
@@ -92,22 +139,24 @@ def requested_demand(sales: DataFrame, stock_codes: Sequence[str]) -> DataFrame:
     )
 
 
-def eligibility(sales: DataFrame, min_active_days: int = MIN_ACTIVE_DAYS) -> DataFrame:
+def eligibility(products: ProductSales, min_active_days: int = MIN_ACTIVE_DAYS) -> DataFrame:
     """Each product's sales history in one row, flagged ``eligible`` if it sold on enough days."""
-    coded = sales.where(F.col("stock_code").isNotNull())
-    history = (
-        daily_totals(coded, F.count("quantity").alias("transactions"))
-        .groupBy("stock_code")
-        .agg(
-            F.min("demand_date").alias("first_date"),
-            F.max("demand_date").alias("last_date"),
-            F.count("demand_date").alias("active_days"),
-            F.sum("demand").alias("total_demand"),
-            F.sum("transactions").alias("transaction_count"),
-        )
+    history = products.days.groupBy("stock_code").agg(
+        F.min("demand_date").alias("first_date"),
+        F.max("demand_date").alias("last_date"),
+        F.count("demand_date").alias("active_days"),
+        F.sum("demand").alias("total_demand"),
+        F.sum("transactions").alias("transaction_count"),
     )
-    names = usual_descriptions(coded).withColumnRenamed("usual_description", "description")
-    return names.join(history, "stock_code").withColumn("eligible", F.col("active_days") >= min_active_days)
+    return _names(products).join(history, "stock_code").withColumn("eligible", F.col("active_days") >= min_active_days)
+
+
+def by_product(demand: DataFrame) -> DataFrame:
+    """Daily rows partitioned by product, for work that costs far more per byte than reading a shuffle.
+
+    The number of partitions is given so that Spark does not merge them for being small.
+    """
+    return demand.repartition(shuffle_partitions(demand.sparkSession), "stock_code")
 
 
 def active_days() -> Column:
@@ -121,14 +170,42 @@ def only_eligible(demand: DataFrame, min_active_days: int = MIN_ACTIVE_DAYS, day
     ``days`` is the aggregate that counts those; by default a day needs positive demand.
     """
     counted = (active_days() if days is None else days).over(Window.partitionBy("stock_code"))
-    return demand.withColumn("active_days", counted).where(F.col("active_days") >= min_active_days).drop("active_days")
+    return by_product(demand).withColumn("eligible", counted >= min_active_days).where("eligible").drop("eligible")
 
 
-def top_eligible(demand: DataFrame, count: int, min_active_days: int = MIN_ACTIVE_DAYS) -> DataFrame:
-    """The eligible products with the highest total demand, under their latest description."""
-    products = demand.groupBy("stock_code").agg(
-        F.substring(F.max_by("description", "demand_date"), 1, SHORT_DESCRIPTION_LENGTH).alias("short_description"),
-        active_days().alias("active_days"),
-        F.sum("demand").alias("total_demand"),
+def described_totals(demand: DataFrame, **sums: Column) -> DataFrame:
+    """Per product, its latest ``description`` and the given aggregates, which must be sums or counts.
+
+    Picking a text makes Spark sort its input, so the days are first added up per description.
+    """
+    variants = demand.groupBy("stock_code", "description").agg(
+        F.max("demand_date").alias("last_date"), *(aggregate.alias(name) for name, aggregate in sums.items())
+    )
+    return variants.groupBy("stock_code").agg(
+        F.max_by("description", "last_date").alias("description"), *(F.sum(name).alias(name) for name in sums)
     )
+
+
+def _activity() -> dict[str, Column]:
+    return {"active_days": active_days(), "total_demand": F.sum("demand")}
+
+
+def _most_demanded(products: DataFrame, count: int, min_active_days: int) -> DataFrame:
     return top_k(products.where(F.col("active_days") >= min_active_days), count, [F.desc("total_demand"), "stock_code"])
+
+
+def top_eligible(demand: DataFrame, count: int, min_active_days: int = MIN_ACTIVE_DAYS) -> DataFrame:
+    """The eligible products with the highest total demand, under their latest description."""
+    short_description = F.substring("description", 1, SHORT_DESCRIPTION_LENGTH).alias("short_description")
+    products = described_totals(demand, **_activity()).select("stock_code", short_description, *_activity())
+    return _most_demanded(products, count, min_active_days)
+
+
+def narrowed(demand: DataFrame, scope: ProductScope) -> DataFrame:
+    """The daily rows of the named or the top products; all rows if the scope singles out neither."""
+    if scope.stock_codes:
+        demand = demand.where(F.col("stock_code").isin(*scope.stock_codes))
+    if scope.top_products is None:
+        return demand
+    products = demand.groupBy("stock_code").agg(*(figure.alias(name) for name, figure in _activity().items()))
+    return demand.join(_most_demanded(products, scope.top_products, scope.min_active_days), "stock_code", "left_semi")

@@ -4,24 +4,28 @@ A sample is given as value counts: one row per group and distinct ``value``, wit
 occurs. Counting first collapses frequent values before anything is sorted.
 """
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.numeric import or_zero, total
+from tillcast.functions.numeric import total
+from tillcast.session import shuffle_partitions
 
-# Values are cut into bands that are this many to a factor of e, so each is about 0.1% wide.
-BANDS_PER_E = 1024
+# Values are cut into a few bands per shuffle partition, and never into more than this many.
+BANDS_PER_PARTITION = 4
+MAX_BANDS = 20_000
 
-# The natural logarithm of any positive double is above minus this.
-LOG_OFFSET = 750
 
-
-def _band(value: Column) -> Column:
-    """A band number that never falls as the value rises, and is never null."""
-    magnitude = F.floor((F.log(F.abs(value)) + LOG_OFFSET) * BANDS_PER_E)
-    return or_zero(F.when(value > 0, magnitude).when(value < 0, -magnitude))
+def with_bands(counts: DataFrame) -> DataFrame:
+    """Add a ``band`` that rises with the value. All bands hold about equally many rows, however values cluster."""
+    bands = min(BANDS_PER_PARTITION * shuffle_partitions(counts.sparkSession), MAX_BANDS)
+    shares = F.expr(f"array({', '.join(f'{band / bands}D' for band in range(1, bands))})")
+    limits = counts.agg(F.percentile_approx(F.col("value").cast("double"), shares, 10 * bands)).first()[0]
+    splits = sorted({-math.inf, 0.0, *(limits or []), math.inf})
+    return Bucketizer(splits=splits, inputCol="value", outputCol="band").transform(counts)
 
 
 def _running(keys: Sequence[str], order: str):
@@ -48,11 +52,10 @@ def accumulate_small_groups(
 def accumulate(counts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """As :func:`accumulate_small_groups`, for groups of any size.
 
-    Running sums are taken in two levels: within narrow bands of values, all bands in parallel, and
-    across the bands' totals. The range of doubles limits the number of bands, however many rows
-    there are. Both levels read ``counts``, so it should be checkpointed.
+    Running sums are taken in two levels: within bands of values, all bands in parallel, and across
+    the bands' totals. ``counts`` is read for the bands and for each level, so it should be checkpointed.
     """
-    banded = counts.withColumn("band", _band(F.col("value")))
+    banded = with_bands(counts)
     band_keys = [*keys, "band"]
     bands = banded.groupBy(*band_keys).agg(
         F.min("value").alias("lowest"), *(F.sum(name).alias(name) for name in measures)
@@ -87,15 +90,17 @@ def _percentile(percent: int) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def describe(counts: DataFrame, percents: Sequence[int], *extra: Column) -> DataFrame:
+def describe(counts: DataFrame, percents: Sequence[int], *extra: Column, few_values: bool = False) -> DataFrame:
     """One row of size, mean, sample deviation, extremes and exact percentiles from value counts.
 
-    ``extra`` are further aggregates over ``value`` and ``rows``.
+    ``extra`` are further aggregates over ``value`` and ``rows``. Set ``few_values`` where the number
+    of distinct values is bounded; otherwise ``counts`` should be checkpointed.
     """
     weighted = counts.withColumn("mass", F.col("value").cast("double") * F.col("rows"))
     mean = F.col("mass_total") / F.col("rows_total")
     squares = F.sum(F.col("rows") * (F.col("value") - mean) ** 2)
-    return accumulate(weighted, [], ["rows", "mass"]).agg(
+    in_order = accumulate_small_groups if few_values else accumulate
+    return in_order(weighted, [], ["rows", "mass"]).agg(
         total("rows").alias("size"),
         F.max(mean).alias("mean"),
         F.sqrt(F.try_divide(squares, F.sum("rows") - 1)).alias("std"),

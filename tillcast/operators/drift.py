@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.numeric import finite_or_null, is_finite, or_zero
 from tillcast.functions.statistics import ks_p_value, mean_shift_pct
 from tillcast.operators.distributions import accumulate, accumulate_small_groups
-from tillcast.operators.features import demand_feature_names, lag_and_rolling
+from tillcast.operators.features import demand_feature_names, lag_and_rolling, remembered_from
 from tillcast.operators.predictions import usable
 from tillcast.session import checkpoint
 from tillcast.settings import MonitoringPeriods
@@ -16,6 +16,7 @@ from tillcast.settings import MonitoringPeriods
 REFERENCE, CURRENT = PERIODS = ("reference", "current")
 MONITORED_FEATURES = ("demand", *demand_feature_names())
 
+MOMENTS = ("reference_mean", "current_mean", "reference_std", "current_std", "mean_shift_pct")
 SCORE_NAME = "Wasserstein distance (normed)"
 
 # A feature has drifted above this score, and a data set once this share of its features has.
@@ -54,7 +55,7 @@ def split_periods(demand: DataFrame, periods: MonitoringPeriods) -> tuple[DataFr
 def _features_in_periods(demand: DataFrame, periods: MonitoringPeriods) -> DataFrame:
     """Features are built before the periods are cut, so a period's first rows look back beyond it."""
     seen = demand.where(F.col("demand_date") <= periods.current_end).select("stock_code", "demand_date", "demand")
-    return in_periods(lag_and_rolling(seen).drop("trend_index"), periods)
+    return in_periods(lag_and_rolling(remembered_from(seen, periods.reference_start)).drop("trend_index"), periods)
 
 
 def monitored_features(demand: DataFrame, periods: MonitoringPeriods) -> DataFrame:
@@ -102,9 +103,14 @@ def _squared_deviations(period: str) -> Column:
     return F.sum(F.col(f"{period}_rows") * (F.col("value") - _mean(period)) ** 2)
 
 
-def _sizes_and_means() -> list[Column]:
-    sizes = [_rows(period).alias(f"{period}_rows") for period in PERIODS]
-    return sizes + [F.max(_mean(period)).alias(f"{period}_mean") for period in PERIODS]
+def _sizes_and_moments() -> list[Column]:
+    """Each period's rows, mean and sample deviation. The deviation of a single value is null."""
+    statistics = {
+        "rows": _rows,
+        "mean": lambda period: F.max(_mean(period)),
+        "std": lambda period: F.sqrt(F.try_divide(_squared_deviations(period), _rows(period) - 1)),
+    }
+    return [statistic(period).alias(f"{period}_{name}") for name, statistic in statistics.items() for period in PERIODS]
 
 
 def score_drift(
@@ -121,27 +127,37 @@ def score_drift(
     return (
         _curves(counts, key, small_groups)
         .groupBy(key)
-        .agg(*_sizes_and_means(), score.alias("drift_score"))
+        .agg(*_sizes_and_moments(), score.alias("drift_score"))
         .withColumn("drift_detected", or_zero("drift_score") > threshold)
     )
 
 
 def _for_every_feature(results: DataFrame, features: Sequence[str]) -> DataFrame:
     """Give features without any value their row as well."""
-    names = results.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(features))).alias("feature_name"))
-    return names.join(results, "feature_name", "left")
+    names = F.explode(F.lit(list(features))).alias("feature_name")
+    return results.sparkSession.range(1, numPartitions=1).select(names).join(results, "feature_name", "left")
 
 
-def feature_scores(
+def _with_mean_shift(statistics: DataFrame) -> DataFrame:
+    return statistics.withColumn("mean_shift_pct", mean_shift_pct(F.col("reference_mean"), F.col("current_mean")))
+
+
+def compare_features(
     dataset: DataFrame, features: Sequence[str] = MONITORED_FEATURES, threshold: float = DRIFT_THRESHOLD
 ) -> DataFrame:
-    """Each feature's exact drift score, with all products pooled."""
+    """Each feature's exact drift score and its :data:`MOMENTS`, with all products pooled, from one pass."""
     scores = score_drift(count_values(feature_values(dataset, features), "feature_name"), "feature_name", threshold)
-    return _for_every_feature(scores.drop("reference_mean", "current_mean"), features).fillna(
+    return _for_every_feature(_with_mean_shift(scores), features).fillna(
         {"reference_rows": 0, "current_rows": 0, "drift_detected": False}
     )
 
 
+def feature_scores(
+    dataset: DataFrame, features: Sequence[str] = MONITORED_FEATURES, threshold: float = DRIFT_THRESHOLD
+) -> DataFrame:
+    return compare_features(dataset, features, threshold).drop(*MOMENTS)
+
+
 def estimated_feature_scores(
     dataset: DataFrame,
     max_error: float,
@@ -179,10 +195,6 @@ def drift_report(scores: DataFrame, threshold: float = DRIFT_THRESHOLD) -> DataF
     return labelled.orderBy(F.desc("drift_detected"), "drift_score", "feature_name")
 
 
-def _with_mean_shift(statistics: DataFrame) -> DataFrame:
-    return statistics.withColumn("mean_shift_pct", mean_shift_pct(F.col("reference_mean"), F.col("current_mean")))
-
-
 def shift_statistics(dataset: DataFrame, features: Sequence[str] = MONITORED_FEATURES) -> DataFrame:
     """Each feature's mean and sample deviation in either period, and the shift of its mean."""
     statistics = (
@@ -212,7 +224,8 @@ def undefined_feature_counts(demand: DataFrame, periods: MonitoringPeriods) -> D
 def product_scores(demand: DataFrame, periods: MonitoringPeriods, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
     """The drift of each product's own daily demand, for products seen in both periods."""
     counts = count_values(in_periods(demand, periods).withColumnRenamed("demand", "value"), "stock_code")
-    return score_drift(counts, "stock_code", threshold, small_groups=True).where(F.col("drift_score").isNotNull())
+    scores = score_drift(counts, "stock_code", threshold, small_groups=True)
+    return scores.where(F.col("drift_score").isNotNull()).drop("reference_std", "current_std")
 
 
 def prediction_tests(
@@ -225,14 +238,14 @@ def prediction_tests(
         F.when(F.col("window_name") == reference_window, REFERENCE).otherwise(CURRENT).alias("period_name"),
         F.col("predicted_demand").alias("value"),
     )
-    deviations = (
-        F.sqrt(_squared_deviations(period) / F.greatest(_rows(period) - 1, F.lit(1))).alias(f"{period}_std")
-        for period in PERIODS
-    )
+    deviations = {
+        f"{period}_std": F.when(F.col(f"{period}_rows") > 0, or_zero(f"{period}_std")) for period in PERIODS
+    }
     described = (
         _curves(count_values(values, "model_name"), "model_name")
         .groupBy("model_name")
-        .agg(*_sizes_and_means(), *deviations, F.max(_curve_gap()).alias("widest_gap"))
+        .agg(*_sizes_and_moments(), F.max(_curve_gap()).alias("widest_gap"))
+        .withColumns(deviations)
     )
     models = (
         _with_mean_shift(predictions.select("model_name").distinct().join(described, "model_name", "left"))

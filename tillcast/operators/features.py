@@ -21,6 +21,16 @@ def demand_feature_names(lags: Sequence[int] = LAGS, windows: Sequence[int] = RO
     return [f"lag_{k}" for k in lags] + [f"rolling_{kind}_{w}" for kind in ("mean", "std") for w in windows]
 
 
+def remembered_from(demand: DataFrame, first_day: date, memory: int = max(*LAGS, *ROLLING_WINDOWS)) -> DataFrame:
+    """Drop the rows that lie too far back to enter any feature from ``first_day`` on.
+
+    This rides on the sort that the features need anyway, and spares them years of older history.
+    """
+    last_user = F.lead("demand_date", memory).over(Window.partitionBy("stock_code").orderBy("demand_date"))
+    is_used = F.coalesce(last_user >= first_day, F.lit(True))
+    return demand.withColumn("is_used", is_used).where("is_used").drop("is_used")
+
+
 def lag_and_rolling(
     demand: DataFrame, lags: Sequence[int] = LAGS, windows: Sequence[int] = ROLLING_WINDOWS
 ) -> DataFrame:

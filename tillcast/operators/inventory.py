@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import stock
 from tillcast.functions.numeric import not_negative, snap_to_zero
+from tillcast.operators.daily_demand import described_totals
 from tillcast.operators.joins import lookup_join
 from tillcast.operators.predictions import usable
 from tillcast.settings import UNKNOWN_PRODUCT, StockPolicy
@@ -32,15 +33,12 @@ def forecast_profile(forecast: DataFrame) -> DataFrame:
 
 def with_product_history(profile: DataFrame, demand: DataFrame, cutoff: date) -> DataFrame:
     """Add the latest ``description`` and the ``history_mean``. A new product's forecast is its own history."""
-    known = demand.groupBy("stock_code").agg(
-        F.max_by("description", "demand_date").alias("description"),
-        F.avg(F.when(F.col("demand_date") <= cutoff, F.col("demand"))).alias("history_mean"),
-    )
-    return profile.join(known, "stock_code", "left").withColumns(
-        {
-            "description": F.coalesce("description", F.lit(UNKNOWN_PRODUCT)),
-            "history_mean": F.coalesce("history_mean", "daily_mean"),
-        }
+    past = F.when(F.col("demand_date") <= cutoff, F.col("demand").cast("double"))
+    known = described_totals(demand, past_units=F.sum(past), past_days=F.count(past))
+    return profile.join(known, "stock_code", "left").select(
+        *profile.columns,
+        F.coalesce("description", F.lit(UNKNOWN_PRODUCT)).alias("description"),
+        F.coalesce(F.try_divide("past_units", "past_days"), "daily_mean").alias("history_mean"),
     )
 
 
@@ -135,5 +133,6 @@ def reorder_alerts(counts: DataFrame, levels: DataFrame) -> DataFrame:
     return (
         lookup_join(taken, levels, "stock_code", spread_by=["count_id"], how="inner")
         .where(_needs_order())
-        .select("count_id", "stock_code", "counted_at", "on_hand", "reorder_point", _order_quantity().alias("order_quantity"))
+        .withColumn("order_quantity", _order_quantity())
+        .select("count_id", "stock_code", "counted_at", "on_hand", "reorder_point", "order_quantity")
     )

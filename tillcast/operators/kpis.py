@@ -16,6 +16,9 @@ from tillcast.session import checkpoint
 
 ALL = "ALL"
 
+# The figures that count distinct values, and the column that each counts.
+COUNTED_IDS = {"orders": "invoice", "customers": "customer_id"}
+
 # Sketches with 2**14 registers err by about 0.8%, and are all but exact for small counts.
 SKETCH_PRECISION = 14
 
@@ -31,6 +34,15 @@ def select_sales(sales: DataFrame, countries: Sequence[str], first_day: date, la
     return sales.where(F.col("country").isin(list(countries)) & in_period)
 
 
+def _sums(sales: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
+    return sales.groupBy(*keys).agg(
+        F.count("*").alias("line_count"),
+        F.sum(revenue()).alias("revenue"),
+        F.min("invoice_date").alias("first_time"),
+        F.max("invoice_date").alias("last_time"),
+    )
+
+
 def _summarise(sales: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[DataFrame, list[str]]:
     """Shrink sales to what their figures need: sums per group, and its distinct invoices and customers.
 
@@ -38,25 +50,22 @@ def _summarise(sales: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[DataFram
     reads it straight from the ledger, where the lines of an invoice still lie together and
     collapse before the shuffle.
     """
-    sums = sales.groupBy(*keys).agg(
-        F.count("*").alias("line_count"),
-        F.sum(revenue()).alias("revenue"),
-        F.min("invoice_date").alias("first_time"),
-        F.max("invoice_date").alias("last_time"),
-    )
+    sums = _sums(sales, keys)
     names = sums.columns[: len(keys)]
-    ids = [name for name in ("invoice", "customer_id") if name not in names]
+    ids = [name for name in COUNTED_IDS.values() if name not in names]
     return sums.unionByName(sales.select(*keys, *ids).distinct(), allowMissingColumns=True), names
 
 
+def _distinct_counts() -> list[Column]:
+    return [F.count_distinct(column).alias(name) for name, column in COUNTED_IDS.items()]
+
+
 def _figures() -> list[Column]:
-    orders = F.count_distinct("invoice")
     return [
         total("line_count").alias("line_count"),
         total("revenue").alias("revenue"),
-        orders.alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-        ratio_or_zero(total("revenue"), orders).alias("avg_order_value"),
+        *_distinct_counts(),
+        ratio_or_zero(total("revenue"), F.count_distinct("invoice")).alias("avg_order_value"),
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
     ]
@@ -78,19 +87,17 @@ def monthly_figures(sales: DataFrame) -> DataFrame:
 
 def overview(sales: DataFrame) -> DataFrame:
     """One row of headline figures, with the revenue of each month in ``monthly_revenue``."""
-    summary, _ = _summarise(dated(sales), [month_start("invoice_date").alias("month_start")])
+    months = _sums(dated(sales), [month_start("invoice_date").alias("month_start")])
     month = F.struct("month_start", or_zero("revenue").alias("revenue"))
-    # Only the rows of sums, one per month, have a line count.
-    months = summary.where(F.col("line_count").isNotNull()).agg(F.sort_array(F.collect_list(month)))
-    return summary.agg(*_figures()).select(
-        "line_count",
-        "revenue",
-        "orders",
-        "customers",
-        "avg_order_value",
-        day_of("first_time").alias("first_date"),
-        day_of("last_time").alias("last_date"),
-        months.scalar().alias("monthly_revenue"),
+    reach = dated(sales).select(*COUNTED_IDS.values()).distinct().agg(*_distinct_counts())
+    return months.unionByName(reach, allowMissingColumns=True).agg(
+        total("line_count").alias("line_count"),
+        total("revenue").alias("revenue"),
+        *(F.max(name).alias(name) for name in COUNTED_IDS),
+        ratio_or_zero(total("revenue"), F.max("orders")).alias("avg_order_value"),
+        day_of(F.min("first_time")).alias("first_date"),
+        day_of(F.max("last_time")).alias("last_date"),
+        F.sort_array(F.collect_list(F.when(F.col("month_start").isNotNull(), month))).alias("monthly_revenue"),
     )
 
 
@@ -147,7 +154,7 @@ def top_products(sales: DataFrame, count: int) -> DataFrame:
         sold.where(~F.col("undescribed"))
         .unionByName(filled.withColumn("description", F.col("usual_description")).select(*sold.columns))
         .groupBy("stock_code", "description")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"), F.max("undescribed").alias("undescribed"))
+        .agg(*(F.sum(name).alias(name) for name in ("revenue", "units")), F.max("undescribed").alias("undescribed"))
     )
     # At most ``count`` rows.
     winners = F.broadcast(checkpoint(top_k(items, count, _by_revenue("stock_code", "description"))))
@@ -171,14 +178,13 @@ def estimated_reach(sales: DataFrame) -> DataFrame:
 
     Only fixed-size sketches are shuffled, and the running union sees one row per month.
     """
-    ids = {"orders": "invoice", "customers": "customer_id"}
     # Ids are hashed because a sketch would ignore an empty invoice number.
-    hashed = {name: F.when(F.col(column).isNotNull(), F.xxhash64(column)) for name, column in ids.items()}
+    hashed = {name: F.when(F.col(column).isNotNull(), F.xxhash64(column)) for name, column in COUNTED_IDS.items()}
     months = dated(sales).groupBy(month_start("invoice_date").alias("month_start"))
     sketches = months.agg(*(F.hll_sketch_agg(value, SKETCH_PRECISION).alias(name) for name, value in hashed.items()))
     so_far = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return sketches.select(
         "month_start",
-        *(F.hll_sketch_estimate(name).alias(name) for name in ids),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(f"{name}_to_date") for name in ids),
+        *(F.hll_sketch_estimate(name).alias(name) for name in hashed),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(f"{name}_to_date") for name in hashed),
     )

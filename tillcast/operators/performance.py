@@ -142,7 +142,8 @@ def review_forecast(predictions: DataFrame, strict_end: date, weeks: int = REVIE
         .agg(*(F.sum(name).alias(name) for name in ("rows", "error", "actual_total", "predicted_total")))
     )
     bias = bias_pct(F.sum("actual_total"), F.sum("predicted_total"))
-    strict_totals = (F.sum(F.when(F.col("week_no").isNotNull(), F.col(name))) for name in ("actual_total", "predicted_total"))
+    is_strict = F.col("week_no").isNotNull()
+    strict_totals = (F.sum(F.when(is_strict, F.col(name))) for name in ("actual_total", "predicted_total"))
     return by_week.agg(
         total("rows").alias("sample_count"),
         (F.sum("error") / F.sum("rows")).alias("mae"),

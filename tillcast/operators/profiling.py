@@ -9,9 +9,9 @@ from tillcast.functions.dates import DAY_NAMES, day_of, month_label, month_start
 from tillcast.functions.numeric import or_zero, percent, total
 from tillcast.functions.text import trim_space
 from tillcast.operators.cleaning import CANCELLATION_PREFIX
-from tillcast.operators.daily_demand import fill_missing_days, trailing_mean, with_product_and_date
+from tillcast.operators.daily_demand import fill_missing_days, trailing_mean
 from tillcast.operators.distributions import describe, value_counts
-from tillcast.operators.kpis import ALL, dated
+from tillcast.operators.kpis import ALL
 from tillcast.operators.ranking import top_k
 from tillcast.session import checkpoint
 
@@ -21,6 +21,11 @@ ACTIVITY_PERCENTS = (10, 25, 50, 75, 90, 95)
 # Products that sell on at least, and on fewer than, this many days.
 STEADY_DAYS, SPARSE_DAYS = 200, 30
 
+# The histogram shows order lines of up to this many units, in so many bins.
+ORDINARY_QUANTITY, BINS = 50, 50
+
+BEST_SELLERS = 10
+
 # Outliers lie more than this many interquartile ranges outside the middle half.
 FENCE_WIDTH = 1.5
 
@@ -29,13 +34,10 @@ def _is_cancellation() -> Column:
     return F.coalesce(trim_space("invoice").startswith(CANCELLATION_PREFIX), F.lit(False))
 
 
-def _is_valid() -> Column:
-    return (F.col("quantity") > 0) & (F.col("price") > 0) & ~_is_cancellation()
-
-
 def valid_lines(lines: DataFrame) -> DataFrame:
     """Lines that evidently sold something, with trimmed ids. Copies and service codes stay."""
-    return lines.where(_is_valid()).withColumns({name: trim_space(name) for name in ("invoice", "stock_code")})
+    is_valid = (F.col("quantity") > 0) & (F.col("price") > 0) & ~_is_cancellation()
+    return lines.where(is_valid).withColumns({name: trim_space(name) for name in ("invoice", "stock_code")})
 
 
 def column_profile(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -96,45 +98,56 @@ def quality_flags(lines: DataFrame) -> DataFrame:
     )
 
 
-def headline(lines: DataFrame) -> DataFrame:
-    """One row on how much of the ledger is valid, and which products and days it covers."""
-    is_valid = F.coalesce(_is_valid(), F.lit(False))
-    flagged = lines.select(is_valid.alias("valid"), "quantity", "stock_code", day_of("invoice_date").alias("day"))
-    day = F.when(F.col("valid"), F.col("day"))
-    calendar_days = or_zero(F.datediff(F.max(day), F.min(day)) + 1).cast("bigint")
-    return flagged.agg(
-        F.count("*").alias("raw_rows"),
-        F.count_if("valid").alias("valid_rows"),
-        percent(F.count_if("valid"), F.count("*")).alias("valid_pct"),
-        total(F.when(F.col("valid"), F.col("quantity"))).alias("total_units"),
-        F.count_distinct(F.when(F.col("valid"), trim_space("stock_code"))).alias("products"),
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
+def headline(flags: DataFrame, volume: DataFrame, products: DataFrame) -> DataFrame:
+    """One row on how much of the ledger is valid, from its quality flags, its volume and its products."""
+    calendar_days = or_zero(F.datediff(F.max("sale_date"), F.min("sale_date")) + 1).cast("bigint")
+    figures = volume_by_day(volume).agg(
+        total("line_count").alias("valid_rows"),
+        total("units").alias("total_units"),
+        F.min("sale_date").alias("first_date"),
+        F.max("sale_date").alias("last_date"),
         calendar_days.alias("calendar_days"),
-        F.count_distinct(day).alias("trading_days"),
-        (calendar_days - F.count_distinct(day)).alias("closed_days"),
+        F.count("sale_date").alias("trading_days"),
+    )
+    return figures.withColumn("raw_rows", flags.select("total_rows").scalar()).select(
+        "raw_rows",
+        "valid_rows",
+        percent("valid_rows", "raw_rows").alias("valid_pct"),
+        "total_units",
+        products.agg(total("rows")).scalar().alias("products"),
+        "first_date",
+        "last_date",
+        "calendar_days",
+        "trading_days",
+        (F.col("calendar_days") - F.col("trading_days")).alias("closed_days"),
     )
 
 
-def quantity_distribution(valid: DataFrame) -> DataFrame:
-    """One row of exact percentiles of the order-line size, with the box-plot fences and outliers."""
-    counts = checkpoint(value_counts(valid, "quantity"))
+def quantity_counts(valid: DataFrame) -> DataFrame:
+    return value_counts(valid, "quantity")
+
+
+def _named_after(described: DataFrame, size: str, unit: str) -> DataFrame:
+    names = {name: f"{name}_{unit}" for name in ("mean", "std", "min", "max")}
+    return described.withColumnsRenamed({"size": size, **names})
+
+
+def quantity_distribution(counts: DataFrame) -> DataFrame:
+    """One row of exact percentiles, box-plot fences and outliers, from checkpointed :func:`quantity_counts`."""
     reach = FENCE_WIDTH * (F.col("p75") - F.col("p25"))
-    summary = checkpoint(
-        describe(counts, QUANTITY_PERCENTS)
-        .withColumnsRenamed({"size": "line_count", **{name: f"{name}_quantity" for name in ("mean", "std", "min", "max")}})
-        .withColumns({"lower_fence": F.col("p25") - reach, "upper_fence": F.col("p75") + reach})
-    )
+    fences = {"lower_fence": F.col("p25") - reach, "upper_fence": F.col("p75") + reach}
+    described = _named_after(describe(counts, QUANTITY_PERCENTS), "line_count", "quantity")
+    summary = checkpoint(described.withColumns(fences))
     lower, upper = (summary.select(fence).scalar() for fence in ("lower_fence", "upper_fence"))
     outliers = counts.where(~F.col("value").between(lower, upper)).agg(total("rows"))
     return summary.withColumn("outliers", outliers.scalar())
 
 
-def quantity_histogram(valid: DataFrame, max_quantity: int, bins: int) -> DataFrame:
+def quantity_histogram(counts: DataFrame, max_quantity: int = ORDINARY_QUANTITY, bins: int = BINS) -> DataFrame:
     """Lines of up to ``max_quantity`` units in equal bins over their range, empty bins included."""
     # Quantities are whole and positive, so there are at most ``max_quantity`` counts.
-    counts = value_counts(valid.where(F.col("quantity") <= max_quantity), "quantity")
-    summary = counts.agg(
+    ordinary = counts.where(F.col("value") <= max_quantity)
+    summary = ordinary.agg(
         F.min("value").alias("lowest"),
         (F.max("value") - F.min("value")).alias("spread"),
         F.collect_list(F.struct("value", "rows")).alias("counts"),
@@ -175,14 +188,29 @@ def estimated_quantity_percentiles(valid: DataFrame, percents: Sequence[int], ra
     ).select("sale_month", "percentile_no", "line_count", "quantity")
 
 
-def _volume(valid: DataFrame, period: Column) -> DataFrame:
-    return dated(valid).groupBy(period).agg(F.sum("quantity").alias("units"), F.count("*").alias("line_count"))
+def line_volume(valid: DataFrame) -> DataFrame:
+    """Each line's ``sale_date``, ``units`` and ``line_count``: the volume that the functions below add up."""
+    return valid.select(
+        day_of("invoice_date").alias("sale_date"), F.col("quantity").alias("units"), F.lit(1).alias("line_count")
+    )
+
+
+def _volume_by(volume: DataFrame, period: Column) -> DataFrame:
+    return volume.groupBy(period).agg(*(F.sum(name).alias(name) for name in ("units", "line_count")))
+
+
+def volume_by_day(volume: DataFrame) -> DataFrame:
+    """The same volume in one row per day. Undated lines form a null day."""
+    return _volume_by(volume, F.col("sale_date"))
 
 
-def daily_volume(valid: DataFrame, trend_days: int = 7) -> DataFrame:
+def _dated(volume: DataFrame) -> DataFrame:
+    return volume.where(F.col("sale_date").isNotNull())
+
+
+def daily_volume(volume: DataFrame, trend_days: int = 7) -> DataFrame:
     """Units and lines on every calendar day, with a trailing mean. The windows see one row per day."""
-    days = _volume(valid, day_of("invoice_date").alias("sale_date"))
-    return fill_missing_days(days, [], "sale_date", ["units", "line_count"]).withColumns(
+    return fill_missing_days(volume_by_day(_dated(volume)), [], "sale_date", ["units", "line_count"]).withColumns(
         {
             "is_trading_day": F.col("line_count") > 0,
             f"trailing_mean_{trend_days}": trailing_mean("units", trend_days, [], "sale_date"),
@@ -190,32 +218,38 @@ def daily_volume(valid: DataFrame, trend_days: int = 7) -> DataFrame:
     )
 
 
-def weekday_volume(valid: DataFrame) -> DataFrame:
+def weekday_volume(volume: DataFrame) -> DataFrame:
     """Units and lines for each of the seven weekdays, Monday being 0."""
-    week = valid.sparkSession.range(1, numPartitions=1).select(
+    week = volume.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.lit(list(DAY_NAMES))).alias("day_of_week", "day_name")
     )
-    volume = _volume(valid, F.weekday("invoice_date").alias("day_of_week"))
-    return week.join(volume, "day_of_week", "left").fillna({"units": 0, "line_count": 0})
+    weekdays = _volume_by(_dated(volume), F.weekday("sale_date").alias("day_of_week"))
+    return week.join(weekdays, "day_of_week", "left").fillna({"units": 0, "line_count": 0})
+
 
+def monthly_volume(volume: DataFrame) -> DataFrame:
+    return _volume_by(_dated(volume), month_start("sale_date").alias("month_start"))
 
-def monthly_volume(valid: DataFrame) -> DataFrame:
-    return _volume(valid, month_start("invoice_date").alias("month_start"))
 
+def active_day_counts(valid: DataFrame) -> DataFrame:
+    """How many products sold on each number of days. Those with undated lines only sold on none."""
+    products = valid.where(F.col("stock_code").isNotNull()).groupBy("stock_code")
+    return value_counts(products.agg(F.count_distinct(day_of("invoice_date")).alias("days")), "days")
 
-def product_activity(valid: DataFrame) -> DataFrame:
-    """One row on the distribution of the number of days on which products sell."""
-    products = with_product_and_date(valid).groupBy("stock_code")
-    counts = checkpoint(value_counts(products.agg(F.count_distinct(day_of("invoice_date")).alias("days")), "days"))
-    return describe(
-        counts,
+
+def product_activity(counts: DataFrame) -> DataFrame:
+    """One row on the distribution of :func:`active_day_counts`, whose values the calendar bounds."""
+    described = describe(
+        counts.where(F.col("value") > 0),
         ACTIVITY_PERCENTS,
         total(F.when(F.col("value") >= STEADY_DAYS, F.col("rows"))).alias("steady_products"),
         total(F.when(F.col("value") < SPARSE_DAYS, F.col("rows"))).alias("sparse_products"),
-    ).withColumnsRenamed({"size": "products", **{name: f"{name}_days" for name in ("mean", "std", "min", "max")}})
+        few_values=True,
+    )
+    return _named_after(described, "products", "days")
 
 
-def best_sellers(valid: DataFrame, count: int) -> DataFrame:
+def best_sellers(valid: DataFrame, count: int = BEST_SELLERS) -> DataFrame:
     """The items with the most units and those found on the most invoices, told apart by ``ranking``."""
     items = (
         valid.where(F.col("stock_code").isNotNull() & F.col("description").isNotNull())

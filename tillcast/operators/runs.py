@@ -7,6 +7,8 @@ from tillcast.functions.numeric import is_finite
 from tillcast.functions.text import safe_name
 from tillcast.operators.ranking import number_within
 
+KINDS = ("param", "tag", "metric")
+
 # Columns of a run that are logged as parameters, and the text that stands in for a null.
 RUN_PARAMETERS = ("model_name", "forecast_horizon", "lookback_window", "training_end_date")
 NOT_GIVEN = "N/A"
@@ -40,7 +42,11 @@ def _renamed(pairs: Column, rename) -> Column:
 def _last_per_name(pairs: Column) -> Column:
     """Drop each pair whose name occurs again later. ``pairs`` should be a plain column, as it is used often."""
     names = pairs["name"]
-    return F.filter(pairs, lambda pair, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), pair["name"]))
+
+    def is_last(pair: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(pairs)), pair["name"])
+
+    return F.when(F.size(F.array_distinct(names)) == F.size(pairs), pairs).otherwise(F.filter(pairs, is_last))
 
 
 def _prefixed_metrics(column: str, prefix: str) -> Column:
@@ -68,8 +74,8 @@ def _with_entries(runs: DataFrame) -> DataFrame:
     return runs.withColumns(entries).withColumns({name: _last_per_name(F.col(name)) for name in entries})
 
 
-def log_entries(runs: DataFrame) -> DataFrame:
-    """One row per run and parameter, tag or metric. A run is handled within its own row, unshuffled."""
+def log_entries(runs: DataFrame, *extra: Column) -> DataFrame:
+    """One row per run and parameter, tag or metric, with any ``extra`` columns of the run. Nothing is shuffled."""
 
     def rows_of(kind: str) -> Column:
         def row(pair: Column) -> Column:
@@ -83,8 +89,26 @@ def log_entries(runs: DataFrame) -> DataFrame:
 
         return F.transform(f"{kind}s", row)
 
-    entries = F.concat(*map(rows_of, ("param", "tag", "metric")))
-    return _with_entries(runs).select("run_id", "experiment", F.inline(entries))
+    entries = F.concat(*map(rows_of, KINDS))
+    per_run = _with_entries(runs).select("run_id", "experiment", *extra, entries.alias("entries"))
+    # Every run has entries. The outer form spares Spark from building them a second time to check that.
+    return per_run.select("*", F.inline_outer("entries")).drop("entries")
+
+
+def summarise_log(entries: DataFrame) -> DataFrame:
+    """One row per logged run: its name and model, its headline errors, and how much else it logged."""
+
+    def entry(kind: str, name: str) -> Column:
+        value = F.col("number_value" if kind == "metric" else "text_value")
+        return F.max(F.when((F.col("kind") == kind) & (F.col("entry_name") == name), value)).alias(name.lower())
+
+    return entries.groupBy("experiment", "run_id").agg(
+        entry("tag", "run_name"),
+        entry("param", "model_name"),
+        entry("metric", "val_mae"),
+        *(entry("metric", name) for name in HEADLINE_METRICS),
+        *(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in KINDS),
+    )
 
 
 def _with_errors(runs: DataFrame) -> DataFrame:
@@ -96,7 +120,8 @@ def _with_errors(runs: DataFrame) -> DataFrame:
 
         return F.try_element_at(F.filter(f"{period}_metrics", is_mae), F.lit(-1))["metric_value"]
 
-    return runs.where(~F.col("is_deleted")).withColumns({f"{period}_mae": last_mae(period) for period in ("val", "holdout")})
+    errors = {f"{period}_mae": last_mae(period) for period in ("val", "holdout")}
+    return runs.where(~F.col("is_deleted")).withColumns(errors)
 
 
 def compare_runs(runs: DataFrame) -> DataFrame:
@@ -117,7 +142,8 @@ def best_run_manifests(runs: DataFrame) -> DataFrame:
     """A nested record of each experiment's best run. Each task passes on one run per experiment."""
     scored = _with_errors(runs).where(F.col("holdout_mae").isNotNull())
     age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("started_at")
-    best = scored.groupBy("experiment").agg(F.min_by(F.struct("*"), F.struct("holdout_mae", age, "run_id")).alias("run"))
+    standing = F.struct("holdout_mae", age, "run_id")
+    best = scored.groupBy("experiment").agg(F.min_by(F.struct("*"), standing).alias("run"))
     return _with_entries(best.select("run.*")).select(
         "experiment",
         "run_id",

@@ -26,10 +26,11 @@ def score_products(
 ) -> DataFrame:
     """The errors of ``predicted_demand`` against ``actual_demand``, per product and ``keys``."""
     actual, predicted = F.col("actual_demand"), F.col("predicted_demand")
+    errors = (metric_named(name)(actual, predicted).alias(name) for name in metrics)
     return (
         predictions.where(actual.isNotNull() & predicted.isNotNull())
         .groupBy("stock_code", *keys)
-        .agg(F.count("*").alias("scored_days"), *(metric_named(name)(actual, predicted).alias(name) for name in metrics))
+        .agg(F.count("*").alias("scored_days"), *errors)
     )
 
 

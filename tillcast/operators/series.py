@@ -13,18 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import ColumnOrName, as_column, one_row_per
-from tillcast.operators.daily_demand import active_days
+from tillcast.operators.daily_demand import active_days, by_product, narrowed
 from tillcast.operators.splits import split_at
+from tillcast.settings import ProductScope
 
 
 def pack(demand: DataFrame, cutoff: date) -> DataFrame:
     """One row per product: ``history`` up to ``cutoff``, the later rows as ``targets``, and ``active_days``."""
     point = F.struct("demand_date", F.col("demand").cast("double").alias("demand"))
     is_history = F.col("demand_date") <= cutoff
-    # Model fitting costs far more per byte than a shuffle read, so the partitions are not coalesced by size.
-    partitions = int(demand.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        demand.repartition(partitions, "stock_code")
+        by_product(demand)
         .groupBy("stock_code")
         .agg(
             F.sort_array(F.collect_list(F.when(is_history, point))).alias("history"),
@@ -40,8 +39,8 @@ def pack_history(demand: DataFrame, cutoff: date, horizon: int) -> DataFrame:
     return look_ahead(pack(history, cutoff), horizon)
 
 
-def pack_eligible(demand: DataFrame, cutoff: date, min_active_days: int) -> DataFrame:
-    return pack(demand, cutoff).where(F.col("active_days") >= min_active_days)
+def pack_eligible(demand: DataFrame, cutoff: date, scope: ProductScope) -> DataFrame:
+    return pack(narrowed(demand, scope), cutoff).where(F.col("active_days") >= scope.min_active_days)
 
 
 def keep_recent(demand: DataFrame, cutoff: date, rows: int, last_day: date | None = None) -> DataFrame:
@@ -105,7 +104,8 @@ def hold_back(series: DataFrame, rows: int) -> DataFrame:
 
 def rewind(series: DataFrame, cutoffs: Mapping[str, date], horizon: int) -> DataFrame:
     """One series per ``window_name``, cut from the history as it stood at that window's cutoff."""
-    windows = series.select("*", one_row_per("window_name", "cutoff", {name: F.lit(day) for name, day in cutoffs.items()}))
+    days = {name: F.lit(day) for name, day in cutoffs.items()}
+    windows = series.select("*", one_row_per("window_name", "cutoff", days))
     cutoff = F.col("cutoff")
     past = F.filter("history", lambda point: point["demand_date"] <= cutoff)
     ahead = F.filter("history", lambda point: F.datediff(point["demand_date"], cutoff).between(1, horizon))

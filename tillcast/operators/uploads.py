@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.daily_demand import PRODUCT_DAY
 from tillcast.operators.joins import lookup_join
 from tillcast.operators.validation import FAULTS
 
@@ -26,18 +27,17 @@ def unrevised(history: DataFrame) -> DataFrame:
     )
 
 
-def merge_uploads(table: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Upsert accepted rows into ``table``: of all versions of a product-day, the highest upload wins.
+def revisions(table: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The rows of ``table`` that accepted uploads replace or add. For a product-day, the highest upload wins.
 
     The table remembers which upload each value came from, so uploads may be merged again, or in
     any order, with the same outcome.
     """
-    versions = table.unionByName(
-        accepted.select("stock_code", "demand_date", "demand", "upload_id"), allowMissingColumns=True
-    )
+    stored = table.join(accepted.select(*PRODUCT_DAY).distinct(), list(PRODUCT_DAY), "left_semi")
+    versions = stored.unionByName(accepted.select(*PRODUCT_DAY, "demand", "upload_id"), allowMissingColumns=True)
     latest_upload = F.max("upload_id")
     in_history = F.bool_or(F.col("change_type") != "inserted")
-    return versions.groupBy("stock_code", "demand_date").agg(
+    return versions.groupBy(*PRODUCT_DAY).agg(
         F.coalesce(F.max_by("demand", "upload_id"), F.max("demand")).alias("demand"),
         latest_upload.alias("upload_id"),
         F.when(latest_upload.isNull(), "kept").when(in_history, "updated").otherwise("inserted").alias("change_type"),

@@ -37,7 +37,8 @@ def invoices_to_leaderboard(
         eligible = daily_demand.only_eligible(totals, min_active_days, days=F.count("*"))
         dense = daily_demand.fill_missing_days(eligible, ["stock_code"], "demand_date", ["demand"], span)
         remembered = dense.where(F.col("demand_date") > cutoff - timedelta(days=MEMORY_ROWS))
-        forecasts = series.longer_than(series.guard_cutoff(series.pack(remembered, cutoff), cutoff), 0).withColumns(models)
+        packed = series.guard_cutoff(series.pack(remembered, cutoff), cutoff)
+        forecasts = series.longer_than(packed, 0).withColumns(models)
         predictions = outputs.write_table("baseline_predictions", series.unpack_models(forecasts, list(models)))
     board = checkpoint(scoring.leaderboard(predictions))
     outputs.write_csv("baseline_leaderboard", scoring.best_first(board))

@@ -36,7 +36,8 @@ MOVING_AVERAGE_FORECASTS = f"""
     averages AS (
         SELECT stock_code, window_days, count(*)::INT AS rows_used, avg(demand) AS predicted_demand
         FROM history JOIN (VALUES (7), (14), (28)) sizes(window_days) ON age <= window_days GROUP BY ALL)
-    SELECT stock_code, window_days, forecast_date, rows_used, predicted_demand FROM averages JOIN steps USING (stock_code)"""
+    SELECT stock_code, window_days, forecast_date, rows_used, predicted_demand
+    FROM averages JOIN steps USING (stock_code)"""
 
 LINEAR_TREND_FORECAST = f"""
     WITH {HISTORY}, {_STEPS},
@@ -46,7 +47,8 @@ LINEAR_TREND_FORECAST = f"""
         FROM history),
     lines AS (
         SELECT stock_code,
-               coalesce((count(*) * sum(t * y) - sum(t) * sum(y)) / nullif(count(*) * sum(t * t) - sum(t) * sum(t), 0), 0)
+               coalesce((count(*) * sum(t * y) - sum(t) * sum(y))
+                        / nullif(count(*) * sum(t * t) - sum(t) * sum(t), 0), 0)
                    AS b,
                avg(y) - b * avg(t) AS a
         FROM points GROUP BY stock_code)

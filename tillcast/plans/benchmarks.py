@@ -1,12 +1,9 @@
 """Training several forecasters on the eligible products, and comparing or combining them on the holdout."""
 
-import logging
 from collections.abc import Mapping
 from datetime import date
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.accuracy import mae
@@ -19,28 +16,29 @@ from tillcast.operators.blending import BLENDED_MODELS, ENSEMBLE_MODELS
 from tillcast.plans.inputs import read_additive_forecaster, read_demand
 from tillcast.plans.inventory import plan_stock, publish_plan
 from tillcast.session import cached, checkpoint, concurrently
-from tillcast.settings import HORIZON_DAYS, MIN_ACTIVE_DAYS, STOCK_POLICY, TRAINING_CUTOFF, VALIDATION_DAYS, StockPolicy
+from tillcast.settings import (
+    ALL_ELIGIBLE,
+    HORIZON_DAYS,
+    STOCK_POLICY,
+    TRAINING_CUTOFF,
+    VALIDATION_DAYS,
+    ProductScope,
+    StockPolicy,
+)
 from tillcast.sources.outputs import OutputFolder
 
-log = logging.getLogger(__name__)
-
 # Besides its validation rows, a history needs more than this many to get a blend weight of its own.
 BLEND_TRAINING_ROWS = 40
 
 # Besides its validation rows, a history needs more than this many to join the three-model ensemble.
 ENSEMBLE_TRAINING_ROWS = 30
 
-BASELINE_WINDOW = 28
+# Validation errors that agree to this many decimals differ only by floating-point residue.
+EXACT_DECIMALS = 9
 
 
-def _with_boosted_if_trainable(packed: DataFrame, path: str) -> DataFrame:
-    """Add the ``boosted`` forecast. If training fails it is null, and the other models go on."""
-    try:
-        model = BoostedForecaster.fit(packed, path)
-    except (Py4JJavaError, PySparkException):
-        log.exception("The boosted trees could not be trained")
-        return packed.withColumn("boosted", F.lit(None).cast("array<double>"))
-    return model.with_forecast(packed)
+def _learned_forecasts(additive: AdditiveForecaster) -> dict[str, Column]:
+    return {each.name: each.forecast()["predicted"] for each in (additive, BoostedForecaster())}
 
 
 def _by_model(days: DataFrame, models: Mapping[str, str], *keep: str) -> DataFrame:
@@ -56,7 +54,7 @@ def model_benchmark(
     *,
     cutoff: date = TRAINING_CUTOFF,
     horizon: int = HORIZON_DAYS,
-    min_active_days: int = MIN_ACTIVE_DAYS,
+    scope: ProductScope = ALL_ELIGIBLE,
 ) -> DataFrame:
     """Compare the additive and boosted forecasters with the baselines on the holdout.
 
@@ -65,12 +63,10 @@ def model_benchmark(
     """
     outputs = OutputFolder.at(spark, output_dir)
     additive = read_additive_forecaster(spark, data_dir)
-    models = {**baselines.flat_baselines(), "additive": additive.forecast()["predicted"]}
-    min_rows = {**dict.fromkeys([*models, "boosted"], 1), "additive": additive.min_rows(additive.default_settings)}
-    eligible = series.pack_eligible(read_demand(spark, data_dir), cutoff, min_active_days)
-    with cached(series.look_ahead(eligible, horizon)) as packed:
-        boosted = _with_boosted_if_trainable(packed, outputs.location("benchmark_boosted_model"))
-        forecasts = checkpoint(series.drop_history(boosted.withColumns(models)))
+    models = {**baselines.flat_baselines(), **_learned_forecasts(additive)}
+    min_rows = {**dict.fromkeys(models, 1), additive.name: additive.min_rows(additive.default_settings)}
+    eligible = series.pack_eligible(read_demand(spark, data_dir), cutoff, scope)
+    forecasts = checkpoint(series.drop_history(series.look_ahead(eligible, horizon).withColumns(models)))
     predictions = series.unpack_models(forecasts, list(min_rows))
     board = checkpoint(scoring.leaderboard(predictions))
     concurrently(
@@ -91,7 +87,7 @@ def ensemble_benchmark(
     cutoff: date = TRAINING_CUTOFF,
     horizon: int = HORIZON_DAYS,
     validation_rows: int = VALIDATION_DAYS,
-    min_active_days: int = MIN_ACTIVE_DAYS,
+    scope: ProductScope = ALL_ELIGIBLE,
 ) -> DataFrame:
     """Choose each product's blend of two forecasters on its validation rows, refit, and score the holdout.
 
@@ -101,9 +97,10 @@ def ensemble_benchmark(
     outputs = OutputFolder.at(spark, output_dir)
     hybrid = HybridForecaster(read_additive_forecaster(spark, data_dir))
     components = {f"{model}_prediction": model for model in BLENDED_MODELS}
-    with cached(series.pack_eligible(read_demand(spark, data_dir), cutoff, min_active_days)) as packed:
+    with cached(series.pack_eligible(read_demand(spark, data_dir), cutoff, scope)) as packed:
         past = series.hold_back(series.longer_than(packed, BLEND_TRAINING_ROWS + validation_rows), validation_rows)
-        best = blending.best_weights(blending.weight_trials(series.unpack(hybrid.component_forecasts(past), components)))
+        trials = blending.weight_trials(series.unpack(hybrid.component_forecasts(past), components))
+        best = blending.best_weights(trials, EXACT_DECIMALS)
         holdout = series.drop_history(hybrid.component_forecasts(series.within_horizon(packed, horizon)))
         weights, forecasts = concurrently(spark, lambda: checkpoint(best), lambda: checkpoint(holdout))
 
@@ -131,11 +128,10 @@ def ensemble_benchmark(
     return scores
 
 
-def _ensemble_components(packed: DataFrame, additive: AdditiveForecaster, model_path: str) -> DataFrame:
+def _ensemble_components(packed: DataFrame, additive: AdditiveForecaster) -> DataFrame:
     """The series' targets with a forecast under each name in :data:`ENSEMBLE_MODELS`."""
-    boosted = BoostedForecaster.fit(packed, model_path).with_forecast(packed)
-    others = {"additive": additive.forecast()["predicted"], "baseline": baselines.moving_average(BASELINE_WINDOW)}
-    return checkpoint(series.drop_history(boosted.withColumns(others)))
+    models = {**_learned_forecasts(additive), "baseline": baselines.moving_average(baselines.BASELINE_WINDOW)}
+    return checkpoint(series.drop_history(packed.withColumns(models)))
 
 
 def three_model_ensemble_run(
@@ -146,7 +142,7 @@ def three_model_ensemble_run(
     cutoff: date = TRAINING_CUTOFF,
     horizon: int = HORIZON_DAYS,
     validation_rows: int = VALIDATION_DAYS,
-    min_active_days: int = MIN_ACTIVE_DAYS,
+    scope: ProductScope = ALL_ELIGIBLE,
     policy: StockPolicy = STOCK_POLICY,
 ) -> DataFrame:
     """Combine the additive, boosted and moving-average forecasts by inverse validation error, and plan stock.
@@ -156,13 +152,11 @@ def three_model_ensemble_run(
     """
     outputs = OutputFolder.at(spark, output_dir)
     additive = read_additive_forecaster(spark, data_dir)
-    eligible = series.pack_eligible(read_demand(spark, data_dir), cutoff, min_active_days)
+    eligible = series.pack_eligible(read_demand(spark, data_dir), cutoff, scope)
     with cached(series.longer_than(eligible, ENSEMBLE_TRAINING_ROWS + validation_rows)) as packed:
         past, future = series.hold_back(packed, validation_rows), series.look_ahead(packed, horizon)
         validation, forecasts = concurrently(
-            spark,
-            lambda: _ensemble_components(past, additive, outputs.location("ensemble_validation_boosted_model")),
-            lambda: _ensemble_components(future, additive, outputs.location("ensemble_boosted_model")),
+            spark, lambda: _ensemble_components(past, additive), lambda: _ensemble_components(future, additive)
         )
 
     error = mae(F.col("actual_demand"), F.col("predicted_demand")).alias("val_mae")

@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators import cleaning, daily_demand, splits, uploads, validation
+from tillcast.operators import daily_demand, splits, uploads, validation
 from tillcast.operators.drift import split_periods
 from tillcast.plans.inputs import read_demand, read_ledger, read_sales
-from tillcast.session import cached, concurrently
+from tillcast.session import checkpoint, concurrently
 from tillcast.settings import MIN_ACTIVE_DAYS, MONITORING_PERIODS, TRAINING_CUTOFF, VALIDATION_DAYS, MonitoringPeriods
-from tillcast.sources.incremental import BatchedTable
+from tillcast.sources.incremental import KeyedTable
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.tables import read_as_stored, read_table
 
@@ -20,33 +20,38 @@ RESTATED_DEMAND = "stock_code string, demand_date date, demand double, upload_id
 
 
 def prepare_daily_demand(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_active_days: int = MIN_ACTIVE_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    min_active_days: int = MIN_ACTIVE_DAYS,
 ) -> DataFrame:
     """Build the zero-filled daily demand of every product from the raw ledger.
 
     Writes ``daily_demand``, sorted by product so that looking one up skips most of each file, with
     ``product_eligibility`` and the ``cleaning_audit``. Nothing is written if the result is unsound,
-    and a rerun replaces all three.
+    and a rerun replaces all three. The calendar spans the sales, unless a first or last day is given.
     """
     outputs = OutputFolder.at(spark, output_dir)
-    with cached(cleaning.screen_lines(*read_ledger(spark, data_dir))) as screened:
-        sales = cleaning.kept_lines(screened)
-        demand = daily_demand.dense_demand(sales)
-        validation.require_sound_demand(demand)
-        products = daily_demand.eligibility(sales, min_active_days)
-        catalogue = products.orderBy(F.desc("eligible"), F.desc("total_demand"), "stock_code")
-        stored, *_ = concurrently(
-            spark,
-            lambda: outputs.write_table("daily_demand", demand),
-            lambda: outputs.write_csv("product_eligibility", catalogue),
-            lambda: outputs.write_json("cleaning_audit", cleaning.audit(screened)),
-        )
+    products, audit = daily_demand.audited_product_sales(*read_ledger(spark, data_dir))
+    demand = daily_demand.dense_demand(products, first_day, last_day)
+    validation.require_sound_demand(demand)
+    catalogue = daily_demand.eligibility(products, min_active_days)
+    best_first = catalogue.orderBy(F.desc("eligible"), F.desc("total_demand"), "stock_code")
+    stored, *_ = concurrently(
+        spark,
+        lambda: outputs.write_table("daily_demand", demand),
+        lambda: outputs.write_csv("product_eligibility", best_first),
+        lambda: outputs.write_json("cleaning_audit", audit),
+    )
     return stored
 
 
 def product_eligibility(spark: SparkSession, data_dir: str, *, min_active_days: int = MIN_ACTIVE_DAYS) -> DataFrame:
     """Summarise each product's sales and flag those that sold on enough days to be forecast."""
-    return daily_demand.eligibility(read_sales(spark, data_dir), min_active_days)
+    return daily_demand.eligibility(daily_demand.product_sales(read_sales(spark, data_dir)), min_active_days)
 
 
 def top_eligible_products(
@@ -98,17 +103,27 @@ def demand_upload_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     """Merge the faultless uploads into a stored copy of the demand table; the latest upload wins.
 
     An upload with any fault goes to ``rejected_uploads`` as a whole. The first run starts
-    ``restated_demand`` from the demand history. Each run adds a new version of it, so a run that
-    stops leaves the last one intact.
+    ``restated_demand`` from the demand history. Each run adds a batch with just the product-days
+    that were uploaded, so a run that stops leaves the table as it was.
     """
     outputs = OutputFolder.at(spark, output_dir)
-    versions = BatchedTable(outputs, "restated_demand", RESTATED_DEMAND)
-    finished = versions.batches()
-    current = versions.read_batch(finished[-1]) if finished else uploads.unrevised(read_demand(spark, data_dir))
-    verdicts = outputs.write_table("upload_verdicts", demand_upload_validation(spark, data_dir))
-    with cached(uploads.with_verdicts(read_table(spark, data_dir, "demand_uploads"), verdicts)) as judged:
-        outputs.write_table("rejected_uploads", judged.where(~F.col("passed")).drop("passed"))
-        return versions.write(len(finished), uploads.merge_uploads(current, judged.where("passed")))
+    table = KeyedTable(outputs, "restated_demand", RESTATED_DEMAND, daily_demand.PRODUCT_DAY)
+
+    def start_table() -> None:
+        if not table.batches():
+            table.upsert(0, uploads.unrevised(read_demand(spark, data_dir)))
+
+    def judge() -> DataFrame:
+        verdicts = outputs.write_table("upload_verdicts", demand_upload_validation(spark, data_dir))
+        return checkpoint(uploads.with_verdicts(read_table(spark, data_dir, "demand_uploads"), verdicts))
+
+    _, judged = concurrently(spark, start_table, judge)
+    concurrently(
+        spark,
+        lambda: outputs.write_table("rejected_uploads", judged.where(~F.col("passed")).drop("passed")),
+        lambda: table.upsert(len(table.batches()), uploads.revisions(table.read(), judged.where("passed"))),
+    )
+    return table.read()
 
 
 def schema_quality_audit(

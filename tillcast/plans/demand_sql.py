@@ -83,7 +83,8 @@ def _audit(name: str, reference: str, current: str, shared_columns: str) -> str:
     """Compares two sets, given the columns that both have."""
     columns = shared_columns.split()
     null_cells = " + ".join(
-        f"({column} IS NULL OR (typeof({column}) = 'DOUBLE' AND {column}::VARCHAR LIKE '%nan'))::INT" for column in columns
+        f"({column} IS NULL OR (typeof({column}) = 'DOUBLE' AND {column}::VARCHAR LIKE '%nan'))::INT"
+        for column in columns
     )
     types = f"""
         (SELECT column_name, column_type AS wanted FROM (DESCRIBE FROM {reference}))

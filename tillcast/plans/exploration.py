@@ -1,17 +1,29 @@
 """A first look at a raw ledger: its quality, order sizes, calendar and products."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import profiling
 from tillcast.plans.inputs import read_valid_lines
-from tillcast.session import concurrently
+from tillcast.session import checkpoint, concurrently
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.tables import read_table
 
 
+def _quantity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.quantity_counts(read_valid_lines(spark, data_dir))
+
+
+def _volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.line_volume(read_valid_lines(spark, data_dir))
+
+
+def _active_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.active_day_counts(read_valid_lines(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each ledger column: missing and distinct values, commonest text, and numeric range."""
     return profiling.column_profile(read_table(spark, data_dir, "invoice_lines"), measures=["quantity", "price"])
@@ -24,12 +36,14 @@ def quality_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe order-line sizes by exact percentiles, spread and box-plot outliers."""
-    return profiling.quantity_distribution(read_valid_lines(spark, data_dir))
+    return profiling.quantity_distribution(checkpoint(_quantity_counts(spark, data_dir)))
 
 
-def quantity_histogram(spark: SparkSession, data_dir: str, *, max_quantity: int = 50, bins: int = 50) -> DataFrame:
+def quantity_histogram(
+    spark: SparkSession, data_dir: str, *, max_quantity: int = profiling.ORDINARY_QUANTITY, bins: int = profiling.BINS
+) -> DataFrame:
     """Count the order lines of ordinary size in equal bins."""
-    return profiling.quantity_histogram(read_valid_lines(spark, data_dir), max_quantity, bins)
+    return profiling.quantity_histogram(_quantity_counts(spark, data_dir), max_quantity, bins)
 
 
 def approx_quantity_percentiles(
@@ -45,57 +59,58 @@ def approx_quantity_percentiles(
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give total units for every calendar day, closed days included, with a seven-day trend."""
-    return profiling.daily_volume(read_valid_lines(spark, data_dir))
+    return profiling.daily_volume(_volume(spark, data_dir))
 
 
 def weekday_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up units and lines by day of the week."""
-    return profiling.weekday_volume(read_valid_lines(spark, data_dir))
+    return profiling.weekday_volume(_volume(spark, data_dir))
 
 
 def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up units and lines by calendar month, which shows the seasons."""
-    return profiling.monthly_volume(read_valid_lines(spark, data_dir))
+    return profiling.monthly_volume(_volume(spark, data_dir))
 
 
 def product_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe on how many days products sell, and so how much of the range is too sparse to forecast."""
-    return profiling.product_activity(read_valid_lines(spark, data_dir))
+    return profiling.product_activity(_active_day_counts(spark, data_dir))
 
 
-def best_selling_products(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+def best_selling_products(spark: SparkSession, data_dir: str, *, count: int = profiling.BEST_SELLERS) -> DataFrame:
     """Rank the best sellers by units, and by the number of invoices they appear on."""
     return profiling.best_sellers(read_valid_lines(spark, data_dir), count)
 
 
-def _headline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.headline(read_table(spark, data_dir, "invoice_lines"))
-
-
-REPORT_TABLES = {
-    "headline": _headline,
-    "column_profile": column_profile,
-    "quality_flag_counts": quality_flag_counts,
-    "quantity_distribution": quantity_distribution,
-    "quantity_histogram": quantity_histogram,
-    "daily_sales_trend": daily_sales_trend,
-    "weekday_demand": weekday_demand,
-    "monthly_demand": monthly_demand,
-    "product_activity_profile": product_activity_profile,
-    "best_selling_products": best_selling_products,
-}
-
-
 def sales_exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every profile of the raw ledger as a table, and return the headline figures.
+    """Write every profile of the raw ledger as a table named after its job, and return the headline figures.
 
-    The profiles run side by side. Each scans only its own few columns, which costs less than
-    caching the ledger would.
+    Profiles that follow from the same counts share one scan, and the scans run side by side. Each
+    reads only its own columns, which costs less than caching the ledger would.
     """
     outputs = OutputFolder.at(spark, output_dir)
 
-    def write(name: str) -> DataFrame:
-        return outputs.write_table(name, REPORT_TABLES[name](spark, data_dir))
-
-    headline, *_ = concurrently(spark, *(partial(write, name) for name in REPORT_TABLES))
-    return headline
+    def write_from(counts: DataFrame, **profiles: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        counted = checkpoint(counts)
+        concurrently(spark, *(partial(outputs.write_table, name, build(counted)) for name, build in profiles.items()))
+        return counted
+
+    flags, volume, products, *_ = concurrently(
+        spark,
+        lambda: outputs.write_table("quality_flag_counts", quality_flag_counts(spark, data_dir)),
+        lambda: write_from(
+            profiling.volume_by_day(_volume(spark, data_dir)),
+            daily_sales_trend=profiling.daily_volume,
+            weekday_demand=profiling.weekday_volume,
+            monthly_demand=profiling.monthly_volume,
+        ),
+        lambda: write_from(_active_day_counts(spark, data_dir), product_activity_profile=profiling.product_activity),
+        lambda: write_from(
+            _quantity_counts(spark, data_dir),
+            quantity_distribution=profiling.quantity_distribution,
+            quantity_histogram=profiling.quantity_histogram,
+        ),
+        lambda: outputs.write_table("column_profile", column_profile(spark, data_dir)),
+        lambda: outputs.write_table("best_selling_products", best_selling_products(spark, data_dir)),
+    )
+    return outputs.write_table("headline", profiling.headline(flags, volume, products))

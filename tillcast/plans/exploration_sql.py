@@ -70,7 +70,8 @@ QUANTITY_HISTOGRAM = f"""
 
 DAILY_SALES_TREND = f"""
     WITH {VALID_LINES},
-    days AS (SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS sale_date FROM valid)
+    days AS (
+        SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS sale_date FROM valid)
     SELECT *, line_count > 0 AS is_trading_day, avg(units) OVER (ORDER BY sale_date ROWS 6 PRECEDING) AS trailing_mean_7
     FROM (SELECT sale_date, {_VOLUME} FROM days LEFT JOIN valid USING (sale_date) GROUP BY ALL)"""
 

@@ -11,13 +11,16 @@ from tillcast.models.autoregressive import PooledAutoregression
 from tillcast.models.boosted import BoostedForecaster
 from tillcast.models.hybrid import OK, HybridForecaster, fit_statuses
 from tillcast.models.per_product import ProductForecaster
+from tillcast.models.pooled_trees import PooledTrees
 from tillcast.models.sequence import SequenceForecaster
 from tillcast.operators import series
+from tillcast.operators.baselines import BASELINE_WINDOW, moving_average
+from tillcast.operators.blending import weighted_mean
 from tillcast.operators.features import scaled_series
 from tillcast.operators.splits import split_at
 from tillcast.plans.inputs import read_additive_forecaster, read_demand
 from tillcast.session import cached, checkpoint, concurrently
-from tillcast.settings import HORIZON_DAYS, TRAINING_CUTOFF, backtest_cutoffs
+from tillcast.settings import EQUAL_WEIGHTS, HORIZON_DAYS, TRAINING_CUTOFF, ModelWeights, backtest_cutoffs
 from tillcast.sources import schemas
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.tables import as_struct, read_table
@@ -115,17 +118,21 @@ def boosted_recursive_forecast(
     *,
     cutoff: date = TRAINING_CUTOFF,
     horizon: int = HORIZON_DAYS,
+    pooled: bool = False,
 ) -> DataFrame:
     """Forecast every product with boosted trees, feeding each day's prediction into the next day's features.
 
-    Products with too short a history get their moving average, as ``method`` says. The trees are
-    saved as ``boosted_model``.
+    Products with too short a history get their moving average, as ``method`` says. Each product has
+    its own trees, unless ``pooled`` asks for one MLlib model, which is saved as ``boosted_model``.
     """
-    path = OutputFolder.at(spark, output_dir).location("boosted_model")
-    with cached(series.pack_history(read_demand(spark, data_dir), cutoff, horizon)) as packed:
-        model = BoostedForecaster.fit(packed, path)
-        forecasts = checkpoint(model.with_forecast(packed).withColumn("method", model.method()).drop("history"))
-    days = series.unpack(forecasts, {"predicted_demand": "boosted"}, keep=["method"])
+    packed = series.pack_history(read_demand(spark, data_dir), cutoff, horizon)
+    if pooled:
+        with cached(packed):
+            model = PooledTrees.fit(packed, OutputFolder.at(spark, output_dir).location("boosted_model"))
+        forecasts = model.with_forecast(packed)
+    else:
+        forecasts = packed.withColumn("boosted", BoostedForecaster().forecast())
+    days = series.unpack(forecasts, {"predicted_demand": "boosted.predicted"}, keep=["boosted.method"])
     return days.select("stock_code", "forecast_date", "method", "predicted_demand")
 
 
@@ -161,6 +168,40 @@ def forecast_from_saved_models(outputs: OutputFolder) -> DataFrame:
     return HybridForecaster(AdditiveForecaster.with_calendar(calendar)).predict(models).select(*HYBRID_COLUMNS)
 
 
+def mixed_ensemble_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = TRAINING_CUTOFF,
+    horizon: int = HORIZON_DAYS,
+    weights: ModelWeights = EQUAL_WEIGHTS,
+) -> DataFrame:
+    """Train up to four forecasters for every product, and combine them by the given weights.
+
+    A model without weight is not trained. Where a history is too short for a model, the others share
+    its weight. The interval is the additive model's, and null without that model.
+    """
+    shares = weights.by_model()
+    forecasts = {
+        "sequence": SequenceForecaster().forecast(),
+        "boosted": BoostedForecaster().forecast(),
+        "baseline": F.struct(moving_average(BASELINE_WINDOW).alias("predicted")),
+    }
+    bounds = dict.fromkeys(["lower_bound", "upper_bound"], F.array().cast("array<double>"))
+    if "additive" in shares:
+        forecasts["additive"] = read_additive_forecaster(spark, data_dir).forecast()
+        bounds = {"lower_bound": "additive.lower", "upper_bound": "additive.upper"}
+    packed = series.pack_history(read_demand(spark, data_dir), cutoff, horizon)
+    values = {**{f"{model}_prediction": f"{model}.predicted" for model in shares}, **bounds}
+    # An empty array, unlike a null one, leaves the other models' days in place.
+    days = series.unpack(
+        packed.withColumns({model: forecasts[model] for model in shares}),
+        {name: F.coalesce(array, F.array()) for name, array in values.items()},
+    )
+    combined = days.withColumn("predicted_demand", weighted_mean(shares))
+    return combined.drop("actual_demand").dropna(subset=["predicted_demand"])
+
+
 def learned_rolling_backtest(
     spark: SparkSession,
     data_dir: str,

@@ -62,13 +62,12 @@ HISTORY = f"""
 HISTORY_MEANS = f"""
     means AS (SELECT stock_code, avg(demand) AS h FROM demand_history WHERE demand_date <= {CUTOFF} GROUP BY ALL)"""
 
+_FRAMES = {w: f"(in_order ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING)" for w in (7, 14, 28)}
+
 DEMAND_FEATURES = ",\n".join(
     [f"(lag(demand, {k}) OVER in_order)::DOUBLE AS lag_{k}" for k in (1, 7, 14, 21, 28)]
-    + [f"avg(demand) OVER (in_order ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING) AS rolling_mean_{w}" for w in (7, 14, 28)]
-    + [
-        f"coalesce(stddev_samp(demand) OVER (in_order ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING), 0) AS rolling_std_{w}"
-        for w in (7, 14, 28)
-    ]
+    + [f"avg(demand) OVER {frame} AS rolling_mean_{w}" for w, frame in _FRAMES.items()]
+    + [f"coalesce(stddev_samp(demand) OVER {frame}, 0) AS rolling_std_{w}" for w, frame in _FRAMES.items()]
 )
 
 FEATURES = f"""

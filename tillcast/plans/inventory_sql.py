@@ -66,7 +66,8 @@ INVENTORY_POLICY_GRID = f"""
     WITH {STOCK_LEVELS},
     leads AS (SELECT *, unnest([1, 7, 14, 30]) AS lead_days FROM profile),
     services AS (
-        SELECT *, unnest({list(_SERVICE_LEVELS)}) AS service_pct, unnest({list(_SERVICE_LEVELS.values())}) AS z FROM leads),
+        SELECT *, unnest({list(_SERVICE_LEVELS)}) AS service_pct, unnest({list(_SERVICE_LEVELS.values())}) AS z
+        FROM leads),
     choices AS (SELECT *, unnest([7, 14, 30]) AS review_days FROM services)
     SELECT stock_code, lead_days, service_pct, review_days, {whole_units("z * s * sqrt(lead_days)")} AS safety_stock,
            {whole_units("lead_days * m + safety_stock")} AS reorder_point,

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.dates import day_of
 from tillcast.functions.numeric import total
 from tillcast.operators import cleaning
 from tillcast.operators.cleaning import LINE_COLUMNS
-from tillcast.operators.daily_demand import daily_totals, with_product_and_date
+from tillcast.operators.daily_demand import PRODUCT_DAY, daily_totals, with_product_and_date
 from tillcast.plans.inputs import read_ledger
-from tillcast.session import cached, concurrently
+from tillcast.session import checkpoint, concurrently
 from tillcast.sources import schemas
-from tillcast.sources.exports import split_export_lines
-from tillcast.sources.incremental import BatchedTable, DistinctRows, RunningTotals
+from tillcast.sources.exports import read_export_files, split_export_lines
+from tillcast.sources.incremental import BatchedTable, KeyedTable, on_days_of
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.tables import read_table
 
@@ -21,14 +22,18 @@ DAILY_TOTALS = (
 )
 
 
-def ingest_invoice_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_invoice_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_files: str | None = None
+) -> DataFrame:
     """Parse the branches' CSV exports into one typed sales table, setting malformed lines aside.
 
     Writes ``export_sales``, and ``export_quarantine`` with the file, line number and text of each
     malformed line; a rerun replaces both. Returns every line except the headers, with its status.
+    The lines come from the ``invoice_exports`` table, or from the folder or pattern in ``csv_files``.
     """
     outputs = OutputFolder.at(spark, output_dir)
-    records, malformed = split_export_lines(read_table(spark, data_dir, "invoice_exports"))
+    exports = read_export_files(spark, csv_files) if csv_files else read_table(spark, data_dir, "invoice_exports")
+    records, malformed = split_export_lines(exports)
     origin = ("line_id", "file_name")
     sales, quarantine = concurrently(
         spark,
@@ -43,51 +48,85 @@ def ingest_invoice_exports(spark: SparkSession, data_dir: str, output_dir: str |
 def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the raw ledger into the sales table: each real sale once, with a description and its revenue.
 
-    Writes ``clean_sales`` and the ``cleaning_audit`` that accounts for every removed line.
+    Writes ``clean_sales`` and the ``cleaning_audit`` that accounts for every removed line. The bulk of
+    the ledger needs no repair and goes straight into the table. Only the lines that are removed or
+    lack a description are held back, to be counted and filled from what was stored.
     """
     outputs = OutputFolder.at(spark, output_dir)
-    with cached(cleaning.screen_lines(*read_ledger(spark, data_dir))) as screened:
-        outputs.write_json("cleaning_audit", cleaning.audit(screened))
-        sales = cleaning.fill_descriptions(cleaning.kept_lines(screened))
-        return outputs.write_table("clean_sales", sales.withColumn("revenue", cleaning.revenue()))
+    lines, service_codes = read_ledger(spark, data_dir)
+    regular = cleaning.clean_lines(lines, service_codes).where(cleaning.is_described())
+    irregular = cleaning.screen_lines(lines, service_codes).where(~(cleaning.is_kept() & cleaning.is_described()))
+    stored, held_back = concurrently(
+        spark, lambda: outputs.start_table("clean_sales", cleaning.with_revenue(regular)), lambda: checkpoint(irregular)
+    )
+    filled = cleaning.fill_descriptions(held_back.where(cleaning.is_kept()), stored)
+    outcomes = cleaning.count_outcomes(held_back.unionByName(stored, allowMissingColumns=True))
+    sales, _ = concurrently(
+        spark,
+        lambda: outputs.finish_table("clean_sales", cleaning.with_revenue(filled)),
+        lambda: outputs.write_json("cleaning_audit", cleaning.audit(lines, outcomes)),
+    )
+    return sales
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines that each cleaning rule removes, in the order of the rules, and those that remain."""
-    return cleaning.audit(cleaning.screen_lines(*read_ledger(spark, data_dir)))
+    lines, service_codes = read_ledger(spark, data_dir)
+    return cleaning.audit(lines, cleaning.count_outcomes(cleaning.screen_lines(lines, service_codes)))
+
+
+def _delivered_totals(lines: DataFrame) -> DataFrame:
+    """Totals per product-day. A line counts once, for the lowest delivery that has it."""
+    return daily_totals(
+        lines.groupBy(*LINE_COLUMNS).agg(F.min("delivery_no").alias("delivery_no")),
+        F.count("*").alias("line_count"),
+        total(F.when(F.col("delivery_no") > FIRST_LOAD, F.col("quantity"))).alias("late_demand"),
+        F.max("delivery_no").alias("last_delivery"),
+    )
 
 
 class DeliveredSales:
-    """Daily totals of numbered deliveries, with the lines already counted and the deliveries applied."""
+    """The stored daily totals of a ledger and of the deliveries that were applied to it.
 
-    def __init__(self, folder: OutputFolder):
+    Deliveries are recorded last. An attempt that stops earlier is redone under the same batch
+    number and overwritten.
+    """
+
+    def __init__(self, folder: OutputFolder, ledger: DataFrame, service_codes: DataFrame):
         self.applied = BatchedTable(folder, "applied_deliveries", "delivery_no int, delivered_lines bigint")
-        self.lines = DistinctRows(folder, "counted_lines", schemas.INVOICE_DELIVERIES, LINE_COLUMNS, "invoice_date")
-        self.totals = RunningTotals(
-            folder,
-            "daily_totals",
-            DAILY_TOTALS,
-            keys=("stock_code", "demand_date"),
-            measures={"demand": F.sum, "line_count": F.sum, "late_demand": F.sum, "last_delivery": F.max},
-        )
+        self.totals = KeyedTable(folder, "daily_totals", DAILY_TOTALS, PRODUCT_DAY)
+        self._late_lines = BatchedTable(folder, "late_lines", schemas.INVOICE_DELIVERIES)
+        self._ledger = ledger.withColumn("delivery_no", F.lit(FIRST_LOAD))
+        self._service_codes = service_codes
 
-    def apply(self, deliveries: DataFrame, service_codes: DataFrame) -> None:
-        """Add the lines not counted before; each belongs to the lowest delivery that has it.
+    def load_ledger(self) -> None:
+        self.totals.upsert(0, _delivered_totals(self._sales(self._ledger)))
+        self._record(0, self._ledger)
 
-        The deliveries are recorded last. An attempt that stops earlier is redone under the same batch
-        number and overwritten.
+    def apply(self, deliveries: DataFrame) -> None:
+        """Add up again the product-days that ``deliveries`` touch, from all their lines so far.
+
+        Replacing totals, rather than adding to them, is what makes a re-sent line harmless without
+        keeping a second copy of the ledger to compare it with.
         """
         batch_no = len(self.applied.batches())
-        usable = with_product_and_date(cleaning.sale_lines(deliveries, service_codes))
-        distinct = usable.groupBy(*LINE_COLUMNS).agg(F.min("delivery_no").alias("delivery_no"))
-        increments = daily_totals(
-            self.lines.append(batch_no, distinct),
-            F.count("*").alias("line_count"),
-            total(F.when(F.col("delivery_no") > FIRST_LOAD, F.col("quantity"))).alias("late_demand"),
-            F.max("delivery_no").alias("last_delivery"),
+        arrived = self._late_lines.write(batch_no, self._sales(deliveries))
+        day = day_of("invoice_date").alias("demand_date")
+        touched = (
+            self._sales(self._ledger)
+            .unionByName(self._late_lines.read())
+            .where(on_days_of(arrived, "invoice_date"))
+            .select("*", day)
+            .join(arrived.select("stock_code", day).distinct(), list(PRODUCT_DAY), "left_semi")
         )
-        self.totals.upsert(batch_no, increments)
-        self.applied.write(batch_no, deliveries.groupBy("delivery_no").agg(F.count("*").alias("delivered_lines")))
+        self.totals.upsert(batch_no, _delivered_totals(touched))
+        self._record(batch_no, deliveries)
+
+    def _sales(self, lines: DataFrame) -> DataFrame:
+        return with_product_and_date(cleaning.sale_lines(lines, self._service_codes))
+
+    def _record(self, batch_no: int, lines: DataFrame) -> None:
+        self.applied.write(batch_no, lines.groupBy("delivery_no").agg(F.count("*").alias("delivered_lines")))
 
 
 def late_delivery_upsert(
@@ -95,16 +134,15 @@ def late_delivery_upsert(
 ) -> DataFrame:
     """Keep stored daily totals current as late deliveries arrive, counting re-sent lines once.
 
-    The first run stores the ledger as delivery 0. Every run then upserts the deliveries that are not
-    yet applied, up to ``through_delivery`` if given, and rewrites only the product-days they change.
+    The first run stores the ledger's totals as delivery 0. Every run then upserts the deliveries that
+    are not yet applied, up to ``through_delivery`` if given, and rewrites only the product-days they touch.
     """
-    stored = DeliveredSales(OutputFolder.at(spark, output_dir))
-    ledger, service_codes = read_ledger(spark, data_dir)
+    stored = DeliveredSales(OutputFolder.at(spark, output_dir), *read_ledger(spark, data_dir))
     if not stored.applied.batches():
-        stored.apply(ledger.withColumn("delivery_no", F.lit(FIRST_LOAD)), service_codes)
+        stored.load_ledger()
     pending = read_table(spark, data_dir, "invoice_deliveries").join(stored.applied.read(), "delivery_no", "left_anti")
     if through_delivery is not None:
         pending = pending.where(F.col("delivery_no") <= through_delivery)
     if not pending.isEmpty():
-        stored.apply(pending, service_codes)
+        stored.apply(pending)
     return stored.totals.read()

@@ -21,7 +21,8 @@ INGEST_INVOICE_EXPORTS = rf"""
                 THEN try_cast(f[5] AS TIMESTAMP) END AS invoice_date,
            CASE WHEN f[6] SIMILAR TO '-?[0-9]+(\.[0-9]+)?' AND isfinite(try_cast(f[6] AS DOUBLE))
                 THEN try_cast(f[6] AS DOUBLE) END AS price,
-           CASE WHEN f[7] SIMILAR TO '[0-9]+(\.0)?' THEN try_cast(split_part(f[7], '.', 1) AS BIGINT) END AS customer_id,
+           CASE WHEN f[7] SIMILAR TO '[0-9]+(\.0)?' THEN try_cast(split_part(f[7], '.', 1) AS BIGINT) END
+               AS customer_id,
            f[8] AS country
     FROM unquoted"""
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import as_record, as_records, literal_struct
 from tillcast.operators import drift, performance, validation
+from tillcast.operators.daily_demand import by_product
 from tillcast.operators.drift import DRIFT_THRESHOLD
 from tillcast.operators.predictions import of_models
 from tillcast.plans.evaluation import blend_performance_review
@@ -21,7 +22,7 @@ def monitoring_dataset(
     spark: SparkSession, data_dir: str, *, periods: MonitoringPeriods = MONITORING_PERIODS
 ) -> DataFrame:
     """Build the reference and current feature sets that drift monitoring compares."""
-    return drift.monitored_features(read_demand(spark, data_dir), periods)
+    return drift.monitored_features(by_product(read_demand(spark, data_dir)), periods)
 
 
 def feature_drift(
@@ -62,7 +63,7 @@ def feature_completeness(
     spark: SparkSession, data_dir: str, *, periods: MonitoringPeriods = MONITORING_PERIODS
 ) -> DataFrame:
     """Count the feature values that monitoring replaces by zero, since many of them can pass for drift."""
-    return drift.undefined_feature_counts(read_demand(spark, data_dir), periods)
+    return drift.undefined_feature_counts(by_product(read_demand(spark, data_dir)), periods)
 
 
 def product_demand_drift(
@@ -90,15 +91,17 @@ def prediction_drift(
 
 
 def _watch_inputs(outputs: OutputFolder, demand: DataFrame, periods: MonitoringPeriods) -> list[DataFrame]:
-    """The stored audit, drift scores and shift statistics. The features are computed once."""
-    reference, current = drift.split_periods(demand, periods)
-    with cached(drift.monitored_features(demand, periods).drop("stock_code", "demand_date")) as dataset:
-        return concurrently(
-            outputs.spark,
-            lambda: outputs.step("steps/audit", lambda: validation.audit_against_reference(reference, current)),
-            lambda: outputs.step("steps/feature_scores", lambda: drift.feature_scores(dataset)),
-            lambda: outputs.step("steps/feature_statistics", lambda: drift.shift_statistics(dataset)),
-        )
+    """The stored audit of the two periods, and the stored comparison of their features."""
+
+    def audit() -> DataFrame:
+        return validation.audit_against_reference(*drift.split_periods(demand, periods))
+
+    def compare() -> DataFrame:
+        return drift.compare_features(drift.monitored_features(by_product(demand), periods))
+
+    return concurrently(
+        outputs.spark, lambda: outputs.step("steps/audit", audit), lambda: outputs.step("steps/feature_scores", compare)
+    )
 
 
 def _watch_predictions(outputs: OutputFolder, data_dir: str, periods: MonitoringPeriods, model: str) -> list[DataFrame]:
@@ -146,11 +149,12 @@ def weekly_monitoring_run(
     outputs = OutputFolder.at(spark, output_dir).for_run(run_id)
     outputs.pin_settings("monitoring_settings", {**asdict(periods), "model": model})
 
-    (audit, scores, statistics), (test, accuracy) = concurrently(
+    (audit, features), (test, accuracy) = concurrently(
         spark,
         lambda: _watch_inputs(outputs, demand, periods),
         lambda: _watch_predictions(outputs, data_dir, periods, model),
     )
+    scores, statistics = features.drop(*drift.MOMENTS), features.select("feature_name", *drift.MOMENTS)
     findings = audit.select(
         F.lit(run_id).alias("run_id"),
         F.current_timestamp().alias("created_at"),

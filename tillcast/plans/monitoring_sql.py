@@ -11,14 +11,16 @@ _SHIFT = "100 * abs(current_mean - reference_mean) / (abs(reference_mean) + 1e-8
 DRIFT_SCORES = """
     curves AS (
         SELECT label, value, lead(value) OVER rising AS next_value,
-               abs(sum(r) OVER rising / nullif(sum(r) OVER whole, 0) - sum(c) OVER rising / nullif(sum(c) OVER whole, 0))
+               abs(sum(r) OVER rising / nullif(sum(r) OVER whole, 0)
+                   - sum(c) OVER rising / nullif(sum(c) OVER whole, 0))
                    AS gap
         FROM (SELECT label, value, count(*) FILTER (is_reference) AS r, count(*) FILTER (NOT is_reference) AS c
               FROM samples GROUP BY ALL)
         WINDOW whole AS (PARTITION BY label), rising AS (PARTITION BY label ORDER BY value)),
     scores AS (
         SELECT *, area / greatest(0.001, deviation) AS drift_score, coalesce(drift_score > 0.05, false) AS drifted
-        FROM (SELECT label, sum(coalesce(next_value - value, 0) * gap) AS area, max(gap) AS widest FROM curves GROUP BY ALL)
+        FROM (SELECT label, sum(coalesce(next_value - value, 0) * gap) AS area, max(gap) AS widest
+              FROM curves GROUP BY ALL)
         JOIN (SELECT label, count(*) FILTER (is_reference) AS n, count(*) FILTER (NOT is_reference) AS m,
                      avg(value) FILTER (is_reference) AS reference_mean,
                      avg(value) FILTER (NOT is_reference) AS current_mean,
@@ -83,7 +85,8 @@ PREDICTION_DRIFT = f"""
     {DRIFT_SCORES},
     tests AS (
         SELECT *, CASE WHEN x IS NULL OR x < 0.1 THEN 1
-                       ELSE 2 * list_sum(list_transform(range(1, 200), lambda k: (-1) ** (k - 1) * exp(-2 * (k * x) ** 2)))
+                       ELSE 2 * list_sum(list_transform(range(1, 200),
+                                                        lambda k: (-1) ** (k - 1) * exp(-2 * (k * x) ** 2)))
                   END AS p
         FROM (SELECT *, widest * sqrt(n * m / (n + m)) AS x
               FROM (SELECT DISTINCT model_name AS label FROM backtest_predictions) LEFT JOIN scores USING (label)))
@@ -92,7 +95,8 @@ PREDICTION_DRIFT = f"""
            if(n = 1, 0, reference_std) AS reference_std, if(m = 1, 0, current_std) AS current_std,
            {_SHIFT} AS mean_shift_pct, coalesce(widest, 0) AS ks_statistic, round(p, 6) AS p_value,
            p < 0.05 AS drift_detected,
-           CASE WHEN widest IS NULL THEN 'INSUFFICIENT_DATA' WHEN p < 0.05 THEN 'DRIFT_DETECTED' ELSE 'STABLE' END AS status
+           CASE WHEN widest IS NULL THEN 'INSUFFICIENT_DATA'
+                WHEN p < 0.05 THEN 'DRIFT_DETECTED' ELSE 'STABLE' END AS status
     FROM tests"""
 
 WEEKLY_MONITORING_RUN = f"""

@@ -9,22 +9,24 @@ from tillcast.functions.columns import as_record, as_records
 from tillcast.models import tuning
 from tillcast.models.additive import AdditiveForecaster
 from tillcast.models.hybrid import HybridForecaster
-from tillcast.operators import drift, scoring, series, validation
+from tillcast.operators import drift, scoring, series
 from tillcast.operators.blending import EQUAL_WEIGHT, blend
-from tillcast.operators.daily_demand import only_eligible
+from tillcast.operators.daily_demand import narrowed, only_eligible
 from tillcast.operators.scoring import ROLES
+from tillcast.operators.validation import check_training_input
 from tillcast.plans import records
 from tillcast.plans.evaluation import publish_decision
 from tillcast.plans.forecasts import HYBRID_CALENDAR, HYBRID_MODELS
 from tillcast.plans.inputs import read_demand
 from tillcast.session import cached, checkpoint, concurrently
 from tillcast.settings import (
+    ALL_ELIGIBLE,
     HORIZON_DAYS,
-    MIN_ACTIVE_DAYS,
     RETRAINING_PERIODS,
     TRAINING_CUTOFF,
     VALIDATION_DAYS,
     MonitoringPeriods,
+    ProductScope,
 )
 from tillcast.sources.outputs import OutputFolder, new_run_id
 from tillcast.sources.run_log import append_runs
@@ -33,8 +35,8 @@ from tillcast.sources.tables import read_table
 EXPERIMENT = "weekly-retraining"
 
 
-def _eligible_drift(demand: DataFrame, periods: MonitoringPeriods, min_active_days: int) -> DataFrame:
-    dataset = drift.monitored_features(only_eligible(demand, min_active_days), periods)
+def _eligible_drift(demand: DataFrame, periods: MonitoringPeriods, scope: ProductScope) -> DataFrame:
+    dataset = drift.monitored_features(only_eligible(narrowed(demand, scope), scope.min_active_days), periods)
     return drift.drift_summary(drift.feature_scores(dataset))
 
 
@@ -43,10 +45,10 @@ def retraining_drift_gate(
     data_dir: str,
     *,
     periods: MonitoringPeriods = RETRAINING_PERIODS,
-    min_active_days: int = MIN_ACTIVE_DAYS,
+    scope: ProductScope = ALL_ELIGIBLE,
 ) -> DataFrame:
     """Say whether retraining would tune again, given the eligible products' drift, unforced and forced."""
-    summary = _eligible_drift(read_demand(spark, data_dir), periods, min_active_days)
+    summary = _eligible_drift(read_demand(spark, data_dir), periods, scope)
     return summary.withColumn("force_tuning", F.explode(F.lit([False, True]))).select(
         "force_tuning",
         "min_score",
@@ -100,6 +102,9 @@ def _record(
         lambda: outputs.write_json("model_manifest", manifest),
         lambda: outputs.write_json("run_summary", summary),
     )
+    errors = {f"{role}_mae": F.col(f"evaluation.{role}_mae") for role in ROLES}
+    is_promoted = F.col("evaluation.decision") == scoring.PROMOTED
+    active_mae = F.when(is_promoted, errors["candidate_mae"]).otherwise(errors["production_mae"])
     report = records.run_reports(
         summary.withColumn("model_name", F.lit("hybrid")),
         EXPERIMENT,
@@ -111,7 +116,7 @@ def _record(
             "decision": F.col("evaluation.decision"),
         },
         val_metrics={},
-        holdout_metrics={f"{role}_mae": F.col(f"evaluation.{role}_mae") for role in ROLES},
+        holdout_metrics={**errors, "mae": active_mae},
     )
     append_runs(root, report)
 
@@ -125,7 +130,7 @@ def weekly_retraining_run(
     cutoff: date = TRAINING_CUTOFF,
     horizon: int = HORIZON_DAYS,
     force_tuning: bool = False,
-    min_active_days: int = MIN_ACTIVE_DAYS,
+    scope: ProductScope = ALL_ELIGIBLE,
     min_improvement_pct: float = scoring.MIN_IMPROVEMENT_PCT,
 ) -> DataFrame:
     """Validate demand, check drift, tune if needed, train a candidate, and decide on its promotion.
@@ -144,33 +149,33 @@ def weekly_retraining_run(
             "cutoff": cutoff,
             "horizon": horizon,
             "force_tuning": force_tuning,
-            "min_active_days": min_active_days,
+            "scope": scope,
             "min_improvement_pct": min_improvement_pct,
         },
     )
 
-    checked = outputs.step("steps/input", lambda: validation.check_training_input(demand, cutoff, min_active_days))
+    checked = outputs.step("steps/input", lambda: check_training_input(demand, cutoff, scope.min_active_days))
     periods = RETRAINING_PERIODS.moved_to(cutoff)
-    drifted = outputs.step("steps/drift", lambda: _eligible_drift(demand, periods, min_active_days))
+    drifted = outputs.step("steps/drift", lambda: _eligible_drift(demand, periods, scope))
     must_tune = force_tuning or drifted.first().dataset_drift
 
     hybrid = HybridForecaster(AdditiveForecaster.with_calendar(outputs.step(HYBRID_CALENDAR, lambda: holidays)))
-    with cached(series.pack_eligible(demand, cutoff, min_active_days)) as packed:
+    with cached(series.pack_eligible(demand, cutoff, scope)) as packed:
         tuned = outputs.step("steps/tuned_settings", lambda: _tune(hybrid, packed, cutoff)) if must_tune else None
         candidates = outputs.step(HYBRID_MODELS, lambda: hybrid.fit(series.look_ahead(packed, horizon), cutoff, tuned))
         decision = outputs.step(
             "steps/evaluation", lambda: _evaluate(hybrid, packed, candidates, horizon, min_improvement_pct)
         )
 
-    publish_decision(outputs, decision, min_improvement_pct)
-    summary = checkpoint(
-        decision.select(
-            F.lit(run_id).alias("run_id"),
-            as_record(checked).alias("input"),
-            as_record(drifted).alias("drift"),
-            F.lit(must_tune).alias("tuning_executed"),
-            F.struct("*").alias("evaluation"),
-        )
+    outcome = decision.select(
+        F.lit(run_id).alias("run_id"),
+        as_record(checked).alias("input"),
+        as_record(drifted).alias("drift"),
+        F.lit(must_tune).alias("tuning_executed"),
+        F.struct("*").alias("evaluation"),
+    )
+    summary, _ = concurrently(
+        spark, lambda: checkpoint(outcome), lambda: publish_decision(outputs, decision, min_improvement_pct)
     )
     _record(root, run_id, summary, candidates, cutoff, horizon)
     return summary.select(

@@ -2,7 +2,8 @@
 
 from tillcast.plans.monitoring_sql import feature_scores
 
-_IS_ELIGIBLE = "stock_code IN (SELECT stock_code FROM demand_history WHERE demand > 0 GROUP BY ALL HAVING count(*) >= 150)"
+_IS_ELIGIBLE = """
+    stock_code IN (SELECT stock_code FROM demand_history WHERE demand > 0 GROUP BY ALL HAVING count(*) >= 150)"""
 
 RETRAINING_DRIFT_GATE = f"""
     WITH {feature_scores("2011-10-10", _IS_ELIGIBLE)},

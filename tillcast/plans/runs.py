@@ -29,6 +29,18 @@ def log_forecast_runs(spark: SparkSession, data_dir: str, output_dir: str | None
     return read_run_log(outputs)
 
 
+def run_log_overview(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, experiment: str | None = None
+) -> DataFrame:
+    """Bring the run log up to date, and list every run in it with its name, model and headline errors.
+
+    The list includes what tuning and retraining logged into the same ``output_dir``.
+    """
+    outputs = OutputFolder.at(spark, output_dir)
+    append_runs(outputs, read_table(spark, data_dir, "forecast_runs"))
+    return runs.summarise_log(read_run_log(outputs, experiment))
+
+
 def experiment_run_comparison(spark: SparkSession, data_dir: str, *, experiment: str | None = None) -> DataFrame:
     """List the active runs of every experiment, or of one, with their errors and their place."""
     reported = read_table(spark, data_dir, "forecast_runs")

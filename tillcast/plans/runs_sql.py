@@ -11,7 +11,8 @@ def _entries(column: str, prefix: str) -> str:
 
 def _metrics(period: str) -> str:
     name = f"if(starts_with(name, '{period}_'), name, '{period}_' || lower(name))"
-    return f"SELECT run_id, experiment, 'metric', {name}, NULL, value, position FROM {_entries(f'{period}_metrics', 'metric')}"
+    entries = _entries(f"{period}_metrics", "metric")
+    return f"SELECT run_id, experiment, 'metric', {name}, NULL, value, position FROM {entries}"
 
 
 def _last_mae(period: str) -> str:
@@ -32,7 +33,8 @@ LOG_FORECAST_RUNS = f"""
         SELECT run_id, experiment, 'param', 'param_' || name, value, NULL, position
         FROM {_entries("hyperparameters", "param")}
         UNION ALL
-        SELECT run_id, experiment, 'tag', 'run_name', coalesce(run_name, model_name || '_h' || forecast_horizon), NULL, 0
+        SELECT run_id, experiment, 'tag', 'run_name',
+               coalesce(run_name, model_name || '_h' || forecast_horizon), NULL, 0
         FROM forecast_runs
         UNION ALL SELECT run_id, experiment, 'tag', name, value, NULL, position FROM {_entries("run_tags", "tag")}
         UNION ALL {_metrics("val")}
@@ -44,7 +46,8 @@ LOG_FORECAST_RUNS = f"""
     QUALIFY row_number() OVER (PARTITION BY run_id, kind, entry_name ORDER BY position DESC) = 1"""
 
 EXPERIMENT_RUN_COMPARISON = f"""
-    SELECT experiment, run_id, model_name, started_at, val_mae, holdout_mae, holdout_mae - val_mae AS generalisation_gap,
+    SELECT experiment, run_id, model_name, started_at, val_mae, holdout_mae,
+           holdout_mae - val_mae AS generalisation_gap,
            (row_number() OVER (PARTITION BY experiment ORDER BY holdout_mae NULLS LAST, started_at DESC, run_id))::INT
                AS place
     FROM forecast_runs LEFT JOIN {_last_mae("val")} USING (run_id) LEFT JOIN {_last_mae("holdout")} USING (run_id)
@@ -58,3 +61,17 @@ BEST_RUN_MANIFESTS = f"""
            val_mae, holdout_mae
     FROM ({EXPERIMENT_RUN_COMPARISON}) best JOIN forecast_runs USING (run_id)
     WHERE place = 1 AND holdout_mae IS NOT NULL"""
+
+RUN_LOG_OVERVIEW = f"""
+    SELECT experiment, run_id,
+           any_value(text_value) FILTER (kind = 'tag' AND entry_name = 'run_name') AS run_name,
+           any_value(text_value) FILTER (kind = 'param' AND entry_name = 'model_name') AS model_name,
+           any_value(number_value) FILTER (entry_name = 'val_mae') AS val_mae,
+           any_value(number_value) FILTER (entry_name = 'MAE') AS mae,
+           any_value(number_value) FILTER (entry_name = 'RMSE') AS rmse,
+           any_value(number_value) FILTER (entry_name = 'MAPE') AS mape,
+           any_value(number_value) FILTER (entry_name = 'SMAPE') AS smape,
+           count(*) FILTER (kind = 'param') AS param_count,
+           count(*) FILTER (kind = 'tag') AS tag_count,
+           count(*) FILTER (kind = 'metric') AS metric_count
+    FROM ({LOG_FORECAST_RUNS}) GROUP BY ALL"""

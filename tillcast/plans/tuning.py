@@ -14,7 +14,7 @@ from tillcast.operators import blending, scoring, series
 from tillcast.plans import records
 from tillcast.plans.inputs import read_additive_forecaster, read_demand
 from tillcast.session import cached, checkpoint, concurrently
-from tillcast.settings import HORIZON_DAYS, MIN_ACTIVE_DAYS, TRAINING_CUTOFF, VALIDATION_DAYS
+from tillcast.settings import ALL_ELIGIBLE, HORIZON_DAYS, TRAINING_CUTOFF, VALIDATION_DAYS, ProductScope
 from tillcast.sources.outputs import OutputFolder, new_run_id
 from tillcast.sources.run_log import append_runs
 
@@ -23,9 +23,9 @@ VARIANTS = ("default", "tuned")
 
 
 def _trials_of(
-    forecaster: ProductForecaster, demand: DataFrame, cutoff: date, validation_rows: int, min_active_days: int
+    forecaster: ProductForecaster, demand: DataFrame, cutoff: date, validation_rows: int, scope: ProductScope
 ) -> DataFrame:
-    eligible = series.pack_eligible(demand, cutoff, min_active_days)
+    eligible = series.pack_eligible(demand, cutoff, scope)
     trials = tuning.run_trials(tuning.validation_problems(eligible, cutoff, validation_rows), [forecaster])
     return tuning.trial_table(trials, forecaster)
 
@@ -37,11 +37,11 @@ def tune_additive_model(
     *,
     cutoff: date = TRAINING_CUTOFF,
     validation_rows: int = VALIDATION_DAYS,
-    min_active_days: int = MIN_ACTIVE_DAYS,
+    scope: ProductScope = ALL_ELIGIBLE,
 ) -> DataFrame:
     """Try every trend and seasonality setting of the additive forecaster, and write ``additive_trials``."""
     additive = read_additive_forecaster(spark, data_dir)
-    trials = _trials_of(additive, read_demand(spark, data_dir), cutoff, validation_rows, min_active_days)
+    trials = _trials_of(additive, read_demand(spark, data_dir), cutoff, validation_rows, scope)
     return OutputFolder.at(spark, output_dir).write_table("additive_trials", trials.drop("train_rows"))
 
 
@@ -52,10 +52,10 @@ def tune_sequence_model(
     *,
     cutoff: date = TRAINING_CUTOFF,
     validation_rows: int = VALIDATION_DAYS,
-    min_active_days: int = MIN_ACTIVE_DAYS,
+    scope: ProductScope = ALL_ELIGIBLE,
 ) -> DataFrame:
     """Try every lookback of the sequence forecaster, and write ``sequence_trials``."""
-    trials = _trials_of(SequenceForecaster(), read_demand(spark, data_dir), cutoff, validation_rows, min_active_days)
+    trials = _trials_of(SequenceForecaster(), read_demand(spark, data_dir), cutoff, validation_rows, scope)
     examples = (F.col("train_rows") - F.col("lookback")).alias("train_windows")
     table = trials.select("stock_code", "lookback", examples, "val_mae", "is_best")
     return OutputFolder.at(spark, output_dir).write_table("sequence_trials", table)
@@ -114,7 +114,7 @@ def tune_forecasters(
     cutoff: date = TRAINING_CUTOFF,
     horizon: int = HORIZON_DAYS,
     validation_rows: int = VALIDATION_DAYS,
-    min_active_days: int = MIN_ACTIVE_DAYS,
+    scope: ProductScope = ALL_ELIGIBLE,
 ) -> DataFrame:
     """Tune both forecasters and then their blend weight for every eligible product.
 
@@ -128,7 +128,7 @@ def tune_forecasters(
     hybrid = HybridForecaster(read_additive_forecaster(spark, data_dir))
     search_space = {name: list(values) for each in hybrid.components for name, values in each.search_space.items()}
 
-    with cached(series.pack_eligible(read_demand(spark, data_dir), cutoff, min_active_days)) as packed:
+    with cached(series.pack_eligible(read_demand(spark, data_dir), cutoff, scope)) as packed:
         problems = tuning.validation_problems(packed, cutoff, validation_rows)
         trials = checkpoint(tuning.run_trials(problems, hybrid.components))
         weight_search = outputs.write_table("weight_search", tuning.blend_trials(trials, hybrid.components))

@@ -1,6 +1,7 @@
 """Default business settings. Every job takes the ones it uses as arguments."""
 
-from dataclasses import astuple, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, astuple, dataclass
 from datetime import date, timedelta
 
 from tillcast.errors import LeakageError
@@ -33,6 +34,46 @@ def backtest_cutoffs(
     }
 
 
+@dataclass(frozen=True)
+class ProductScope:
+    """The products that a training job covers: all that sold on enough days, unless narrowed further.
+
+    ``stock_codes`` names them, and ``top_products`` keeps that many with the highest demand.
+    """
+
+    min_active_days: int = MIN_ACTIVE_DAYS
+    stock_codes: Sequence[str] = ()
+    top_products: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.top_products is not None and self.top_products < 1:
+            raise ValueError(f"At least one top product must be kept, not {self.top_products}")
+
+
+ALL_ELIGIBLE = ProductScope()
+
+
+@dataclass(frozen=True)
+class ModelWeights:
+    """How much each forecaster counts in an ensemble. Only the proportions matter."""
+
+    additive_weight: float = 1.0
+    sequence_weight: float = 1.0
+    boosted_weight: float = 1.0
+    baseline_weight: float = 1.0
+
+    def __post_init__(self) -> None:
+        if min(astuple(self)) < 0 or not self.by_model():
+            raise ValueError(f"Weights cannot be negative, and one must be positive: {self}")
+
+    def by_model(self) -> dict[str, float]:
+        """The positive weights, by model name."""
+        return {name.removesuffix("_weight"): weight for name, weight in asdict(self).items() if weight > 0}
+
+
+EQUAL_WEIGHTS = ModelWeights()
+
+
 @dataclass(frozen=True)
 class MonitoringPeriods:
     """The two periods that drift monitoring compares, both ends included.

@@ -4,37 +4,59 @@ Spark's CSV reader forgives bad quoting and guesses at numbers. A ledger should
 lines are matched against the RFC 4180 grammar and values against one exact spelling.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField
 
 from tillcast.functions.numeric import finite_or_null
+from tillcast.operators.ranking import number_within
 from tillcast.sources import schemas
 from tillcast.sources.tables import as_struct
 
 # A quoted or a bare field. Possessive quantifiers keep matching linear on lines of any length.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
-# The accepted spelling of each typed column; the first group is the part that is converted.
+# The accepted spelling of each typed column.
 SPELLINGS = {
-    "quantity": r"(-?[0-9]+)",
-    "invoice_date": r"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})",
-    "price": r"(-?[0-9]+(?:\.[0-9]+)?)",
-    "customer_id": r"([0-9]+)(?:\.0)?",
+    "quantity": r"-?[0-9]+",
+    "invoice_date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+    "price": r"-?[0-9]+(?:\.[0-9]+)?",
+    "customer_id": r"[0-9]+(?:\.0)?",
 }
 
 HEADER_LINE = 1
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def read_export_files(spark: SparkSession, location: str) -> DataFrame:
+    """The CSV files in a folder or matching a pattern, in the shape of the ``invoice_exports`` table.
 
+    Large files are read in blocks, and their lines are numbered without bringing a file into one task.
+    """
+    lines = spark.read.text(location).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = number_within(lines, "file_name", ["block_start", "line_id"]).withColumnRenamed("place", "line_no")
+    return numbered.select(*as_struct(schemas.INVOICE_EXPORTS).names)
+
+
+def _split_quoted(text: Column) -> Column:
+    def unquote(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-def _typed(name: str, data_type: str, text: Column) -> Column:
-    if name not in SPELLINGS:
-        return text
-    value = F.regexp_extract(text, rf"\A{SPELLINGS[name]}\z", 1).try_cast(data_type)
-    return finite_or_null(value) if data_type == "double" else value
+    return F.transform(F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"), 1), unquote)
+
+
+def _typed(column: StructField, text: Column) -> Column:
+    """A field's value; null if it is empty, misspelt or out of range."""
+    if column.name not in SPELLINGS:
+        return F.when(text != "", text)
+    digits = F.substring_index(text, ".", 1) if column.dataType == LongType() else text
+    value = F.when(text.rlike(rf"\A{SPELLINGS[column.name]}\z"), digits.try_cast(column.dataType))
+    return finite_or_null(value) if column.dataType == DoubleType() else value
 
 
 def split_export_lines(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -44,12 +66,9 @@ def split_export_lines(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     of range is null by itself. Headers are in neither result.
     """
     columns = as_struct(schemas.INVOICE_LINES).fields
-    lines = exports.where(F.col("line_no") != HEADER_LINE)
-    is_record = F.col("line_text").rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(columns) - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    values = (
-        _typed(column.name, column.dataType.simpleString(), _unquote(F.get("fields", index))).alias(column.name)
-        for index, column in enumerate(columns)
-    )
+    lines, text = exports.where(F.col("line_no") != HEADER_LINE), F.col("line_text")
+    is_record = text.rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(columns) - 1}}}\z")
+    fields = F.when(text.contains('"'), _split_quoted(text)).otherwise(F.split(text, ","))
+    values = (_typed(column, F.get("fields", index)).alias(column.name) for index, column in enumerate(columns))
     records = lines.where(is_record).withColumn("fields", fields).select(*exports.columns, *values)
     return records, lines.where(~is_record)

@@ -5,11 +5,12 @@ batches alone. Writing a batch again after a failure therefore gives the same ta
 ignore a folder until its write has finished.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
-from operator import and_, or_
+from itertools import pairwise
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,17 +19,32 @@ from tillcast.functions.dates import day_of
 from tillcast.session import cached
 from tillcast.sources import files
 from tillcast.sources.outputs import OutputFolder
-from tillcast.sources.tables import empty_table
+from tillcast.sources.tables import as_struct, empty_table
 
 BATCH_COLUMN = "batch_no"
 
-# Every so many batches, running totals are written out whole, so a read never merges more than this.
+# Every so many batches, a keyed table is written out whole, so a read never merges more than this.
 SNAPSHOT_EVERY = 32
 
 # The days that a batch touches are widened into at most this many ranges for the scan of stored rows.
 MAX_DAY_RANGES = 32
 
 
+def on_days_of(rows: DataFrame, time_column: str) -> Column:
+    """A filter that Parquet can apply, and that passes undated rows and at least the days of ``rows``."""
+    time = F.col(time_column)
+    # One value per calendar day, whatever the size of the batch.
+    days = sorted(row[0] for row in rows.where(time.isNotNull()).select(day_of(time)).distinct().collect())
+    gaps = [(earlier, later) for earlier, later in pairwise(days) if later - earlier > timedelta(days=1)]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_DAY_RANGES - 1])
+    starts = days[:1] + [later for _, later in widest]
+    ends = [earlier for earlier, _ in widest] + days[-1:]
+    ranges = (
+        f"{time_column} >= DATE '{start}' AND {time_column} < DATE '{end}' + 1" for start, end in zip(starts, ends)
+    )
+    return F.expr(" OR ".join([f"{time_column} IS NULL", *ranges]))
+
+
 @dataclass(frozen=True)
 class BatchedTable:
     """One table of an output folder, written in numbered batches from 0."""
@@ -85,59 +101,47 @@ class DistinctRows(BatchedTable):
             return self.write(batch_no, rows.sortWithinPartitions(self.time_column))
         with cached(rows):
             arriving = rows.alias("arriving")
-            stored = self.read(before=batch_no).where(self._on_days_of(rows)).alias("stored")
+            stored = self.read(before=batch_no).where(on_days_of(rows, self.time_column)).alias("stored")
             same = reduce(and_, (F.col(f"arriving.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in self.identity))
             # Finding the repeats first lets Spark pass the stored rows by a small batch without shuffling them.
             repeats = stored.join(arriving, same, "left_semi")
             unseen = arriving.join(repeats, same, "left_anti")
             return self.write(batch_no, unseen.sortWithinPartitions(self.time_column))
 
-    def _on_days_of(self, rows: DataFrame) -> Column:
-        """A filter that Parquet can apply and that passes at least the days of ``rows``."""
-        time = F.col(self.time_column)
-        # One value per calendar day, whatever the size of the batch.
-        days = sorted(row[0] for row in rows.where(time.isNotNull()).select(day_of(time)).distinct().collect())
-        gaps = [(earlier, later) for earlier, later in zip(days, days[1:]) if later - earlier > timedelta(days=1)]
-        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_DAY_RANGES - 1])
-        starts = days[:1] + [later for _, later in widest]
-        ends = [earlier for earlier, _ in widest] + days[-1:]
-        ranges = ((time >= F.lit(start)) & (time < F.date_add(F.lit(end), 1)) for start, end in zip(starts, ends))
-        return reduce(or_, ranges, time.isNull())
-
 
 @dataclass(frozen=True)
-class RunningTotals(BatchedTable):
-    """Totals per key. A batch stores the new totals of the keys it changed; the latest version counts.
-
-    ``measures`` names, for each other column, the aggregate that combines an old and a new value.
-    """
+class KeyedTable(BatchedTable):
+    """A table with one row per key. A batch stores the rows it changed, and the latest version counts."""
 
     keys: Sequence[str]
-    measures: Mapping[str, Callable[[str], Column]]
+
+    @property
+    def _values(self) -> list[str]:
+        return [name for name in as_struct(self.schema).names if name not in self.keys]
 
     def read(self, before: int | None = None) -> DataFrame:
         numbers = self.batches(before)
         if not numbers:
             return empty_table(self.folder.spark, self.schema)
         snapshot_no = numbers[-1] - numbers[-1] % SNAPSHOT_EVERY
-        snapshot = self.read_batch(snapshot_no)
         later = [number for number in numbers if number > snapshot_no]
         if not later:
-            return snapshot
-        changed = (
-            self._read_batches(later)
-            .groupBy(*self.keys)
-            .agg(*(F.max_by(name, BATCH_COLUMN).alias(name) for name in self.measures))
-        )
-        return snapshot.join(changed, list(self.keys), "left_anti").unionByName(changed)
-
-    def upsert(self, batch_no: int, increments: DataFrame) -> None:
-        """Add ``increments``, one row per key, to the totals."""
-        if not self.batches(before=batch_no):
-            self.write(batch_no, increments)
-            return
-        stored = self.read(before=batch_no)
-        if batch_no % SNAPSHOT_EVERY:
-            stored = stored.join(increments, list(self.keys), "left_semi")
-        combined = (combine(name).alias(name) for name, combine in self.measures.items())
-        self.write(batch_no, stored.unionByName(increments).groupBy(*self.keys).agg(*combined))
+            return self.read_batch(snapshot_no)
+        latest = (F.max_by(name, BATCH_COLUMN).alias(name) for name in self._values)
+        return self._overlaid(self.read_batch(snapshot_no), self._read_batches(later).groupBy(*self.keys).agg(*latest))
+
+    def upsert(self, batch_no: int, rows: DataFrame) -> None:
+        """Insert ``rows``, one per key, in place of any that are stored under those keys."""
+        is_snapshot = batch_no > 0 and batch_no % SNAPSHOT_EVERY == 0
+        self.write(batch_no, self._overlaid(self.read(before=batch_no), rows) if is_snapshot else rows)
+
+    def add(self, batch_no: int, increments: DataFrame) -> None:
+        """Add ``increments``, one row per key, to the stored values."""
+        if batch_no > 0:
+            stored = self.read(before=batch_no).join(increments, list(self.keys), "left_semi")
+            sums = (F.sum(name).alias(name) for name in self._values)
+            increments = stored.unionByName(increments).groupBy(*self.keys).agg(*sums)
+        self.upsert(batch_no, increments)
+
+    def _overlaid(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return older.join(newer, list(self.keys), "left_anti").unionByName(newer)

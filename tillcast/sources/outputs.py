@@ -18,6 +18,8 @@ from tillcast.sources.tables import Schema, empty_table, literal_table
 
 log = logging.getLogger(__name__)
 
+WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 # RFC 4180 quoting, with nothing trimmed, so that any text survives being written and read.
 CSV_OPTIONS = {
     "header": "true",
@@ -73,6 +75,16 @@ class OutputFolder:
         frame.write.mode("overwrite").parquet(self.location(name))
         return self.read_table(name, frame.schema)
 
+    def start_table(self, name: str, frame: DataFrame) -> DataFrame:
+        """As :meth:`write_table`, but the table does not count as complete before :meth:`finish_table`."""
+        frame.write.mode("overwrite").option(WRITE_SUCCESS_MARKER, "false").parquet(self.location(name))
+        return self.read_table(name, frame.schema)
+
+    def finish_table(self, name: str, frame: DataFrame) -> DataFrame:
+        """Add the last rows to a started table, and return all of it."""
+        frame.write.mode("append").parquet(self.location(name))
+        return self.read_table(name, frame.schema)
+
     def replace_partitions(self, name: str, frame: DataFrame, partition_column: str) -> DataFrame:
         """Replace the partitions that ``frame`` has rows for, and return the whole stored table."""
         writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

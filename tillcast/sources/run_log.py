@@ -27,5 +27,5 @@ def append_runs(folder: OutputFolder, runs: DataFrame) -> None:
     is cut short leaves a run either whole or absent, and the next call adds the absent ones.
     """
     unlogged = runs.join(read_run_log(folder).select("run_id").distinct(), "run_id", "left_anti")
-    entries = log_entries(unlogged).withColumn(PARTITION, folder_key("experiment"))
+    entries = log_entries(unlogged, folder_key("experiment").alias(PARTITION))
     entries.write.mode("append").partitionBy(PARTITION).parquet(folder.location(RUN_LOG))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import total
-from tillcast.operators.cleaning import LINE_COLUMNS, revenue, sale_lines
+from tillcast.operators.cleaning import LINE_COLUMNS, revenue, sale_lines, with_revenue
 from tillcast.operators.daily_demand import daily_totals, with_product_and_date
 from tillcast.sources import schemas
-from tillcast.sources.incremental import DistinctRows, RunningTotals
+from tillcast.sources.incremental import DistinctRows, KeyedTable
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.tables import read_stream, read_table
 from tillcast.streaming.runner import process_new_input
@@ -33,7 +33,7 @@ def stream_clean_sales(
     sales = DistinctRows(outputs, "streamed_sales", SALES, LINE_COLUMNS, "invoice_date")
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        sales.append(batch_no, batch.distinct().withColumn("revenue", revenue()))
+        sales.append(batch_no, with_revenue(batch.distinct()))
 
     process_new_input(_arriving_sales(spark, data_dir, files_per_batch), outputs, sales.name, append)
     return sales.read()
@@ -48,18 +48,12 @@ def stream_daily_demand(
     """
     outputs = OutputFolder.at(spark, output_dir)
     counted = DistinctRows(outputs, "streamed_demand_lines", schemas.INVOICE_LINES, LINE_COLUMNS, "invoice_date")
-    demand = RunningTotals(
-        outputs,
-        "streamed_demand",
-        DAILY_DEMAND,
-        keys=("stock_code", "demand_date"),
-        measures={"demand": F.sum, "line_count": F.sum, "revenue": F.sum},
-    )
+    demand = KeyedTable(outputs, "streamed_demand", DAILY_DEMAND, ("stock_code", "demand_date"))
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         unseen = counted.append(batch_no, with_product_and_date(batch).distinct())
         increments = daily_totals(unseen, F.count("*").alias("line_count"), total(revenue()).alias("revenue"))
-        demand.upsert(batch_no, increments)
+        demand.add(batch_no, increments)
 
     process_new_input(_arriving_sales(spark, data_dir, files_per_batch), outputs, demand.name, upsert)
     return demand.read()
