@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, csv_records, json_records, table_rows, write_tables
 from tillcast import cli
 from tillcast.catalog import all_jobs
 from tillcast.plans import baselines
@@ -51,3 +51,24 @@ def test_result_is_shown_or_written(spark, tiny, out, capsys, monkeypatch):
 
     cli.main(["naive_forecasts", "--data-dir", tiny, "--horizon", "3", "--result-dir", out])
     assert_same_rows(spark.read.parquet(out), baselines.naive_forecasts(spark, tiny, horizon=3))
+
+
+def test_jobs_chain_from_a_ledger_to_a_stock_plan_and_a_verdict(spark, tiny, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(cli, "get_session", lambda master: spark)
+    given = {name: table_rows(tiny, name) for name in ("invoice_lines", "service_codes", "shop_holidays")}
+    data_dir = write_tables(tmp_path / "data", **given)
+    producers = {
+        "demand_history": "prepare_daily_demand",
+        "holdout_predictions": "all_model_forecasts",
+        "backtest_predictions": "learned_rolling_backtest",
+    }
+
+    for table, job in producers.items():
+        cli.main([job, "--data-dir", data_dir, "--result-dir", f"{data_dir}/{table}.parquet"])
+    cli.main(["inventory_plan", "--data-dir", data_dir, "--output-dir", out])
+    cli.main(["weekly_monitoring_run", "--data-dir", data_dir, "--output-dir", out, "--run-id", "1"])
+
+    products = {row[1] for row in table_rows(data_dir, "demand_history")}
+    assert {row["stock_code"] for row in csv_records(f"{out}/inventory_recommendations")} == products
+    (record,) = json_records(f"{out}/run_1/governance")
+    assert record["performance"]["sample_count"] == 30 * len(products)

@@ -1,6 +1,7 @@
 """The learned forecasters: known patterns, brute-force versions, held-out accuracy and isolation."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -139,6 +140,11 @@ def test_sequence_model_continues_a_weekly_pattern(spark, tmp_path):
     assert path_of(forecasts.sequence_forecast(spark, data_dir, horizon=14)) == pytest.approx(week * 2, abs=1)
 
 
+def test_a_recent_spike_does_not_echo_in_the_sequence_forecast(spark, tmp_path):
+    data_dir = write_tables(tmp_path, demand_history=demand_rows("A", [9, 11] * 300 + [1000, 9, 11]))
+    assert max(path_of(forecasts.sequence_forecast(spark, data_dir))) < 50
+
+
 def brute_force_autoregression(data_dir: str) -> list[tuple]:
     histories = {code: rows for code, rows in series_of(data_dir).items() if len(rows) > 30}
     demands = {code: np.array([units for _, units in rows], float) for code, rows in histories.items()}
@@ -197,6 +203,25 @@ def test_mixed_ensemble_shares_the_weights_among_the_models_that_fit(spark, awkw
     assert mixed.lower_bound.isna().equals(mixed.additive_prediction.isna())
 
 
+def test_table_of_all_models_agrees_with_each_model_alone(spark, awkward):
+    table = forecasts.all_model_forecasts(spark, awkward).toArrow()
+    jobs = {
+        "additive": forecasts.additive_forecast,
+        "sequence": forecasts.sequence_forecast,
+        "boosted": forecasts.boosted_recursive_forecast,
+        "baseline": partial(baselines.moving_average_forecasts, windows=[28]),
+        "production": forecasts.hybrid_forecast,
+    }
+    actual = {(day, code): float(units) for day, code, _, units in table_rows(awkward, "demand_history")}
+    expected = []
+    for model, job in jobs.items():
+        for row in job(spark, awkward).collect():
+            key = (row.forecast_date, row.stock_code)
+            bounds = (row.lower_bound, row.upper_bound) if model == "additive" else (None, None)
+            expected.append((*key, model, actual.get(key), row.predicted_demand, *bounds))
+    assert_same_rows(table, expected)
+
+
 def test_models_without_weight_are_left_out_of_the_ensemble(spark, tmp_path):
     data_dir = write_tables(tmp_path, demand_history=demand_rows("A", [3] * 40) + demand_rows("SHORT", [3]))
     mixed = forecasts.mixed_ensemble_forecast(spark, data_dir, horizon=1, weights=ModelWeights(0, 2, 0, 0))

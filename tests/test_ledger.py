@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
+    NAN,
     assert_same_rows,
     file_stamps,
     frame,
@@ -70,6 +71,19 @@ def test_stored_audit_accounts_for_every_line(spark, awkward, out, job):
     assert json_records(f"{out}/cleaning_audit") == [pytest.approx(expected)]
 
 
+def test_ledger_from_a_spreadsheet_is_read_in_the_declared_types(spark, tmp_path):
+    loose = (
+        "invoice bigint, stock_code int, description string, quantity int, "
+        "invoice_date string, price string, customer_id double, country string"
+    )
+    rows = [(1001, 85, "MUG", 2, "2011-01-03 10:00:00", "2.5", 17.0, "X"), (1002, 85, "MUG", 1, "soon", "", NAN, "X")]
+    frame(spark, rows, loose).write.parquet(f"{write_tables(tmp_path, service_codes=[])}/invoice_lines.parquet")
+    assert sorted(rows_of(ledger.clean_sales(spark, str(tmp_path)))) == [
+        ("1001", "85", "MUG", 2, datetime(2011, 1, 3, 10), 2.5, 17, "X", 5.0),
+        ("1002", "85", "MUG", 1, None, None, None, "X", None),
+    ]
+
+
 def test_missing_input_and_missing_columns_are_named(spark, tmp_path, tiny):
     with pytest.raises(FileNotFoundError, match="invoice_lines"):
         ledger.clean_sales(spark, str(tmp_path))

@@ -86,7 +86,7 @@ class BoostedForecaster(ProductForecaster):
     """
 
     name = "boosted"
-    default_settings = {"trees": 60, "learning_rate": 0.05, "depth": 4}
+    default_settings = {"trees": 60, "learning_rate": 0.05, "depth": 3}
     model_type = (
         "struct<last_day: int, history_rows: int, recent: array<double>, mean: double, depth: int, "
         "features: array<int>, thresholds: array<double>, leaves: array<double>>"

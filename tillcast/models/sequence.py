@@ -6,12 +6,24 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tillcast.models.per_product import ProductForecaster, Record
+from tillcast.operators.baselines import SEASON_DAYS
 
-# The weights are shrunk as if this many further examples had shown no pattern at all.
-SHRINKAGE_EXAMPLES = 30.0
+# The weights are shrunk as if this many further examples had followed the mean of their weekday.
+SHRINKAGE_EXAMPLES = 300.0
 
-# A scaled prediction saturates at this multiple of the history's range, so no rollout can run away.
-CEILING = 2.0
+# Inputs saturate this many deviations above the mean, so a spike does not echo and no rollout runs away.
+SPIKE_DEVIATIONS = 3.0
+
+
+def _ceiling(values: np.ndarray) -> float:
+    """Spikes inflate the deviation that they are measured in, so it is taken again once they are cut."""
+    cut = np.minimum(values, values.mean() + SPIKE_DEVIATIONS * values.std())
+    return cut.mean() + SPIKE_DEVIATIONS * cut.std()
+
+
+def _weekday_mean_weights(lookback: int) -> np.ndarray:
+    is_same_weekday = np.arange(lookback, 0, -1) % SEASON_DAYS == 0
+    return is_same_weekday / max(is_same_weekday.sum(), 1)
 
 
 class SequenceForecaster(ProductForecaster):
@@ -24,7 +36,7 @@ class SequenceForecaster(ProductForecaster):
     default_settings = {"lookback": 30}
     search_space = {"lookback": (14, 30, 45)}
     model_type = (
-        "struct<last_day: int, lowest: double, spread: double, "
+        "struct<last_day: int, lowest: double, spread: double, ceiling: double, "
         "intercept: double, weights: array<double>, recent: array<double>>"
     )
 
@@ -34,31 +46,30 @@ class SequenceForecaster(ProductForecaster):
     def learn(self, days: np.ndarray, demand: np.ndarray, candidates: Sequence[Record]) -> list[Record]:
         lowest, spread = demand.min(), np.ptp(demand)
         scaled = (demand - lowest) / (spread or 1.0)
-        penalty = SHRINKAGE_EXAMPLES * (scaled.var() or 1.0)
+        ceiling = _ceiling(scaled)
+        calm = np.minimum(scaled, ceiling)
+        penalty = SHRINKAGE_EXAMPLES * (calm.var() or 1.0)
+        series = {"last_day": int(days[-1]), "lowest": lowest, "spread": spread, "ceiling": ceiling}
         models = []
         for settings in candidates:
             lookback = settings["lookback"]
-            examples = sliding_window_view(scaled, lookback + 1)
-            means = examples.mean(axis=0)
-            centred = examples - means
-            moments = centred.T @ centred
-            weights = np.linalg.solve(moments[:-1, :-1] + penalty * np.eye(lookback), moments[:-1, -1])
-            models.append(
-                {
-                    "last_day": int(days[-1]),
-                    "lowest": lowest,
-                    "spread": spread,
-                    "intercept": means[-1] - means[:-1] @ weights,
-                    "weights": weights,
-                    "recent": scaled[-lookback:],
-                }
+            inputs, targets = sliding_window_view(calm[:-1], lookback), scaled[lookback:]
+            means = inputs.mean(axis=0)
+            centred = inputs - means
+            weights = np.linalg.solve(
+                centred.T @ centred + penalty * np.eye(lookback),
+                targets @ centred + penalty * _weekday_mean_weights(lookback),
             )
+            intercept = targets.mean() - means @ weights
+            models.append({**series, "intercept": intercept, "weights": weights, "recent": calm[-lookback:]})
         return models
 
     def project(self, model: Record, days: np.ndarray) -> Record:
         weights, intercept = np.asarray(model["weights"]), model["intercept"]
         steps, lookback = days - model["last_day"], len(weights)
-        path = np.concatenate([model["recent"], np.empty(steps.max(initial=0))])
-        for end in range(lookback, len(path)):
-            path[end] = min(max(intercept + weights.dot(path[end - lookback : end]), 0.0), CEILING)
-        return {"predicted": model["lowest"] + model["spread"] * path[lookback - 1 + steps]}
+        predicted = np.empty(steps.max(initial=0))
+        inputs = np.concatenate([model["recent"], predicted])
+        for step in range(len(predicted)):
+            predicted[step] = max(intercept + weights.dot(inputs[step : step + lookback]), 0.0)
+            inputs[step + lookback] = min(predicted[step], model["ceiling"])
+        return {"predicted": model["lowest"] + model["spread"] * predicted[steps - 1]}

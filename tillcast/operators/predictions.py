@@ -14,6 +14,8 @@ from tillcast.functions.dates import iso_year
 from tillcast.functions.numeric import finite_or_null, is_finite, not_negative, snap_to_zero
 from tillcast.operators.splits import split_at
 
+BOUNDS = ("lower_bound", "upper_bound")
+
 # An 80% band reaches this many standard deviations to either side.
 BAND_Z = 1.2816
 
@@ -56,11 +58,7 @@ def side_by_side(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
     return finite.groupBy("stock_code", "forecast_date").agg(
         value_of(models[0], finite_or_null("actual_demand")).alias("actual_demand"),
         *(value_of(model, F.col("predicted_demand")).alias(f"{model}_prediction") for model in models),
-        *(
-            value_of(models[0], finite_or_null(bound)).alias(bound)
-            for bound in ("lower_bound", "upper_bound")
-            if bound in predictions.columns
-        ),
+        *(value_of(models[0], finite_or_null(bound)).alias(bound) for bound in BOUNDS if bound in predictions.columns),
     )
 
 

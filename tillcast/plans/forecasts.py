@@ -1,11 +1,13 @@
 """Forecasting the whole catalogue with the learned models."""
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import one_row_per
 from tillcast.models.additive import AdditiveForecaster
 from tillcast.models.autoregressive import PooledAutoregression
 from tillcast.models.boosted import BoostedForecaster
@@ -15,12 +17,20 @@ from tillcast.models.pooled_trees import PooledTrees
 from tillcast.models.sequence import SequenceForecaster
 from tillcast.operators import series
 from tillcast.operators.baselines import BASELINE_WINDOW, moving_average
-from tillcast.operators.blending import weighted_mean
+from tillcast.operators.blending import EQUAL_WEIGHT, blend, weighted_mean
 from tillcast.operators.features import scaled_series
+from tillcast.operators.predictions import BOUNDS
 from tillcast.operators.splits import split_at
 from tillcast.plans.inputs import read_additive_forecaster, read_demand
 from tillcast.session import cached, checkpoint, concurrently
-from tillcast.settings import EQUAL_WEIGHTS, HORIZON_DAYS, TRAINING_CUTOFF, ModelWeights, backtest_cutoffs
+from tillcast.settings import (
+    ALL_MODELS_ALIKE,
+    HORIZON_DAYS,
+    PRODUCTION_MODEL,
+    TRAINING_CUTOFF,
+    ModelWeights,
+    backtest_cutoffs,
+)
 from tillcast.sources import schemas
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.tables import as_struct, read_table
@@ -168,13 +178,35 @@ def forecast_from_saved_models(outputs: OutputFolder) -> DataFrame:
     return HybridForecaster(AdditiveForecaster.with_calendar(calendar)).predict(models).select(*HYBRID_COLUMNS)
 
 
+def _side_by_side(packed: DataFrame, data_dir: str, models: Collection[str]) -> DataFrame:
+    """One row per target, with a ``<model>_prediction`` of each named model and the additive interval.
+
+    Values are null where a model is not named or could not be fitted.
+    """
+    forecasts = {
+        "sequence": SequenceForecaster().forecast(),
+        "boosted": BoostedForecaster().forecast(),
+        "baseline": F.struct(moving_average(BASELINE_WINDOW).alias("predicted")),
+    }
+    bounds = dict.fromkeys(BOUNDS, F.array().cast("array<double>"))
+    if "additive" in models:
+        forecasts["additive"] = read_additive_forecaster(packed.sparkSession, data_dir).forecast()
+        bounds = dict(zip(BOUNDS, ("additive.lower", "additive.upper")))
+    values = {**{f"{model}_prediction": f"{model}.predicted" for model in models}, **bounds}
+    # An empty array, unlike a null one, leaves the other models' days in place.
+    return series.unpack(
+        packed.withColumns({model: forecasts[model] for model in models}),
+        {name: F.coalesce(array, F.array()) for name, array in values.items()},
+    )
+
+
 def mixed_ensemble_forecast(
     spark: SparkSession,
     data_dir: str,
     *,
     cutoff: date = TRAINING_CUTOFF,
     horizon: int = HORIZON_DAYS,
-    weights: ModelWeights = EQUAL_WEIGHTS,
+    weights: ModelWeights = ALL_MODELS_ALIKE,
 ) -> DataFrame:
     """Train up to four forecasters for every product, and combine them by the given weights.
 
@@ -182,26 +214,31 @@ def mixed_ensemble_forecast(
     its weight. The interval is the additive model's, and null without that model.
     """
     shares = weights.by_model()
-    forecasts = {
-        "sequence": SequenceForecaster().forecast(),
-        "boosted": BoostedForecaster().forecast(),
-        "baseline": F.struct(moving_average(BASELINE_WINDOW).alias("predicted")),
-    }
-    bounds = dict.fromkeys(["lower_bound", "upper_bound"], F.array().cast("array<double>"))
-    if "additive" in shares:
-        forecasts["additive"] = read_additive_forecaster(spark, data_dir).forecast()
-        bounds = {"lower_bound": "additive.lower", "upper_bound": "additive.upper"}
-    packed = series.pack_history(read_demand(spark, data_dir), cutoff, horizon)
-    values = {**{f"{model}_prediction": f"{model}.predicted" for model in shares}, **bounds}
-    # An empty array, unlike a null one, leaves the other models' days in place.
-    days = series.unpack(
-        packed.withColumns({model: forecasts[model] for model in shares}),
-        {name: F.coalesce(array, F.array()) for name, array in values.items()},
-    )
+    days = _side_by_side(series.pack_history(read_demand(spark, data_dir), cutoff, horizon), data_dir, shares)
     combined = days.withColumn("predicted_demand", weighted_mean(shares))
     return combined.drop("actual_demand").dropna(subset=["predicted_demand"])
 
 
+def all_model_forecasts(
+    spark: SparkSession, data_dir: str, *, cutoff: date = TRAINING_CUTOFF, horizon: int = HORIZON_DAYS
+) -> DataFrame:
+    """Forecast every product with every model, as the table that planning, stock and evaluation jobs read.
+
+    The result has the columns of ``holdout_predictions``. Its ``production`` model is the hybrid, and
+    actual demand is filled in for the days on which it is known.
+    """
+    models = list(ALL_MODELS_ALIKE.by_model())
+    packed = series.look_ahead(series.pack(read_demand(spark, data_dir), cutoff), horizon)
+    predictions = {**{model: F.col(f"{model}_prediction") for model in models}, PRODUCTION_MODEL: blend(EQUAL_WEIGHT)}
+    days = _side_by_side(packed, data_dir, models)
+    return (
+        days.select("*", one_row_per("model_name", "predicted_demand", predictions))
+        .dropna(subset=["predicted_demand"])
+        .withColumns({bound: F.when(F.col("model_name") == "additive", F.col(bound)) for bound in BOUNDS})
+        .select(*as_struct(schemas.HOLDOUT_PREDICTIONS).names)
+    )
+
+
 def learned_rolling_backtest(
     spark: SparkSession,
     data_dir: str,

@@ -111,15 +111,11 @@ class DeliveredSales:
         """
         batch_no = len(self.applied.batches())
         arrived = self._late_lines.write(batch_no, self._sales(deliveries))
-        day = day_of("invoice_date").alias("demand_date")
-        touched = (
-            self._sales(self._ledger)
-            .unionByName(self._late_lines.read())
-            .where(on_days_of(arrived, "invoice_date"))
-            .select("*", day)
-            .join(arrived.select("stock_code", day).distinct(), list(PRODUCT_DAY), "left_semi")
-        )
-        self.totals.upsert(batch_no, _delivered_totals(touched))
+        lines = self._sales(self._ledger).unionByName(self._late_lines.read())
+        totals = _delivered_totals(lines.where(on_days_of(arrived, "invoice_date")))
+        # Spark moves this join ahead of the shuffle whenever the deliveries are small enough to broadcast.
+        touched = arrived.select("stock_code", day_of("invoice_date").alias("demand_date")).distinct()
+        self.totals.upsert(batch_no, totals.join(touched, list(PRODUCT_DAY), "left_semi"))
         self._record(batch_no, deliveries)
 
     def _sales(self, lines: DataFrame) -> DataFrame:

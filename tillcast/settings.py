@@ -71,7 +71,7 @@ class ModelWeights:
         return {name.removesuffix("_weight"): weight for name, weight in asdict(self).items() if weight > 0}
 
 
-EQUAL_WEIGHTS = ModelWeights()
+ALL_MODELS_ALIKE = ModelWeights()
 
 
 @dataclass(frozen=True)

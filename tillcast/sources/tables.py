@@ -5,10 +5,12 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StructField, StructType
 
 from tillcast.errors import DataQualityError
+from tillcast.functions.columns import ColumnOrName
 from tillcast.sources import files, schemas
 
 Schema = StructType | str
@@ -39,12 +41,24 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _as_declared(column: StructField, stored_type: DataType) -> ColumnOrName:
+    """A column in its declared type; values that do not convert become null.
+
+    Amounts keep the kind of number they are stored as, so that checks still see fractions and infinities.
+    """
+    are_numbers = isinstance(stored_type, NumericType) and isinstance(column.dataType, NumericType)
+    is_amount = are_numbers and not column.name.endswith("_id")
+    if is_amount or stored_type == column.dataType or isinstance(stored_type, ArrayType):
+        return column.name
+    return F.col(column.name).try_cast(column.dataType).alias(column.name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's declared columns. Fails on a missing one, having read only a file footer."""
     stored = read_as_stored(spark, data_dir, name)
-    declared = as_struct(schemas.TABLES[name]).names
-    require_columns(stored, declared, name)
-    return stored.select(*declared)
+    declared = as_struct(schemas.TABLES[name])
+    require_columns(stored, declared.names, name)
+    return stored.select(*(_as_declared(column, stored.schema[column.name].dataType) for column in declared))
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
