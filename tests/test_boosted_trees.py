@@ -17,6 +17,7 @@ from tillcast.operators.features import training_matrix
 from tillcast.plans import features, forecasts
 from tillcast.plans.inputs import read_demand
 from tillcast.settings import TRAINING_CUTOFF
+from tillcast.sources.outputs import OutputFolder
 
 EPOCH = date(1970, 1, 1)
 
@@ -101,8 +102,8 @@ def test_pooled_trees_cover_the_same_days_and_beat_the_last_value(spark, small):
 
 def test_pooled_recursion_equals_applying_the_saved_model_day_by_day(spark, tiny, out):
     packed = series.pack_history(read_demand(spark, tiny), TRAINING_CUTOFF, 9)
-    rolled = PooledTrees.fit(packed, out, maxIter=8, stepSize=0.3).with_forecast(packed)
-    saved = GBTRegressionModel.load(out)
+    rolled = PooledTrees.fit(packed, OutputFolder(spark, out), maxIter=8, stepSize=0.3).with_forecast(packed)
+    saved = GBTRegressionModel.load(f"{out}/boosted_model")
     histories = {code: rows for code, rows in series_of(tiny).items() if len(rows) >= 38}
     levels = {code: sum(units for _, units in rows) / len(rows) for code, rows in histories.items()}
     paths = {code: [(day, units / level) for day, units in histories[code]] for code, level in levels.items() if level}
@@ -122,7 +123,7 @@ def test_pooled_recursion_equals_applying_the_saved_model_day_by_day(spark, tiny
 
 def test_pooled_trees_ignore_the_holdout_and_the_order_of_rows(spark, tiny, tmp_path, out):
     first, second = (
-        PooledTrees.fit(series.pack(read_demand(spark, data_dir), TRAINING_CUTOFF), out, maxIter=5)
+        PooledTrees.fit(series.pack(read_demand(spark, data_dir), TRAINING_CUTOFF), OutputFolder(spark, out), maxIter=5)
         for data_dir in (tiny, with_other_holdout(tiny, tmp_path))
     )
     assert first == second

@@ -136,6 +136,14 @@ def test_customers_who_are_all_alike_form_one_segment(spark, tmp_path, out, ids)
     assert_same_rows(customers.churn_scores(spark, data_dir, out), [(customer, 0, 0.0, 0) for customer in ids])
 
 
+def test_new_segments_outdate_the_saved_classifier(spark, tiny, awkward, out):
+    customers.churn_scores(spark, tiny, out)
+    first = file_stamps(f"{out}/churn_model")
+    customers.customer_segmentation(spark, awkward, out)
+    customers.churn_scores(spark, awkward, out)
+    assert first and not first.items() & file_stamps(f"{out}/churn_model").items()
+
+
 @pytest.mark.parametrize("kinds", [2, 4, 5])
 def test_few_kinds_of_customers_fill_as_many_segments_as_they_can(spark, tmp_path, kinds):
     lines = [line(customer_id=customer, quantity=max(kinds - customer, 1)) for customer in range(60)]

@@ -10,12 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of, settings
-from tillcast.operators import distributions
+from tillcast.models import tuning
+from tillcast.models.sequence import SequenceForecaster
+from tillcast.operators import distributions, series
 from tillcast.operators.grouping import aggregate_by_each
 from tillcast.operators.joins import lookup_join
 from tillcast.operators.ranking import number_within
-from tillcast.plans import baselines, demand, evaluation, exploration, features, ledger, revenue
+from tillcast.plans import baselines, demand, evaluation, exploration, features, forecasts, ledger, revenue
+from tillcast.plans.inputs import read_demand
 from tillcast.session import checkpoint, concurrently, shared_folder
+from tillcast.settings import ALL_ELIGIBLE, TRAINING_CUTOFF
 
 
 @pytest.fixture
@@ -141,6 +145,28 @@ def test_no_rows_are_paired_without_a_key(spark, as_if_large, tiny, capsys, job)
     assert not re.search("NestedLoop|Cartesian", final_plan(job(spark, tiny), capsys))
 
 
+def sequence_trials(spark, data_dir: str):
+    forecaster = SequenceForecaster()
+    eligible = series.pack_eligible(read_demand(spark, data_dir), TRAINING_CUTOFF, ALL_ELIGIBLE)
+    trials = tuning.run_trials(tuning.validation_problems(eligible, TRAINING_CUTOFF, 30), [forecaster])
+    return tuning.trial_table(trials, forecaster)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        sequence_trials,
+        forecasts.boosted_recursive_forecast,
+        forecasts.mixed_ensemble_forecast,
+        forecasts.all_model_forecasts,
+    ],
+)
+def test_series_are_shuffled_sorted_and_fitted_once(spark, tiny, capsys, job):
+    plan = final_plan(job(spark, tiny), capsys)
+    assert len(shuffles(plan)) == plan.count("ArrowEvalPython") == 1
+    assert not re.search(r"Filter .*sort_array", plan)
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     assert checkpoint(spark.range(3)).count() == 3
     assert shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()

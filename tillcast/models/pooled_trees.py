@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import calendar_features
@@ -19,7 +19,9 @@ from tillcast.models.training import reproducible_layout
 from tillcast.operators.features import LAGS, ROLLING_WINDOWS, features_after, training_matrix
 from tillcast.operators.series import last_history_date, last_values
 from tillcast.settings import SEED
+from tillcast.sources.outputs import OutputFolder
 
+SAVED_MODEL = "boosted_model"
 TREE_SETTINGS = {"maxIter": 60, "stepSize": 0.05, "maxDepth": 4, "minInstancesPerNode": 5, "seed": SEED}
 
 
@@ -27,13 +29,14 @@ def _with_level(series: DataFrame) -> DataFrame:
     return series.withColumn("level", F.try_divide(array_sum("history.demand"), F.size("history")))
 
 
-def trees_as_sql(spark: SparkSession, model: GBTRegressionModel, path: str) -> str:
-    """Save ``model`` at ``path`` and return its prediction as an expression over an array named ``features``.
+def trees_as_sql(model: GBTRegressionModel, outputs: OutputFolder) -> str:
+    """Save ``model`` and return its prediction as an expression over an array named ``features``.
 
     The tree settings bound the number of nodes that are read back; the data does not affect it.
     """
-    model.write().overwrite().save(path)
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{path}/data").collect()}
+    outputs.write_model(SAVED_MODEL, model)
+    saved = outputs.spark.read.parquet(outputs.location(f"{SAVED_MODEL}/data"))
+    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved.collect()}
 
     def subtree(tree: int, node_id: int) -> str:
         node = nodes[tree, node_id]
@@ -61,12 +64,12 @@ class PooledTrees:
     def fit(
         cls,
         series: DataFrame,
-        path: str,
+        outputs: OutputFolder,
         lags: Sequence[int] = LAGS,
         windows: Sequence[int] = ROLLING_WINDOWS,
         **tree_settings: Any,
     ) -> "PooledTrees":
-        """Train on the histories of packed series and save the MLlib model at ``path``.
+        """Train on the histories of packed series and save the MLlib model in ``outputs``.
 
         Examples are weighted by their product's mean. Otherwise the rare sales of slow sellers, which
         are huge in relative terms, would shape the trees.
@@ -83,7 +86,7 @@ class PooledTrees:
         matrix = training_matrix(relative, lags, windows)
         assembler = VectorAssembler(inputCols=matrix.drop(*relative.columns).columns, outputCol="features")
         trees = GBTRegressor(labelCol="demand", weightCol="level", **{**TREE_SETTINGS, **tree_settings})
-        return cls(trees_as_sql(series.sparkSession, trees.fit(assembler.transform(matrix)), path), lags, windows)
+        return cls(trees_as_sql(trees.fit(assembler.transform(matrix)), outputs), lags, windows)
 
     @property
     def memory(self) -> int:

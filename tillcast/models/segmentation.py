@@ -7,8 +7,9 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 
+from tillcast.models.training import reproducible_layout
 from tillcast.operators.customers import MEASURES
-from tillcast.session import cached, concurrently
+from tillcast.session import checkpoint, concurrently
 from tillcast.settings import SEED
 
 SEGMENTS = 4
@@ -26,18 +27,18 @@ def fit_segments(
 ) -> PipelineModel:
     """The scaling and the best of several k-means runs, as one model that can be saved.
 
-    The restarts share one cached copy of the points and run side by side. Among equally good ones
-    the first is kept, so that segments are numbered alike in every run.
+    The restarts run side by side. Among equally good ones the first is kept, so that segments are
+    numbered alike in every run.
     """
     assembler = VectorAssembler(inputCols=list(MEASURES), outputCol="measures")
-    measured = assembler.transform(customers)
-    scaler = StandardScaler(inputCol="measures", outputCol="point", withMean=True).fit(measured)
+    scaler = StandardScaler(inputCol="measures", outputCol="point", withMean=True).fit(assembler.transform(customers))
+    laid_out = reproducible_layout(customers, "customer_id", customers.count())
+    points = checkpoint(scaler.transform(assembler.transform(laid_out)).select("point"))
     searches = [
         KMeans(featuresCol="point", predictionCol="cluster", k=segments, seed=seed + restart, **SEARCH_SETTINGS)
         for restart in range(restarts)
     ]
-    with cached(scaler.transform(measured).select("point")) as points:
-        found = concurrently(customers.sparkSession, *(partial(search.fit, points) for search in searches))
+    found = concurrently(customers.sparkSession, *(partial(search.fit, points) for search in searches))
     costs = [model.summary.trainingCost for model in found]
     best = next(model for model, cost in zip(found, costs) if cost <= min(costs) * (1 + SAME_COST))
     return PipelineModel([assembler, scaler, best])

@@ -54,7 +54,8 @@ def run_trials(problems: DataFrame, forecasters: Sequence[ProductForecaster]) ->
 
 def trial_table(trials: DataFrame, forecaster: ProductForecaster) -> DataFrame:
     """One row per product and trial of a forecaster, with the winner marked ``is_best``."""
-    rows = trials.select("*", F.posexplode(forecaster.name).alias("rank", "trial"))
+    # The inner form would make Spark filter out empty arrays first, running every trial twice to find them.
+    rows = trials.select("*", F.posexplode_outer(forecaster.name).alias("rank", "trial")).dropna(subset=["rank"])
     fields = (F.col("trial")[name].alias(name) for name in (*forecaster.search_space, "val_mae"))
     return rows.select("stock_code", "train_rows", *fields, (F.col("rank") == 0).alias("is_best"))
 

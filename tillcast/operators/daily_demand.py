@@ -18,7 +18,7 @@ from tillcast.operators import cleaning
 from tillcast.operators.grouping import aggregate_by_each
 from tillcast.operators.ranking import top_k
 from tillcast.session import shuffle_partitions
-from tillcast.settings import MIN_ACTIVE_DAYS, UNKNOWN_PRODUCT, ProductScope
+from tillcast.settings import MIN_ACTIVE_DAYS, ProductScope
 from tillcast.sources.tables import literal_table
 
 PRODUCT_DAY = ("stock_code", "demand_date")
@@ -86,20 +86,25 @@ def product_sales(sales: DataFrame) -> ProductSales:
     return ProductSales(daily_totals(coded, _transactions()), cleaning.count_descriptions(coded))
 
 
-def audited_product_sales(lines: DataFrame, service_codes: DataFrame) -> tuple[ProductSales, DataFrame]:
-    """The products' sales and the cleaning audit, from a single pass over the raw lines."""
-    # Removed lines lose their code, so they count towards the audit alone.
-    screened = cleaning.with_outcomes(cleaning.screen_lines(lines, service_codes)).withColumns(
-        {"stock_code": F.when(cleaning.is_kept(), F.col("stock_code")), "demand_date": day_of("invoice_date")}
-    )
-    *totals, outcomes = aggregate_by_each(
-        screened,
-        [PRODUCT_DAY, ("stock_code", "description"), cleaning.OUTCOME_COLUMNS],
+def _in_one_pass(lines: DataFrame, *other_key_sets: Sequence[str]) -> tuple[ProductSales, list[DataFrame]]:
+    """The products' sales, and the ``lines`` per each of the other sets of keys."""
+    days, variants, *others = aggregate_by_each(
+        lines.withColumn("demand_date", day_of("invoice_date")),
+        [PRODUCT_DAY, ("stock_code", "description"), *other_key_sets],
         total("quantity").alias("demand"),
         _transactions(),
         F.count("*").alias("lines"),
     )
-    products = ProductSales(*(table.where(F.col("stock_code").isNotNull()) for table in totals))
+    has_code = F.col("stock_code").isNotNull()
+    return ProductSales(days.where(has_code), variants.where(has_code)), others
+
+
+def audited_product_sales(lines: DataFrame, service_codes: DataFrame) -> tuple[ProductSales, DataFrame]:
+    """The products' sales and the cleaning audit, from a single pass over the raw lines."""
+    screened = cleaning.with_outcomes(cleaning.screen_lines(lines, service_codes))
+    # Removed lines lose their code, so they count towards the audit alone.
+    kept_code = F.when(cleaning.is_kept(), F.col("stock_code"))
+    products, (outcomes,) = _in_one_pass(screened.withColumn("stock_code", kept_code), cleaning.OUTCOME_COLUMNS)
     return products, cleaning.audit(lines, outcomes)
 
 
@@ -107,6 +112,12 @@ def _names(products: ProductSales) -> DataFrame:
     return cleaning.most_used_descriptions(products.variants).withColumnRenamed("usual_description", "description")
 
 
+def _zero_filled(products: ProductSales, span: tuple[Column, Column]) -> DataFrame:
+    named = by_product(products.days).join(_names(products), "stock_code")
+    sold = named.select("demand_date", "stock_code", "description", "demand")
+    return fill_missing_days(sold, ["stock_code"], "demand_date", ["demand"], span)
+
+
 def dense_demand(products: ProductSales, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
     """Every product sold within a period on each of its days, zero where it did not sell.
 
@@ -115,28 +126,23 @@ def dense_demand(products: ProductSales, first_day: date | None = None, last_day
     day = F.col("demand_date")
     sold = products.days.where(day.between(first_day or day, last_day or day))
     first, last = date_range(sold, day)
-    span = (F.lit(first_day or first), F.lit(last_day or last))
-    named = sold.join(_names(products), "stock_code").select("demand_date", "stock_code", "description", "demand")
-    return fill_missing_days(named, ["stock_code"], "demand_date", ["demand"], span)
+    return _zero_filled(products._replace(days=sold), (F.lit(first_day or first), F.lit(last_day or last)))
 
 
 def requested_demand(sales: DataFrame, stock_codes: Sequence[str]) -> DataFrame:
     """The dense series of the given products over the days of all sales; all zero if one never sold."""
-    codes = literal_table(sales.sparkSession, [{"code": code} for code in stock_codes], "code string")
-    own = sales.where(F.col("stock_code").isin([normalise_code(F.lit(code)) for code in stock_codes]))
+    typed = literal_table(sales.sparkSession, [{"code": code} for code in stock_codes], "code string")
+    codes = typed.select(normalise_code("code").alias("stock_code"))
+    own, _ = _in_one_pass(sales.join(codes, "stock_code", "left_semi"))
     first, last = date_range(sales, day_of("invoice_date"))
-    # A zero line on the first and on the last day gives every requested product the whole calendar.
-    anchors = codes.select(
-        normalise_code("code").alias("stock_code"), F.explode(F.array(first, last)).alias("invoice_date")
-    )
-    totals = daily_totals(with_product_and_date(own.unionByName(anchors, allowMissingColumns=True)))
-    named = totals.join(cleaning.usual_descriptions(own), "stock_code", "left")
-    return fill_missing_days(named, ["stock_code"], "demand_date", ["demand"]).select(
-        "stock_code",
-        "demand_date",
-        F.coalesce("usual_description", F.lit(UNKNOWN_PRODUCT)).alias("description"),
-        "demand",
+    # A first day without demand gives every requested product its series.
+    starts = codes.withColumn("demand_date", first)
+    days = own.days.unionByName(starts, allowMissingColumns=True).dropna(subset=["demand_date"])
+    requested = ProductSales(
+        days.groupBy(*PRODUCT_DAY).agg(total("demand").alias("demand")),
+        own.variants.unionByName(codes, allowMissingColumns=True),
     )
+    return _zero_filled(requested, (first, last)).select(*PRODUCT_DAY, "description", "demand")
 
 
 def eligibility(products: ProductSales, min_active_days: int = MIN_ACTIVE_DAYS) -> DataFrame:
@@ -161,7 +167,8 @@ def by_product(demand: DataFrame) -> DataFrame:
 
 def active_days() -> Column:
     """Aggregate over a product's daily demand: the days on which it sold."""
-    return F.count_if(F.col("demand") > 0)
+    # Spark splits an aggregation that has count_if, and then repeats its other results in every later filter.
+    return F.count(F.when(F.col("demand") > 0, True))
 
 
 def only_eligible(demand: DataFrame, min_active_days: int = MIN_ACTIVE_DAYS, days: Column | None = None) -> DataFrame:

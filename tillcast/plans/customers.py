@@ -9,16 +9,13 @@ from tillcast.models import churn, segmentation
 from tillcast.models.training import reproducible_layout
 from tillcast.operators import customers
 from tillcast.plans.inputs import read_sales
-from tillcast.session import cached, checkpoint, concurrently
+from tillcast.session import checkpoint, concurrently
 from tillcast.settings import CHURN_AFTER_DAYS
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.tables import read_table
 
 SEGMENT_MODEL = "segment_model"
-
-# The classifier relies on the segments' numbering, so it lies within their model and is replaced with it.
-CHURN_MODEL = f"{SEGMENT_MODEL}/churn_model"
-
+CHURN_MODEL = "churn_model"
 SEGMENTS = "customer_segments"
 SEGMENTS_SCHEMA = (
     "customer_id bigint, recency int, frequency bigint, monetary double, avg_order_value double, churn int, cluster int"
@@ -55,12 +52,10 @@ def customer_segmentation(
     """
     outputs = OutputFolder.at(spark, output_dir)
     known = customer_rfm(spark, data_dir)
-    count = known.count()
-    if not count:
+    if known.isEmpty():
         nobody = known.withColumn("cluster", F.lit(0))
         outputs.write_csv(SEGMENTS, nobody)
         return nobody
-    known = checkpoint(reproducible_layout(known, "customer_id", count))
     model = segmentation.fit_segments(known, segments)
     grouped = segmentation.assign_segments(model, known)
     concurrently(spark, lambda: outputs.write_model(SEGMENT_MODEL, model), lambda: outputs.write_csv(SEGMENTS, grouped))
@@ -86,7 +81,7 @@ def churn_model_training(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def churn_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every known customer with the saved churn model, which is trained only if there is none."""
+    """Score every known customer with the saved churn model, which is trained only if there is no current one."""
     outputs = OutputFolder.at(spark, output_dir)
     scored = _with_churn_scores(outputs, _stored_segments(data_dir, outputs))
     return scored.select("customer_id", "churn", "churn_probability", "predicted_churn")
@@ -114,12 +109,13 @@ def _train_churn_model(outputs: OutputFolder, segments: DataFrame) -> None:
     trainees = segments.where(~churn.is_test_customer()).count()
     if not trainees:
         raise DataQualityError("The ledger has no customers to learn churn from")
-    with cached(reproducible_layout(segments, "customer_id", trainees)) as laid_out:
-        outputs.write_model(CHURN_MODEL, churn.fit_churn(laid_out))
+    laid_out = checkpoint(reproducible_layout(segments, "customer_id", trainees))
+    outputs.write_model(CHURN_MODEL, churn.fit_churn(laid_out))
 
 
 def _churn_model(outputs: OutputFolder, segments: DataFrame) -> PipelineModel:
-    if not outputs.is_complete(CHURN_MODEL):
+    """The saved classifier. It relies on how segments are numbered, so it is trained anew after they were."""
+    if outputs.completed_at(CHURN_MODEL) <= outputs.completed_at(SEGMENT_MODEL):
         _train_churn_model(outputs, segments)
     return outputs.read_model(CHURN_MODEL)
 

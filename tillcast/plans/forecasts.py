@@ -138,7 +138,7 @@ def boosted_recursive_forecast(
     packed = series.pack_history(read_demand(spark, data_dir), cutoff, horizon)
     if pooled:
         with cached(packed):
-            model = PooledTrees.fit(packed, OutputFolder.at(spark, output_dir).location("boosted_model"))
+            model = PooledTrees.fit(packed, OutputFolder.at(spark, output_dir))
         forecasts = model.with_forecast(packed)
     else:
         forecasts = packed.withColumn("boosted", BoostedForecaster().forecast())

@@ -26,6 +26,12 @@ def is_complete(spark: SparkSession, location: str) -> bool:
     return exists(spark, f"{location}/{SUCCESS_MARKER}")
 
 
+def completed_at(spark: SparkSession, location: str) -> int:
+    """When a write to ``location`` last finished, in milliseconds since 1970; 0 if none has."""
+    file_system, marker = _resolve(spark, f"{location}/{SUCCESS_MARKER}")
+    return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else 0
+
+
 def mark_complete(spark: SparkSession, location: str) -> None:
     file_system, marker = _resolve(spark, f"{location}/{SUCCESS_MARKER}")
     file_system.create(marker).close()

@@ -111,9 +111,14 @@ class DistinctRows(BatchedTable):
 
 @dataclass(frozen=True)
 class KeyedTable(BatchedTable):
-    """A table with one row per key. A batch stores the rows it changed, and the latest version counts."""
+    """A table with one row per key. A batch stores the rows it changed, and the latest version counts.
+
+    If one of the keys is named as ``time_column``, files are sorted by it, so that :meth:`add` skips
+    the days that a batch does not touch.
+    """
 
     keys: Sequence[str]
+    time_column: str | None = None
 
     @property
     def _values(self) -> list[str]:
@@ -132,13 +137,16 @@ class KeyedTable(BatchedTable):
 
     def upsert(self, batch_no: int, rows: DataFrame) -> None:
         """Insert ``rows``, one per key, in place of any that are stored under those keys."""
-        is_snapshot = batch_no > 0 and batch_no % SNAPSHOT_EVERY == 0
-        self.write(batch_no, self._overlaid(self.read(before=batch_no), rows) if is_snapshot else rows)
+        if batch_no > 0 and batch_no % SNAPSHOT_EVERY == 0:
+            rows = self._overlaid(self.read(before=batch_no), rows)
+        self.write(batch_no, rows.sortWithinPartitions(self.time_column) if self.time_column else rows)
 
     def add(self, batch_no: int, increments: DataFrame) -> None:
         """Add ``increments``, one row per key, to the stored values."""
         if batch_no > 0:
             stored = self.read(before=batch_no).join(increments, list(self.keys), "left_semi")
+            if self.time_column:
+                stored = stored.where(on_days_of(increments, self.time_column))
             sums = (F.sum(name).alias(name) for name in self._values)
             increments = stored.unionByName(increments).groupBy(*self.keys).agg(*sums)
         self.upsert(batch_no, increments)

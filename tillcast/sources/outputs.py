@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.text import FOLDER_DIGEST_LENGTH, FOLDER_LABEL_LENGTH, UNSAFE_CHARACTER
@@ -70,6 +71,9 @@ class OutputFolder:
     def is_complete(self, name: str) -> bool:
         return files.is_complete(self.spark, self.location(name))
 
+    def completed_at(self, name: str) -> int:
+        return files.completed_at(self.spark, self.location(name))
+
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Store ``frame`` as Parquet and return the stored table, so that it is not computed again."""
         frame.write.mode("overwrite").parquet(self.location(name))
@@ -99,7 +103,7 @@ class OutputFolder:
         """Store each row as one JSON record, with its null fields."""
         self._replacing(frame, partition_by).option("ignoreNullFields", "false").json(self.location(name))
 
-    def write_model(self, name: str, model: PipelineModel) -> None:
+    def write_model(self, name: str, model: MLWritable) -> None:
         """Save an MLlib model. It is written in many parts, so it is marked complete afterwards."""
         model.write().overwrite().save(self.location(name))
         files.mark_complete(self.spark, self.location(name))

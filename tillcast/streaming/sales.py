@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import total
 from tillcast.operators.cleaning import LINE_COLUMNS, revenue, sale_lines, with_revenue
-from tillcast.operators.daily_demand import daily_totals, with_product_and_date
+from tillcast.operators.daily_demand import PRODUCT_DAY, daily_totals, with_product_and_date
 from tillcast.sources import schemas
 from tillcast.sources.incremental import DistinctRows, KeyedTable
 from tillcast.sources.outputs import OutputFolder
@@ -48,7 +48,7 @@ def stream_daily_demand(
     """
     outputs = OutputFolder.at(spark, output_dir)
     counted = DistinctRows(outputs, "streamed_demand_lines", schemas.INVOICE_LINES, LINE_COLUMNS, "invoice_date")
-    demand = KeyedTable(outputs, "streamed_demand", DAILY_DEMAND, ("stock_code", "demand_date"))
+    demand = KeyedTable(outputs, "streamed_demand", DAILY_DEMAND, PRODUCT_DAY, "demand_date")
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         unseen = counted.append(batch_no, with_product_and_date(batch).distinct())
