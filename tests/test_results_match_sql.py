@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.support import assert_same_rows, query
 from tillcast.catalog import Job, all_jobs
+from tillcast.plans import baselines, customers, demand, ledger, revenue
 
 
 def sql_of(job: Job) -> str | None:
@@ -23,3 +24,26 @@ def test_job_matches_its_sql(spark, request, job, tables):
 
     assert actual.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert_same_rows(actual, expected)
+
+
+@pytest.fixture(scope="module")
+def cleaned(spark, awkward, tmp_path_factory) -> str:
+    """A data folder with the clean sales of the awkward ledger, and nothing else."""
+    folder = tmp_path_factory.mktemp("cleaned")
+    ledger.clean_sales(spark, awkward).write.parquet(f"{folder}/clean_sales.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        revenue.business_overview,
+        revenue.top_products_by_revenue,
+        customers.customer_rfm,
+        demand.product_eligibility,
+        demand.product_daily_series,
+        baselines.invoices_to_leaderboard,
+    ],
+)
+def test_stored_clean_sales_can_stand_in_for_the_ledger(spark, awkward, cleaned, job):
+    assert_same_rows(job(spark, cleaned), query(awkward, sql_of(job)))

@@ -45,15 +45,13 @@ def test_lookup_join_equals_a_plain_join(spark, as_if_large, how):
     keys = ["hot"] * 600 + [None] * 200 + ["unknown"] * 50 + [f"k{n}" for n in range(50)]
     rows = frame(spark, [(key, number // 2) for number, key in enumerate(keys)], "key string, number int")
     lookup = frame(spark, [("hot", 1), ("k3", 2), ("unused", 3), (None, 4)], "key string, found int")
-    assert_same_rows(
-        lookup_join(rows, lookup, "key", ["number"], how, rows_per_piece=10), rows.join(lookup, "key", how)
-    )
+    assert_same_rows(lookup_join(rows, lookup, "key", ["number"], how), rows.join(lookup, "key", how))
 
 
 @pytest.mark.parametrize("hot_key", ["hot", None])
 def test_lookup_join_spreads_a_hot_key(spark, as_if_large, hot_key):
     rows = spark.range(4000).withColumn("key", F.when(F.col("id") > 0, F.lit(hot_key)).otherwise("cold"))
-    joined = lookup_join(rows, frame(spark, [("hot", 1)], "key string, found int"), "key", ["id"], rows_per_piece=20)
+    joined = lookup_join(rows, frame(spark, [("hot", 1)], "key string, found int"), "key", ["id"])
     tasks = Counter(task for task, _ in rows_of(joined.select(F.spark_partition_id(), "found")))
     assert max(tasks.values()) < 1000
 

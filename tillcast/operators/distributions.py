@@ -25,7 +25,8 @@ def with_bands(counts: DataFrame) -> DataFrame:
     shares = F.expr(f"array({', '.join(f'{band / bands}D' for band in range(1, bands))})")
     limits = counts.agg(F.percentile_approx(F.col("value").cast("double"), shares, 10 * bands)).first()[0]
     splits = sorted({-math.inf, 0.0, *(limits or []), math.inf})
-    return Bucketizer(splits=splits, inputCol="value", outputCol="band").transform(counts)
+    banded = Bucketizer(splits=splits, inputCol="value", outputCol="band").transform(counts)
+    return banded.withColumn("band", F.col("band").cast("int"))
 
 
 def _running(keys: Sequence[str], order: str):
@@ -66,12 +67,16 @@ def accumulate(counts: DataFrame, keys: Sequence[str], measures: Sequence[str])
         *((F.col(f"{name}_so_far") - F.col(name)).alias(f"{name}_before") for name in measures),
         *(f"{name}_total" for name in measures),
     )
-    next_in_band = F.lead("value").over(Window.partitionBy(*band_keys).orderBy("value"))
-    running = _running(band_keys, "value")
-    return banded.join(offsets, band_keys).select(
+    within_bands = banded.repartition(shuffle_partitions(counts.sparkSession), *band_keys).select(
+        "*",
+        F.lead("value").over(Window.partitionBy(*band_keys).orderBy("value")).alias("next_in_band"),
+        *(F.sum(name).over(_running(band_keys, "value")).alias(f"{name}_in_band") for name in measures),
+    )
+    # The hint makes the join reuse the window's shuffle, and hold only the few offsets in memory.
+    return within_bands.join(offsets.hint("shuffle_hash"), band_keys).select(
         *counts.columns,
-        F.coalesce(next_in_band, "next_band_value").alias("next_value"),
-        *((F.col(f"{name}_before") + F.sum(name).over(running)).alias(f"{name}_so_far") for name in measures),
+        F.coalesce("next_in_band", "next_band_value").alias("next_value"),
+        *((F.col(f"{name}_before") + F.col(f"{name}_in_band")).alias(f"{name}_so_far") for name in measures),
         *(f"{name}_total" for name in measures),
     )
 

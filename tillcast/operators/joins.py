@@ -5,34 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_PIECE = 500_000
+from tillcast.session import shuffle_partitions
 
-# At most this many keys are split, which bounds the broadcast. Any other holds under 0.1% of the rows.
-MAX_HOT_KEYS = 1000
+# Hot keys are cut into pieces so small that this many of them fill a shuffle partition.
+PIECES_PER_PARTITION = 8
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    spread_by: Sequence[str],
-    how: str = "left",
-    rows_per_piece: int = ROWS_PER_PIECE,
-) -> DataFrame:
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that must be cut, with their number of ``pieces``.
+
+    Each holds more than one piece of the whole, so there are fewer of them than pieces, whatever the
+    size of the data.
+    """
+    counts = rows.groupBy(key).count()
+    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    pieces = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * all_pieces)
+    return counts.select(key, pieces.alias("pieces")).where(F.col("pieces") > 1)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``lookup`` (one row per ``key``) with an inner, left, semi or anti join.
 
-    A key with more than ``rows_per_piece`` rows is cut into pieces by a hash of the ``spread_by``
-    columns, and only its lookup row is copied to each piece. Null keys match nothing and are spread
-    over all tasks. The result equals that of a plain join.
+    A hot key's rows are cut into pieces by a hash of the ``spread_by`` columns, and only its lookup
+    row is copied to each piece. Null keys match nothing and are spread over all tasks. The result
+    equals that of a plain join.
     """
-    hot_keys = F.broadcast(
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > rows_per_piece)
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_HOT_KEYS)
-        .select(key, F.ceil(F.col("count") / rows_per_piece).alias("pieces"))
-    )
+    hot_keys = F.broadcast(_hot_keys(rows, key))
     pieces = F.coalesce("pieces", F.lit(1))
     spread = F.xxhash64(*spread_by)
     salted = rows.join(hot_keys, key, "left").withColumn(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models.additive import AdditiveForecaster
 from tillcast.operators import cleaning, profiling
-from tillcast.sources.tables import read_table
+from tillcast.sources.tables import has_table, read_table
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -12,9 +12,15 @@ def read_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "service_codes")
 
 
-def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each real sale of the ledger once."""
-    return cleaning.clean_lines(*read_ledger(spark, data_dir))
+def read_sales(spark: SparkSession, data_dir: str, copies_matter: bool = True) -> DataFrame:
+    """Each real sale once: from the ledger, or as stored in a folder that has ``clean_sales`` in its place.
+
+    Figures that copies cannot change may keep them, which saves the shuffle.
+    """
+    if not has_table(spark, data_dir, "invoice_lines") and has_table(spark, data_dir, "clean_sales"):
+        return read_table(spark, data_dir, "clean_sales")
+    clean = cleaning.clean_lines if copies_matter else cleaning.sale_lines
+    return clean(*read_ledger(spark, data_dir))
 
 
 def read_valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators import cleaning, kpis
-from tillcast.plans.inputs import read_ledger, read_sales
+from tillcast.operators import kpis
+from tillcast.plans.inputs import read_sales
 from tillcast.session import checkpoint
 from tillcast.sources.outputs import OutputFolder
 
@@ -78,4 +78,4 @@ def country_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct orders and customers per month and to date, without shuffling the ledger."""
-    return kpis.estimated_reach(cleaning.sale_lines(*read_ledger(spark, data_dir)))
+    return kpis.estimated_reach(read_sales(spark, data_dir, copies_matter=False))

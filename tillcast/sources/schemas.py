@@ -46,6 +46,7 @@ FORECAST_RUNS = (
 
 TABLES = {
     "invoice_lines": INVOICE_LINES,
+    "clean_sales": INVOICE_LINES,
     "invoice_deliveries": INVOICE_DELIVERIES,
     "invoice_exports": INVOICE_EXPORTS,
     "service_codes": SERVICE_CODES,
