@@ -1,4 +1,4 @@
-"""Boosted trees, per product and pooled, against slow versions that are evidently right."""
+"""Boosted trees, per product and pooled, against brute-force versions."""
 
 from datetime import date, timedelta
 

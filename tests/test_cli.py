@@ -28,7 +28,7 @@ def test_options_take_the_types_of_the_arguments():
     assert arguments_of("inventory_plan --service-level 0.99")["policy"] == StockPolicy(service_level=0.99)
     assert arguments_of("model_benchmark --top-products 50")["scope"] == ProductScope(top_products=50)
     assert arguments_of("feature_matrix --lags 1 2")["lags"] == [1, 2]
-    assert arguments_of("filtered_monthly_revenue --countries")["countries"] == []
+    assert arguments_of("filtered_monthly_revenue --countries")["selection"].countries == []
 
 
 def test_periods_in_the_holdout_are_refused_before_any_data_is_read(capsys):

@@ -1,14 +1,25 @@
 """Reports and extracts: their parameters, their files, and the error bounds of the estimates."""
 
 from bisect import bisect_left, bisect_right
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, csv_records, file_stamps, json_records, line, query, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    csv_records,
+    file_stamps,
+    json_records,
+    line,
+    query,
+    rows_of,
+    table_rows,
+    write_tables,
+)
 from tillcast.plans import baselines, blends, exploration, exploration_sql, inventory, planner, revenue, revenue_sql
 from tillcast.plans.inputs_sql import SALES
-from tillcast.settings import StockPolicy
+from tillcast.settings import SalesSelection, StockPolicy
 from tillcast.sources.extracts import read_extracts
 from tillcast.sources.outputs import OutputFolder, run_folder_name
 
@@ -90,10 +101,21 @@ def test_revenue_extracts_are_in_reading_order(spark, small, out):
     )
     assert [row["place"] for row in csv_records(f"{out}/top_products")] == ["1", "2", "3"]
 
-    assert revenue.filtered_monthly_revenue(spark, small, out, countries=[]).isEmpty()
+    assert revenue.filtered_monthly_revenue(spark, small, out, selection=SalesSelection(countries=[])).isEmpty()
     assert csv_records(f"{out}/monthly_revenue") == []
 
 
+@pytest.mark.parametrize(
+    "job", [revenue.top_countries_by_revenue, revenue.top_products_by_revenue, revenue.country_month_kpis]
+)
+def test_a_selection_equals_a_ledger_of_just_those_sales(spark, awkward, tmp_path, job):
+    selection = SalesSelection(countries=["Corvessa", "Dunhollow", ""], last_day=date(2011, 9, 14))
+    lines = [row for row in table_rows(awkward, "invoice_lines") if row[7] in selection.countries and row[4]]
+    chosen = [row for row in lines if row[4].date() <= selection.last_day]
+    only = write_tables(tmp_path, invoice_lines=chosen, service_codes=table_rows(awkward, "service_codes"))
+    assert_same_rows(job(spark, awkward, selection=selection), query(only, getattr(revenue_sql, job.__name__.upper())))
+
+
 def test_inventory_extracts_put_the_urgent_first(spark, small, out):
     products = inventory.inventory_plan(spark, small, out).count()
     totals = [float(row["total_forecast"]) for row in csv_records(f"{out}/inventory_recommendations")]

@@ -6,7 +6,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
-from types import UnionType
+from types import NoneType
 from typing import Any, get_args, get_origin
 
 from tillcast.catalog import Job, all_jobs
@@ -25,14 +25,17 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
             _add_option(parser, field.name, field.type, getattr(default, field.name))
         return
     flag = "--" + name.replace("_", "-")
-    value_type = get_args(annotation)[0] if get_origin(annotation) in (UnionType, Sequence) else annotation
+    if NoneType in get_args(annotation):
+        annotation = get_args(annotation)[0]
+    is_list = get_origin(annotation) is Sequence
+    value_type = get_args(annotation)[0] if is_list else annotation
     if value_type is bool:
         parser.add_argument(flag, action="store_true")
         return
     parser.add_argument(
         flag,
         type=date.fromisoformat if value_type is date else value_type,
-        nargs="*" if get_origin(annotation) is Sequence else None,
+        nargs="*" if is_list else None,
         default=default,
         help="optional" if default in (None, ()) else "default: %(default)s",
     )

@@ -1,4 +1,4 @@
-"""Text expressions for identifiers and folder names."""
+"""Text expressions for identifiers, labels and folder names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ WHITE_SPACE = (
     + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
 )
 
+SHORT_DESCRIPTION_LENGTH = 30
+
 # Characters that are kept out of folder names.
 UNSAFE_CHARACTER = "[^A-Za-z0-9_-]"
 FOLDER_LABEL_LENGTH = 100
@@ -34,6 +36,11 @@ def normalise_code(column: ColumnOrName) -> Column:
     return F.upper(trim_space(as_column(column).cast("string")))
 
 
+def short_description(column: ColumnOrName) -> Column:
+    """A product's description as pickers and chart labels show it."""
+    return F.substring(column, 1, SHORT_DESCRIPTION_LENGTH)
+
+
 def safe_name(column: ColumnOrName) -> Column:
     """Replace each character that is unfit for a folder name by an underscore."""
     return F.regexp_replace(column, UNSAFE_CHARACTER, "_")

@@ -1,28 +1,19 @@
-"""Daily demand per product: totals, the zero-filled calendar, and who is worth forecasting.
+"""Daily demand per product: totals, and the calendar that fills the days between them.
 
 Once lines are added up per day, a product has at most one row per calendar day. That bounds every
 per-product window here, however many lines the product has.
 """
 
 from collections.abc import Sequence
-from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import day_of
 from tillcast.functions.numeric import total
-from tillcast.functions.text import normalise_code
-from tillcast.operators import cleaning
-from tillcast.operators.grouping import aggregate_by_each
-from tillcast.operators.ranking import top_k
 from tillcast.session import shuffle_partitions
-from tillcast.settings import MIN_ACTIVE_DAYS, ProductScope
-from tillcast.sources.tables import literal_table
 
 PRODUCT_DAY = ("stock_code", "demand_date")
-SHORT_DESCRIPTION_LENGTH = 30
 
 
 def with_product_and_date(sales: DataFrame) -> DataFrame:
@@ -68,151 +59,9 @@ def trailing_mean(column: str, days: int, keys: Sequence[str], day: str) -> Colu
     return F.avg(column).over(Window.partitionBy(*keys).orderBy(day).rowsBetween(1 - days, Window.currentRow))
 
 
-class ProductSales(NamedTuple):
-    """Clean sales that have a stock code, added up in the two ways that describe a product."""
-
-    # ``demand`` and ``transactions`` per product and day. Undated lines form a null day.
-    days: DataFrame
-    # ``lines`` per product and description.
-    variants: DataFrame
-
-
-def _transactions() -> Column:
-    return F.count("quantity").alias("transactions")
-
-
-def product_sales(sales: DataFrame) -> ProductSales:
-    coded = sales.where(F.col("stock_code").isNotNull())
-    return ProductSales(daily_totals(coded, _transactions()), cleaning.count_descriptions(coded))
-
-
-def _in_one_pass(lines: DataFrame, *other_key_sets: Sequence[str]) -> tuple[ProductSales, list[DataFrame]]:
-    """The products' sales, and the ``lines`` per each of the other sets of keys."""
-    days, variants, *others = aggregate_by_each(
-        lines.withColumn("demand_date", day_of("invoice_date")),
-        [PRODUCT_DAY, ("stock_code", "description"), *other_key_sets],
-        total("quantity").alias("demand"),
-        _transactions(),
-        F.count("*").alias("lines"),
-    )
-    has_code = F.col("stock_code").isNotNull()
-    return ProductSales(days.where(has_code), variants.where(has_code)), others
-
-
-def audited_product_sales(lines: DataFrame, service_codes: DataFrame) -> tuple[ProductSales, DataFrame]:
-    """The products' sales and the cleaning audit, from a single pass over the raw lines."""
-    screened = cleaning.with_outcomes(cleaning.screen_lines(lines, service_codes))
-    # Removed lines lose their code, so they count towards the audit alone.
-    kept_code = F.when(cleaning.is_kept(), F.col("stock_code"))
-    products, (outcomes,) = _in_one_pass(screened.withColumn("stock_code", kept_code), cleaning.OUTCOME_COLUMNS)
-    return products, cleaning.audit(lines, outcomes)
-
-
-def _names(products: ProductSales) -> DataFrame:
-    return cleaning.most_used_descriptions(products.variants).withColumnRenamed("usual_description", "description")
-
-
-def _zero_filled(products: ProductSales, span: tuple[Column, Column]) -> DataFrame:
-    named = by_product(products.days).join(_names(products), "stock_code")
-    sold = named.select("demand_date", "stock_code", "description", "demand")
-    return fill_missing_days(sold, ["stock_code"], "demand_date", ["demand"], span)
-
-
-def dense_demand(products: ProductSales, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-    """Every product sold within a period on each of its days, zero where it did not sell.
-
-    The period runs from the first sale to the last, unless its limits are given.
-    """
-    day = F.col("demand_date")
-    sold = products.days.where(day.between(first_day or day, last_day or day))
-    first, last = date_range(sold, day)
-    return _zero_filled(products._replace(days=sold), (F.lit(first_day or first), F.lit(last_day or last)))
-
-
-def requested_demand(sales: DataFrame, stock_codes: Sequence[str]) -> DataFrame:
-    """The dense series of the given products over the days of all sales; all zero if one never sold."""
-    typed = literal_table(sales.sparkSession, [{"code": code} for code in stock_codes], "code string")
-    codes = typed.select(normalise_code("code").alias("stock_code"))
-    own, _ = _in_one_pass(sales.join(codes, "stock_code", "left_semi"))
-    first, last = date_range(sales, day_of("invoice_date"))
-    # A first day without demand gives every requested product its series.
-    starts = codes.withColumn("demand_date", first)
-    days = own.days.unionByName(starts, allowMissingColumns=True).dropna(subset=["demand_date"])
-    requested = ProductSales(
-        days.groupBy(*PRODUCT_DAY).agg(total("demand").alias("demand")),
-        own.variants.unionByName(codes, allowMissingColumns=True),
-    )
-    return _zero_filled(requested, (first, last)).select(*PRODUCT_DAY, "description", "demand")
-
-
-def eligibility(products: ProductSales, min_active_days: int = MIN_ACTIVE_DAYS) -> DataFrame:
-    """Each product's sales history in one row, flagged ``eligible`` if it sold on enough days."""
-    history = products.days.groupBy("stock_code").agg(
-        F.min("demand_date").alias("first_date"),
-        F.max("demand_date").alias("last_date"),
-        F.count("demand_date").alias("active_days"),
-        F.sum("demand").alias("total_demand"),
-        F.sum("transactions").alias("transaction_count"),
-    )
-    return _names(products).join(history, "stock_code").withColumn("eligible", F.col("active_days") >= min_active_days)
-
-
 def by_product(demand: DataFrame) -> DataFrame:
     """Daily rows partitioned by product, for work that costs far more per byte than reading a shuffle.
 
     The number of partitions is given so that Spark does not merge them for being small.
     """
     return demand.repartition(shuffle_partitions(demand.sparkSession), "stock_code")
-
-
-def active_days() -> Column:
-    """Aggregate over a product's daily demand: the days on which it sold."""
-    # Spark splits an aggregation that has count_if, and then repeats its other results in every later filter.
-    return F.count(F.when(F.col("demand") > 0, True))
-
-
-def only_eligible(demand: DataFrame, min_active_days: int = MIN_ACTIVE_DAYS, days: Column | None = None) -> DataFrame:
-    """The daily rows of products that sold on enough days, left partitioned by product.
-
-    ``days`` is the aggregate that counts those; by default a day needs positive demand.
-    """
-    counted = (active_days() if days is None else days).over(Window.partitionBy("stock_code"))
-    return by_product(demand).withColumn("eligible", counted >= min_active_days).where("eligible").drop("eligible")
-
-
-def described_totals(demand: DataFrame, **sums: Column) -> DataFrame:
-    """Per product, its latest ``description`` and the given aggregates, which must be sums or counts.
-
-    Picking a text makes Spark sort its input, so the days are first added up per description.
-    """
-    variants = demand.groupBy("stock_code", "description").agg(
-        F.max("demand_date").alias("last_date"), *(aggregate.alias(name) for name, aggregate in sums.items())
-    )
-    return variants.groupBy("stock_code").agg(
-        F.max_by("description", "last_date").alias("description"), *(F.sum(name).alias(name) for name in sums)
-    )
-
-
-def _activity() -> dict[str, Column]:
-    return {"active_days": active_days(), "total_demand": F.sum("demand")}
-
-
-def _most_demanded(products: DataFrame, count: int, min_active_days: int) -> DataFrame:
-    return top_k(products.where(F.col("active_days") >= min_active_days), count, [F.desc("total_demand"), "stock_code"])
-
-
-def top_eligible(demand: DataFrame, count: int, min_active_days: int = MIN_ACTIVE_DAYS) -> DataFrame:
-    """The eligible products with the highest total demand, under their latest description."""
-    short_description = F.substring("description", 1, SHORT_DESCRIPTION_LENGTH).alias("short_description")
-    products = described_totals(demand, **_activity()).select("stock_code", short_description, *_activity())
-    return _most_demanded(products, count, min_active_days)
-
-
-def narrowed(demand: DataFrame, scope: ProductScope) -> DataFrame:
-    """The daily rows of the named or the top products; all rows if the scope singles out neither."""
-    if scope.stock_codes:
-        demand = demand.where(F.col("stock_code").isin(*scope.stock_codes))
-    if scope.top_products is None:
-        return demand
-    products = demand.groupBy("stock_code").agg(*(figure.alias(name) for name, figure in _activity().items()))
-    return demand.join(_most_demanded(products, scope.top_products, scope.min_active_days), "stock_code", "left_semi")

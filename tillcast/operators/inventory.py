@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import stock
 from tillcast.functions.numeric import not_negative, snap_to_zero
-from tillcast.operators.daily_demand import described_totals
+from tillcast.operators.catalogue import described_totals
 from tillcast.operators.joins import lookup_join
 from tillcast.operators.predictions import usable
 from tillcast.settings import UNKNOWN_PRODUCT, StockPolicy

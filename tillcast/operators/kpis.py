@@ -1,7 +1,6 @@
 """Revenue, order and customer figures over clean sales."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,10 +8,11 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import ColumnOrName
 from tillcast.functions.dates import day_of, month_label, month_start
 from tillcast.functions.numeric import or_zero, ratio_or_zero, total
+from tillcast.functions.text import short_description
 from tillcast.operators.cleaning import most_used_descriptions, revenue
-from tillcast.operators.daily_demand import SHORT_DESCRIPTION_LENGTH
 from tillcast.operators.ranking import top_k
 from tillcast.session import checkpoint
+from tillcast.settings import SalesSelection
 
 ALL = "ALL"
 
@@ -27,11 +27,14 @@ def dated(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("invoice_date").isNotNull())
 
 
-def select_sales(sales: DataFrame, countries: Sequence[str], first_day: date, last_day: date) -> DataFrame:
-    """Sales to the given countries on the given days, both included. No countries, no sales."""
-    time = F.col("invoice_date")
-    in_period = (time >= F.lit(first_day)) & (time < F.date_add(F.lit(last_day), 1))
-    return sales.where(F.col("country").isin(list(countries)) & in_period)
+def select_sales(sales: DataFrame, selection: SalesSelection) -> DataFrame:
+    if selection.countries is not None:
+        sales = sales.where(F.col("country").isin(list(selection.countries)))
+    if selection.first_day:
+        sales = sales.where(F.col("invoice_date") >= F.lit(selection.first_day))
+    if selection.last_day:
+        sales = sales.where(F.col("invoice_date") < F.date_add(F.lit(selection.last_day), 1))
+    return sales
 
 
 def _sums(sales: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
@@ -167,7 +170,7 @@ def top_products(sales: DataFrame, count: int) -> DataFrame:
         .where(F.coalesce(F.col("keyed_as") == F.col("description"), "undescribed"))
     )
     orders = invoices.groupBy("place").agg(F.count_distinct("invoice").alias("orders"))
-    label = F.concat_ws(" \N{EM DASH} ", "stock_code", F.substring("description", 1, SHORT_DESCRIPTION_LENGTH))
+    label = F.concat_ws(" \N{EM DASH} ", "stock_code", short_description("description"))
     return orders.join(winners, "place").select(
         "place", "stock_code", "description", label.alias("product_label"), "revenue", "units", "orders"
     )

@@ -35,7 +35,7 @@ def _is_cancellation() -> Column:
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
-    """Lines that evidently sold something, with trimmed ids. Copies and service codes stay."""
+    """Lines that plainly sold something, with trimmed ids. Copies and service codes stay."""
     is_valid = (F.col("quantity") > 0) & (F.col("price") > 0) & ~_is_cancellation()
     return lines.where(is_valid).withColumns({name: trim_space(name) for name in ("invoice", "stock_code")})
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import ColumnOrName, as_column, one_row_per
-from tillcast.operators.daily_demand import active_days, by_product, narrowed
+from tillcast.operators.catalogue import active_days, narrowed
+from tillcast.operators.daily_demand import by_product
 from tillcast.operators.splits import split_at
 from tillcast.settings import ProductScope
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillcast.errors import DataQualityError
 from tillcast.functions.numeric import is_finite, or_zero, total
-from tillcast.operators.daily_demand import active_days
+from tillcast.operators.catalogue import active_days
 from tillcast.settings import MIN_ACTIVE_DAYS
 from tillcast.sources.tables import literal_table
 

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators import baselines, daily_demand, scoring, series
+from tillcast.operators import baselines, catalogue, daily_demand, scoring, series
 from tillcast.operators.baselines import AVERAGE_WINDOWS, MEMORY_ROWS, SEASON_DAYS
 from tillcast.operators.splits import split_at
 from tillcast.plans.inputs import read_demand, read_sales
@@ -34,7 +34,7 @@ def invoices_to_leaderboard(
     models = baselines.flat_baselines()
     with cached(daily_demand.daily_totals(daily_demand.with_product_and_date(read_sales(spark, data_dir)))) as totals:
         span = daily_demand.date_range(totals, F.col("demand_date"))
-        eligible = daily_demand.only_eligible(totals, min_active_days, days=F.count("*"))
+        eligible = catalogue.only_eligible(totals, min_active_days, days=F.count("*"))
         dense = daily_demand.fill_missing_days(eligible, ["stock_code"], "demand_date", ["demand"], span)
         remembered = dense.where(F.col("demand_date") > cutoff - timedelta(days=MEMORY_ROWS))
         packed = series.guard_cutoff(series.pack(remembered, cutoff), cutoff)

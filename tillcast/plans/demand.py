@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators import daily_demand, splits, uploads, validation
+from tillcast.operators import catalogue, daily_demand, product_sales, splits, uploads, validation
 from tillcast.operators.drift import split_periods
 from tillcast.plans.inputs import read_demand, read_ledger, read_sales
 from tillcast.session import checkpoint, concurrently
@@ -35,11 +35,11 @@ def prepare_daily_demand(
     and a rerun replaces all three. The calendar spans the sales, unless a first or last day is given.
     """
     outputs = OutputFolder.at(spark, output_dir)
-    products, audit = daily_demand.audited_product_sales(*read_ledger(spark, data_dir))
-    demand = daily_demand.dense_demand(products, first_day, last_day)
+    products, audit = product_sales.clean_and_add_up(*read_ledger(spark, data_dir))
+    demand = product_sales.dense_demand(products, first_day, last_day)
     validation.require_sound_demand(demand)
-    catalogue = daily_demand.eligibility(products, min_active_days)
-    best_first = catalogue.orderBy(F.desc("eligible"), F.desc("total_demand"), "stock_code")
+    histories = product_sales.eligibility(products, min_active_days)
+    best_first = histories.orderBy(F.desc("eligible"), F.desc("total_demand"), "stock_code")
     stored, *_ = concurrently(
         spark,
         lambda: outputs.write_table("daily_demand", demand),
@@ -51,14 +51,14 @@ def prepare_daily_demand(
 
 def product_eligibility(spark: SparkSession, data_dir: str, *, min_active_days: int = MIN_ACTIVE_DAYS) -> DataFrame:
     """Summarise each product's sales and flag those that sold on enough days to be forecast."""
-    return daily_demand.eligibility(daily_demand.product_sales(read_sales(spark, data_dir)), min_active_days)
+    return product_sales.eligibility(product_sales.add_up(read_sales(spark, data_dir)), min_active_days)
 
 
 def top_eligible_products(
     spark: SparkSession, data_dir: str, *, count: int = 50, min_active_days: int = MIN_ACTIVE_DAYS
 ) -> DataFrame:
     """List the forecastable products with the highest demand, for a planner to pick from."""
-    return daily_demand.top_eligible(read_table(spark, data_dir, "demand_history"), count, min_active_days)
+    return catalogue.top_eligible(read_table(spark, data_dir, "demand_history"), count, min_active_days)
 
 
 def product_daily_series(
@@ -72,7 +72,7 @@ def product_daily_series(
 
     Codes may be typed in any case and with stray spaces. One that never sold gets a series of zeros.
     """
-    series = daily_demand.requested_demand(read_sales(spark, data_dir), stock_codes)
+    series = product_sales.requested_demand(read_sales(spark, data_dir), stock_codes)
     trend = daily_demand.trailing_mean("demand", trend_days, ["stock_code"], "demand_date")
     return series.withColumn(f"trailing_mean_{trend_days}", trend)
 

@@ -128,6 +128,8 @@ def boosted_recursive_forecast(
     *,
     cutoff: date = TRAINING_CUTOFF,
     horizon: int = HORIZON_DAYS,
+    trees: int = BoostedForecaster.default_settings["trees"],
+    learning_rate: float = BoostedForecaster.default_settings["learning_rate"],
     pooled: bool = False,
 ) -> DataFrame:
     """Forecast every product with boosted trees, feeding each day's prediction into the next day's features.
@@ -138,10 +140,11 @@ def boosted_recursive_forecast(
     packed = series.pack_history(read_demand(spark, data_dir), cutoff, horizon)
     if pooled:
         with cached(packed):
-            model = PooledTrees.fit(packed, OutputFolder.at(spark, output_dir))
+            model = PooledTrees.fit(packed, OutputFolder.at(spark, output_dir), maxIter=trees, stepSize=learning_rate)
         forecasts = model.with_forecast(packed)
     else:
-        forecasts = packed.withColumn("boosted", BoostedForecaster().forecast())
+        own = BoostedForecaster()
+        forecasts = packed.withColumn("boosted", own.forecast(own.settings(trees=trees, learning_rate=learning_rate)))
     days = series.unpack(forecasts, {"predicted_demand": "boosted.predicted"}, keep=["boosted.method"])
     return days.select("stock_code", "forecast_date", "method", "predicted_demand")
 

@@ -5,13 +5,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators import predictions
+from tillcast.functions.numeric import not_negative
+from tillcast.operators import inventory, predictions
 from tillcast.plans.inputs import read_demand
-from tillcast.settings import PRODUCTION_MODEL, TRAINING_CUTOFF
+from tillcast.settings import PRODUCTION_MODEL, STOCK_POLICY, TRAINING_CUTOFF, StockPolicy
 from tillcast.sources.extracts import read_extracts, write_extracts
 from tillcast.sources.outputs import OutputFolder, new_run_id
 from tillcast.sources.tables import read_table
 
+HORIZONS = (7, 14, 21, 28, 30)
+
 
 def publish_model_predictions(
     spark: SparkSession,
@@ -31,13 +34,33 @@ def publish_model_predictions(
 
 
 def forecast_horizon_summary(
-    spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = (7, 14, 21, 28, 30), cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = HORIZONS, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Summarise each model's forecast per product over several horizons, beside the product's past mean."""
     means = predictions.history_means(read_demand(spark, data_dir), cutoff)
     return predictions.horizon_summary(read_table(spark, data_dir, "holdout_predictions"), means, horizons)
 
 
+def horizon_stock_levels(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    horizons: Sequence[int] = HORIZONS,
+    cutoff: date = TRAINING_CUTOFF,
+    policy: StockPolicy = STOCK_POLICY,
+) -> DataFrame:
+    """Show the stock levels and stockout risk that each model and horizon would give a product.
+
+    The figures follow from :func:`forecast_horizon_summary`, so they use the sample deviation and
+    can lie a little above those of the inventory plan. A negative mean counts as zero.
+    """
+    summary = forecast_horizon_summary(spark, data_dir, horizons=horizons, cutoff=cutoff)
+    profile = summary.withColumns({name: not_negative(name) for name in ("daily_mean", "history_mean")})
+    return inventory.with_stockout_risk(inventory.with_stock_levels(profile, policy)).select(
+        "model_name", "stock_code", "horizon_days", *inventory.LEVELS, "surge_factor", "variation", "risk_level"
+    )
+
+
 def forecast_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add daily forecasts and actuals up to ISO weeks, for every model and product."""
     return predictions.weekly_rollup(read_table(spark, data_dir, "holdout_predictions"))

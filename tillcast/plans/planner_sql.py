@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of :mod:`tillcast.plans.planner`."""
 
-from tillcast.plans.inputs_sql import CUTOFF, HISTORY_MEANS, finite_or_null, snapped
+from tillcast.plans.inputs_sql import CUTOFF, HISTORY_MEANS, finite_or_null, snapped, whole_units
 
 USABLE = f"""
     usable AS (
@@ -23,6 +23,16 @@ FORECAST_HORIZON_SUMMARY = f"""
     FROM usable JOIN (VALUES (7), (14), (21), (28), (30)) horizons(horizon_days) ON step <= horizon_days
     LEFT JOIN means USING (stock_code) GROUP BY model_name, stock_code, horizon_days"""
 
+HORIZON_STOCK_LEVELS = f"""
+    SELECT model_name, stock_code, horizon_days,
+           {whole_units("1.644853626951 * daily_std * sqrt(7)")} AS safety_stock,
+           {whole_units("7 * m + safety_stock")} AS reorder_point,
+           {whole_units("21 * m + safety_stock")} AS order_up_to,
+           if(h = 0, 1, m / (h + 0.0001)) AS surge_factor, if(m = 0, 0, daily_std / (m + 0.0001)) AS variation,
+           CASE WHEN surge_factor >= 1.3 OR variation >= 1 THEN 'HIGH'
+                WHEN surge_factor >= 1.1 OR variation >= 0.5 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level
+    FROM (SELECT *, greatest(0, daily_mean) AS m, greatest(0, history_mean) AS h FROM ({FORECAST_HORIZON_SUMMARY}))"""
+
 FORECAST_WEEKLY_ROLLUP = f"""
     WITH {USABLE}
     SELECT model_name, stock_code, isoyear(forecast_date)::INT AS iso_year, week(forecast_date)::INT AS iso_week,

@@ -11,7 +11,7 @@ from tillcast.models.additive import AdditiveForecaster
 from tillcast.models.hybrid import HybridForecaster
 from tillcast.operators import drift, scoring, series
 from tillcast.operators.blending import EQUAL_WEIGHT, blend
-from tillcast.operators.daily_demand import narrowed, only_eligible
+from tillcast.operators.catalogue import narrowed, only_eligible
 from tillcast.operators.scoring import ROLES
 from tillcast.operators.validation import check_training_input
 from tillcast.plans import records

@@ -1,6 +1,5 @@
 """The business view of clean sales: revenue, orders and customers by month, country and product."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators import kpis
 from tillcast.plans.inputs import read_sales
 from tillcast.session import checkpoint
+from tillcast.settings import ALL_SALES, SalesSelection
 from tillcast.sources.outputs import OutputFolder
 
+# The countries and days that the monthly report shows unless others are chosen.
+DASHBOARD_FILTER = SalesSelection(("Brévane", "Corvessa", "Dunhollow"), date(2010, 3, 15), date(2011, 9, 14))
+
 OVERVIEW = "business_overview"
 OVERVIEW_SCHEMA = (
     "line_count bigint, revenue double, orders bigint, customers bigint, avg_order_value double, "
@@ -42,38 +45,38 @@ def business_overview(
 
 
 def filtered_monthly_revenue(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    countries: Sequence[str] = ("Brévane", "Corvessa", "Dunhollow"),
-    first_day: date = date(2010, 3, 15),
-    last_day: date = date(2011, 9, 14),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, selection: SalesSelection = DASHBOARD_FILTER
 ) -> DataFrame:
     """Give monthly revenue, orders and customers for chosen countries and days, and export them as CSV."""
-    chosen = kpis.select_sales(read_sales(spark, data_dir), countries, first_day, last_day)
-    months = checkpoint(kpis.monthly_figures(chosen))
+    months = checkpoint(kpis.monthly_figures(kpis.select_sales(read_sales(spark, data_dir), selection)))
     OutputFolder.at(spark, output_dir).write_csv("monthly_revenue", months.orderBy("month_start"))
     return months
 
 
-def top_countries_by_revenue(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+def top_countries_by_revenue(
+    spark: SparkSession, data_dir: str, *, count: int = 10, selection: SalesSelection = ALL_SALES
+) -> DataFrame:
     """Rank the countries with the highest revenue."""
-    return kpis.top_countries(read_sales(spark, data_dir), count)
+    return kpis.top_countries(kpis.select_sales(read_sales(spark, data_dir), selection), count)
 
 
 def top_products_by_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    count: int = 10,
+    selection: SalesSelection = ALL_SALES,
 ) -> DataFrame:
     """Rank the products with the highest revenue, with their units and orders, and export them as CSV."""
-    products = checkpoint(kpis.top_products(read_sales(spark, data_dir), count))
+    products = checkpoint(kpis.top_products(kpis.select_sales(read_sales(spark, data_dir), selection), count))
     OutputFolder.at(spark, output_dir).write_csv("top_products", products.orderBy("place"))
     return products
 
 
-def country_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_month_kpis(spark: SparkSession, data_dir: str, *, selection: SalesSelection = ALL_SALES) -> DataFrame:
     """Give the sales figures of every country and month, with exact subtotals and a grand total."""
-    return kpis.country_month_cube(read_sales(spark, data_dir))
+    return kpis.country_month_cube(kpis.select_sales(read_sales(spark, data_dir), selection))
 
 
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:

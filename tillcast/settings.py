@@ -34,6 +34,18 @@ def backtest_cutoffs(
     }
 
 
+@dataclass(frozen=True)
+class SalesSelection:
+    """The sales that a report covers, both days included. None sets no limit; an empty list selects nothing."""
+
+    countries: Sequence[str] | None = None
+    first_day: date | None = None
+    last_day: date | None = None
+
+
+ALL_SALES = SalesSelection()
+
+
 @dataclass(frozen=True)
 class ProductScope:
     """The products that a training job covers: all that sold on enough days, unless narrowed further.
