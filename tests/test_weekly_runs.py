@@ -101,6 +101,15 @@ def test_estimated_drift_keeps_its_error_bound(spark, request, tables):
     assert {row[0]: row[1:4] for row in rows_of(monitoring.approx_feature_drift(spark, data_dir))} == exact
 
 
+def test_features_too_steady_for_the_grid_are_scored_exactly(spark, tmp_path):
+    values = [10**6 + (day * day) % 17 + 5 * (day > 300) for day in range(400)]
+    data_dir = write_tables(tmp_path, demand_history=demand_rows("A", values))
+    exact = {row[0]: row[3] for row in rows_of(query(data_dir, monitoring_sql.FEATURE_DRIFT))}
+    estimated = {row[0]: row[3] for row in rows_of(monitoring.approx_feature_drift(spark, data_dir))}
+    assert estimated == pytest.approx(exact, abs=0.002)
+    assert estimated["demand"] == pytest.approx(exact["demand"], rel=1e-9) and exact["demand"] > 0.5
+
+
 def test_drift_table_lists_drifted_features_first(spark, small, out):
     scores = sorted(row[3] for row in rows_of(query(small, monitoring_sql.FEATURE_DRIFT)))
     monitoring.feature_drift(spark, small, out, threshold=(scores[4] + scores[5]) / 2)

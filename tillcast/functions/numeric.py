@@ -1,5 +1,7 @@
 """Numeric expressions that treat null, NaN, infinity and zero denominators explicitly."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,6 +62,12 @@ def whole_units(column: ColumnOrName) -> Column:
     return F.ceil(F.round(column, 6))
 
 
+def round_relative(column: ColumnOrName, precision: float) -> Column:
+    """Round to a logarithmic grid, so that no value moves by more than ``precision`` of its size."""
+    step = 2 * math.log1p(precision)
+    return or_zero(F.signum(column) * F.exp(F.rint(F.log(F.abs(column)) / step) * step))
+
+
 def min_max_scale(value: Column, lowest: Column, highest: Column) -> Column:
     """Map the range from ``lowest`` to ``highest`` onto 0 to 1; zero if the range is a single value."""
     return ratio_or_zero(value - lowest, highest - lowest)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.numeric import finite_or_null, is_finite, or_zero
+from tillcast.functions.numeric import finite_or_null, is_finite, or_zero, round_relative
 from tillcast.functions.statistics import ks_p_value, mean_shift_pct
 from tillcast.operators.distributions import accumulate, accumulate_small_groups
 from tillcast.operators.features import demand_feature_names, lag_and_rolling, remembered_from
@@ -29,6 +29,9 @@ SIGNIFICANCE = 0.05
 # Scores are in reference deviations; a constant reference counts as deviating by this much.
 MIN_DEVIATION = 0.001
 
+# Estimates round values this many times finer than their allowed error, as values exceed their deviation.
+GRID_MARGIN = 8
+
 
 def _in(period: str) -> Column:
     return F.col("period_name") == period
@@ -142,14 +145,18 @@ def _with_mean_shift(statistics: DataFrame) -> DataFrame:
     return statistics.withColumn("mean_shift_pct", mean_shift_pct(F.col("reference_mean"), F.col("current_mean")))
 
 
+def _compare(values: DataFrame, features: Sequence[str], threshold: float, small_groups: bool = False) -> DataFrame:
+    scores = score_drift(count_values(values, "feature_name"), "feature_name", threshold, small_groups)
+    return _for_every_feature(_with_mean_shift(scores), features).fillna(
+        {"reference_rows": 0, "current_rows": 0, "drift_detected": False}
+    )
+
+
 def compare_features(
     dataset: DataFrame, features: Sequence[str] = MONITORED_FEATURES, threshold: float = DRIFT_THRESHOLD
 ) -> DataFrame:
     """Each feature's exact drift score and its :data:`MOMENTS`, with all products pooled, from one pass."""
-    scores = score_drift(count_values(feature_values(dataset, features), "feature_name"), "feature_name", threshold)
-    return _for_every_feature(_with_mean_shift(scores), features).fillna(
-        {"reference_rows": 0, "current_rows": 0, "drift_detected": False}
-    )
+    return _compare(feature_values(dataset, features), features, threshold)
 
 
 def feature_scores(
@@ -158,22 +165,36 @@ def feature_scores(
     return compare_features(dataset, features, threshold).drop(*MOMENTS)
 
 
+def _rounding_error_bound(precision: float) -> Column:
+    """How far a score can be off if no value moved by more than ``precision`` of its size.
+
+    The area changes by at most the two periods' mean moves, and the deviation by at most the
+    reference's root mean squared move.
+    """
+    reference, current = (precision * F.hypot(f"{period}_mean", or_zero(f"{period}_std")) for period in PERIODS)
+    deviation = or_zero("reference_std") * F.sqrt(1 - F.try_divide(F.lit(1), "reference_rows"))
+    smallest_deviation = F.greatest(deviation - reference, F.lit(MIN_DEVIATION))
+    return (reference + current + F.col("drift_score") * reference) / smallest_deviation
+
+
 def estimated_feature_scores(
     dataset: DataFrame,
     max_error: float,
     features: Sequence[str] = MONITORED_FEATURES,
     threshold: float = DRIFT_THRESHOLD,
 ) -> DataFrame:
-    """Drift scores that are off by at most ``max_error``, from values rounded to a grid.
+    """Drift scores that are off by at most ``max_error``, from values rounded to a logarithmic grid.
 
-    The grid's step is ``max_error`` reference deviations. No value moves by more than half a step,
-    so the distance between two periods changes by at most a whole one. What is shuffled then
-    depends on the spread of the values, not on their number.
+    The grid's size, not the number of values, bounds what is shuffled and sorted. It is too coarse
+    only for a feature that hardly varies around a high level; such a feature is scored exactly.
     """
-    deviations = dataset.where(_in(REFERENCE)).agg(*(F.stddev_pop(name).alias(name) for name in features)).first()
-    steps = {name: max_error * max(deviations[name] or 0.0, MIN_DEVIATION) for name in features}
-    rounded = dataset.withColumns({name: F.rint(F.col(name) / step) * step for name, step in steps.items()})
-    return feature_scores(rounded, features, threshold)
+    precision = max_error / GRID_MARGIN
+    rounded = feature_values(dataset, features).withColumn("value", round_relative("value", precision))
+    estimates = checkpoint(_compare(rounded, features, threshold, small_groups=True))
+    is_close = or_zero(_rounding_error_bound(precision)) <= max_error
+    close = estimates.where(is_close).drop(*MOMENTS)
+    others = [row.feature_name for row in estimates.where(~is_close).take(len(features))]
+    return close.unionByName(feature_scores(dataset, others, threshold)) if others else close
 
 
 def drift_summary(scores: DataFrame, share: float = DRIFT_SHARE) -> DataFrame:

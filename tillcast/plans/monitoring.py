@@ -12,7 +12,7 @@ from tillcast.operators.drift import DRIFT_THRESHOLD
 from tillcast.operators.predictions import of_models
 from tillcast.plans.evaluation import blend_performance_review
 from tillcast.plans.inputs import read_demand
-from tillcast.session import cached, checkpoint, concurrently
+from tillcast.session import checkpoint, concurrently
 from tillcast.settings import FIRST_WINDOW, MONITORING_PERIODS, VALIDATION_WINDOW, MonitoringPeriods
 from tillcast.sources.outputs import OutputFolder, new_run_id
 from tillcast.sources.tables import has_table, literal_table, read_table
@@ -48,8 +48,8 @@ def approx_feature_drift(
     max_error: float = 0.002,
 ) -> DataFrame:
     """Estimate each feature's drift score to within ``max_error``, shuffling a grid instead of every value."""
-    with cached(monitoring_dataset(spark, data_dir, periods=periods).drop("stock_code", "demand_date")) as dataset:
-        return checkpoint(drift.estimated_feature_scores(dataset, max_error, threshold=threshold))
+    dataset = monitoring_dataset(spark, data_dir, periods=periods)
+    return drift.estimated_feature_scores(dataset, max_error, threshold=threshold)
 
 
 def feature_shift_statistics(
