@@ -16,8 +16,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/London",
         "spark.driver.memory": "4g",
-        # On tiny tables, the JVM's optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -11,6 +11,7 @@ from tillcast.errors import DataQualityError
 from tillcast.models import churn
 from tillcast.operators.customers import MEASURES
 from tillcast.plans import customers, customers_sql
+from tillcast.sources.outputs import OutputFolder
 
 
 @pytest.fixture(scope="module")
@@ -137,7 +138,8 @@ def test_customers_who_are_all_alike_form_one_segment(spark, tmp_path, out, ids)
 
 
 def test_new_segments_outdate_the_saved_classifier(spark, tiny, awkward, out):
-    customers.churn_scores(spark, tiny, out)
+    customers.churn_model_training(spark, tiny, out, features=["frequency", "monetary"])
+    assert OutputFolder(spark, out).read_model("churn_model").stages[-1].numFeatures == 2
     first = file_stamps(f"{out}/churn_model")
     customers.customer_segmentation(spark, awkward, out)
     customers.churn_scores(spark, awkward, out)

@@ -110,6 +110,11 @@ def test_additive_model_recovers_trend_seasons_and_holidays(spark, tmp_path):
     expected = [truth(day) for day in days_after(TRAINING_CUTOFF)]
     assert path_of(forecasts.additive_forecast(spark, data_dir)) == pytest.approx(expected, rel=0.01)
 
+    trend_alone = path_of(forecasts.additive_forecast(spark, data_dir, effects=[]))
+    assert np.diff(trend_alone).std() == pytest.approx(0, abs=1e-9)
+    with pytest.raises(ValueError, match="not monthly"):
+        forecasts.additive_forecast(spark, data_dir, effects=["monthly"])
+
 
 def test_larger_settings_restrain_the_additive_model_less(spark, tmp_path):
     rng = np.random.default_rng(3)

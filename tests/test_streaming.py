@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_same_rows, file_stamps, query, stopping_at, table_rows, write_tables
+from tillcast.errors import DataQualityError
 from tillcast.sources import schemas
 from tillcast.streaming import monitoring, monitoring_sql, sales, sales_sql
 
@@ -47,3 +48,11 @@ def test_files_arriving_in_any_order_with_a_stop(spark, awkward, tmp_path, out,
         path.unlink()
     assert_same_rows(job(spark, data_dir, out), query(awkward, sql))
     assert all(file_stamps(out)[path] == stamp for path, stamp in stored.items() if "batch_no=0" in path)
+
+
+def test_stream_refuses_missing_input_and_missing_columns(spark, tiny, tmp_path):
+    with pytest.raises(FileNotFoundError, match="invoice_lines"):
+        sales.stream_clean_sales(spark, str(tmp_path))
+    pq.write_table(pq.read_table(f"{tiny}/invoice_lines.parquet").drop(["price"]), tmp_path / "invoice_lines.parquet")
+    with pytest.raises(DataQualityError, match="price"):
+        sales.stream_clean_sales(spark, str(tmp_path))

@@ -38,12 +38,13 @@ from tillcast.plans import (
 )
 from tillcast.plans.inputs import read_demand
 from tillcast.plans.runs_sql import LOG_FORECAST_RUNS
-from tillcast.settings import MONITORING_PERIODS, RETRAINING_PERIODS, TRAINING_CUTOFF, backtest_cutoffs
+from tillcast.settings import MONITORING_PERIODS, RETRAINING_PERIODS, TRAINING_CUTOFF, ProductScope, backtest_cutoffs
 from tillcast.sources.outputs import OutputFolder, run_folder_name
 from tillcast.sources.run_log import read_run_log
 
 HOLDOUT_END = TRAINING_CUTOFF + timedelta(days=30)
 STEADY = demand_rows("A", [10] * 500, HOLDOUT_END)
+BUSY = demand_rows("B", [99] * 500, HOLDOUT_END)
 SURGING = demand_rows("A", [10] * 400 + [30] * 100, HOLDOUT_END)
 
 
@@ -141,6 +142,9 @@ def test_prediction_test_tells_noise_from_a_shift(spark, tmp_path):
         (SURGING, [110.0], {}, "PERFORMANCE_HEALTHY", "DRIFT_ALERT_PERFORMANCE_STABLE"),
         (SURGING, [80.0], {}, "PERFORMANCE_DEGRADED", "RETRAINING_RECOMMENDED"),
         (SURGING, [80.0, 120.0], {"max_weekly_ape_pct": 15.0}, "PERFORMANCE_HEALTHY", "RETRAINING_RECOMMENDED"),
+        (SURGING, [80.0], {"threshold": 1e9}, "PERFORMANCE_DEGRADED", "MONITORING_HEALTHY"),
+        (STEADY, [80.0], {"drift_share": 0.0}, "PERFORMANCE_DEGRADED", "RETRAINING_RECOMMENDED"),
+        (SURGING + BUSY, [80.0], {"scope": ProductScope(top_products=1)}, "PERFORMANCE_DEGRADED", "MONITORING_HEALTHY"),
         (SURGING[:300], [80.0], {}, "PERFORMANCE_DEGRADED", "CRITICAL_SCHEMA_FAILURE"),
         (SURGING, None, {}, "ACTUALS_PENDING", "DRIFT_ALERT_PERFORMANCE_STABLE"),
     ],

@@ -16,6 +16,9 @@ from tillcast.errors import DataQualityError
 from tillcast.models.per_product import ProductForecaster, Record
 from tillcast.operators.predictions import BAND_Z
 
+# What can be added to the trend.
+EFFECTS = ("weekly", "yearly", "holidays")
+
 YEAR_DAYS = 365.25
 WEEKLY_HARMONICS = 3
 YEARLY_HARMONICS = 10
@@ -75,22 +78,24 @@ class AdditiveForecaster(ProductForecaster):
     model_type = "struct<first_day: int, last_day: int, level: double, coefficients: array<double>, noise: double>"
     forecast_type = "struct<predicted: array<double>, lower: array<double>, upper: array<double>>"
 
-    def __init__(self, holidays: Mapping[int, str] | None = None, weekly: bool = True, yearly: bool = True):
-        holidays = dict(sorted((holidays or {}).items()))
+    def __init__(self, holidays: Mapping[int, str], effects: Sequence[str] = EFFECTS):
+        if not set(effects) <= set(EFFECTS):
+            raise ValueError(f"The effects are {', '.join(EFFECTS)}, not {', '.join(effects)}")
+        holidays = dict(sorted(holidays.items())) if "holidays" in effects else {}
         names, self._holiday_columns = np.unique(np.array(list(holidays.values()), dtype=object), return_inverse=True)
         self._holiday_days = np.array(list(holidays), dtype=np.int64)
         self._holiday_count = len(names)
-        self._weekly_harmonics = WEEKLY_HARMONICS if weekly else 0
-        self._yearly_harmonics = YEARLY_HARMONICS if yearly else 0
+        self._weekly_harmonics = WEEKLY_HARMONICS if "weekly" in effects else 0
+        self._yearly_harmonics = YEARLY_HARMONICS if "yearly" in effects else 0
         self._designs: dict[tuple, Design] = {}
 
     @classmethod
-    def with_calendar(cls, holidays: DataFrame, **options: bool) -> "AdditiveForecaster":
+    def with_calendar(cls, holidays: DataFrame, effects: Sequence[str] = EFFECTS) -> "AdditiveForecaster":
         """A forecaster that knows the days in a table of ``holiday_date`` and ``holiday_name``."""
         rows = holidays.select(F.unix_date("holiday_date"), "holiday_name").take(MAX_HOLIDAYS + 1)
         if len(rows) > MAX_HOLIDAYS or len({name for _, name in rows}) > MAX_HOLIDAY_NAMES:
             raise DataQualityError(f"A calendar holds at most {MAX_HOLIDAYS} holidays of {MAX_HOLIDAY_NAMES} names")
-        return cls(dict(rows), **options)
+        return cls(dict(rows), effects)
 
     def min_rows(self, settings: Record) -> int:
         return 2

@@ -60,3 +60,9 @@ def narrowed(demand: DataFrame, scope: ProductScope) -> DataFrame:
         return demand
     products = demand.groupBy("stock_code").agg(*(figure.alias(name) for name, figure in _activity().items()))
     return demand.join(_most_demanded(products, scope.top_products, scope.min_active_days), "stock_code", "left_semi")
+
+
+def in_scope(demand: DataFrame, scope: ProductScope) -> DataFrame:
+    """The daily rows of the products that ``scope`` covers, partitioned by product."""
+    chosen = narrowed(demand, scope)
+    return only_eligible(chosen, scope.min_active_days) if scope.min_active_days else by_product(chosen)

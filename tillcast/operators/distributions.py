@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from tillcast.functions.numeric import total
 from tillcast.session import shuffle_partitions
 
-# Values are cut into a few bands per shuffle partition, and never into more than this many.
+# Values are cut into a few bands per shuffle partition. Their limits come from a quantile sketch
+# with a few entries per band, which the largest number of bands keeps at about 200 kB per task.
 BANDS_PER_PARTITION = 4
-MAX_BANDS = 20_000
+SKETCH_ENTRIES_PER_BAND = 4
+MAX_BANDS = 2048
 
 
 def with_bands(counts: DataFrame) -> DataFrame:
     """Add a ``band`` that rises with the value. All bands hold about equally many rows, however values cluster."""
     bands = min(BANDS_PER_PARTITION * shuffle_partitions(counts.sparkSession), MAX_BANDS)
     shares = F.expr(f"array({', '.join(f'{band / bands}D' for band in range(1, bands))})")
-    limits = counts.agg(F.percentile_approx(F.col("value").cast("double"), shares, 10 * bands)).first()[0]
+    quantiles = F.percentile_approx(F.col("value").cast("double"), shares, SKETCH_ENTRIES_PER_BAND * bands)
+    limits = counts.agg(quantiles).first()[0]
     splits = sorted({-math.inf, 0.0, *(limits or []), math.inf})
     banded = Bucketizer(splits=splits, inputCol="value", outputCol="band").transform(counts)
     return banded.withColumn("band", F.col("band").cast("int"))

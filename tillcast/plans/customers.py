@@ -1,5 +1,7 @@
 """Customer analytics: purchase behaviour, segments and churn."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,16 +69,19 @@ def segment_profile(spark: SparkSession, data_dir: str, output_dir: str | None =
     return customers.describe_segments(_stored_segments(data_dir, OutputFolder.at(spark, output_dir)))
 
 
-def churn_model_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def churn_model_training(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, features: Sequence[str] = churn.FEATURES
+) -> DataFrame:
     """Train the churn classifier on the stored segments, save it, and report on the held-out customers.
 
     The segments are made first if ``output_dir`` has none. The report comes from the reloaded model,
-    so it describes what later jobs will score with.
+    so it describes what later jobs will score with. The segment reflects recency, which defines
+    churn; leave ``cluster`` out of ``features`` for a model without that leak.
     """
     outputs = OutputFolder.at(spark, output_dir)
     segments = _stored_segments(data_dir, outputs)
     if not segments.isEmpty():
-        _train_churn_model(outputs, segments)
+        _train_churn_model(outputs, segments, features)
     return churn.classification_report(_with_churn_scores(outputs, segments), churn.is_test_customer())
 
 
@@ -105,12 +110,12 @@ def _stored_segments(data_dir: str, outputs: OutputFolder) -> DataFrame:
     return outputs.read_csv(SEGMENTS, SEGMENTS_SCHEMA)
 
 
-def _train_churn_model(outputs: OutputFolder, segments: DataFrame) -> None:
+def _train_churn_model(outputs: OutputFolder, segments: DataFrame, features: Sequence[str] = churn.FEATURES) -> None:
     trainees = segments.where(~churn.is_test_customer()).count()
     if not trainees:
         raise DataQualityError("The ledger has no customers to learn churn from")
     laid_out = checkpoint(reproducible_layout(segments, "customer_id", trainees))
-    outputs.write_model(CHURN_MODEL, churn.fit_churn(laid_out))
+    outputs.write_model(CHURN_MODEL, churn.fit_churn(laid_out, features))
 
 
 def _churn_model(outputs: OutputFolder, segments: DataFrame) -> PipelineModel:

@@ -1,6 +1,6 @@
 """Forecasting the whole catalogue with the learned models."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import one_row_per
-from tillcast.models.additive import AdditiveForecaster
+from tillcast.models.additive import EFFECTS, AdditiveForecaster
 from tillcast.models.autoregressive import PooledAutoregression
 from tillcast.models.boosted import BoostedForecaster
 from tillcast.models.hybrid import OK, HybridForecaster, fit_statuses
@@ -68,6 +68,7 @@ def additive_forecast(
     horizon: int = HORIZON_DAYS,
     trend_flexibility: float = AdditiveForecaster.default_settings["trend_flexibility"],
     seasonality_strength: float = AdditiveForecaster.default_settings["seasonality_strength"],
+    effects: Sequence[str] = EFFECTS,
 ) -> DataFrame:
     """Forecast every product from its trend, its weekly and yearly patterns and holidays, with an 80% interval.
 
@@ -75,7 +76,7 @@ def additive_forecast(
     """
     forecasts = _forecast_each_product(
         read_demand(spark, data_dir),
-        read_additive_forecaster(spark, data_dir),
+        read_additive_forecaster(spark, data_dir, effects),
         OutputFolder.at(spark, output_dir),
         cutoff,
         horizon,

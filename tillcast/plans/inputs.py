@@ -1,8 +1,10 @@
 """The inputs that many jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.models.additive import AdditiveForecaster
+from tillcast.models.additive import EFFECTS, AdditiveForecaster
 from tillcast.operators import cleaning, profiling
 from tillcast.sources.tables import has_table, read_table
 
@@ -32,6 +34,8 @@ def read_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "demand_history").select("stock_code", "demand_date", "demand")
 
 
-def read_additive_forecaster(spark: SparkSession, data_dir: str) -> AdditiveForecaster:
+def read_additive_forecaster(
+    spark: SparkSession, data_dir: str, effects: Sequence[str] = EFFECTS
+) -> AdditiveForecaster:
     """An additive forecaster that knows the shop's holidays."""
-    return AdditiveForecaster.with_calendar(read_table(spark, data_dir, "shop_holidays"))
+    return AdditiveForecaster.with_calendar(read_table(spark, data_dir, "shop_holidays"), effects)

@@ -7,22 +7,34 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import as_record, as_records, literal_struct
 from tillcast.operators import drift, performance, validation
+from tillcast.operators.catalogue import in_scope
 from tillcast.operators.daily_demand import by_product
 from tillcast.operators.drift import DRIFT_THRESHOLD
 from tillcast.operators.predictions import of_models
 from tillcast.plans.evaluation import blend_performance_review
 from tillcast.plans.inputs import read_demand
 from tillcast.session import checkpoint, concurrently
-from tillcast.settings import FIRST_WINDOW, MONITORING_PERIODS, VALIDATION_WINDOW, MonitoringPeriods
+from tillcast.settings import (
+    ALL_PRODUCTS,
+    FIRST_WINDOW,
+    MONITORING_PERIODS,
+    VALIDATION_WINDOW,
+    MonitoringPeriods,
+    ProductScope,
+)
 from tillcast.sources.outputs import OutputFolder, new_run_id
 from tillcast.sources.tables import has_table, literal_table, read_table
 
 
 def monitoring_dataset(
-    spark: SparkSession, data_dir: str, *, periods: MonitoringPeriods = MONITORING_PERIODS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    periods: MonitoringPeriods = MONITORING_PERIODS,
+    scope: ProductScope = ALL_PRODUCTS,
 ) -> DataFrame:
     """Build the reference and current feature sets that drift monitoring compares."""
-    return drift.monitored_features(by_product(read_demand(spark, data_dir)), periods)
+    return drift.monitored_features(in_scope(read_demand(spark, data_dir), scope), periods)
 
 
 def feature_drift(
@@ -31,10 +43,12 @@ def feature_drift(
     output_dir: str | None = None,
     *,
     periods: MonitoringPeriods = MONITORING_PERIODS,
+    scope: ProductScope = ALL_PRODUCTS,
     threshold: float = DRIFT_THRESHOLD,
 ) -> DataFrame:
     """Measure exactly how far each forecasting feature has drifted, and write the table as CSV."""
-    scores = checkpoint(drift.feature_scores(monitoring_dataset(spark, data_dir, periods=periods), threshold=threshold))
+    dataset = monitoring_dataset(spark, data_dir, periods=periods, scope=scope)
+    scores = checkpoint(drift.feature_scores(dataset, threshold=threshold))
     OutputFolder.at(spark, output_dir).write_csv("feature_drift", drift.drift_report(scores, threshold))
     return scores
 
@@ -90,14 +104,16 @@ def prediction_drift(
     return drift.prediction_tests(backtest, reference_window, current_window, significance)
 
 
-def _watch_inputs(outputs: OutputFolder, demand: DataFrame, periods: MonitoringPeriods) -> list[DataFrame]:
-    """The stored audit of the two periods, and the stored comparison of their features."""
+def _watch_inputs(
+    outputs: OutputFolder, demand: DataFrame, periods: MonitoringPeriods, scope: ProductScope, threshold: float
+) -> list[DataFrame]:
+    """The stored audit of all rows of the two periods, and the stored comparison of the features in scope."""
 
     def audit() -> DataFrame:
         return validation.audit_against_reference(*drift.split_periods(demand, periods))
 
     def compare() -> DataFrame:
-        return drift.compare_features(drift.monitored_features(by_product(demand), periods))
+        return drift.compare_features(drift.monitored_features(in_scope(demand, scope), periods), threshold=threshold)
 
     return concurrently(
         outputs.spark, lambda: outputs.step("steps/audit", audit), lambda: outputs.step("steps/feature_scores", compare)
@@ -134,6 +150,9 @@ def weekly_monitoring_run(
     *,
     run_id: str | None = None,
     periods: MonitoringPeriods = MONITORING_PERIODS,
+    scope: ProductScope = ALL_PRODUCTS,
+    threshold: float = DRIFT_THRESHOLD,
+    drift_share: float = drift.DRIFT_SHARE,
     model: str = "additive",
     max_weekly_ape_pct: float | None = None,
 ) -> DataFrame:
@@ -141,17 +160,21 @@ def weekly_monitoring_run(
 
     Each run has its own folder, with the ``feature_drift`` table, a ``drift_summary``, a
     ``quality_summary`` and the nested ``governance`` record. Starting a run again under its id keeps
-    the steps that finished. ``model`` is the one whose predictions are tested for drift. With
+    the steps that finished.
+
+    The inputs have drifted once ``drift_share`` of the features score above ``threshold``, for the
+    products in ``scope``. ``model`` is the one whose predictions are tested for drift. With
     ``max_weekly_ape_pct``, a higher mean weekly error counts as lost accuracy as well.
     """
     run_id = run_id or new_run_id()
     demand = read_demand(spark, data_dir)
     outputs = OutputFolder.at(spark, output_dir).for_run(run_id)
-    outputs.pin_settings("monitoring_settings", {**asdict(periods), "model": model})
+    settings = {**asdict(periods), "scope": scope, "threshold": threshold, "model": model}
+    outputs.pin_settings("monitoring_settings", settings)
 
     (audit, features), (test, accuracy) = concurrently(
         spark,
-        lambda: _watch_inputs(outputs, demand, periods),
+        lambda: _watch_inputs(outputs, demand, periods, scope, threshold),
         lambda: _watch_predictions(outputs, data_dir, periods, model),
     )
     scores, statistics = features.drop(*drift.MOMENTS), features.select("feature_name", *drift.MOMENTS)
@@ -160,7 +183,7 @@ def weekly_monitoring_run(
         F.current_timestamp().alias("created_at"),
         literal_struct(asdict(periods)).alias("periods"),
         F.struct("*").alias("quality"),
-        as_record(drift.drift_summary(scores)).alias("feature_drift"),
+        as_record(drift.drift_summary(scores, drift_share)).alias("feature_drift"),
         as_record(test).alias("prediction_drift"),
         as_record(accuracy).alias("performance"),
     )
@@ -172,7 +195,7 @@ def weekly_monitoring_run(
     record = checkpoint(findings.withColumn("verdict", verdict))
     concurrently(
         spark,
-        lambda: outputs.write_csv("feature_drift", drift.drift_report(scores)),
+        lambda: outputs.write_csv("feature_drift", drift.drift_report(scores, threshold)),
         lambda: outputs.write_json("drift_summary", record.select("feature_drift.*")),
         lambda: outputs.write_json("quality_summary", audit.withColumn("feature_statistics", as_records(statistics))),
         lambda: outputs.write_json("governance", record),

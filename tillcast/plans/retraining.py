@@ -11,7 +11,7 @@ from tillcast.models.additive import AdditiveForecaster
 from tillcast.models.hybrid import HybridForecaster
 from tillcast.operators import drift, scoring, series
 from tillcast.operators.blending import EQUAL_WEIGHT, blend
-from tillcast.operators.catalogue import narrowed, only_eligible
+from tillcast.operators.catalogue import in_scope
 from tillcast.operators.scoring import ROLES
 from tillcast.operators.validation import check_training_input
 from tillcast.plans import records
@@ -36,7 +36,7 @@ EXPERIMENT = "weekly-retraining"
 
 
 def _eligible_drift(demand: DataFrame, periods: MonitoringPeriods, scope: ProductScope) -> DataFrame:
-    dataset = drift.monitored_features(only_eligible(narrowed(demand, scope), scope.min_active_days), periods)
+    dataset = drift.monitored_features(in_scope(demand, scope), periods)
     return drift.drift_summary(drift.feature_scores(dataset))
 
 

@@ -48,7 +48,7 @@ ALL_SALES = SalesSelection()
 
 @dataclass(frozen=True)
 class ProductScope:
-    """The products that a training job covers: all that sold on enough days, unless narrowed further.
+    """The products that a job covers: all that sold on enough days, unless narrowed further.
 
     ``stock_codes`` names them, and ``top_products`` keeps that many with the highest demand.
     """
@@ -63,6 +63,7 @@ class ProductScope:
 
 
 ALL_ELIGIBLE = ProductScope()
+ALL_PRODUCTS = ProductScope(min_active_days=0)
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,14 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path)
 
 
+def is_empty_folder(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a folder with nothing in it but markers and hidden files."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.isDirectory(path):
+        return False
+    return all(entry.getPath().getName().startswith(("_", ".")) for entry in file_system.listStatus(path))
+
+
 def is_complete(spark: SparkSession, location: str) -> bool:
     """Whether a write to ``location`` has finished."""
     return exists(spark, f"{location}/{SUCCESS_MARKER}")

@@ -62,9 +62,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of arriving files, under its declared schema."""
-    if not has_table(spark, data_dir, name):
-        raise FileNotFoundError(f"Input table not found: {table_path(data_dir, name)}")
+    """A table as a stream of arriving files, under its declared schema. Fails if its files lack a column."""
+    if not files.is_empty_folder(spark, table_path(data_dir, name)):
+        require_columns(read_as_stored(spark, data_dir, name), as_struct(schemas.TABLES[name]).names, name)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
