@@ -86,8 +86,8 @@ def test_overview_is_served_from_its_summary_until_refreshed(spark, tiny, awkwar
 # Made-up ways in which a summary can be damaged.
 @pytest.mark.parametrize("damaged", ["", '{"line_count": 5, "reve', '{"other": 1}', '{"line_count": "many"}'])
 def test_unreadable_overview_is_computed_again(spark, tiny, out, damaged):
-    folder = Path(out, "business_overview")
-    folder.mkdir(parents=True)
+    folder = Path(OutputFolder.at(spark, out).location("business_overview"))
+    folder.mkdir()
     (folder / "part-0.json").write_text(damaged)
     (folder / "_SUCCESS").touch()
     assert_same_rows(revenue.business_overview(spark, tiny, out), query(tiny, revenue_sql.BUSINESS_OVERVIEW))
@@ -166,6 +166,15 @@ def test_publishing_again_replaces_only_that_run(spark, tiny, awkward, out):
     assert len(extracts) == 6 and all(len({row["model_name"] for row in csv_records(one)}) == 1 for one in extracts)
 
 
+def test_folder_with_other_files_is_never_written_to(spark, tiny, out):
+    foreign = Path(out, "top_products", "notes.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.touch()
+    with pytest.raises(FileExistsError, match="holds other files"):
+        revenue.top_products_by_revenue(spark, tiny, out)
+    assert list(file_stamps(out)) == [str(foreign)]
+
+
 def test_unpublished_run_loads_as_an_empty_table(spark, out):
     extracts = read_extracts(OutputFolder(spark, out).for_run("never"), ["production"])
     assert extracts.isEmpty() and extracts.columns[:2] == ["model_name", "stock_code"]

@@ -20,6 +20,8 @@ from tillcast.plans import baselines, demand, evaluation, exploration, features,
 from tillcast.plans.inputs import read_demand
 from tillcast.session import checkpoint, concurrently, shared_folder
 from tillcast.settings import ALL_ELIGIBLE, TRAINING_CUTOFF
+from tillcast.sources.incremental import DistinctRows
+from tillcast.sources.outputs import OutputFolder
 
 
 @pytest.fixture
@@ -165,6 +167,19 @@ def test_series_are_shuffled_sorted_and_fitted_once(spark, tiny, capsys, job):
     assert not re.search(r"Filter .*sort_array", plan)
 
 
+def test_a_small_batch_does_not_scan_all_stored_rows(spark, out):
+    def minutes(first: int, end: int):
+        return spark.range(first, end).selectExpr("timestampadd(MINUTE, id, TIMESTAMP_NTZ '2010-01-01') AS time")
+
+    table = DistinctRows(OutputFolder(spark, out), "rows", "time timestamp_ntz", ["time"], "time")
+    table.append(0, minutes(0, 400_000).repartition(2, "time"))
+    same_day = table.stored_alongside(1, minutes(144_000, 144_010))
+
+    assert len(same_day.collect()) == 24 * 60
+    scan = same_day._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 24 * 60 <= scan.longMetric("numOutputRows").value() < 100_000
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     assert checkpoint(spark.range(3)).count() == 3
     assert shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()

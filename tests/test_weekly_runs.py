@@ -164,7 +164,7 @@ def test_restarted_monitoring_completes_its_own_folder(spark, tiny, out):
 
     assert_same_rows(monitoring.weekly_monitoring_run(spark, tiny, out, run_id="week:45"), expected)
 
-    assert before.items() < file_stamps(out).items() and len(list(Path(out).iterdir())) == 2
+    assert before.items() < file_stamps(out).items() and sum(path.is_dir() for path in Path(out).iterdir()) == 2
     folder = f"{out}/{run_folder_name('week:45')}"
     (record,) = json_records(f"{folder}/governance")
     assert (record["run_id"], record["verdict"]["alert_level"]) == ("week:45", expected[0][-1])

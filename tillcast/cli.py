@@ -80,7 +80,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillcast").setLevel(logging.INFO)
     try:
         result = parsed.job(get_session(parsed.master), parsed.data_dir, **options)
-    except (FileNotFoundError, DataQualityError) as error:
+    except (FileNotFoundError, FileExistsError, DataQualityError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if parsed.result_dir:
         result.write.parquet(parsed.result_dir)

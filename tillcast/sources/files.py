@@ -40,8 +40,8 @@ def completed_at(spark: SparkSession, location: str) -> int:
     return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else 0
 
 
-def mark_complete(spark: SparkSession, location: str) -> None:
-    file_system, marker = _resolve(spark, f"{location}/{SUCCESS_MARKER}")
+def create_marker(spark: SparkSession, location: str) -> None:
+    file_system, marker = _resolve(spark, location)
     file_system.create(marker).close()
 
 

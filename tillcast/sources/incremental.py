@@ -6,7 +6,7 @@ ignore a folder until its write has finished.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import reduce
 from itertools import pairwise
@@ -23,6 +23,9 @@ from tillcast.sources.tables import as_struct, empty_table
 
 BATCH_COLUMN = "batch_no"
 
+# Spark hands Parquet the filters on dates, but not those on local timestamps, so rows also store their day.
+DAY_COLUMN = "row_day"
+
 # Every so many batches, a keyed table is written out whole, so a read never merges more than this.
 SNAPSHOT_EVERY = 32
 
@@ -31,7 +34,7 @@ MAX_DAY_RANGES = 32
 
 
 def on_days_of(rows: DataFrame, time_column: str) -> Column:
-    """A filter that Parquet can apply, and that passes undated rows and at least the days of ``rows``."""
+    """A filter of a few constant ranges that passes undated rows and at least the days of ``rows``."""
     time = F.col(time_column)
     # One value per calendar day, whatever the size of the batch.
     days = sorted(row[0] for row in rows.where(time.isNotNull()).select(day_of(time)).distinct().collect())
@@ -88,8 +91,8 @@ class DistinctRows(BatchedTable):
     """A table that takes each row once, however long after the first its copies arrive.
 
     The table itself is the memory of what was seen, so there is no streaming state that grows and
-    no watermark that drops late rows. Copies share their timestamp and files are sorted by it,
-    which lets a batch skip the stored rows of all days that it does not touch.
+    no watermark that drops late rows. Copies share their day and files are sorted by it, which lets
+    a batch skip the stored rows of all days that it does not touch.
     """
 
     identity: Sequence[str]
@@ -98,15 +101,24 @@ class DistinctRows(BatchedTable):
     def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store those of ``rows`` that no earlier batch has, and return them. ``rows`` must be distinct."""
         if not self.batches(before=batch_no):
-            return self.write(batch_no, rows.sortWithinPartitions(self.time_column))
+            return self._store(batch_no, rows)
         with cached(rows):
-            arriving = rows.alias("arriving")
-            stored = self.read(before=batch_no).where(on_days_of(rows, self.time_column)).alias("stored")
+            arriving, stored = rows.alias("arriving"), self.stored_alongside(batch_no, rows).alias("stored")
             same = reduce(and_, (F.col(f"arriving.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in self.identity))
             # Finding the repeats first lets Spark pass the stored rows by a small batch without shuffling them.
             repeats = stored.join(arriving, same, "left_semi")
-            unseen = arriving.join(repeats, same, "left_anti")
-            return self.write(batch_no, unseen.sortWithinPartitions(self.time_column))
+            return self._store(batch_no, arriving.join(repeats, same, "left_anti"))
+
+    def stored_alongside(self, batch_no: int, rows: DataFrame) -> DataFrame:
+        """The rows of earlier batches that ``rows`` could be copies of, going by their days."""
+        with_days = replace(self, schema=f"{self.schema}, {DAY_COLUMN} date").read(before=batch_no)
+        return with_days.where(on_days_of(self._with_day(rows), DAY_COLUMN)).drop(DAY_COLUMN)
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(DAY_COLUMN, day_of(self.time_column))
+
+    def _store(self, batch_no: int, rows: DataFrame) -> DataFrame:
+        return self.write(batch_no, self._with_day(rows).sortWithinPartitions(DAY_COLUMN)).drop(DAY_COLUMN)
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,9 @@ from tillcast.sources.tables import Schema, empty_table, literal_table
 
 log = logging.getLogger(__name__)
 
+# An output folder is recognised by this file.
+OWNER_MARKER = "_TILLCAST"
+
 WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # RFC 4180 quoting, with nothing trimmed, so that any text survives being written and read.
@@ -55,11 +58,19 @@ class OutputFolder:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str | None) -> "OutputFolder":
-        """The folder at ``path``, or without one a new folder within the cluster's shared folder."""
+        """The folder at ``path``, or without one a new folder within the cluster's shared folder.
+
+        Reruns replace outputs, so a folder that already holds somebody else's files is refused.
+        """
         if path is None:
             path = f"{shared_folder(spark).rstrip('/')}/tillcast/{new_run_id()}"
             log.info("No output folder was given; writing to %s", path)
-        return cls(spark, str(path).rstrip("/"))
+        folder = cls(spark, str(path).rstrip("/"))
+        if not files.exists(spark, folder.location(OWNER_MARKER)):
+            if files.exists(spark, folder.path) and not files.is_empty_folder(spark, folder.path):
+                raise FileExistsError(f"{path} holds other files; name a new or empty output folder")
+            files.create_marker(spark, folder.location(OWNER_MARKER))
+        return folder
 
     def location(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -106,7 +117,7 @@ class OutputFolder:
     def write_model(self, name: str, model: MLWritable) -> None:
         """Save an MLlib model. It is written in many parts, so it is marked complete afterwards."""
         model.write().overwrite().save(self.location(name))
-        files.mark_complete(self.spark, self.location(name))
+        files.create_marker(self.spark, self.location(f"{name}/{files.SUCCESS_MARKER}"))
 
     def read_model(self, name: str) -> PipelineModel:
         return PipelineModel.load(self.location(name))
