@@ -26,7 +26,7 @@ from tillcast.sources.outputs import OutputFolder, run_folder_name
 
 def test_exploration_report_writes_every_table(spark, tiny, out):
     exploration.sales_exploration_report(spark, tiny, out)
-    profiles = {path.name for path in Path(out).iterdir()} - {"headline"}
+    profiles = {path.name for path in Path(out).iterdir() if path.is_dir()} - {"headline"}
     assert len(profiles) == 9
     for name in profiles:
         assert_same_rows(spark.read.parquet(f"{out}/{name}"), query(tiny, getattr(exploration_sql, name.upper())))
