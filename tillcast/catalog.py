@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -38,11 +39,14 @@ def _is_job(function: Callable) -> bool:
     return not function.__name__.startswith("_") and required == ["spark", "data_dir"]
 
 
-def all_jobs() -> dict[str, Job]:
-    modules = (import_module(f"tillcast.{name}") for name in JOB_MODULES)
+def jobs_in(module: ModuleType) -> dict[str, Job]:
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
     }
+
+
+def all_jobs() -> dict[str, Job]:
+    modules = (import_module(f"tillcast.{name}") for name in JOB_MODULES)
+    return {name: job for module in modules for name, job in jobs_in(module).items()}

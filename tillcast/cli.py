@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import NoneType
 from typing import Any, get_args, get_origin
@@ -41,10 +41,11 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillcast", description="Run one retail analytics job on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A command for each of ``jobs``; by default for each retail job."""
+    parser = argparse.ArgumentParser(prog="tillcast", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -69,8 +70,8 @@ def job_arguments(parsed: argparse.Namespace) -> dict[str, Any]:
     return {option.name: value(option) for option in _options_of(parsed.job)}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    parser = build_parser(jobs)
     parsed = parser.parse_args(arguments)
     try:
         options = job_arguments(parsed)

@@ -1,4 +1,4 @@
-"""A lookup join that stays balanced when a few keys hold most of the rows."""
+"""Lookup joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
 
@@ -10,27 +10,37 @@ from tillcast.session import shuffle_partitions
 # Hot keys are cut into pieces so small that this many of them fill a shuffle partition.
 PIECES_PER_PARTITION = 8
 
+# The longest table of ids and counts that is broadcast: some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+
+def _hot_keys(counts: DataFrame, key: str) -> DataFrame:
     """The keys that must be cut, with their number of ``pieces``.
 
     Each holds more than one piece of the whole, so there are fewer of them than pieces, whatever the
     size of the data.
     """
-    counts = rows.groupBy(key).count()
-    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(counts.sparkSession)
     pieces = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * all_pieces)
     return counts.select(key, pieces.alias("pieces")).where(F.col("pieces") > 1)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "left",
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows`` to ``lookup`` (one row per ``key``) with an inner, left, semi or anti join.
 
     A hot key's rows are cut into pieces by a hash of the ``spread_by`` columns, and only its lookup
     row is copied to each piece. Null keys match nothing and are spread over all tasks. The result
-    equals that of a plain join.
+    equals that of a plain join. A caller that already has the ``count`` of rows per key can pass it
+    as ``counts`` and save a scan.
     """
-    hot_keys = F.broadcast(_hot_keys(rows, key))
+    hot_keys = F.broadcast(_hot_keys(rows.groupBy(key).count() if counts is None else counts, key))
     pieces = F.coalesce("pieces", F.lit(1))
     spread = F.xxhash64(*spread_by)
     salted = rows.join(hot_keys, key, "left").withColumn(
@@ -38,3 +48,21 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequenc
     )
     copies = lookup.join(hot_keys, key, "left").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.drop("pieces").join(copies.drop("pieces"), [key, "piece"], how).drop("piece")
+
+
+def sized_lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: Sequence[str] = (),
+    how: str = "left",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """As :func:`lookup_join`, but ``rows`` stay where they are if ``lookup`` is short enough to broadcast.
+
+    ``lookup`` must have narrow rows and be cheap to count, as a checkpoint is. Leave ``spread_by`` out
+    where no key can be hot.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    return lookup_join(rows, lookup, key, spread_by, how, counts) if spread_by else rows.join(lookup, key, how)
