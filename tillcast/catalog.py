@@ -26,6 +26,7 @@ JOB_MODULES = (
     "plans.inventory",
     "plans.monitoring",
     "plans.retraining",
+    "plans.histories",
     "plans.runs",
     "streaming.sales",
     "streaming.monitoring",

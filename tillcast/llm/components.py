@@ -48,9 +48,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     A round contracts the links within each partition, and then lets every link skip to its target's own target,
     which halves long chains. A node with very many links is contracted before any shuffle.
     """
-    links = links.select(*(F.col(name).cast("long") for name in links.columns))
+    links = links.select(*(F.col(name).cast("long") for name in links.columns)).mapInArrow(_contract, LINKS)
     while True:
-        links = checkpoint(links.mapInArrow(_contract, LINKS).repartition("doc_id").mapInArrow(_contract, LINKS))
+        links = checkpoint(links.repartition("doc_id").mapInArrow(_contract, LINKS))
         as_target = links.select("component_id", F.lit(None).cast("long"))
         by_node = links.union(as_target).toDF("node", "target").groupBy("node")
         is_unsettled = (F.min("target") < F.max("target")) | F.count("target").between(1, F.count("*") - 1)

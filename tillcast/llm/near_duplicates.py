@@ -38,7 +38,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that may have a partner, each with the tokens of its ``prefix`` that another set has too."""
     postings = sets.select("doc_id", F.explode("tokens").alias("token"))
     shared = checkpoint(postings.groupBy("token").count().where(F.col("count") > 1))
-    counted = sized_lookup_join(postings, shared, "token", ["doc_id"], "inner", counts=shared)
+    counted = lookup_join(postings, shared, "token", ["doc_id"], "inner", counts=shared)
     by_set = counted.repartition("doc_id").groupBy("doc_id")
     ranked = by_set.agg(
         F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("rarest_first"),
@@ -94,12 +94,15 @@ def _candidates(tiles: DataFrame, similarity: Similarity, max_partners: int) ->
     return tiles.mapInArrow(merge, CANDIDATES)
 
 
-def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = candidates.where(F.col("doc_id").isNotNull()).select("doc_id", "other_id")
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose full sets overlap enough. Only the texts that they name are shuffled."""
+    named = checkpoint(pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct())
+    texts = sized_lookup_join(texts, named, "doc_id", how="semi")
     # The most typical member of a large group is the other side of very many pairs.
     with_other = lookup_join(pairs, texts.toDF("other_id", "other_text"), "other_id", ["doc_id"], "inner")
     linked = map_texts(similarity.are_linked, "text", "boolean", beside=[F.make_valid_utf8("other_text")])
-    return with_other.join(texts, "doc_id").select("doc_id", "other_id", linked.alias("linked"))
+    judged = with_other.join(texts, "doc_id").select("doc_id", "other_id", linked.alias("linked"))
+    return checkpoint(judged).where("linked").drop("linked")
 
 
 def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -115,8 +118,8 @@ def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFram
             break
         tiles = _tiles(pending, lists, only_against_main=round_no == 0)
         candidates = checkpoint(_candidates(tiles, similarity, FIRST_PARTNERS * PARTNER_GROWTH**round_no))
-        links = checkpoint(_confirmed(candidates, texts, similarity)).where("linked").drop("linked")
-        if links.count() > 0:
+        pairs = candidates.drop("token").dropna()
+        if pairs.count() > 0 and (links := _confirmed(pairs, texts, similarity)).count() > 0:
             components = connected_components(components.union(links))
 
         unfinished = candidates.where(F.col("doc_id").isNull()).select("token")

@@ -36,9 +36,6 @@ WEEKLY_PRIOR = 0.05
 YEARLY_PRIOR = 0.02
 HOLIDAY_PRIOR = 2.0
 
-# Days further than this many deviations from a first fit are pulled in before the final one.
-SPIKE_DEVIATIONS = 3.0
-
 # Keeps the system solvable for series without any noise.
 MIN_NOISE_VARIANCE = 1e-6
 
@@ -106,19 +103,17 @@ class AdditiveForecaster(ProductForecaster):
         level = np.abs(demand).mean() or 1.0
         relative = demand / level
 
-        def solve(values: np.ndarray, noise_variance: float, settings: Record) -> np.ndarray:
+        def solve(noise_variance: float, settings: Record) -> np.ndarray:
             penalty = max(noise_variance, MIN_NOISE_VARIANCE) / self._priors(settings) ** 2
-            return np.linalg.solve(gram + np.diag(penalty), values @ terms)
+            return np.linalg.solve(gram + np.diag(penalty), relative @ terms)
 
-        rough = terms @ solve(relative, relative.var(), self.default_settings)
-        noise_variance = np.mean((relative - rough) ** 2)
-        reach = SPIKE_DEVIATIONS * np.sqrt(noise_variance)
-        calm = np.clip(relative, rough - reach, rough + reach)
+        # A first fit tells how noisy the series is, and so how much the priors should weigh.
+        noise_variance = np.mean((relative - terms @ solve(relative.var(), self.default_settings)) ** 2)
         models = []
         for settings in candidates:
-            coefficients = solve(calm, noise_variance, settings)
+            coefficients = solve(noise_variance, settings)
             fitted = terms @ coefficients
-            noise = np.sqrt(np.mean(((calm - fitted) / _noise_scale(fitted)) ** 2))
+            noise = np.sqrt(np.mean(((relative - fitted) / _noise_scale(fitted)) ** 2))
             models.append({**span, "level": level, "coefficients": coefficients, "noise": noise})
         return models
 

@@ -1,4 +1,4 @@
-"""The production model: an equal blend of each product's additive and sequence forecasters."""
+"""The production model: a blend, equal unless tuned, of each product's additive and sequence forecasters."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -16,8 +16,26 @@ from tillcast.operators.blending import EQUAL_WEIGHT, blend
 
 OK, SHORT_HISTORY, FAILED = "ok", "short_history", "failed"
 
+DEFAULT_SETTINGS = {
+    **AdditiveForecaster.default_settings,
+    **SequenceForecaster.default_settings,
+    "additive_weight": EQUAL_WEIGHT,
+}
+SETTINGS_SCHEMA = (
+    "stock_code string, trend_flexibility double, seasonality_strength double, lookback int, additive_weight double"
+)
 
-def fit_statuses(forecasts: DataFrame, min_rows: Mapping[str, int]) -> DataFrame:
+
+def with_settings(packed: DataFrame, tuned: DataFrame | None = None) -> DataFrame:
+    """Add a column per setting: the product's own in ``tuned`` where it has any, else the default."""
+    settings = {name: F.lit(value) for name, value in DEFAULT_SETTINGS.items()}
+    if tuned is None:
+        return packed.withColumns(settings)
+    own = {name: F.coalesce(name, default) for name, default in settings.items() if name in tuned.columns}
+    return packed.join(tuned.select("stock_code", *own), "stock_code", "left").withColumns(settings | own)
+
+
+def fit_statuses(forecasts: DataFrame, min_rows: Mapping[str, int], *keep: str) -> DataFrame:
     """One row per product and model that says whether the model's column was filled, and if not, why."""
 
     def status(model: str) -> Column:
@@ -25,7 +43,7 @@ def fit_statuses(forecasts: DataFrame, min_rows: Mapping[str, int]) -> DataFrame
         return F.when(too_short, SHORT_HISTORY).when(F.col(model).isNull(), FAILED).otherwise(OK)
 
     statuses = one_row_per("model_name", "status", {model: status(model) for model in min_rows})
-    return forecasts.select("stock_code", "history_rows", statuses)
+    return forecasts.select("stock_code", "history_rows", statuses, *keep)
 
 
 @dataclass(frozen=True)
@@ -43,21 +61,13 @@ class HybridForecaster:
         """The history that each component needs under its default settings."""
         return {each.name: each.min_rows(each.default_settings) for each in self.components}
 
-    def with_settings(self, packed: DataFrame, tuned: DataFrame | None = None) -> DataFrame:
-        """Add a column per setting: the product's own in ``tuned`` where it has any, else the default."""
-        defaults = {name: F.lit(value) for each in self.components for name, value in each.default_settings.items()}
-        if tuned is None:
-            return packed.withColumns(defaults)
-        joined = packed.join(tuned.select("stock_code", *defaults), "stock_code", "left")
-        return joined.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
-
     def fit(self, packed: DataFrame, cutoff: date, tuned: DataFrame | None = None) -> DataFrame:
         """Each product's settings and models, with the cutoff and the ``targets`` they are meant for."""
-        return self.with_settings(series.guard_cutoff(packed, cutoff), tuned).select(
+        return with_settings(series.guard_cutoff(packed, cutoff), tuned).select(
             "stock_code",
             F.lit(cutoff).alias("cutoff"),
             F.size("history").alias("history_rows"),
-            *(name for each in self.components for name in each.default_settings),
+            *DEFAULT_SETTINGS,
             *(each.fit(F.struct(*each.default_settings)).alias(each.name) for each in self.components),
             "targets",
         )
@@ -74,8 +84,9 @@ class HybridForecaster:
                 "lower_bound": "additive.lower",
                 "upper_bound": "additive.upper",
             },
+            keep=list(DEFAULT_SETTINGS),
         )
-        return days.withColumn("predicted_demand", blend(EQUAL_WEIGHT))
+        return days.withColumn("predicted_demand", blend(F.col("additive_weight")))
 
     def component_forecasts(self, packed: DataFrame) -> DataFrame:
         """Add each component's predictions for the targets, under its name, without keeping the models."""

@@ -5,11 +5,11 @@ model onto days. This module turns them into column functions over packed series
 spreads the products, and a fitted model is a struct that can be stored in any table.
 """
 
-import logging
+import copy
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from itertools import product
-from typing import Any
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
@@ -36,25 +36,30 @@ def _cells(column: pa.Array) -> Sequence[Any]:
     return [flat[start:end] for start, end in zip(offsets, offsets[1:])]
 
 
-def _for_each_product(function: Callable[..., Any], result_type: str) -> Callable[..., Column]:
-    """A column function that applies ``function`` to the rows of each Arrow batch.
+def _attempt_each_product(function: Callable[..., Any], result_type: str) -> Callable[..., Column]:
+    """A column function that applies ``function`` to the rows of each Arrow batch, giving ``value`` or ``failure``.
 
-    A product whose numbers make the fit fail gets a null result and stops no other.
+    An error that a product's values cause is recorded for that product, and stops no other.
     """
-    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+    outcome_type = f"struct<value: {result_type}, failure: string>"
+    arrow_type = to_arrow_type(DataType.fromDDL(outcome_type))
 
-    def attempt(*cells: Any) -> Any:
+    def attempt(*cells: Any) -> Record:
         try:
-            return function(*cells)
-        except (ArithmeticError, np.linalg.LinAlgError) as error:
-            logging.getLogger("tillcast").warning("A product's model failed: %r", error)
-            return None
+            return {"value": function(*cells)}
+        except (ArithmeticError, LookupError, ValueError) as error:
+            return {"failure": f"{type(error).__name__}: {error}"}
 
     def per_product(*columns: pa.Array) -> pa.Array:
         with np.errstate(over="raise", divide="raise", invalid="raise"):
             return pa.array([attempt(*cells) for cells in zip(*map(_cells, columns))], arrow_type)
 
-    return F.arrow_udf(per_product, result_type)
+    return F.arrow_udf(per_product, outcome_type)
+
+
+def _for_each_product(function: Callable[..., Any], result_type: str) -> Callable[..., Column]:
+    """As :func:`_attempt_each_product`, giving just the value, which is null after a failure."""
+    return lambda *columns: _attempt_each_product(function, result_type)(*columns)["value"]
 
 
 class ProductForecaster(ABC):
@@ -88,15 +93,28 @@ class ProductForecaster(ABC):
 
     def forecast(self, settings: Column | None = None) -> Column:
         """Fit a packed series and predict its targets, in one exchange with Python."""
+        return self.attempt_forecast(settings)["value"]
+
+    def attempt_forecast(self, settings: Column | None = None) -> Column:
+        """The :meth:`forecast` as ``value``, or the reason for its ``failure``."""
 
         def fit_and_predict(days, demand, chosen, target_days):
             return self._predict(self._fit(days, demand, chosen), target_days)
 
-        forecast = _for_each_product(fit_and_predict, self.forecast_type)
+        forecast = _attempt_each_product(fit_and_predict, self.forecast_type)
         return forecast(*self._history(), self._chosen(settings), F.col("targets.demand_date"))
 
-    def try_settings(self) -> Column:
-        """For every point of the search space, a struct of its settings and its ``predicted`` targets.
+    def searching(self, grid: Mapping[str, Sequence[Any]]) -> Self:
+        """A copy that tries the values in ``grid``, and the default, for each of its settings that has any."""
+        searcher = copy.copy(self)
+        searcher.search_space = {
+            name: tuple(sorted({default, *map(type(default), grid.get(name) or self.search_space[name])}))
+            for name, default in self.default_settings.items()
+        }
+        return searcher
+
+    def try_settings(self) -> tuple[Column, Column]:
+        """For every point of the search space its settings and ``predicted`` targets, and any reason for failure.
 
         A series reaches Python once for all of them, and they share whatever work they have in common.
         """
@@ -105,10 +123,10 @@ class ProductForecaster(ABC):
         def predict_all(days, demand, target_days):
             return [self.project(model, target_days)["predicted"] for model in self._learn(days, demand, candidates)]
 
-        try_all = _for_each_product(predict_all, "array<array<double>>")
-        predicted = try_all(*self._history(), F.col("targets.demand_date"))
+        try_all = _attempt_each_product(predict_all, "array<array<double>>")
+        outcome = try_all(*self._history(), F.col("targets.demand_date"))
         choices = (F.lit([candidate[name] for candidate in candidates]).alias(name) for name in self.search_space)
-        return F.arrays_zip(*choices, predicted.alias("predicted"))
+        return F.arrays_zip(*choices, outcome["value"].alias("predicted")), outcome["failure"]
 
     def settings(self, **changes: Any) -> Column:
         """The same settings for every product: the defaults, with ``changes``."""

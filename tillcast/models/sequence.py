@@ -11,15 +11,6 @@ from tillcast.operators.baselines import SEASON_DAYS
 # The weights are shrunk as if this many further examples had followed the mean of their weekday.
 SHRINKAGE_EXAMPLES = 300.0
 
-# Inputs saturate this many deviations above the mean, so a spike does not echo and no rollout runs away.
-SPIKE_DEVIATIONS = 3.0
-
-
-def _ceiling(values: np.ndarray) -> float:
-    """Spikes inflate the deviation that they are measured in, so it is taken again once they are cut."""
-    cut = np.minimum(values, values.mean() + SPIKE_DEVIATIONS * values.std())
-    return cut.mean() + SPIKE_DEVIATIONS * cut.std()
-
 
 def _weekday_mean_weights(lookback: int) -> np.ndarray:
     is_same_weekday = np.arange(lookback, 0, -1) % SEASON_DAYS == 0
@@ -29,14 +20,15 @@ def _weekday_mean_weights(lookback: int) -> np.ndarray:
 class SequenceForecaster(ProductForecaster):
     """A ridge autoregression over the last ``lookback`` rows of the min-max scaled history.
 
-    Days are predicted in order, and each prediction is an input of the next.
+    Days are predicted in order, and each prediction is an input of the next. Nothing is capped: the penalty
+    keeps the weights near an average of past days, which neither grows nor dies away when it is rolled forward.
     """
 
     name = "sequence"
     default_settings = {"lookback": 30}
     search_space = {"lookback": (14, 30, 45)}
     model_type = (
-        "struct<last_day: int, lowest: double, spread: double, ceiling: double, "
+        "struct<last_day: int, lowest: double, spread: double, "
         "intercept: double, weights: array<double>, recent: array<double>>"
     )
 
@@ -46,14 +38,12 @@ class SequenceForecaster(ProductForecaster):
     def learn(self, days: np.ndarray, demand: np.ndarray, candidates: Sequence[Record]) -> list[Record]:
         lowest, spread = demand.min(), np.ptp(demand)
         scaled = (demand - lowest) / (spread or 1.0)
-        ceiling = _ceiling(scaled)
-        calm = np.minimum(scaled, ceiling)
-        penalty = SHRINKAGE_EXAMPLES * (calm.var() or 1.0)
-        series = {"last_day": int(days[-1]), "lowest": lowest, "spread": spread, "ceiling": ceiling}
+        penalty = SHRINKAGE_EXAMPLES * (scaled.var() or 1.0)
+        series = {"last_day": int(days[-1]), "lowest": lowest, "spread": spread}
         models = []
         for settings in candidates:
             lookback = settings["lookback"]
-            inputs, targets = sliding_window_view(calm[:-1], lookback), scaled[lookback:]
+            inputs, targets = sliding_window_view(scaled[:-1], lookback), scaled[lookback:]
             means = inputs.mean(axis=0)
             centred = inputs - means
             weights = np.linalg.solve(
@@ -61,15 +51,13 @@ class SequenceForecaster(ProductForecaster):
                 targets @ centred + penalty * _weekday_mean_weights(lookback),
             )
             intercept = targets.mean() - means @ weights
-            models.append({**series, "intercept": intercept, "weights": weights, "recent": calm[-lookback:]})
+            models.append({**series, "intercept": intercept, "weights": weights, "recent": scaled[-lookback:]})
         return models
 
     def project(self, model: Record, days: np.ndarray) -> Record:
         weights, intercept = np.asarray(model["weights"]), model["intercept"]
         steps, lookback = days - model["last_day"], len(weights)
-        predicted = np.empty(steps.max(initial=0))
-        inputs = np.concatenate([model["recent"], predicted])
-        for step in range(len(predicted)):
-            predicted[step] = max(intercept + weights.dot(inputs[step : step + lookback]), 0.0)
-            inputs[step + lookback] = min(predicted[step], model["ceiling"])
-        return {"predicted": model["lowest"] + model["spread"] * predicted[steps - 1]}
+        path = np.concatenate([model["recent"], np.empty(steps.max(initial=0))])
+        for end in range(lookback, len(path)):
+            path[end] = max(intercept + weights.dot(path[end - lookback : end]), 0.0)
+        return {"predicted": model["lowest"] + model["spread"] * path[lookback + steps - 1]}

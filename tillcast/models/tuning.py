@@ -10,54 +10,78 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.numeric import array_sum
+from tillcast.functions.columns import one_row_per
+from tillcast.functions.numeric import EPSILON, array_sum
 from tillcast.models.per_product import ProductForecaster
 from tillcast.models.sequence import SequenceForecaster
 from tillcast.operators import blending, series
+from tillcast.settings import USUAL_SEARCH, TuningSearch
 
-# Every trial needs at least one example, so this many rows must precede the validation rows.
-MIN_TRAINING_ROWS = max(SequenceForecaster.search_space["lookback"]) + 1
 
+def rows_needed(validation_rows: int, search: TuningSearch = USUAL_SEARCH) -> int:
+    """The shortest history that leaves every trial an example before the validation rows."""
+    return max(SequenceForecaster().searching(search.grid()).search_space["lookback"]) + 1 + validation_rows
 
-def validation_problems(packed: DataFrame, cutoff: date, validation_rows: int) -> DataFrame:
+
+def validation_problems(
+    packed: DataFrame, cutoff: date, validation_rows: int, search: TuningSearch = USUAL_SEARCH
+) -> DataFrame:
     """The series long enough for every trial, with their last history rows as targets.
 
     The query fails if a history reaches beyond ``cutoff``, so holdout demand cannot enter a trial.
     """
-    long_enough = series.guard_cutoff(packed, cutoff).where(F.size("history") >= MIN_TRAINING_ROWS + validation_rows)
+    long_enough = series.guard_cutoff(packed, cutoff).where(F.size("history") >= rows_needed(validation_rows, search))
     return series.hold_back(long_enough, validation_rows)
 
 
-def run_trials(problems: DataFrame, forecasters: Sequence[ProductForecaster]) -> DataFrame:
+def _error(metric: str, predicted: Column) -> Column:
+    """An error measure of one array of predictions against the targets."""
+    daily = {
+        "mae": lambda guess, actual: F.abs(guess - actual),
+        "rmse": lambda guess, actual: (guess - actual) * (guess - actual),
+        "smape": lambda guess, actual: 200 * F.abs(guess - actual) / (F.abs(guess) + F.abs(actual) + EPSILON),
+    }
+    mean = array_sum(F.zip_with(predicted, "targets.demand", daily[metric])) / F.size("targets")
+    return F.sqrt(mean) if metric == "rmse" else mean
+
+
+def run_trials(
+    problems: DataFrame, forecasters: Sequence[ProductForecaster], search: TuningSearch = USUAL_SEARCH
+) -> DataFrame:
     """One row per product, with ``train_rows``, ``targets`` and an array of trials under each forecaster's name.
 
-    A trial holds ``val_mae``, its settings and what it ``predicted``. They are sorted, so the best
-    comes first, and of equally good ones that with the smallest settings.
+    A trial holds its ``error``, its settings and what it ``predicted``. They are sorted, so the best
+    comes first, and of equally good ones that with the smallest settings. Where a forecaster fails, its
+    trials are null and ``<name>_failure`` says why.
     """
 
     def ranked(forecaster: ProductForecaster) -> Column:
         def scored(trial: Column) -> Column:
-            errors = F.zip_with(trial["predicted"], "targets.demand", lambda guess, actual: F.abs(guess - actual))
             fields = (trial[name].alias(name) for name in (*forecaster.search_space, "predicted"))
-            return F.struct((array_sum(errors) / F.size("targets")).alias("val_mae"), *fields)
+            return F.struct(_error(search.metric, trial["predicted"]).alias("error"), *fields)
 
         return F.sort_array(F.transform(forecaster.name, scored))
 
-    tried = problems.select(
-        "stock_code",
-        F.size("history").cast("bigint").alias("train_rows"),
-        "targets",
-        *(each.try_settings().alias(each.name) for each in forecasters),
-    )
+    outcomes = {"train_rows": F.size("history").cast("bigint")}
+    for each in forecasters:
+        outcomes[each.name], outcomes[f"{each.name}_failure"] = each.searching(search.grid()).try_settings()
+    tried = problems.withColumns(outcomes).select("stock_code", "targets", *outcomes)
     return tried.withColumns({each.name: ranked(each) for each in forecasters})
 
 
-def trial_table(trials: DataFrame, forecaster: ProductForecaster) -> DataFrame:
-    """One row per product and trial of a forecaster, with the winner marked ``is_best``."""
+def failed_fits(trials: DataFrame, forecasters: Sequence[ProductForecaster]) -> DataFrame:
+    """The ``reason`` for each product and forecaster whose trials failed."""
+    reasons = one_row_per("model_name", "reason", {each.name: F.col(f"{each.name}_failure") for each in forecasters})
+    return trials.select("stock_code", reasons).dropna(subset=["reason"])
+
+
+def trial_table(trials: DataFrame, forecaster: ProductForecaster, metric: str = "mae") -> DataFrame:
+    """One row per product and trial of a forecaster, with its ``val_<metric>`` and the winner marked ``is_best``."""
     # The inner form would make Spark filter out empty arrays first, running every trial twice to find them.
     rows = trials.select("*", F.posexplode_outer(forecaster.name).alias("rank", "trial")).dropna(subset=["rank"])
-    fields = (F.col("trial")[name].alias(name) for name in (*forecaster.search_space, "val_mae"))
-    return rows.select("stock_code", "train_rows", *fields, (F.col("rank") == 0).alias("is_best"))
+    fields = (F.col("trial")[name].alias(name) for name in forecaster.search_space)
+    error = F.col("trial.error").alias(f"val_{metric}")
+    return rows.select("stock_code", "train_rows", *fields, error, (F.col("rank") == 0).alias("is_best"))
 
 
 def best_trial(forecaster: ProductForecaster) -> Column:
@@ -71,16 +95,16 @@ def default_trial(forecaster: ProductForecaster) -> Column:
     return F.get(F.filter(forecaster.name, is_default), 0)
 
 
-def blend_trials(trials: DataFrame, forecasters: Sequence[ProductForecaster]) -> DataFrame:
+def blend_trials(trials: DataFrame, forecasters: Sequence[ProductForecaster], metric: str = "mae") -> DataFrame:
     """The validation score of every blend of each product's best trials."""
     best = {f"{each.name}_prediction": best_trial(each)["predicted"] for each in forecasters}
-    return blending.weight_trials(series.unpack(trials, best))
+    return blending.weight_trials(series.unpack(trials, best), metric)
 
 
-def best_settings(trials: DataFrame, forecasters: Sequence[ProductForecaster]) -> DataFrame:
-    """Per product, the settings of each forecaster's best trial, and that trial's error as ``<name>_mae``."""
+def best_settings(trials: DataFrame, forecasters: Sequence[ProductForecaster], metric: str = "mae") -> DataFrame:
+    """Per product, the settings of each forecaster's best trial, and that trial's error as ``<name>_<metric>``."""
     return trials.select(
         "stock_code",
         *(best_trial(each)[name].alias(name) for each in forecasters for name in each.search_space),
-        *(best_trial(each)["val_mae"].alias(f"{each.name}_mae") for each in forecasters),
+        *(best_trial(each)["error"].alias(f"{each.name}_{metric}") for each in forecasters),
     )

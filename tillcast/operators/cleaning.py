@@ -131,8 +131,13 @@ def usual_descriptions(sales: DataFrame) -> DataFrame:
     return most_used_descriptions(count_descriptions(sales))
 
 
-def fill_descriptions(undescribed: DataFrame, sales: DataFrame) -> DataFrame:
-    """Give lines without a description the one that their product usually has in ``sales``."""
-    filled = lookup_join(undescribed, usual_descriptions(sales), "stock_code", spread_by=LINE_COLUMNS)
-    usual = F.coalesce("usual_description", F.lit(UNKNOWN_PRODUCT))
-    return filled.withColumn("description", usual).select(*LINE_COLUMNS)
+def fill_descriptions(sales: DataFrame, variants: DataFrame) -> DataFrame:
+    """Give the lines without a description their product's usual one, going by :func:`count_descriptions`.
+
+    Only those lines are shuffled.
+    """
+    gaps = variants.where(~is_described()).withColumnRenamed("lines", "count")
+    usual = most_used_descriptions(variants)
+    named = lookup_join(sales.where(~is_described()), usual, "stock_code", LINE_COLUMNS, counts=gaps)
+    filled = named.withColumn("description", F.coalesce("usual_description", F.lit(UNKNOWN_PRODUCT)))
+    return sales.where(is_described()).select(*LINE_COLUMNS).union(filled.select(*LINE_COLUMNS))

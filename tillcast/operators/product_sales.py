@@ -11,8 +11,9 @@ from tillcast.functions.dates import day_of
 from tillcast.functions.numeric import total
 from tillcast.functions.text import normalise_code
 from tillcast.operators import cleaning
-from tillcast.operators.daily_demand import PRODUCT_DAY, by_product, daily_totals, date_range, fill_missing_days
+from tillcast.operators.daily_demand import PRODUCT_DAY, daily_totals, date_range, fill_missing_days
 from tillcast.operators.grouping import aggregate_by_each
+from tillcast.session import shuffle_partitions
 from tillcast.settings import MIN_ACTIVE_DAYS
 from tillcast.sources.tables import literal_table
 
@@ -62,8 +63,10 @@ def _names(products: ProductSales) -> DataFrame:
 
 
 def _zero_filled(products: ProductSales, span: tuple[Column, Column]) -> DataFrame:
-    named = by_product(products.days).join(_names(products), "stock_code")
-    sold = named.select("demand_date", "stock_code", "description", "demand")
+    """The sparse totals are cut into ranges of products, so the dense table comes out sorted without a shuffle."""
+    named = products.days.join(_names(products), "stock_code")
+    ranged = named.repartitionByRange(shuffle_partitions(named.sparkSession), "stock_code")
+    sold = ranged.select("demand_date", "stock_code", "description", "demand")
     return fill_missing_days(sold, ["stock_code"], "demand_date", ["demand"], span)
 
 
@@ -78,12 +81,19 @@ def dense_demand(products: ProductSales, first_day: date | None = None, last_day
     return _zero_filled(products._replace(days=sold), (F.lit(first_day or first), F.lit(last_day or last)))
 
 
-def requested_demand(sales: DataFrame, stock_codes: Sequence[str]) -> DataFrame:
-    """The dense series of the given products over the days of all sales; all zero if one never sold."""
+def requested_demand(sales: DataFrame, stock_codes: Sequence[str], has_copies: bool = False) -> DataFrame:
+    """The dense series of the given products over the days of all sales; all zero if one never sold.
+
+    Other products' lines keep nothing but their day, so one scan gives both, and they collapse before any shuffle.
+    """
     typed = literal_table(sales.sparkSession, [{"code": code} for code in stock_codes], "code string")
     codes = typed.select(normalise_code("code").alias("stock_code"))
-    own, _ = _in_one_pass(sales.join(codes, "stock_code", "left_semi"))
-    first, last = date_range(sales, day_of("invoice_date"))
+    is_requested = F.col("stock_code").isin([row.stock_code for row in codes.collect()])
+    own_values = {name: F.when(is_requested, F.col(name)) for name in sales.columns}
+    own_values["invoice_date"] = F.coalesce(own_values["invoice_date"], day_of("invoice_date").cast("timestamp_ntz"))
+    lines = sales.withColumns(own_values)
+    own, (sales_days,) = _in_one_pass(lines.distinct() if has_copies else lines, ["demand_date"])
+    first, last = date_range(sales_days, F.col("demand_date"))
     # A first day without demand gives every requested product its series.
     starts = codes.withColumn("demand_date", first)
     days = own.days.unionByName(starts, allowMissingColumns=True).dropna(subset=["demand_date"])

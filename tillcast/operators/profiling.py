@@ -11,6 +11,7 @@ from tillcast.functions.text import trim_space
 from tillcast.operators.cleaning import CANCELLATION_PREFIX
 from tillcast.operators.daily_demand import fill_missing_days, trailing_mean
 from tillcast.operators.distributions import describe, value_counts
+from tillcast.operators.grouping import aggregate_by_each
 from tillcast.operators.kpis import ALL
 from tillcast.operators.ranking import top_k
 from tillcast.session import checkpoint
@@ -34,10 +35,13 @@ def _is_cancellation() -> Column:
     return F.coalesce(trim_space("invoice").startswith(CANCELLATION_PREFIX), F.lit(False))
 
 
+def _is_valid() -> Column:
+    return (F.col("quantity") > 0) & (F.col("price") > 0) & ~_is_cancellation()
+
+
 def valid_lines(lines: DataFrame) -> DataFrame:
     """Lines that plainly sold something, with trimmed ids. Copies and service codes stay."""
-    is_valid = (F.col("quantity") > 0) & (F.col("price") > 0) & ~_is_cancellation()
-    return lines.where(is_valid).withColumns({name: trim_space(name) for name in ("invoice", "stock_code")})
+    return lines.where(_is_valid()).withColumns({name: trim_space(name) for name in ("invoice", "stock_code")})
 
 
 def column_profile(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -54,34 +58,42 @@ def column_profile(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
             "rows",
             F.coalesce(*(F.when(F.col(name).isNotNull(), True) for name in names), F.lit(False)).alias("present"),
             F.coalesce(*texts, F.lit(None).cast("string")).alias("text"),
+            F.coalesce(*measures, F.lit(None)).cast("double").alias("number"),
         )
     )
-    missing = total(F.when(~F.col("present"), F.col("rows")))
-    commonest = F.min(F.when(F.col("text").isNotNull(), F.struct((-F.col("rows")).alias("rank"), "text")))
-    counts = values.groupBy("column_name").agg(
-        missing.alias("missing_count"),
-        percent(missing, F.sum("rows")).alias("missing_pct"),
-        F.count_if("present").alias("distinct_values"),
-        commonest["text"].alias("top_value"),
-        (-commonest["rank"]).alias("top_count"),
+    # All but the measures shrink to one row. Those keep their value counts, from which their statistics follow.
+    counts = checkpoint(
+        values.groupBy("column_name", "number").agg(
+            F.sum("rows").alias("rows"),
+            total(F.when(~F.col("present"), F.col("rows"))).alias("missing"),
+            F.count_if("present").alias("distinct"),
+            F.min(F.when(F.col("text").isNotNull(), F.struct((-F.col("rows")).alias("rank"), "text"))).alias("top"),
+        )
+    )
+    number, rows = F.col("number"), F.col("rows")
+    numbers = F.sum(F.when(number.isNotNull(), rows))
+    means = counts.groupBy("column_name").agg((F.sum(number * rows) / numbers).alias("mean"))
+    squares = F.sum(rows * F.pow(number - F.col("mean"), 2))
+    columns = frame.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("column_name"))
+    every_column = counts.join(F.broadcast(means), "column_name").unionByName(columns, allowMissingColumns=True)
+    return every_column.groupBy("column_name").agg(
+        total("missing").alias("missing_count"),
+        percent(total("missing"), F.sum("rows")).alias("missing_pct"),
+        total("distinct").alias("distinct_values"),
+        F.min("top")["text"].alias("top_value"),
+        (-F.min("top")["rank"]).alias("top_count"),
+        F.max("mean").alias("mean_value"),
+        F.sqrt(F.try_divide(squares, numbers - 1)).alias("std_value"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
     )
 
-    statistics = {"mean_value": F.avg, "std_value": F.stddev_samp, "min_value": F.min, "max_value": F.max}
-
-    def described(name: str) -> Column:
-        figures = (
-            (statistic(name) if name in measures else F.lit(None)).cast("double").alias(label)
-            for label, statistic in statistics.items()
-        )
-        return F.struct(F.lit(name).alias("column_name"), *figures)
 
-    numbers = frame.agg(F.array(*map(described, names)).alias("columns")).select(F.inline("columns"))
-    profile = counts.join(numbers, "column_name", "right")
-    return profile.fillna({"missing_count": 0, "distinct_values": 0})
+def _with_copies(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
 
 
-def quality_flags(lines: DataFrame) -> DataFrame:
-    """One row that counts copies, cancellations, negative quantities and implausible prices."""
+def _flag_counts() -> list[Column]:
     is_negative = F.col("quantity") < 0
     flags = {
         "cancellation_rows": _is_cancellation(),
@@ -90,12 +102,38 @@ def quality_flags(lines: DataFrame) -> DataFrame:
         "zero_price_rows": F.col("price") == 0,
         "negative_price_rows": F.col("price") < 0,
     }
-    distinct = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
-    return distinct.agg(
+    return [
         total("copies").alias("total_rows"),
         total(F.col("copies") - 1).alias("duplicate_rows"),
         *(total(F.when(flag, F.col("copies"))).alias(name) for name, flag in flags.items()),
+    ]
+
+
+def quality_flags(lines: DataFrame) -> DataFrame:
+    """One row that counts copies, cancellations, negative quantities and implausible prices."""
+    return _with_copies(lines).agg(*_flag_counts())
+
+
+def flags_and_best_sellers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`quality_flags` and :func:`best_sellers` from one scan, by counting the flags item by item."""
+    item = F.when(_is_valid(), trim_space("stock_code")).alias("stock_code"), "description"
+    units = F.sum(F.when(_is_valid(), F.col("quantity") * F.col("copies"))).alias("units")
+    invoices = F.count_distinct(trim_space("invoice")).alias("invoices")
+    items = checkpoint(_with_copies(lines).groupBy(*item).agg(units, invoices, *_flag_counts()))
+    flags = items.drop("stock_code", "description", "units", "invoices")
+    return flags.agg(*(total(name).alias(name) for name in flags.columns)), _top_items(items.drop(*flags.columns))
+
+
+def counts_in_one_pass(valid: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """:func:`volume_by_day`, :func:`active_day_counts` and :func:`quantity_counts` from one scan."""
+    product_days, quantities = aggregate_by_each(
+        valid.withColumns({"sale_date": day_of("invoice_date"), "value": F.col("quantity")}),
+        [("stock_code", "sale_date"), ("value",)],
+        F.sum("quantity").alias("units"),
+        F.count("*").alias("line_count"),
     )
+    activity = active_day_counts(product_days.withColumnRenamed("sale_date", "invoice_date"))
+    return volume_by_day(product_days), activity, quantities.select("value", F.col("line_count").alias("rows"))
 
 
 def headline(flags: DataFrame, volume: DataFrame, products: DataFrame) -> DataFrame:
@@ -251,11 +289,12 @@ def product_activity(counts: DataFrame) -> DataFrame:
 
 def best_sellers(valid: DataFrame, count: int = BEST_SELLERS) -> DataFrame:
     """The items with the most units and those found on the most invoices, told apart by ``ranking``."""
-    items = (
-        valid.where(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
-        .groupBy("stock_code", "description")
-        .agg(F.sum("quantity").alias("units"), F.count_distinct("invoice").alias("invoices"))
-    )
+    items = valid.groupBy("stock_code", "description")
+    return _top_items(items.agg(F.sum("quantity").alias("units"), F.count_distinct("invoice").alias("invoices")), count)
+
+
+def _top_items(items: DataFrame, count: int = BEST_SELLERS) -> DataFrame:
+    items = items.where(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
     by_units, by_invoices = (
         top_k(items, count, [F.desc(measure), "stock_code", "description"]).select(F.lit(measure).alias("ranking"), "*")
         for measure in ("units", "invoices")

@@ -8,37 +8,25 @@ from tillcast.operators.joins import lookup_join
 from tillcast.operators.validation import FAULTS
 
 
-def with_verdicts(uploads: DataFrame, verdicts: DataFrame) -> DataFrame:
+def with_verdicts(uploads: DataFrame, verdicts: DataFrame, *keep: str) -> DataFrame:
     """Each distinct uploaded row with its ``copies``, whether its upload ``passed``, and its ``faults``."""
     faults = F.array_compact(F.array(*(F.when(F.col(name) > 0, name) for name in FAULTS)))
     rows = uploads.groupBy(*uploads.columns).agg(F.count("*").alias("copies"))
-    lookup = verdicts.select("upload_id", "passed", faults.alias("faults"))
+    lookup = verdicts.select("upload_id", "passed", faults.alias("faults"), *keep)
     return lookup_join(rows, lookup, "upload_id", spread_by=uploads.columns, how="inner")
 
 
-def unrevised(history: DataFrame) -> DataFrame:
-    """The daily demand table in the shape that uploads are merged into."""
-    return history.select(
-        "stock_code",
-        "demand_date",
-        F.col("demand").cast("double"),
-        F.lit(None).cast("bigint").alias("upload_id"),
-        F.lit("kept").alias("change_type"),
-    )
-
-
-def revisions(table: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The rows of ``table`` that accepted uploads replace or add. For a product-day, the highest upload wins.
+def restated(history: DataFrame, accepted: DataFrame, touched: DataFrame) -> DataFrame:
+    """One row per ``touched`` product-day, from its highest accepted upload or else from the history.
 
-    The table remembers which upload each value came from, so uploads may be merged again, or in
-    any order, with the same outcome.
+    One that neither has any longer gets a null ``change_type``.
     """
-    stored = table.join(accepted.select(*PRODUCT_DAY).distinct(), list(PRODUCT_DAY), "left_semi")
-    versions = stored.unionByName(accepted.select(*PRODUCT_DAY, "demand", "upload_id"), allowMissingColumns=True)
-    latest_upload = F.max("upload_id")
-    in_history = F.bool_or(F.col("change_type") != "inserted")
+    sources = history.withColumn("in_history", F.lit(True)).unionByName(accepted, allowMissingColumns=True)
+    versions = sources.join(touched, list(PRODUCT_DAY), "left_semi").unionByName(touched, allowMissingColumns=True)
+    is_uploaded, in_history = F.count("upload_id") > 0, F.count("in_history") > 0
+    change = F.when(is_uploaded & in_history, "updated").when(is_uploaded, "inserted").when(in_history, "kept")
     return versions.groupBy(*PRODUCT_DAY).agg(
-        F.coalesce(F.max_by("demand", "upload_id"), F.max("demand")).alias("demand"),
-        latest_upload.alias("upload_id"),
-        F.when(latest_upload.isNull(), "kept").when(in_history, "updated").otherwise("inserted").alias("change_type"),
+        F.coalesce(F.max_by("demand", "upload_id"), F.max("demand")).cast("double").alias("demand"),
+        F.max("upload_id").alias("upload_id"),
+        change.alias("change_type"),
     )

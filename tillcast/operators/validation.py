@@ -97,17 +97,19 @@ def audit_against_reference(
     current: DataFrame,
     required: Sequence[str] | None = None,
     max_null_share: float = 0.0,
+    mistyped: Sequence[str] = (),
 ) -> DataFrame:
     """One row that compares two data sets in their ``required`` columns, by default the reference's.
 
     The status is FAIL if a set is empty or a column is missing or changed its type, WARNING if more
-    than ``max_null_share`` of a set's cells are null, and PASS otherwise.
+    than ``max_null_share`` of a set's cells are null, and PASS otherwise. ``mistyped`` names columns
+    that had the wrong type before they were converted.
     """
     reference_types, current_types = dict(reference.dtypes), dict(current.dtypes)
     required = sorted(reference.columns if required is None else required)
     shared = [name for name in required if name in reference_types and name in current_types]
     missing = [name for name in required if name not in shared]
-    mismatched = [name for name in shared if reference_types[name] != current_types[name]]
+    mismatched = [name for name in shared if name in mistyped or reference_types[name] != current_types[name]]
 
     sides = {"reference": reference, "current": current}
     first, second = (

@@ -16,6 +16,8 @@ from tillcast.settings import CHURN_AFTER_DAYS
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.tables import read_table
 
+SAVED_SEARCH = "17"
+
 SEGMENT_MODEL = "segment_model"
 CHURN_MODEL = "churn_model"
 SEGMENTS = "customer_segments"
@@ -34,8 +36,13 @@ def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.headline(customer_rfm(spark, data_dir))
 
 
-def customer_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, text: str = "17", shown: int = 500
+def customer_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run :func:`find_customers` for the dashboard's saved search."""
+    return find_customers(spark, data_dir, output_dir, text=SAVED_SEARCH)
+
+
+def find_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, text: str = "", shown: int = 500
 ) -> DataFrame:
     """Find the customers whose id contains ``text``: export all of them as CSV and return the first page."""
     matches = customers.matching(customer_rfm(spark, data_dir), text).drop("avg_order_value")
@@ -66,29 +73,29 @@ def customer_segmentation(
 
 def segment_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe each customer segment by its size, its churn and its mean recency, frequency and spend."""
-    return customers.describe_segments(_stored_segments(data_dir, OutputFolder.at(spark, output_dir)))
+    return customers.describe_segments(_current_segments(data_dir, OutputFolder.at(spark, output_dir)))
 
 
 def churn_model_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, features: Sequence[str] = churn.FEATURES
 ) -> DataFrame:
-    """Train the churn classifier on the stored segments, save it, and report on the held-out customers.
+    """Train the churn classifier on the current customers, save it, and report on the held-out customers.
 
     The segments are made first if ``output_dir`` has none. The report comes from the reloaded model,
     so it describes what later jobs will score with. The segment reflects recency, which defines
     churn; leave ``cluster`` out of ``features`` for a model without that leak.
     """
     outputs = OutputFolder.at(spark, output_dir)
-    segments = _stored_segments(data_dir, outputs)
+    segments = _current_segments(data_dir, outputs)
     if not segments.isEmpty():
         _train_churn_model(outputs, segments, features)
     return churn.classification_report(_with_churn_scores(outputs, segments), churn.is_test_customer())
 
 
 def churn_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every known customer with the saved churn model, which is trained only if there is no current one."""
+    """Score every customer now in the ledger with the saved models, which are trained only if there are none."""
     outputs = OutputFolder.at(spark, output_dir)
-    scored = _with_churn_scores(outputs, _stored_segments(data_dir, outputs))
+    scored = _with_churn_scores(outputs, _current_segments(data_dir, outputs))
     return scored.select("customer_id", "churn", "churn_probability", "predicted_churn")
 
 
@@ -104,6 +111,13 @@ def score_churn_requests(spark: SparkSession, data_dir: str, output_dir: str | N
     return scored.select("request_id", "status", "cluster", "churn_probability", "predicted_churn")
 
 
+def _current_segments(data_dir: str, outputs: OutputFolder) -> DataFrame:
+    """The customers of the ledger as it is now, in the segments of the saved model."""
+    if not outputs.is_complete(SEGMENT_MODEL):
+        return customer_segmentation(outputs.spark, data_dir, outputs.path)
+    return segmentation.assign_segments(outputs.read_model(SEGMENT_MODEL), customer_rfm(outputs.spark, data_dir))
+
+
 def _stored_segments(data_dir: str, outputs: OutputFolder) -> DataFrame:
     if not (outputs.is_complete(SEGMENTS) and outputs.is_complete(SEGMENT_MODEL)):
         customer_segmentation(outputs.spark, data_dir, outputs.path)

@@ -9,14 +9,27 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import catalogue, daily_demand, product_sales, splits, uploads, validation
 from tillcast.operators.drift import split_periods
-from tillcast.plans.inputs import read_demand, read_ledger, read_sales
+from tillcast.plans.inputs import has_only_clean_sales, read_demand, read_ledger, read_sales
 from tillcast.session import checkpoint, concurrently
 from tillcast.settings import MIN_ACTIVE_DAYS, MONITORING_PERIODS, TRAINING_CUTOFF, VALIDATION_DAYS, MonitoringPeriods
-from tillcast.sources.incremental import KeyedTable
+from tillcast.sources import schemas
+from tillcast.sources.incremental import AppliedParts, BatchedTable, KeyedTable, content_digest, days_of, on_days
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.tables import read_as_stored, read_table
 
 RESTATED_DEMAND = "stock_code string, demand_date date, demand double, upload_id bigint, change_type string"
+UPLOADED_ROWS = f"{schemas.DEMAND_UPLOADS}, copies bigint, faults array<string>, digest string"
+CATALOGUE = (
+    "stock_code string, description string, first_date date, last_date date, active_days bigint, "
+    "total_demand bigint, transaction_count bigint, eligible boolean"
+)
+
+# The products on the planner's watch list, as they were typed in.
+WATCHED_CODES = (" 0000417a ", "no-such-code")
+
+# The products that the planner's picker offers beside the best sellers, if they exist.
+PINNED_CODES = ("0000417A", "417A", "NO-SUCH-CODE")
+PICKER_SIZE = 50
 
 
 def prepare_daily_demand(
@@ -30,7 +43,7 @@ def prepare_daily_demand(
 ) -> DataFrame:
     """Build the zero-filled daily demand of every product from the raw ledger.
 
-    Writes ``daily_demand``, sorted by product so that looking one up skips most of each file, with
+    Writes ``daily_demand``, in ranges of products so that looking one up skips the other files, with
     ``product_eligibility`` and the ``cleaning_audit``. Nothing is written if the result is unsound,
     and a rerun replaces all three. The calendar spans the sales, unless a first or last day is given.
     """
@@ -61,18 +74,49 @@ def top_eligible_products(
     return catalogue.top_eligible(read_table(spark, data_dir, "demand_history"), count, min_active_days)
 
 
-def product_daily_series(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    stock_codes: Sequence[str] = (" 0000417a ", "no-such-code"),
-    trend_days: int = 14,
+def read_catalogue(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The ``product_eligibility`` that :func:`prepare_daily_demand` stored; no rows if there is none."""
+    return OutputFolder(spark, output_dir).read_csv("product_eligibility", CATALOGUE)
+
+
+def look_up_products(
+    spark: SparkSession, output_dir: str, stock_codes: Sequence[str] = (), top_products: int = 0
+) -> DataFrame:
+    """The stored daily demand and catalogue row of these exact codes and of so many eligible best sellers.
+
+    Only the outputs of :func:`prepare_daily_demand` are read. A code or a table that is not stored gives no rows.
+    """
+    products = read_catalogue(spark, output_dir).drop("transaction_count")
+    best_sellers = products.where("eligible").orderBy(F.desc("total_demand"), "stock_code").limit(top_products)
+    is_wanted = F.col("stock_code").isin([*stock_codes, *(row.stock_code for row in best_sellers.collect())])
+    stored = OutputFolder(spark, output_dir).read_table("daily_demand", schemas.DEMAND_HISTORY)
+    return stored.where(is_wanted).drop("description").join(products.where(is_wanted), "stock_code")
+
+
+def stored_product_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the daily demand and the catalogue, and look the products of the planner's picker up in them.
+
+    :func:`look_up_products` answers any other request from the same folder, without the ledger.
+    """
+    outputs = OutputFolder.at(spark, output_dir)
+    prepare_daily_demand(spark, data_dir, outputs.path)
+    return look_up_products(spark, outputs.path, PINNED_CODES, PICKER_SIZE)
+
+
+def product_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the :func:`product_series` of the planner's watch list."""
+    return product_series(spark, data_dir, stock_codes=WATCHED_CODES)
+
+
+def product_series(
+    spark: SparkSession, data_dir: str, *, stock_codes: Sequence[str] = (), trend_days: int = 14
 ) -> DataFrame:
     """Give the continuous daily demand of requested products, with a trailing mean.
 
     Codes may be typed in any case and with stray spaces. One that never sold gets a series of zeros.
     """
-    series = product_sales.requested_demand(read_sales(spark, data_dir), stock_codes)
+    sales = read_sales(spark, data_dir, copies_matter=False)
+    series = product_sales.requested_demand(sales, stock_codes, has_copies=not has_only_clean_sales(spark, data_dir))
     trend = daily_demand.trailing_mean("demand", trend_days, ["stock_code"], "demand_date")
     return series.withColumn(f"trailing_mean_{trend_days}", trend)
 
@@ -99,31 +143,54 @@ def demand_upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.demand_faults(read_table(spark, data_dir, "demand_uploads"), by=["upload_id"])
 
 
+def _input_parts(history: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """Each upload and each day of the history, with a digest of its rows."""
+    days = history.groupBy("demand_date").agg(content_digest(history))
+    parts = uploaded.groupBy("upload_id").agg(content_digest(uploaded)).unionByName(days, allowMissingColumns=True)
+    return parts.withColumn("part", F.to_json(F.struct("upload_id", "demand_date")))
+
+
 def demand_upload_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the faultless uploads into a stored copy of the demand table; the latest upload wins.
 
-    An upload with any fault goes to ``rejected_uploads`` as a whole. The first run starts
-    ``restated_demand`` from the demand history. Each run adds a batch with just the product-days
-    that were uploaded, so a run that stops leaves the table as it was.
+    A run takes in the uploads and the days of the history that are new or have changed since ``applied_uploads``
+    recorded them, and rewrites just the product-days of ``restated_demand`` that they touch. An upload with any
+    fault goes to ``rejected_uploads`` as a whole, and takes back whatever an earlier version of it had changed.
     """
     outputs = OutputFolder.at(spark, output_dir)
-    table = KeyedTable(outputs, "restated_demand", RESTATED_DEMAND, daily_demand.PRODUCT_DAY)
-
-    def start_table() -> None:
-        if not table.batches():
-            table.upsert(0, uploads.unrevised(read_demand(spark, data_dir)))
-
-    def judge() -> DataFrame:
-        verdicts = outputs.write_table("upload_verdicts", demand_upload_validation(spark, data_dir))
-        return checkpoint(uploads.with_verdicts(read_table(spark, data_dir, "demand_uploads"), verdicts))
-
-    _, judged = concurrently(spark, start_table, judge)
-    concurrently(
-        spark,
-        lambda: outputs.write_table("rejected_uploads", judged.where(~F.col("passed")).drop("passed")),
-        lambda: table.upsert(len(table.batches()), uploads.revisions(table.read(), judged.where("passed"))),
-    )
-    return table.read()
+    applied = AppliedParts.at(outputs, "applied_uploads")
+    table = KeyedTable(outputs, "restated_demand", RESTATED_DEMAND, "demand_date", daily_demand.PRODUCT_DAY)
+    accepted = BatchedTable(outputs, "accepted_uploads", UPLOADED_ROWS, "demand_date")
+    rejected = BatchedTable(outputs, "rejected_uploads", UPLOADED_ROWS, None)
+    history, uploaded = read_demand(spark, data_dir), read_table(spark, data_dir, "demand_uploads")
+
+    def take_in(batch_no: int, pending: DataFrame) -> None:
+        rows = uploaded.join(pending, "upload_id", "left_semi")
+        verdicts = validation.demand_faults(rows, by=["upload_id"]).join(pending.drop("demand_date"), "upload_id")
+        judged = checkpoint(uploads.with_verdicts(rows, verdicts, "digest"))
+        arrived, _ = concurrently(
+            spark,
+            lambda: accepted.write(batch_no, judged.where("passed")),
+            lambda: rejected.write(batch_no, judged.where(~F.col("passed"))),
+        )
+
+        outdated = checkpoint(applied.read().join(pending, "part", "left_semi"))
+        new_days = days_of(pending.where(F.col("upload_id").isNull()), "demand_date")
+        changes = [arrived, history.where(on_days(new_days, "demand_date"))]
+        if not outdated.isEmpty():
+            changes += [table.read(batch_no, new_days), accepted.read(batch_no).join(outdated, "digest", "left_semi")]
+        touched = checkpoint(reduce(DataFrame.union, (each.select(*table.keys) for each in changes)).distinct())
+
+        days = days_of(touched, "demand_date")
+        versions = applied.read().join(pending, "part", "left_anti").select("digest").union(pending.select("digest"))
+        in_force = accepted.read(batch_no + 1, days).join(versions, "digest", "left_semi")
+        table.write(batch_no, uploads.restated(history.where(on_days(days, "demand_date")), in_force, touched))
+        applied.write(batch_no, pending)
+
+    pending = applied.pending(_input_parts(history, uploaded))
+    if not pending.isEmpty():
+        take_in(applied.next_batch(), pending)
+    return table.read(applied.next_batch()).where(F.col("change_type").isNotNull())
 
 
 def schema_quality_audit(

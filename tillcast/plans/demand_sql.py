@@ -16,6 +16,14 @@ PRODUCT_ELIGIBILITY = f"""
     FROM sales LEFT JOIN usual USING (stock_code)
     WHERE stock_code IS NOT NULL GROUP BY stock_code, usual_description"""
 
+STORED_PRODUCT_LOOKUP = f"""
+    WITH catalogue AS ({PRODUCT_ELIGIBILITY}),
+    picker AS (SELECT stock_code FROM catalogue WHERE eligible ORDER BY total_demand DESC, stock_code LIMIT 50)
+    SELECT stock_code, demand_date, demand, catalogue.description, first_date, last_date, active_days, total_demand,
+           eligible
+    FROM ({PREPARE_DAILY_DEMAND}) JOIN catalogue USING (stock_code)
+    WHERE stock_code IN ('0000417A', '417A', 'NO-SUCH-CODE') OR stock_code IN (FROM picker)"""
+
 TOP_ELIGIBLE_PRODUCTS = """
     SELECT (row_number() OVER (ORDER BY sum(demand) DESC, stock_code))::INT AS place, stock_code,
            left(arg_max(description, demand_date), 30) AS short_description,

@@ -14,6 +14,10 @@ from tillcast.settings import HORIZON_DAYS, MONITORING_PERIODS, TRAINING_CUTOFF,
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.tables import read_table
 
+# What readers rely on in a stored promotion_decision, and the columns of promotion_metrics.
+DECISION_SCHEMA = "products bigint, improvement_pct double, decision string, active_model string"
+STANDING_SCHEMA = "model_name string, holdout_mae double, holdout_rmse double, status string"
+
 
 def _scorable_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.scorable(read_table(spark, data_dir, "holdout_predictions"), "model_name")

@@ -85,8 +85,8 @@ def best_selling_products(spark: SparkSession, data_dir: str, *, count: int = pr
 def sales_exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every profile of the raw ledger as a table named after its job, and return the headline figures.
 
-    Profiles that follow from the same counts share one scan, and the scans run side by side. Each
-    reads only its own columns, which costs less than caching the ledger would.
+    Three scans run side by side: one for whole lines, one for each column's values, and a narrow one for days,
+    products and quantities. That costs less than caching the ledger would.
     """
     outputs = OutputFolder.at(spark, output_dir)
 
@@ -95,22 +95,33 @@ def sales_exploration_report(spark: SparkSession, data_dir: str, output_dir: str
         concurrently(spark, *(partial(outputs.write_table, name, build(counted)) for name, build in profiles.items()))
         return counted
 
-    flags, volume, products, *_ = concurrently(
+    def write_line_profiles() -> DataFrame:
+        flags, best_sellers = profiling.flags_and_best_sellers(read_table(spark, data_dir, "invoice_lines"))
+        outputs.write_table("best_selling_products", best_sellers)
+        return outputs.write_table("quality_flag_counts", flags)
+
+    def write_sales_profiles() -> list[DataFrame]:
+        days, activity, quantities = profiling.counts_in_one_pass(read_valid_lines(spark, data_dir))
+        return concurrently(
+            spark,
+            lambda: write_from(
+                days,
+                daily_sales_trend=profiling.daily_volume,
+                weekday_demand=profiling.weekday_volume,
+                monthly_demand=profiling.monthly_volume,
+            ),
+            lambda: write_from(activity, product_activity_profile=profiling.product_activity),
+            lambda: write_from(
+                quantities,
+                quantity_distribution=profiling.quantity_distribution,
+                quantity_histogram=profiling.quantity_histogram,
+            ),
+        )
+
+    flags, (volume, products, _), _ = concurrently(
         spark,
-        lambda: outputs.write_table("quality_flag_counts", quality_flag_counts(spark, data_dir)),
-        lambda: write_from(
-            profiling.volume_by_day(_volume(spark, data_dir)),
-            daily_sales_trend=profiling.daily_volume,
-            weekday_demand=profiling.weekday_volume,
-            monthly_demand=profiling.monthly_volume,
-        ),
-        lambda: write_from(_active_day_counts(spark, data_dir), product_activity_profile=profiling.product_activity),
-        lambda: write_from(
-            _quantity_counts(spark, data_dir),
-            quantity_distribution=profiling.quantity_distribution,
-            quantity_histogram=profiling.quantity_histogram,
-        ),
+        write_line_profiles,
+        write_sales_profiles,
         lambda: outputs.write_table("column_profile", column_profile(spark, data_dir)),
-        lambda: outputs.write_table("best_selling_products", best_selling_products(spark, data_dir)),
     )
     return outputs.write_table("headline", profiling.headline(flags, volume, products))

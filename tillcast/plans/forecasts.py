@@ -11,17 +11,16 @@ from tillcast.functions.columns import one_row_per
 from tillcast.models.additive import EFFECTS, AdditiveForecaster
 from tillcast.models.autoregressive import PooledAutoregression
 from tillcast.models.boosted import BoostedForecaster
-from tillcast.models.hybrid import OK, HybridForecaster, fit_statuses
+from tillcast.models.hybrid import OK, HybridForecaster, fit_statuses, with_settings
 from tillcast.models.per_product import ProductForecaster
-from tillcast.models.pooled_trees import PooledTrees
 from tillcast.models.sequence import SequenceForecaster
 from tillcast.operators import series
 from tillcast.operators.baselines import BASELINE_WINDOW, moving_average
-from tillcast.operators.blending import EQUAL_WEIGHT, blend, weighted_mean
+from tillcast.operators.blending import blend, weighted_mean
 from tillcast.operators.features import scaled_series
 from tillcast.operators.predictions import BOUNDS
 from tillcast.operators.splits import split_at
-from tillcast.plans.inputs import read_additive_forecaster, read_demand
+from tillcast.plans.inputs import read_additive_forecaster, read_demand, read_tuned_settings
 from tillcast.session import cached, checkpoint, concurrently
 from tillcast.settings import (
     ALL_MODELS_ALIKE,
@@ -52,9 +51,10 @@ def _forecast_each_product(
 ) -> DataFrame:
     """Series with a forecast under the forecaster's name. Those without go to its ``skipped_products``."""
     packed = series.look_ahead(series.pack(demand, cutoff), horizon)
-    forecast = forecaster.forecast(forecaster.settings(**settings))
-    forecasts = checkpoint(series.drop_history(packed.withColumn(forecaster.name, forecast)))
-    statuses = fit_statuses(forecasts, {forecaster.name: forecaster.min_rows(settings)})
+    outcome = forecaster.attempt_forecast(forecaster.settings(**settings))
+    attempted = packed.withColumns({forecaster.name: outcome["value"], "reason": outcome["failure"]})
+    forecasts = checkpoint(series.drop_history(attempted))
+    statuses = fit_statuses(forecasts, {forecaster.name: forecaster.min_rows(settings)}, "reason")
     outputs.write_table(f"{forecaster.name}_skipped_products", statuses.where(F.col("status") != OK))
     return forecasts
 
@@ -125,27 +125,20 @@ def autoregressive_forecast(
 def boosted_recursive_forecast(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
     *,
     cutoff: date = TRAINING_CUTOFF,
     horizon: int = HORIZON_DAYS,
     trees: int = BoostedForecaster.default_settings["trees"],
     learning_rate: float = BoostedForecaster.default_settings["learning_rate"],
-    pooled: bool = False,
 ) -> DataFrame:
     """Forecast every product with boosted trees, feeding each day's prediction into the next day's features.
 
-    Products with too short a history get their moving average, as ``method`` says. Each product has
-    its own trees, unless ``pooled`` asks for one MLlib model, which is saved as ``boosted_model``.
+    Products with too short a history get their moving average, as ``method`` says.
     """
     packed = series.pack_history(read_demand(spark, data_dir), cutoff, horizon)
-    if pooled:
-        with cached(packed):
-            model = PooledTrees.fit(packed, OutputFolder.at(spark, output_dir), maxIter=trees, stepSize=learning_rate)
-        forecasts = model.with_forecast(packed)
-    else:
-        own = BoostedForecaster()
-        forecasts = packed.withColumn("boosted", own.forecast(own.settings(trees=trees, learning_rate=learning_rate)))
+    boosted = BoostedForecaster()
+    settings = boosted.settings(trees=trees, learning_rate=learning_rate)
+    forecasts = packed.withColumn("boosted", boosted.forecast(settings))
     days = series.unpack(forecasts, {"predicted_demand": "boosted.predicted"}, keep=["boosted.method"])
     return days.select("stock_code", "forecast_date", "method", "predicted_demand")
 
@@ -157,16 +150,19 @@ def hybrid_forecast(
     *,
     cutoff: date = TRAINING_CUTOFF,
     horizon: int = HORIZON_DAYS,
+    tuned_dir: str | None = None,
 ) -> DataFrame:
     """Train and save the production model, an equal blend of two forecasters, and forecast from it.
 
     Writes ``hybrid_models`` with each product's settings, cutoff and coefficients, the holiday
     calendar they were fitted with, and the ``hybrid_forecast`` that the saved models give.
+    With ``tuned_dir``, the folder of a tuning run, products take the settings and weight chosen there.
     """
     outputs = OutputFolder.at(spark, output_dir)
     calendar = read_table(spark, data_dir, "shop_holidays")
     hybrid = HybridForecaster(AdditiveForecaster.with_calendar(calendar))
-    models = hybrid.fit(series.pack_history(read_demand(spark, data_dir), cutoff, horizon), cutoff)
+    packed = series.pack_history(read_demand(spark, data_dir), cutoff, horizon)
+    models = hybrid.fit(packed, cutoff, read_tuned_settings(spark, tuned_dir))
     concurrently(
         spark,
         lambda: outputs.write_table(HYBRID_MODELS, models),
@@ -182,25 +178,28 @@ def forecast_from_saved_models(outputs: OutputFolder) -> DataFrame:
     return HybridForecaster(AdditiveForecaster.with_calendar(calendar)).predict(models).select(*HYBRID_COLUMNS)
 
 
-def _side_by_side(packed: DataFrame, data_dir: str, models: Collection[str]) -> DataFrame:
+def _side_by_side(packed: DataFrame, data_dir: str, models: Collection[str], tuned_dir: str | None) -> DataFrame:
     """One row per target, with a ``<model>_prediction`` of each named model and the additive interval.
 
     Values are null where a model is not named or could not be fitted.
     """
+    packed = with_settings(packed, read_tuned_settings(packed.sparkSession, tuned_dir))
     forecasts = {
-        "sequence": SequenceForecaster().forecast(),
+        "sequence": SequenceForecaster().forecast(F.struct(*SequenceForecaster.default_settings)),
         "boosted": BoostedForecaster().forecast(),
         "baseline": F.struct(moving_average(BASELINE_WINDOW).alias("predicted")),
     }
     bounds = dict.fromkeys(BOUNDS, F.array().cast("array<double>"))
     if "additive" in models:
-        forecasts["additive"] = read_additive_forecaster(packed.sparkSession, data_dir).forecast()
+        additive = read_additive_forecaster(packed.sparkSession, data_dir)
+        forecasts["additive"] = additive.forecast(F.struct(*additive.default_settings))
         bounds = dict(zip(BOUNDS, ("additive.lower", "additive.upper")))
     values = {**{f"{model}_prediction": f"{model}.predicted" for model in models}, **bounds}
     # An empty array, unlike a null one, leaves the other models' days in place.
     return series.unpack(
         packed.withColumns({model: forecasts[model] for model in models}),
         {name: F.coalesce(array, F.array()) for name, array in values.items()},
+        keep=["additive_weight"],
     )
 
 
@@ -211,30 +210,39 @@ def mixed_ensemble_forecast(
     cutoff: date = TRAINING_CUTOFF,
     horizon: int = HORIZON_DAYS,
     weights: ModelWeights = ALL_MODELS_ALIKE,
+    tuned_dir: str | None = None,
 ) -> DataFrame:
     """Train up to four forecasters for every product, and combine them by the given weights.
 
     A model without weight is not trained. Where a history is too short for a model, the others share
-    its weight. The interval is the additive model's, and null without that model.
+    its weight. The interval is the additive model's, and null without that model. With ``tuned_dir``, the
+    folder of a tuning run, the additive and sequence models take the settings chosen there.
     """
     shares = weights.by_model()
-    days = _side_by_side(series.pack_history(read_demand(spark, data_dir), cutoff, horizon), data_dir, shares)
+    packed = series.pack_history(read_demand(spark, data_dir), cutoff, horizon)
+    days = _side_by_side(packed, data_dir, shares, tuned_dir)
     combined = days.withColumn("predicted_demand", weighted_mean(shares))
-    return combined.drop("actual_demand").dropna(subset=["predicted_demand"])
+    return combined.drop("actual_demand", "additive_weight").dropna(subset=["predicted_demand"])
 
 
 def all_model_forecasts(
-    spark: SparkSession, data_dir: str, *, cutoff: date = TRAINING_CUTOFF, horizon: int = HORIZON_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = TRAINING_CUTOFF,
+    horizon: int = HORIZON_DAYS,
+    tuned_dir: str | None = None,
 ) -> DataFrame:
     """Forecast every product with every model, as the table that planning, stock and evaluation jobs read.
 
     The result has the columns of ``holdout_predictions``. Its ``production`` model is the hybrid, and
-    actual demand is filled in for the days on which it is known.
+    actual demand is filled in for the days on which it is known. ``tuned_dir`` is as in :func:`hybrid_forecast`.
     """
     models = list(ALL_MODELS_ALIKE.by_model())
     packed = series.look_ahead(series.pack(read_demand(spark, data_dir), cutoff), horizon)
-    predictions = {**{model: F.col(f"{model}_prediction") for model in models}, PRODUCTION_MODEL: blend(EQUAL_WEIGHT)}
-    days = _side_by_side(packed, data_dir, models)
+    predictions = {model: F.col(f"{model}_prediction") for model in models}
+    predictions[PRODUCTION_MODEL] = blend(F.col("additive_weight"))
+    days = _side_by_side(packed, data_dir, models, tuned_dir)
     return (
         days.select("*", one_row_per("model_name", "predicted_demand", predictions))
         .dropna(subset=["predicted_demand"])

@@ -3,10 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.models.additive import EFFECTS, AdditiveForecaster
-from tillcast.operators import cleaning, profiling
-from tillcast.sources.tables import has_table, read_table
+from tillcast.models.hybrid import SETTINGS_SCHEMA
+from tillcast.operators import cleaning, kpis, profiling
+from tillcast.settings import SalesSelection
+from tillcast.sources.outputs import OutputFolder
+from tillcast.sources.tables import has_table, read_as_stored, read_table
+
+BEST_PARAMETERS = "best_parameters"
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -14,17 +20,34 @@ def read_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "service_codes")
 
 
+def has_only_clean_sales(spark: SparkSession, data_dir: str) -> bool:
+    return not has_table(spark, data_dir, "invoice_lines") and has_table(spark, data_dir, "clean_sales")
+
+
 def read_sales(spark: SparkSession, data_dir: str, copies_matter: bool = True) -> DataFrame:
     """Each real sale once: from the ledger, or as stored in a folder that has ``clean_sales`` in its place.
 
     Figures that copies cannot change may keep them, which saves the shuffle.
     """
-    if not has_table(spark, data_dir, "invoice_lines") and has_table(spark, data_dir, "clean_sales"):
+    if has_only_clean_sales(spark, data_dir):
         return read_table(spark, data_dir, "clean_sales")
     clean = cleaning.clean_lines if copies_matter else cleaning.sale_lines
     return clean(*read_ledger(spark, data_dir))
 
 
+def read_selected_sales(spark: SparkSession, data_dir: str, selection: SalesSelection) -> DataFrame:
+    """The sales in ``selection``. Of clean sales that are stored by month, only the selected months are read."""
+    sales = read_sales(spark, data_dir)
+    stored = read_as_stored(spark, data_dir, "clean_sales") if has_only_clean_sales(spark, data_dir) else sales
+    if {"sale_month", "sale_date"} <= set(stored.columns):
+        if first := selection.first_day:
+            stored = stored.where((F.col("sale_month") >= first.replace(day=1)) & (F.col("sale_date") >= first))
+        if last := selection.last_day:
+            stored = stored.where((F.col("sale_month") <= last) & (F.col("sale_date") <= last))
+        sales = stored.select(*sales.columns)
+    return kpis.select_sales(sales, selection)
+
+
 def read_valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.valid_lines(read_table(spark, data_dir, "invoice_lines"))
 
@@ -39,3 +62,13 @@ def read_additive_forecaster(
 ) -> AdditiveForecaster:
     """An additive forecaster that knows the shop's holidays."""
     return AdditiveForecaster.with_calendar(read_table(spark, data_dir, "shop_holidays"), effects)
+
+
+def read_tuned_settings(spark: SparkSession, tuned_dir: str | None) -> DataFrame | None:
+    """Each product's settings as a tuning run stored them in ``tuned_dir``; None without such a folder."""
+    if tuned_dir is None:
+        return None
+    folder = OutputFolder(spark, tuned_dir)
+    if not folder.is_complete(BEST_PARAMETERS):
+        raise FileNotFoundError(f"No tuned settings in {folder.location(BEST_PARAMETERS)}")
+    return folder.read_json(BEST_PARAMETERS, SETTINGS_SCHEMA)

@@ -6,18 +6,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.numeric import snap_to_zero
+from tillcast.functions.numeric import array_sum, snap_to_zero
 from tillcast.functions.stock import risk_rank
-from tillcast.operators import inventory
+from tillcast.models.hybrid import OK, HybridForecaster, fit_statuses
+from tillcast.operators import inventory, product_sales, series, validation
 from tillcast.operators.inventory import LEVELS
 from tillcast.operators.predictions import of_models
-from tillcast.session import checkpoint, concurrently
-from tillcast.settings import PRODUCTION_MODEL, STOCK_POLICY, TRAINING_CUTOFF, StockPolicy
+from tillcast.plans.inputs import read_additive_forecaster, read_ledger
+from tillcast.session import cached, checkpoint, concurrently
+from tillcast.settings import HORIZON_DAYS, PRODUCTION_MODEL, STOCK_POLICY, TRAINING_CUTOFF, StockPolicy
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.tables import read_table
 
 PLAN_COLUMNS = ("stock_code", "description", "horizon_days", "total_forecast", "daily_mean", "daily_std", *LEVELS)
 RISK_COLUMNS = ("stock_code", "description", "risk_level", "surge_factor", "variation", "safety_stock", "reorder_point")
+RECOMMENDATIONS_SCHEMA = (
+    "stock_code string, description string, horizon_days bigint, total_forecast double, daily_mean double, "
+    "daily_std double, safety_stock bigint, reorder_point bigint, order_up_to bigint, lead_days int, "
+    "service_level double"
+)
+RISK_SCHEMA = (
+    "stock_code string, description string, risk_level string, surge_factor double, variation double, "
+    "safety_stock bigint, reorder_point bigint"
+)
 
 
 def read_forecast_profile(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
@@ -62,6 +73,86 @@ def inventory_plan(
     return plan.select(*PLAN_COLUMNS)
 
 
+def read_inventory_report(spark: SparkSession, output_dir: str) -> DataFrame:
+    """A stored plan's recommendations with their stockout risk; no rows if either table is missing."""
+    outputs = OutputFolder(spark, output_dir)
+    levels = outputs.read_csv("inventory_recommendations", RECOMMENDATIONS_SCHEMA)
+    risks = outputs.read_csv("stockout_risk", RISK_SCHEMA).drop("description", *LEVELS)
+    per_level = F.broadcast(risks.groupBy("risk_level").agg(F.count("*").alias("risk_products")))
+    return levels.join(risks.join(per_level, "risk_level"), "stock_code").select(
+        "stock_code",
+        "description",
+        "horizon_days",
+        snap_to_zero("total_forecast").alias("total_forecast"),
+        *LEVELS,
+        "surge_factor",
+        "variation",
+        "risk_level",
+        "risk_products",
+    )
+
+
+def stored_inventory_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Plan stock, and load the stored recommendations and stockout risks back as one report for the planner."""
+    outputs = OutputFolder.at(spark, output_dir)
+    inventory_plan(spark, data_dir, outputs.path)
+    return read_inventory_report(spark, outputs.path)
+
+
+def _holdout_errors(forecast: DataFrame) -> DataFrame:
+    """Per product, the root mean squared error of the forecast and of its ``last_value``; null without actuals."""
+    errors = (
+        F.sqrt(F.avg(F.pow(F.col("actual_demand") - F.col(predicted), 2))).alias(name)
+        for name, predicted in (("holdout_rmse", "predicted_demand"), ("naive_rmse", "last_value"))
+    )
+    return forecast.groupBy("stock_code", "history_mean").agg(*errors)
+
+
+def invoices_to_inventory_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff: date = TRAINING_CUTOFF,
+    horizon: int = HORIZON_DAYS,
+    policy: StockPolicy = STOCK_POLICY,
+) -> DataFrame:
+    """Go from raw invoice lines, through the production forecast, to stock levels and risk per eligible product.
+
+    Writes the ``daily_forecasts`` with their components, bounds and actuals, the ``unplanned_products`` with the
+    reason, and the recommendations and the stockout risk table as CSV. A rerun starts from the ledger again.
+    """
+    outputs = OutputFolder.at(spark, output_dir)
+    sales, _ = product_sales.clean_and_add_up(*read_ledger(spark, data_dir))
+    products, demand = checkpoint(product_sales.eligibility(sales)), product_sales.dense_demand(sales)
+    validation.require_sound_demand(demand)
+
+    hybrid = HybridForecaster(read_additive_forecaster(spark, data_dir))
+    eligible = demand.join(products.where("eligible"), "stock_code", "left_semi")
+    with cached(series.look_ahead(series.pack(eligible, cutoff), horizon)) as packed:
+        history = packed.select(
+            "stock_code",
+            F.try_divide(array_sum(F.col("history.demand")), F.size("history")).alias("history_mean"),
+            F.try_element_at("history.demand", F.lit(-1)).alias("last_value"),
+        )
+        fitted = hybrid.fit(packed, cutoff)
+        models, past = concurrently(spark, lambda: checkpoint(fitted), lambda: checkpoint(history))
+
+    ineligible = products.where(~F.col("eligible")).select("stock_code", F.lit("not_eligible").alias("status"))
+    unfitted = fit_statuses(models, hybrid.min_rows()).where(F.col("status") != OK)
+    forecast, _ = concurrently(
+        spark,
+        lambda: outputs.write_table("daily_forecasts", hybrid.predict(models)),
+        lambda: outputs.write_table("unplanned_products", unfitted.unionByName(ineligible, allowMissingColumns=True)),
+    )
+    errors = _holdout_errors(forecast.join(past, "stock_code"))
+    profile = inventory.forecast_profile(forecast).join(errors, "stock_code").join(products, "stock_code")
+    plan = checkpoint(inventory.with_stockout_risk(inventory.with_stock_levels(profile, policy)))
+    publish_plan(outputs, plan, policy)
+    figures = ("history_mean", "total_forecast", "daily_mean", "daily_std", *LEVELS)
+    return plan.select("stock_code", "description", *figures, "risk_level", "holdout_rmse", "naive_rmse")
+
+
 def stockout_risk(
     spark: SparkSession, data_dir: str, *, model: str = PRODUCTION_MODEL, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:

@@ -34,6 +34,11 @@ INVENTORY_PLAN = f"""
 STOCKOUT_RISK = f"""
     WITH {_RISKS} SELECT stock_code, daily_mean, history_mean, surge_factor, variation, risk_level FROM risks"""
 
+STORED_INVENTORY_REPORT = f"""
+    SELECT stock_code, description, horizon_days, total_forecast, safety_stock, reorder_point, order_up_to,
+           surge_factor, variation, risk_level, count(*) OVER (PARTITION BY risk_level) AS risk_products
+    FROM ({INVENTORY_PLAN}) AS levels JOIN ({STOCKOUT_RISK}) AS risks USING (stock_code)"""
+
 STOCKOUT_RISK_SUMMARY = f"""
     WITH {_RISKS}
     SELECT risk_level, count(*) AS products, sum(safety_stock)::BIGINT AS total_safety_stock,

@@ -1,18 +1,19 @@
 """Getting invoice lines into the ledger: ingesting exports, cleaning, and taking in late deliveries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import day_of
+from tillcast.functions.dates import day_of, month_start
 from tillcast.functions.numeric import total
 from tillcast.operators import cleaning
 from tillcast.operators.cleaning import LINE_COLUMNS
 from tillcast.operators.daily_demand import PRODUCT_DAY, daily_totals, with_product_and_date
+from tillcast.operators.grouping import aggregate_by_each
 from tillcast.plans.inputs import read_ledger
 from tillcast.session import checkpoint, concurrently
 from tillcast.sources import schemas
 from tillcast.sources.exports import read_export_files, split_export_lines
-from tillcast.sources.incremental import BatchedTable, KeyedTable, on_days_of
+from tillcast.sources.incremental import AppliedParts, BatchedTable, KeyedTable, content_digest, days_of
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.tables import read_table
 
@@ -48,25 +49,24 @@ def ingest_invoice_exports(
 def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the raw ledger into the sales table: each real sale once, with a description and its revenue.
 
-    Writes ``clean_sales`` and the ``cleaning_audit`` that accounts for every removed line. The bulk of
-    the ledger needs no repair and goes straight into the table. Only the lines that are removed or
-    lack a description are held back, to be counted and filled from what was stored.
+    Writes ``clean_sales`` and the ``cleaning_audit`` that accounts for every removed line; the ledger is screened
+    once for both. The stored table also has each line's ``sale_date`` and is partitioned by ``sale_month``, so
+    that a report on some days reads only those.
     """
     outputs = OutputFolder.at(spark, output_dir)
     lines, service_codes = read_ledger(spark, data_dir)
-    regular = cleaning.clean_lines(lines, service_codes).where(cleaning.is_described())
-    irregular = cleaning.screen_lines(lines, service_codes).where(~(cleaning.is_kept() & cleaning.is_described()))
-    stored, held_back = concurrently(
-        spark, lambda: outputs.start_table("clean_sales", cleaning.with_revenue(regular)), lambda: checkpoint(irregular)
-    )
-    filled = cleaning.fill_descriptions(held_back.where(cleaning.is_kept()), stored)
-    outcomes = cleaning.count_outcomes(held_back.unionByName(stored, allowMissingColumns=True))
+    screened = checkpoint(cleaning.screen_lines(lines, service_codes))
+    key_sets = [("removed_by", "stock_code", "description"), cleaning.OUTCOME_COLUMNS]
+    variants, outcomes = aggregate_by_each(cleaning.with_outcomes(screened), key_sets, F.count("*").alias("lines"))
+    filled = cleaning.fill_descriptions(screened.where(cleaning.is_kept()), variants.where(cleaning.is_kept()))
+    dates = {"sale_date": day_of("invoice_date"), "sale_month": month_start("invoice_date")}
+    dated = cleaning.with_revenue(filled).withColumns(dates).sortWithinPartitions("sale_month", "sale_date")
     sales, _ = concurrently(
         spark,
-        lambda: outputs.finish_table("clean_sales", cleaning.with_revenue(filled)),
+        lambda: outputs.write_table("clean_sales", dated, partition_by=["sale_month"]),
         lambda: outputs.write_json("cleaning_audit", cleaning.audit(lines, outcomes)),
     )
-    return sales
+    return sales.drop(*dates)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,44 +85,26 @@ def _delivered_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-class DeliveredSales:
-    """The stored daily totals of a ledger and of the deliveries that were applied to it.
-
-    Deliveries are recorded last. An attempt that stops earlier is redone under the same batch
-    number and overwritten.
-    """
-
-    def __init__(self, folder: OutputFolder, ledger: DataFrame, service_codes: DataFrame):
-        self.applied = BatchedTable(folder, "applied_deliveries", "delivery_no int, delivered_lines bigint")
-        self.totals = KeyedTable(folder, "daily_totals", DAILY_TOTALS, PRODUCT_DAY)
-        self._late_lines = BatchedTable(folder, "late_lines", schemas.INVOICE_DELIVERIES)
-        self._ledger = ledger.withColumn("delivery_no", F.lit(FIRST_LOAD))
-        self._service_codes = service_codes
+def _written_at() -> Column:
+    return F.unix_millis("_metadata.file_modification_time")
 
-    def load_ledger(self) -> None:
-        self.totals.upsert(0, _delivered_totals(self._sales(self._ledger)))
-        self._record(0, self._ledger)
 
-    def apply(self, deliveries: DataFrame) -> None:
-        """Add up again the product-days that ``deliveries`` touch, from all their lines so far.
+def _input_parts(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each delivery with a digest of its lines, and each ledger file with one that needs none of its columns read."""
+    listed = ledger.select("_metadata.file_path", "_metadata.file_size", _written_at()).distinct()
+    ledger_files = listed.toDF("part", "size", "written_at").withColumn("digest", F.concat_ws(":", "size", "written_at"))
+    delivered = deliveries.groupBy("delivery_no").agg(content_digest(deliveries))
+    named = delivered.withColumn("part", F.concat(F.lit("delivery "), "delivery_no"))
+    return named.unionByName(ledger_files.withColumn("delivery_no", F.lit(FIRST_LOAD)), allowMissingColumns=True)
 
-        Replacing totals, rather than adding to them, is what makes a re-sent line harmless without
-        keeping a second copy of the ledger to compare it with.
-        """
-        batch_no = len(self.applied.batches())
-        arrived = self._late_lines.write(batch_no, self._sales(deliveries))
-        lines = self._sales(self._ledger).unionByName(self._late_lines.read())
-        totals = _delivered_totals(lines.where(on_days_of(arrived, "invoice_date")))
-        # Spark moves this join ahead of the shuffle whenever the deliveries are small enough to broadcast.
-        touched = arrived.select("stock_code", day_of("invoice_date").alias("demand_date")).distinct()
-        self.totals.upsert(batch_no, totals.join(touched, list(PRODUCT_DAY), "left_semi"))
-        self._record(batch_no, deliveries)
 
-    def _sales(self, lines: DataFrame) -> DataFrame:
-        return with_product_and_date(cleaning.sale_lines(lines, self._service_codes))
-
-    def _record(self, batch_no: int, lines: DataFrame) -> None:
-        self.applied.write(batch_no, lines.groupBy("delivery_no").agg(F.count("*").alias("delivered_lines")))
+def _lines_of(parts: DataFrame, ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The lines of these parts. Spark skips all ledger files that are older than the oldest of them."""
+    own_files = parts.where(F.col("delivery_no") == FIRST_LOAD)
+    recent = ledger.where(_written_at() >= F.lit(own_files.agg(F.min("written_at")).first()[0]))
+    # One row per file at most, and Spark holds the list of the table's files already.
+    loaded = recent.withColumn("part", F.col("_metadata.file_path")).join(F.broadcast(own_files), "part")
+    return deliveries.join(parts, "delivery_no", "left_semi").unionByName(loaded.select(*deliveries.columns))
 
 
 def late_delivery_upsert(
@@ -130,15 +112,28 @@ def late_delivery_upsert(
 ) -> DataFrame:
     """Keep stored daily totals current as late deliveries arrive, counting re-sent lines once.
 
-    The first run stores the ledger's totals as delivery 0. Every run then upserts the deliveries that
-    are not yet applied, up to ``through_delivery`` if given, and rewrites only the product-days they touch.
+    The ledger is delivery 0. A run takes in the deliveries, up to ``through_delivery`` if given, and the ledger
+    files that are new or have changed since ``applied_deliveries`` recorded them. It stores their sales by month,
+    and adds up again just the product-days that they touch. Lines that were once taken in are never withdrawn.
     """
-    stored = DeliveredSales(OutputFolder.at(spark, output_dir), *read_ledger(spark, data_dir))
-    if not stored.applied.batches():
-        stored.load_ledger()
-    pending = read_table(spark, data_dir, "invoice_deliveries").join(stored.applied.read(), "delivery_no", "left_anti")
+    outputs = OutputFolder.at(spark, output_dir)
+    applied = AppliedParts.at(outputs, "applied_deliveries")
+    sales = BatchedTable(outputs, "delivered_sales", schemas.INVOICE_DELIVERIES, "invoice_date")
+    totals = KeyedTable(outputs, "daily_totals", DAILY_TOTALS, "demand_date", PRODUCT_DAY)
+    ledger, service_codes = read_ledger(spark, data_dir)
+    deliveries = read_table(spark, data_dir, "invoice_deliveries")
     if through_delivery is not None:
-        pending = pending.where(F.col("delivery_no") <= through_delivery)
+        deliveries = deliveries.where(F.col("delivery_no") <= through_delivery)
+
+    pending = applied.pending(_input_parts(ledger, deliveries))
     if not pending.isEmpty():
-        stored.apply(pending)
-    return stored.totals.read()
+        batch_no, lines = applied.next_batch(), _lines_of(pending, ledger, deliveries)
+        arrived = sales.write(batch_no, with_product_and_date(cleaning.sale_lines(lines, service_codes)))
+        changed = _delivered_totals(arrived)
+        if batch_no > 0:
+            so_far = sales.read(batch_no + 1, days_of(arrived, "invoice_date"))
+            # Spark moves this join ahead of the shuffle whenever the deliveries are small enough to broadcast.
+            changed = _delivered_totals(so_far).join(changed, list(PRODUCT_DAY), "left_semi")
+        totals.write(batch_no, changed)
+        applied.write(batch_no, pending)
+    return totals.read(applied.next_batch())

@@ -5,7 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import as_record, as_records, literal_struct
+from tillcast.functions.columns import ColumnOrName, as_record, as_records, literal_struct
 from tillcast.operators import drift, performance, validation
 from tillcast.operators.catalogue import in_scope
 from tillcast.operators.daily_demand import by_product
@@ -23,7 +23,7 @@ from tillcast.settings import (
     ProductScope,
 )
 from tillcast.sources.outputs import OutputFolder, new_run_id
-from tillcast.sources.tables import has_table, literal_table, read_table
+from tillcast.sources.tables import has_table, literal_table, mistyped_columns, read_table
 
 
 def monitoring_dataset(
@@ -105,12 +105,14 @@ def prediction_drift(
 
 
 def _watch_inputs(
-    outputs: OutputFolder, demand: DataFrame, periods: MonitoringPeriods, scope: ProductScope, threshold: float
+    outputs: OutputFolder, data_dir: str, periods: MonitoringPeriods, scope: ProductScope, threshold: float
 ) -> list[DataFrame]:
     """The stored audit of all rows of the two periods, and the stored comparison of the features in scope."""
+    demand = read_demand(outputs.spark, data_dir)
 
     def audit() -> DataFrame:
-        return validation.audit_against_reference(*drift.split_periods(demand, periods))
+        mistyped = mistyped_columns(outputs.spark, data_dir, "demand_history")
+        return validation.audit_against_reference(*drift.split_periods(demand, periods), mistyped=mistyped)
 
     def compare() -> DataFrame:
         return drift.compare_features(drift.monitored_features(in_scope(demand, scope), periods), threshold=threshold)
@@ -120,7 +122,9 @@ def _watch_inputs(
     )
 
 
-def _watch_predictions(outputs: OutputFolder, data_dir: str, periods: MonitoringPeriods, model: str) -> list[DataFrame]:
+def _watch_predictions(
+    outputs: OutputFolder, data_dir: str, periods: MonitoringPeriods, window: str, model: str
+) -> list[DataFrame]:
     """The stored prediction test and accuracy review; placeholders, not stored, while there is no backtest."""
     spark = outputs.spark
     if not has_table(spark, data_dir, "backtest_predictions"):
@@ -133,10 +137,10 @@ def _watch_predictions(outputs: OutputFolder, data_dir: str, periods: Monitoring
 
     def test() -> DataFrame:
         backtest = of_models(read_table(spark, data_dir, "backtest_predictions"), model)
-        return drift.prediction_tests(backtest, FIRST_WINDOW, VALIDATION_WINDOW)
+        return drift.prediction_tests(backtest, FIRST_WINDOW, window)
 
     def review() -> DataFrame:
-        return blend_performance_review(spark, data_dir, strict_end=periods.current_end)
+        return blend_performance_review(spark, data_dir, window=window, strict_end=periods.current_end)
 
     return concurrently(
         spark, lambda: outputs.step("steps/prediction_test", test), lambda: outputs.step("steps/accuracy", review)
@@ -153,6 +157,7 @@ def weekly_monitoring_run(
     scope: ProductScope = ALL_PRODUCTS,
     threshold: float = DRIFT_THRESHOLD,
     drift_share: float = drift.DRIFT_SHARE,
+    window: str = VALIDATION_WINDOW,
     model: str = "additive",
     max_weekly_ape_pct: float | None = None,
 ) -> DataFrame:
@@ -163,25 +168,26 @@ def weekly_monitoring_run(
     the steps that finished.
 
     The inputs have drifted once ``drift_share`` of the features score above ``threshold``, for the
-    products in ``scope``. ``model`` is the one whose predictions are tested for drift. With
-    ``max_weekly_ape_pct``, a higher mean weekly error counts as lost accuracy as well.
+    products in ``scope``. Accuracy is judged in the backtest ``window``, where the predictions of ``model`` are also
+    tested for drift. With ``max_weekly_ape_pct``, a higher mean weekly error counts as lost accuracy as well.
+    A column that is not stored in its declared type fails the audit.
     """
     run_id = run_id or new_run_id()
-    demand = read_demand(spark, data_dir)
     outputs = OutputFolder.at(spark, output_dir).for_run(run_id)
-    settings = {**asdict(periods), "scope": scope, "threshold": threshold, "model": model}
+    settings = {**asdict(periods), "scope": scope, "threshold": threshold, "window": window, "model": model}
     outputs.pin_settings("monitoring_settings", settings)
 
     (audit, features), (test, accuracy) = concurrently(
         spark,
-        lambda: _watch_inputs(outputs, demand, periods, scope, threshold),
-        lambda: _watch_predictions(outputs, data_dir, periods, model),
+        lambda: _watch_inputs(outputs, data_dir, periods, scope, threshold),
+        lambda: _watch_predictions(outputs, data_dir, periods, window, model),
     )
     scores, statistics = features.drop(*drift.MOMENTS), features.select("feature_name", *drift.MOMENTS)
     findings = audit.select(
         F.lit(run_id).alias("run_id"),
         F.current_timestamp().alias("created_at"),
         literal_struct(asdict(periods)).alias("periods"),
+        F.lit(window).alias("window_name"),
         F.struct("*").alias("quality"),
         as_record(drift.drift_summary(scores, drift_share)).alias("feature_drift"),
         as_record(test).alias("prediction_drift"),
@@ -200,7 +206,12 @@ def weekly_monitoring_run(
         lambda: outputs.write_json("quality_summary", audit.withColumn("feature_statistics", as_records(statistics))),
         lambda: outputs.write_json("governance", record),
     )
-    return record.select(
+    return record.select(*governance_columns())
+
+
+def governance_columns() -> list[ColumnOrName]:
+    """The headline values of a ``governance`` record."""
+    return [
         "quality.reference_rows",
         "quality.current_rows",
         "feature_drift.drifted_features",
@@ -211,4 +222,4 @@ def weekly_monitoring_run(
         "verdict.governance_status",
         "verdict.recommendation",
         "verdict.alert_level",
-    )
+    ]

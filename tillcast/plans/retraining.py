@@ -1,6 +1,7 @@
 """The weekly retraining: tune only if demand has drifted, and promote only a clearly better model."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +9,14 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import as_record, as_records
 from tillcast.models import tuning
 from tillcast.models.additive import AdditiveForecaster
-from tillcast.models.hybrid import HybridForecaster
+from tillcast.models.hybrid import DEFAULT_SETTINGS, SETTINGS_SCHEMA, HybridForecaster
 from tillcast.operators import drift, scoring, series
 from tillcast.operators.blending import EQUAL_WEIGHT, blend
 from tillcast.operators.catalogue import in_scope
 from tillcast.operators.scoring import ROLES
 from tillcast.operators.validation import check_training_input
 from tillcast.plans import records
-from tillcast.plans.evaluation import publish_decision
+from tillcast.plans.evaluation import DECISION_SCHEMA, publish_decision
 from tillcast.plans.forecasts import HYBRID_CALENDAR, HYBRID_MODELS
 from tillcast.plans.inputs import read_demand
 from tillcast.session import cached, checkpoint, concurrently
@@ -28,11 +29,13 @@ from tillcast.settings import (
     MonitoringPeriods,
     ProductScope,
 )
+from tillcast.sources import schemas
 from tillcast.sources.outputs import OutputFolder, new_run_id
 from tillcast.sources.run_log import append_runs
 from tillcast.sources.tables import read_table
 
 EXPERIMENT = "weekly-retraining"
+TUNED_SETTINGS = "steps/tuned_settings"
 
 
 def _eligible_drift(demand: DataFrame, periods: MonitoringPeriods, scope: ProductScope) -> DataFrame:
@@ -132,15 +135,25 @@ def weekly_retraining_run(
     force_tuning: bool = False,
     scope: ProductScope = ALL_ELIGIBLE,
     min_improvement_pct: float = scoring.MIN_IMPROVEMENT_PCT,
+    reference_start: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Validate demand, check drift, tune if needed, train a candidate, and decide on its promotion.
 
     The run's folder gets the candidate models, the decision with its metrics, a manifest and a
     summary, and the run log gets one entry. Every step stores its result, so starting a run again
     under its id continues after the last finished step and logs nothing twice.
+
+    Promotion is judged on the ``horizon`` rows after ``cutoff``. Demand after ``last_day`` is not read, so an
+    earlier cutoff judges on validation days and leaves the holdout alone. The drift periods move with the
+    cutoff, but ``reference_start`` can fix where they begin.
     """
     run_id = run_id or new_run_id()
     demand, holidays = read_demand(spark, data_dir), read_table(spark, data_dir, "shop_holidays")
+    if last_day is not None:
+        demand = demand.where(F.col("demand_date") <= last_day)
+    periods = RETRAINING_PERIODS.moved_to(cutoff)
+    periods = replace(periods, reference_start=reference_start or periods.reference_start)
     root = OutputFolder.at(spark, output_dir)
     outputs = root.for_run(run_id)
     outputs.pin_settings(
@@ -151,17 +164,18 @@ def weekly_retraining_run(
             "force_tuning": force_tuning,
             "scope": scope,
             "min_improvement_pct": min_improvement_pct,
+            "reference_start": periods.reference_start,
+            "last_day": last_day,
         },
     )
 
     checked = outputs.step("steps/input", lambda: check_training_input(demand, cutoff, scope.min_active_days))
-    periods = RETRAINING_PERIODS.moved_to(cutoff)
     drifted = outputs.step("steps/drift", lambda: _eligible_drift(demand, periods, scope))
     must_tune = force_tuning or drifted.first().dataset_drift
 
     hybrid = HybridForecaster(AdditiveForecaster.with_calendar(outputs.step(HYBRID_CALENDAR, lambda: holidays)))
     with cached(series.pack_eligible(demand, cutoff, scope)) as packed:
-        tuned = outputs.step("steps/tuned_settings", lambda: _tune(hybrid, packed, cutoff)) if must_tune else None
+        tuned = outputs.step(TUNED_SETTINGS, lambda: _tune(hybrid, packed, cutoff)) if must_tune else None
         candidates = outputs.step(HYBRID_MODELS, lambda: hybrid.fit(series.look_ahead(packed, horizon), cutoff, tuned))
         decision = outputs.step(
             "steps/evaluation", lambda: _evaluate(hybrid, packed, candidates, horizon, min_improvement_pct)
@@ -169,6 +183,7 @@ def weekly_retraining_run(
 
     outcome = decision.select(
         F.lit(run_id).alias("run_id"),
+        F.lit(cutoff).alias("cutoff_date"),
         as_record(checked).alias("input"),
         as_record(drifted).alias("drift"),
         F.lit(must_tune).alias("tuning_executed"),
@@ -187,3 +202,69 @@ def weekly_retraining_run(
         F.col("evaluation.products").alias("evaluated_products"),
         *(f"evaluation.{name}" for name in ("production_mae", "candidate_mae", "improvement_pct", "decision")),
     )
+
+
+def promoted_model_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_id: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    horizon: int = HORIZON_DAYS,
+    promotion_days: int = VALIDATION_DAYS,
+    min_improvement_pct: float = scoring.MIN_IMPROVEMENT_PCT,
+    scope: ProductScope = ALL_ELIGIBLE,
+) -> DataFrame:
+    """Tune a candidate, judge it on the last days of the history, and forecast every product with the winner.
+
+    Tuning sees only the days before those ``promotion_days``, and nothing after ``cutoff`` is read. The run's
+    folder gets all that a retraining run stores, and the outputs of :func:`forecast_with_winner`.
+    """
+    run_id, root = run_id or new_run_id(), OutputFolder.at(spark, output_dir)
+    weekly_retraining_run(
+        spark,
+        data_dir,
+        root.path,
+        run_id=run_id,
+        cutoff=cutoff - timedelta(days=promotion_days),
+        horizon=promotion_days,
+        force_tuning=True,
+        scope=scope,
+        min_improvement_pct=min_improvement_pct,
+        last_day=cutoff,
+    )
+    return forecast_with_winner(root.for_run(run_id), read_demand(spark, data_dir), cutoff, horizon)
+
+
+def forecast_with_winner(run: OutputFolder, demand: DataFrame, cutoff: date, horizon: int) -> DataFrame:
+    """Forecast from the settings and the decision that a retraining run stored, refitted on all history.
+
+    Saves the winner under ``active_model``, and the ``promoted_forecast`` with both contenders' predictions.
+    """
+    decision = run.read_json("promotion_decision", DECISION_SCHEMA).first()
+    if decision is None:
+        raise FileNotFoundError(f"No promotion decision in {run.path}")
+    calendar = run.read_table(HYBRID_CALENDAR, schemas.SHOP_HOLIDAYS)
+    hybrid = HybridForecaster(AdditiveForecaster.with_calendar(calendar))
+    settings = {"production": None, "candidate": run.read_table(TUNED_SETTINGS, SETTINGS_SCHEMA)}
+    active = OutputFolder(run.spark, run.location("active_model"))
+    active.write_table(HYBRID_CALENDAR, calendar)
+
+    with cached(series.pack_history(demand, cutoff, horizon)) as packed:
+        models = {role: hybrid.fit(packed, cutoff, settings[role]) for role in ROLES}
+        models[decision.active_model] = active.write_table(HYBRID_MODELS, models[decision.active_model])
+        days = ["stock_code", "forecast_date"]
+        production, candidate = (
+            hybrid.predict(models[role]).withColumnRenamed("predicted_demand", f"{role}_prediction") for role in ROLES
+        )
+        forecast = candidate.join(production.select(*days, "production_prediction"), days).select(
+            *days,
+            F.lit(decision.products).cast("bigint").alias("evaluated_products"),
+            F.lit(decision.improvement_pct).cast("double").alias("improvement_pct"),
+            F.lit(decision.active_model).alias("active_model"),
+            *(name for name in DEFAULT_SETTINGS if name != "additive_weight"),
+            *(f"{role}_prediction" for role in ROLES),
+            F.col(f"{decision.active_model}_prediction").alias("predicted_demand"),
+        )
+        return run.write_table("promoted_forecast", forecast)

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import kpis
-from tillcast.plans.inputs import read_sales
+from tillcast.plans.inputs import read_sales, read_selected_sales
 from tillcast.session import checkpoint
 from tillcast.settings import ALL_SALES, SalesSelection
 from tillcast.sources.outputs import OutputFolder
 
-# The countries and days that the monthly report shows unless others are chosen.
+# The countries and days of the dashboard's saved monthly view.
 DASHBOARD_FILTER = SalesSelection(("Brévane", "Corvessa", "Dunhollow"), date(2010, 3, 15), date(2011, 9, 14))
 
 OVERVIEW = "business_overview"
@@ -44,11 +44,16 @@ def business_overview(
     return outputs.read_json(OVERVIEW, OVERVIEW_SCHEMA).drop("monthly_revenue")
 
 
-def filtered_monthly_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, selection: SalesSelection = DASHBOARD_FILTER
+def filtered_monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give the :func:`monthly_revenue` of the dashboard's saved view."""
+    return monthly_revenue(spark, data_dir, output_dir, selection=DASHBOARD_FILTER)
+
+
+def monthly_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, selection: SalesSelection = ALL_SALES
 ) -> DataFrame:
-    """Give monthly revenue, orders and customers for chosen countries and days, and export them as CSV."""
-    months = checkpoint(kpis.monthly_figures(kpis.select_sales(read_sales(spark, data_dir), selection)))
+    """Give monthly revenue, orders and customers, of all sales or a selection, and export them as CSV."""
+    months = checkpoint(kpis.monthly_figures(read_selected_sales(spark, data_dir, selection)))
     OutputFolder.at(spark, output_dir).write_csv("monthly_revenue", months.orderBy("month_start"))
     return months
 
@@ -57,7 +62,7 @@ def top_countries_by_revenue(
     spark: SparkSession, data_dir: str, *, count: int = 10, selection: SalesSelection = ALL_SALES
 ) -> DataFrame:
     """Rank the countries with the highest revenue."""
-    return kpis.top_countries(kpis.select_sales(read_sales(spark, data_dir), selection), count)
+    return kpis.top_countries(read_selected_sales(spark, data_dir, selection), count)
 
 
 def top_products_by_revenue(
@@ -69,14 +74,14 @@ def top_products_by_revenue(
     selection: SalesSelection = ALL_SALES,
 ) -> DataFrame:
     """Rank the products with the highest revenue, with their units and orders, and export them as CSV."""
-    products = checkpoint(kpis.top_products(kpis.select_sales(read_sales(spark, data_dir), selection), count))
+    products = checkpoint(kpis.top_products(read_selected_sales(spark, data_dir, selection), count))
     OutputFolder.at(spark, output_dir).write_csv("top_products", products.orderBy("place"))
     return products
 
 
 def country_month_kpis(spark: SparkSession, data_dir: str, *, selection: SalesSelection = ALL_SALES) -> DataFrame:
     """Give the sales figures of every country and month, with exact subtotals and a grand total."""
-    return kpis.country_month_cube(kpis.select_sales(read_sales(spark, data_dir), selection))
+    return kpis.country_month_cube(read_selected_sales(spark, data_dir, selection))
 
 
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:

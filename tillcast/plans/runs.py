@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.text import folder_key
 from tillcast.operators import runs
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.run_log import append_runs, read_run_log
@@ -15,7 +16,7 @@ MANIFEST_SCHEMA = (
     "params map<string, string>, metrics map<string, double>, tags map<string, string>"
 )
 
-# File systems limit the length of a name. Runs whose folders coincide each keep their own record.
+# File systems limit the length of a name. A longer one is cut, and told from others by a digest.
 MAX_FOLDER_LENGTH = 200
 
 
@@ -51,6 +52,7 @@ def best_run_manifests(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Write a JSON manifest into the folder of each experiment's best run, and return them as read back."""
     outputs = OutputFolder.at(spark, output_dir)
     manifests = runs.best_run_manifests(read_table(spark, data_dir, "forecast_runs"))
-    folder = F.substring("folder_name", 1, MAX_FOLDER_LENGTH)
+    shortened = F.concat(F.lit("run_"), folder_key("run_id"))
+    folder = F.when(F.length("folder_name") > MAX_FOLDER_LENGTH, shortened).otherwise(F.col("folder_name"))
     outputs.write_json(MANIFESTS, manifests.withColumn("folder", folder), partition_by=["folder"])
     return outputs.read_json(MANIFESTS, MANIFEST_SCHEMA).drop("folder", "params", "metrics", "tags")

@@ -7,27 +7,39 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import as_records, literal_struct, one_row_per
 from tillcast.models import tuning
-from tillcast.models.hybrid import HybridForecaster
+from tillcast.models.hybrid import DEFAULT_SETTINGS, SHORT_HISTORY, HybridForecaster
 from tillcast.models.per_product import ProductForecaster
 from tillcast.models.sequence import SequenceForecaster
 from tillcast.operators import blending, scoring, series
+from tillcast.operators.baselines import BASELINE_WINDOW, moving_average
 from tillcast.plans import records
-from tillcast.plans.inputs import read_additive_forecaster, read_demand
+from tillcast.plans.inputs import BEST_PARAMETERS, read_additive_forecaster, read_demand
 from tillcast.session import cached, checkpoint, concurrently
-from tillcast.settings import ALL_ELIGIBLE, HORIZON_DAYS, TRAINING_CUTOFF, VALIDATION_DAYS, ProductScope
+from tillcast.settings import (
+    ALL_ELIGIBLE,
+    HORIZON_DAYS,
+    TRAINING_CUTOFF,
+    USUAL_SEARCH,
+    VALIDATION_DAYS,
+    ProductScope,
+    TuningSearch,
+)
 from tillcast.sources.outputs import OutputFolder, new_run_id
 from tillcast.sources.run_log import append_runs
 
 EXPERIMENT = "forecaster-tuning"
 VARIANTS = ("default", "tuned")
+PERIODS = ("validation", "holdout")
+COMPARISON = "period_name string, model_name string, products bigint, mae double, rmse double, mape double, smape double"
 
 
 def _trials_of(
-    forecaster: ProductForecaster, demand: DataFrame, cutoff: date, validation_rows: int, scope: ProductScope
+    forecaster: ProductForecaster, problems: DataFrame, search: TuningSearch, outputs: OutputFolder
 ) -> DataFrame:
-    eligible = series.pack_eligible(demand, cutoff, scope)
-    trials = tuning.run_trials(tuning.validation_problems(eligible, cutoff, validation_rows), [forecaster])
-    return tuning.trial_table(trials, forecaster)
+    """One forecaster's trials. Those that fail go to its ``failed_fits``, with the reason."""
+    trials = checkpoint(tuning.run_trials(problems, [forecaster], search))
+    outputs.write_table(f"{forecaster.name}_failed_fits", tuning.failed_fits(trials, [forecaster]))
+    return tuning.trial_table(trials, forecaster, search.metric)
 
 
 def tune_additive_model(
@@ -38,11 +50,14 @@ def tune_additive_model(
     cutoff: date = TRAINING_CUTOFF,
     validation_rows: int = VALIDATION_DAYS,
     scope: ProductScope = ALL_ELIGIBLE,
+    search: TuningSearch = USUAL_SEARCH,
 ) -> DataFrame:
     """Try every trend and seasonality setting of the additive forecaster, and write ``additive_trials``."""
-    additive = read_additive_forecaster(spark, data_dir)
-    trials = _trials_of(additive, read_demand(spark, data_dir), cutoff, validation_rows, scope)
-    return OutputFolder.at(spark, output_dir).write_table("additive_trials", trials.drop("train_rows"))
+    outputs = OutputFolder.at(spark, output_dir)
+    packed = series.pack_eligible(read_demand(spark, data_dir), cutoff, scope)
+    problems = tuning.validation_problems(packed, cutoff, validation_rows, search)
+    trials = _trials_of(read_additive_forecaster(spark, data_dir), problems, search, outputs)
+    return outputs.write_table("additive_trials", trials.drop("train_rows"))
 
 
 def tune_sequence_model(
@@ -53,17 +68,21 @@ def tune_sequence_model(
     cutoff: date = TRAINING_CUTOFF,
     validation_rows: int = VALIDATION_DAYS,
     scope: ProductScope = ALL_ELIGIBLE,
+    search: TuningSearch = USUAL_SEARCH,
 ) -> DataFrame:
     """Try every lookback of the sequence forecaster, and write ``sequence_trials``."""
-    trials = _trials_of(SequenceForecaster(), read_demand(spark, data_dir), cutoff, validation_rows, scope)
+    outputs = OutputFolder.at(spark, output_dir)
+    packed = series.pack_eligible(read_demand(spark, data_dir), cutoff, scope)
+    problems = tuning.validation_problems(packed, cutoff, validation_rows, search)
+    trials = _trials_of(SequenceForecaster(), problems, search, outputs)
     examples = (F.col("train_rows") - F.col("lookback")).alias("train_windows")
-    table = trials.select("stock_code", "lookback", examples, "val_mae", "is_best")
-    return OutputFolder.at(spark, output_dir).write_table("sequence_trials", table)
+    table = trials.select("stock_code", "lookback", examples, f"val_{search.metric}", "is_best")
+    return outputs.write_table("sequence_trials", table)
 
 
-def _compare_variants(forecasts: DataFrame, period: str) -> DataFrame:
-    """Mean errors of both components and their blend, default and tuned, from ``<variant>_<model>`` arrays."""
-    components = [f"{variant}_{model}" for variant in VARIANTS for model in blending.BLENDED_MODELS]
+def _compare_variants(forecasts: DataFrame, period: str, *others: str) -> DataFrame:
+    """Mean errors of the ``<variant>_<model>`` arrays, of each variant's blend, and of any ``others``."""
+    components = [*others, *(f"{variant}_{model}" for variant in VARIANTS for model in blending.BLENDED_MODELS)]
     days = series.unpack(forecasts, dict(zip(components, components)), keep=["additive_weight"])
     models = {name: F.col(name) for name in components}
     for variant, weight in zip(VARIANTS, (blending.EQUAL_WEIGHT, F.col("additive_weight"))):
@@ -81,12 +100,13 @@ def _validation_comparison(hybrid: HybridForecaster, trials: DataFrame, best: Da
     return _compare_variants(trials.withColumns(forecasts).join(best, "stock_code"), "validation")
 
 
-def _holdout_comparison(hybrid: HybridForecaster, packed: DataFrame, best: DataFrame) -> DataFrame:
+def _forecast_variants(hybrid: HybridForecaster, packed: DataFrame, best: DataFrame) -> DataFrame:
+    """The tuned products' series, with each component's forecast under its default and its best settings."""
     forecasts = {}
     for each in hybrid.components:
         forecasts[f"default_{each.name}"] = each.forecast()["predicted"]
         forecasts[f"tuned_{each.name}"] = each.forecast(F.struct(*each.default_settings))["predicted"]
-    return _compare_variants(packed.join(best, "stock_code").withColumns(forecasts), "holdout")
+    return packed.join(best, "stock_code").withColumns(forecasts)
 
 
 def _reports(comparison: DataFrame, run_id: str, cutoff: date, horizon: int) -> DataFrame:
@@ -105,6 +125,36 @@ def _reports(comparison: DataFrame, run_id: str, cutoff: date, horizon: int) ->
     )
 
 
+def _choose_settings(
+    hybrid: HybridForecaster,
+    packed: DataFrame,
+    outputs: OutputFolder,
+    cutoff: date,
+    validation_rows: int,
+    search: TuningSearch,
+) -> tuple[DataFrame, DataFrame]:
+    """All trials, and the ``best_parameters`` as read back. Products that get none are listed in ``failed_fits``."""
+    problems = tuning.validation_problems(packed, cutoff, validation_rows, search)
+    trials = checkpoint(tuning.run_trials(problems, hybrid.components, search))
+    too_short = packed.where(F.size("history") < tuning.rows_needed(validation_rows, search))
+    failures = tuning.failed_fits(trials, hybrid.components).unionByName(
+        too_short.select("stock_code", F.lit(SHORT_HISTORY).alias("reason")), allowMissingColumns=True
+    )
+    weight_search, _ = concurrently(
+        outputs.spark,
+        lambda: outputs.write_table("weight_search", tuning.blend_trials(trials, hybrid.components, search.metric)),
+        lambda: outputs.write_table("failed_fits", failures),
+    )
+    errors = [f"{model}_{search.metric}" for model in (*blending.BLENDED_MODELS, "ensemble")]
+    best = (
+        tuning.best_settings(trials, hybrid.components, search.metric)
+        .join(blending.best_weights(weight_search).withColumnRenamed("best_score", errors[-1]), "stock_code")
+        .select("stock_code", *DEFAULT_SETTINGS, *errors)
+    )
+    outputs.write_json(BEST_PARAMETERS, best)
+    return trials, outputs.read_json(BEST_PARAMETERS, best.schema)
+
+
 def tune_forecasters(
     spark: SparkSession,
     data_dir: str,
@@ -115,10 +165,11 @@ def tune_forecasters(
     horizon: int = HORIZON_DAYS,
     validation_rows: int = VALIDATION_DAYS,
     scope: ProductScope = ALL_ELIGIBLE,
+    search: TuningSearch = USUAL_SEARCH,
 ) -> DataFrame:
     """Tune both forecasters and then their blend weight for every eligible product.
 
-    The run's folder gets all trials, the weight search, the best parameters as JSON, a comparison
+    The run's folder gets all trials and failed fits, the weight search, the best parameters as JSON, a comparison
     of default and tuned models and a manifest; each compared model is added to the run log. The
     holdout is scored only after all choices are made, and selects nothing.
     """
@@ -126,18 +177,12 @@ def tune_forecasters(
     root = OutputFolder.at(spark, output_dir)
     outputs = root.for_run(run_id)
     hybrid = HybridForecaster(read_additive_forecaster(spark, data_dir))
-    search_space = {name: list(values) for each in hybrid.components for name, values in each.search_space.items()}
+    searchers = (each.searching(search.grid()) for each in hybrid.components)
+    search_space = {name: list(values) for each in searchers for name, values in each.search_space.items()}
 
     with cached(series.pack_eligible(read_demand(spark, data_dir), cutoff, scope)) as packed:
-        problems = tuning.validation_problems(packed, cutoff, validation_rows)
-        trials = checkpoint(tuning.run_trials(problems, hybrid.components))
-        weight_search = outputs.write_table("weight_search", tuning.blend_trials(trials, hybrid.components))
-        best = checkpoint(
-            tuning.best_settings(trials, hybrid.components)
-            .join(blending.best_weights(weight_search).withColumnRenamed("best_score", "ensemble_mae"), "stock_code")
-            .select("stock_code", *search_space, "additive_weight", "additive_mae", "sequence_mae", "ensemble_mae")
-        )
-        holdout = _holdout_comparison(hybrid, series.within_horizon(packed, horizon), best)
+        trials, best = _choose_settings(hybrid, packed, outputs, cutoff, validation_rows, search)
+        holdout = _compare_variants(_forecast_variants(hybrid, series.within_horizon(packed, horizon), best), "holdout")
         comparison = checkpoint(_validation_comparison(hybrid, trials, best).unionByName(holdout))
 
     validated = comparison.where(F.col("period_name") == "validation")
@@ -147,7 +192,8 @@ def tune_forecasters(
         cutoff,
         horizon,
         validation_rows,
-        selected_model=validated.agg(F.min_by("model_name", F.struct("mae", "model_name"))).scalar(),
+        selected_model=validated.agg(F.min_by("model_name", F.struct(search.metric, "model_name"))).scalar(),
+        tuning_metric=F.lit(search.metric),
         search_space=literal_struct(search_space),
         parameters_at=F.lit(outputs.location("best_parameters")),
         mean_additive_weight=best.agg(F.avg("additive_weight")).scalar(),
@@ -155,11 +201,55 @@ def tune_forecasters(
     )
     concurrently(
         spark,
-        lambda: outputs.write_table("additive_trials", tuning.trial_table(trials, hybrid.additive)),
-        lambda: outputs.write_table("sequence_trials", tuning.trial_table(trials, hybrid.sequence)),
-        lambda: outputs.write_json("best_parameters", best),
+        lambda: outputs.write_table("additive_trials", tuning.trial_table(trials, hybrid.additive, search.metric)),
+        lambda: outputs.write_table("sequence_trials", tuning.trial_table(trials, hybrid.sequence, search.metric)),
         lambda: outputs.write_csv("model_comparison", comparison.orderBy(F.desc("period_name"), "mae", "model_name")),
         lambda: outputs.write_json("model_manifest", manifest),
         lambda: append_runs(root, _reports(comparison, run_id, cutoff, horizon)),
     )
     return best
+
+
+def tuned_model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff: date = TRAINING_CUTOFF,
+    horizon: int = HORIZON_DAYS,
+    validation_rows: int = VALIDATION_DAYS,
+    scope: ProductScope = ALL_ELIGIBLE,
+    search: TuningSearch = USUAL_SEARCH,
+) -> DataFrame:
+    """Show what tuning gains: default and tuned models beside a moving average, on validation days and the holdout.
+
+    The tuned models are fitted from the saved ``best_parameters``. Writes ``validation_comparison`` and
+    ``holdout_comparison`` as CSV, best model first.
+    """
+    outputs = OutputFolder.at(spark, output_dir)
+    hybrid = HybridForecaster(read_additive_forecaster(spark, data_dir))
+    baseline = f"ma_{BASELINE_WINDOW}"
+    models = {"additive": "additive", "sequence": "sequence", "ensemble": "hybrid"}
+    labels = {f"{variant}_{model}": f"{label}_{variant}" for variant in VARIANTS for model, label in models.items()}
+
+    with cached(series.pack_eligible(read_demand(spark, data_dir), cutoff, scope)) as packed:
+        _, best = _choose_settings(hybrid, packed, outputs, cutoff, validation_rows, search)
+
+        def compare(period: str, problems: DataFrame) -> None:
+            forecasts = _forecast_variants(hybrid, problems, best).withColumn(baseline, moving_average(BASELINE_WINDOW))
+            board = checkpoint(_compare_variants(forecasts, period, baseline)).replace(labels, subset="model_name")
+            outputs.write_csv(f"{period}_comparison", scoring.best_first(board))
+
+        concurrently(
+            spark,
+            lambda: compare("validation", series.hold_back(packed, validation_rows)),
+            lambda: compare("holdout", series.within_horizon(packed, horizon)),
+        )
+    return read_model_comparison(spark, outputs.path)
+
+
+def read_model_comparison(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The comparisons that :func:`tuned_model_comparison` stored; no rows for one that is missing."""
+    outputs = OutputFolder(spark, output_dir)
+    validation, holdout = (outputs.read_csv(f"{period}_comparison", COMPARISON) for period in PERIODS)
+    return validation.unionByName(holdout)

@@ -87,6 +87,35 @@ class ModelWeights:
 ALL_MODELS_ALIKE = ModelWeights()
 
 
+TUNING_METRICS = ("mae", "rmse", "smape")
+
+
+@dataclass(frozen=True)
+class TuningSearch:
+    """The validation error that tuning lowers, and the values that it tries beside each setting's default.
+
+    Where no values are given, the forecaster's own grid is used.
+    """
+
+    metric: str = "mae"
+    trend_flexibility: Sequence[float] = ()
+    seasonality_strength: Sequence[float] = ()
+    lookback: Sequence[int] = ()
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "metric", self.metric.lower())
+        if self.metric not in TUNING_METRICS:
+            raise ValueError(f"Unknown tuning metric {self.metric!r}; choose from {', '.join(TUNING_METRICS)}")
+        if any(value <= 0 for values in self.grid().values() for value in values):
+            raise ValueError(f"The settings to try must be positive: {self.grid()}")
+
+    def grid(self) -> dict[str, Sequence[float]]:
+        return {name: values for name, values in asdict(self).items() if name != "metric"}
+
+
+USUAL_SEARCH = TuningSearch()
+
+
 @dataclass(frozen=True)
 class MonitoringPeriods:
     """The two periods that drift monitoring compares, both ends included.

@@ -1,5 +1,7 @@
 """File system access through Hadoop, so that it works on any store that Spark can read."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # Spark writes this file last, so a folder that has it holds a whole table.
@@ -45,7 +47,24 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(marker).close()
 
 
-def complete_subfolders(spark: SparkSession, location: str) -> list[str]:
-    """Names of the folders directly under ``location`` whose write has finished."""
-    file_system, pattern = _resolve(spark, f"{location}/*/{SUCCESS_MARKER}")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    file_system, path = _resolve(spark, location)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory()]
+
+
+def complete_folders(spark: SparkSession, location: str, pattern: str = "*") -> list[str]:
+    """The folders under ``location`` that match ``pattern`` and whose write has finished."""
+    file_system, markers = _resolve(spark, f"{location}/{pattern}/{SUCCESS_MARKER}")
+    return [marker.getPath().getParent().toString() for marker in file_system.globStatus(markers) or []]

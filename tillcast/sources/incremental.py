@@ -1,13 +1,17 @@
 """Parquet tables that grow batch by batch and can be replayed safely.
 
-Each batch goes into its own ``batch_no=N`` folder and is computed from its input and the earlier
-batches alone. Writing a batch again after a failure therefore gives the same table, and readers
-ignore a folder until its write has finished.
+Each batch goes into its own ``batch_no=N`` folder, split by month, and is computed from its input and the earlier
+batches alone. It ends by writing an index of the pieces that now make up each month. Writing a batch again after a
+failure therefore gives the same table, and readers ignore a batch until it has finished.
+
+A batch reads the index before it and the pieces of the months that it touches, so its cost does not grow with the
+rest of the table. Small pieces are merged as they pile up. Merged ones stay on disk, but are no longer read.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from datetime import timedelta
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import reduce
 from itertools import pairwise
 from operator import and_
@@ -16,74 +20,120 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import day_of
-from tillcast.session import cached
+from tillcast.session import cached, checkpoint
 from tillcast.sources import files
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.tables import as_struct, empty_table
 
-BATCH_COLUMN = "batch_no"
+INDEX = "_index.json"
 
-# Spark hands Parquet the filters on dates, but not those on local timestamps, so rows also store their day.
-DAY_COLUMN = "row_day"
+# Stored with every row. Spark hands Parquet the filters on dates, but not those on local timestamps.
+DAY_COLUMN, MONTH_COLUMN, VERSION_COLUMN = "row_day", "row_month", "row_batch"
+UNDATED_MONTH = 0
 
-# Every so many batches, a keyed table is written out whole, so a read never merges more than this.
-SNAPSHOT_EVERY = 32
+# So many pieces of one level are merged into one of the next, so a month has few and a row is seldom rewritten.
+MERGE_PIECES = 8
 
 # The days that a batch touches are widened into at most this many ranges for the scan of stored rows.
 MAX_DAY_RANGES = 32
 
+# Per month folder, its pieces from the oldest on: where each lies, and how often its rows were merged.
+Index = dict[str, list[tuple[str, int]]]
+Days = Sequence[date | None]
+
+
+def days_of(rows: DataFrame, time_column: str) -> list[date | None]:
+    """The days of ``rows``, with None for undated ones: one value per calendar day, however many rows there are."""
+    return [row[0] for row in rows.select(day_of(time_column)).distinct().collect()]
+
 
-def on_days_of(rows: DataFrame, time_column: str) -> Column:
-    """A filter of a few constant ranges that passes undated rows and at least the days of ``rows``."""
-    time = F.col(time_column)
-    # One value per calendar day, whatever the size of the batch.
-    days = sorted(row[0] for row in rows.where(time.isNotNull()).select(day_of(time)).distinct().collect())
+def on_days(days: Days, date_column: str) -> Column:
+    """A filter of a few constant ranges that passes undated rows and at least these days."""
+    days = sorted(day for day in days if day)
     gaps = [(earlier, later) for earlier, later in pairwise(days) if later - earlier > timedelta(days=1)]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_DAY_RANGES - 1])
     starts = days[:1] + [later for _, later in widest]
     ends = [earlier for earlier, _ in widest] + days[-1:]
-    ranges = (
-        f"{time_column} >= DATE '{start}' AND {time_column} < DATE '{end}' + 1" for start, end in zip(starts, ends)
-    )
-    return F.expr(" OR ".join([f"{time_column} IS NULL", *ranges]))
+    ranges = (f"{date_column} BETWEEN DATE '{start}' AND DATE '{end}'" for start, end in zip(starts, ends))
+    return F.expr(" OR ".join([f"{date_column} IS NULL", *ranges]))
+
+
+def _month_folder(day: date | None) -> str:
+    return f"{MONTH_COLUMN}={100 * day.year + day.month if day else UNDATED_MONTH}"
 
 
 @dataclass(frozen=True)
 class BatchedTable:
-    """One table of an output folder, written in numbered batches from 0."""
+    """One table of an output folder, written in batches numbered from 0. Without a ``time_column`` it is undated."""
 
     folder: OutputFolder
     name: str
     schema: str
-
-    def batches(self, before: int | None = None) -> list[int]:
-        """Numbers of the finished batches, in order."""
-        names = files.complete_subfolders(self.folder.spark, self.folder.location(self.name))
-        numbers = sorted(int(name.removeprefix(f"{BATCH_COLUMN}=")) for name in names)
-        return [number for number in numbers if before is None or number < before]
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a batch."""
-        return self._read_batches(self.batches(before)).drop(BATCH_COLUMN)
-
-    def read_batch(self, batch_no: int) -> DataFrame:
-        return self.folder.read_table(self._batch_name(batch_no), self.schema)
+    time_column: str | None
+
+    def next_batch(self) -> int:
+        """The number of finished batches."""
+        return len(files.complete_folders(self.folder.spark, self.folder.location(self.name)))
+
+    def read(self, before: int | None = None, days: Days | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before a batch. With ``days``, at least the rows of those days."""
+        index = self._index(self.next_batch() if before is None else before)
+        months = index.keys() if days is None else index.keys() & set(map(_month_folder, days))
+        rows = self._read_pieces(f"{piece}/{month}" for month in months for piece, _ in index[month])
+        if days is not None:
+            rows = rows.where(on_days(days, DAY_COLUMN))
+        if any(len(index[month]) > 1 for month in months):
+            rows = self._current(rows)
+        return rows.select(*self._columns)
 
     def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store or replay the newest batch and return its stored rows."""
-        if any(number > batch_no for number in self.batches()):
+        if self.folder.is_complete(f"{self.name}/batch_no={batch_no + 1}"):
             raise RuntimeError(f"{self.folder.location(self.name)} already has batches after {batch_no}")
-        return self.folder.write_table(self._batch_name(batch_no), rows)
+        spark, batch, index = self.folder.spark, f"batch_no={batch_no}", self._index(batch_no)
+        day = day_of(self.time_column) if self.time_column else F.lit(None).cast("date")
+        stamped = rows.select(*self._columns, day.alias(DAY_COLUMN), F.lit(batch_no).alias(VERSION_COLUMN))
+        stored = self._write_piece(f"{batch}/new", stamped)
+        for month in files.subfolders(spark, self._location(f"{batch}/new")):
+            index.setdefault(month, []).append((f"{batch}/new", 0))
+        self._merge_pieces(index, f"{batch}/merged")
+        files.write_text(spark, self._location(f"{batch}/{INDEX}"), json.dumps(index))
+        files.create_marker(spark, self._location(f"{batch}/{files.SUCCESS_MARKER}"))
+        return stored.select(*self._columns)
+
+    @property
+    def _columns(self) -> list[str]:
+        return as_struct(self.schema).names
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """Of the stored rows of several pieces, those that still count."""
+        return rows
+
+    def _location(self, part: str) -> str:
+        return self.folder.location(f"{self.name}/{part}")
+
+    def _index(self, before: int) -> Index:
+        location = self._location(f"batch_no={before - 1}/{INDEX}")
+        return json.loads(files.read_text(self.folder.spark, location)) if before else {}
 
-    def _batch_name(self, batch_no: int) -> str:
-        return f"{self.name}/{BATCH_COLUMN}={batch_no}"
+    def _merge_pieces(self, index: Index, into: str) -> None:
+        merged = []
+        for month, pieces in index.items():
+            while len(pieces) >= MERGE_PIECES and (level := pieces[-1][1]) == pieces[-MERGE_PIECES][1]:
+                merged += [f"{piece}/{month}" for piece, _ in pieces[-MERGE_PIECES:] if piece != into]
+                pieces[-MERGE_PIECES:] = [(into, level + 1)]
+        if merged:
+            self._write_piece(into, self._current(self._read_pieces(merged)))
 
-    def _read_batches(self, numbers: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema}, {BATCH_COLUMN} bigint"
-        if not numbers:
-            return empty_table(self.folder.spark, schema)
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.location(self.name))
-        return reader.parquet(*(self.folder.location(self._batch_name(number)) for number in numbers))
+    def _write_piece(self, piece: str, rows: DataFrame) -> DataFrame:
+        month = F.coalesce(100 * F.year(DAY_COLUMN) + F.month(DAY_COLUMN), F.lit(UNDATED_MONTH))
+        in_order = rows.withColumn(MONTH_COLUMN, month).sortWithinPartitions(MONTH_COLUMN, DAY_COLUMN)
+        return self.folder.write_table(f"{self.name}/{piece}", in_order, [MONTH_COLUMN])
+
+    def _read_pieces(self, pieces: Iterable[str]) -> DataFrame:
+        spark, schema = self.folder.spark, f"{self.schema}, {DAY_COLUMN} date, {VERSION_COLUMN} int"
+        locations = [self._location(piece) for piece in pieces]
+        return spark.read.schema(schema).parquet(*locations) if locations else empty_table(spark, schema)
 
 
 @dataclass(frozen=True)
@@ -91,77 +141,62 @@ class DistinctRows(BatchedTable):
     """A table that takes each row once, however long after the first its copies arrive.
 
     The table itself is the memory of what was seen, so there is no streaming state that grows and
-    no watermark that drops late rows. Copies share their day and files are sorted by it, which lets
-    a batch skip the stored rows of all days that it does not touch.
+    no watermark that drops late rows. Copies share their day, so only that day is searched for them.
     """
 
     identity: Sequence[str]
-    time_column: str
 
     def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store those of ``rows`` that no earlier batch has, and return them. ``rows`` must be distinct."""
-        if not self.batches(before=batch_no):
-            return self._store(batch_no, rows)
+        if batch_no == 0:
+            return self.write(batch_no, rows)
         with cached(rows):
-            arriving, stored = rows.alias("arriving"), self.stored_alongside(batch_no, rows).alias("stored")
+            arriving = rows.alias("arriving")
+            stored = self.read(batch_no, days_of(rows, self.time_column)).alias("stored")
             same = reduce(and_, (F.col(f"arriving.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in self.identity))
             # Finding the repeats first lets Spark pass the stored rows by a small batch without shuffling them.
             repeats = stored.join(arriving, same, "left_semi")
-            return self._store(batch_no, arriving.join(repeats, same, "left_anti"))
-
-    def stored_alongside(self, batch_no: int, rows: DataFrame) -> DataFrame:
-        """The rows of earlier batches that ``rows`` could be copies of, going by their days."""
-        with_days = replace(self, schema=f"{self.schema}, {DAY_COLUMN} date").read(before=batch_no)
-        return with_days.where(on_days_of(self._with_day(rows), DAY_COLUMN)).drop(DAY_COLUMN)
-
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(DAY_COLUMN, day_of(self.time_column))
-
-    def _store(self, batch_no: int, rows: DataFrame) -> DataFrame:
-        return self.write(batch_no, self._with_day(rows).sortWithinPartitions(DAY_COLUMN)).drop(DAY_COLUMN)
+            return self.write(batch_no, arriving.join(repeats, same, "left_anti"))
 
 
 @dataclass(frozen=True)
 class KeyedTable(BatchedTable):
-    """A table with one row per key. A batch stores the rows it changed, and the latest version counts.
+    """A table with one row per key. A batch writes the rows it changed, and the latest version counts.
 
-    If one of the keys is named as ``time_column``, files are sorted by it, so that :meth:`add` skips
-    the days that a batch does not touch.
+    The ``time_column``, if any, must be one of the ``keys``.
     """
 
     keys: Sequence[str]
-    time_column: str | None = None
-
-    @property
-    def _values(self) -> list[str]:
-        return [name for name in as_struct(self.schema).names if name not in self.keys]
-
-    def read(self, before: int | None = None) -> DataFrame:
-        numbers = self.batches(before)
-        if not numbers:
-            return empty_table(self.folder.spark, self.schema)
-        snapshot_no = numbers[-1] - numbers[-1] % SNAPSHOT_EVERY
-        later = [number for number in numbers if number > snapshot_no]
-        if not later:
-            return self.read_batch(snapshot_no)
-        latest = (F.max_by(name, BATCH_COLUMN).alias(name) for name in self._values)
-        return self._overlaid(self.read_batch(snapshot_no), self._read_batches(later).groupBy(*self.keys).agg(*latest))
-
-    def upsert(self, batch_no: int, rows: DataFrame) -> None:
-        """Insert ``rows``, one per key, in place of any that are stored under those keys."""
-        if batch_no > 0 and batch_no % SNAPSHOT_EVERY == 0:
-            rows = self._overlaid(self.read(before=batch_no), rows)
-        self.write(batch_no, rows.sortWithinPartitions(self.time_column) if self.time_column else rows)
 
     def add(self, batch_no: int, increments: DataFrame) -> None:
         """Add ``increments``, one row per key, to the stored values."""
         if batch_no > 0:
-            stored = self.read(before=batch_no).join(increments, list(self.keys), "left_semi")
-            if self.time_column:
-                stored = stored.where(on_days_of(increments, self.time_column))
-            sums = (F.sum(name).alias(name) for name in self._values)
+            days = days_of(increments, self.time_column) if self.time_column else None
+            stored = self.read(batch_no, days).join(increments, list(self.keys), "left_semi")
+            sums = (F.sum(name).alias(name) for name in self._columns if name not in self.keys)
             increments = stored.unionByName(increments).groupBy(*self.keys).agg(*sums)
-        self.upsert(batch_no, increments)
+        self.write(batch_no, increments)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        latest = (F.max_by(name, VERSION_COLUMN).alias(name) for name in rows.columns if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*latest)
+
+
+def content_digest(rows: DataFrame) -> Column:
+    """Aggregate that changes whenever a group of ``rows`` gains, loses or alters one, whatever their order."""
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).alias("digest")
+
+
+class AppliedParts(KeyedTable):
+    """Which parts of its input a job has taken in, each with a digest of how it then was.
+
+    A job writes this record last. An attempt that stops earlier is redone under the same batch number.
+    """
+
+    @classmethod
+    def at(cls, folder: OutputFolder, name: str) -> "AppliedParts":
+        return cls(folder, name, "part string, digest string", None, ["part"])
 
-    def _overlaid(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return older.join(newer, list(self.keys), "left_anti").unionByName(newer)
+    def pending(self, parts: DataFrame) -> DataFrame:
+        """Those of ``parts`` that are new, or have another digest than when they were applied."""
+        return checkpoint(parts.join(self.read(), ["part", "digest"], "left_anti"))

@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.ml import PipelineModel
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.functions.text import FOLDER_DIGEST_LENGTH, FOLDER_LABEL_LENGTH, UNSAFE_CHARACTER
 from tillcast.session import shared_folder
@@ -22,8 +23,6 @@ log = logging.getLogger(__name__)
 # An output folder is recognised by this file.
 OWNER_MARKER = "_TILLCAST"
 
-WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-
 # RFC 4180 quoting, with nothing trimmed, so that any text survives being written and read.
 CSV_OPTIONS = {
     "header": "true",
@@ -85,19 +84,9 @@ class OutputFolder:
     def completed_at(self, name: str) -> int:
         return files.completed_at(self.spark, self.location(name))
 
-    def write_table(self, name: str, frame: DataFrame) -> DataFrame:
+    def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``frame`` as Parquet and return the stored table, so that it is not computed again."""
-        frame.write.mode("overwrite").parquet(self.location(name))
-        return self.read_table(name, frame.schema)
-
-    def start_table(self, name: str, frame: DataFrame) -> DataFrame:
-        """As :meth:`write_table`, but the table does not count as complete before :meth:`finish_table`."""
-        frame.write.mode("overwrite").option(WRITE_SUCCESS_MARKER, "false").parquet(self.location(name))
-        return self.read_table(name, frame.schema)
-
-    def finish_table(self, name: str, frame: DataFrame) -> DataFrame:
-        """Add the last rows to a started table, and return all of it."""
-        frame.write.mode("append").parquet(self.location(name))
+        self._replacing(frame, partition_by).parquet(self.location(name))
         return self.read_table(name, frame.schema)
 
     def replace_partitions(self, name: str, frame: DataFrame, partition_column: str) -> DataFrame:
@@ -132,6 +121,15 @@ class OutputFolder:
         """Stored JSON records; those that are damaged or do not fit the schema are left out."""
         return self._read("json", name, schema, mode="DROPMALFORMED", ignoreCorruptFiles="true")
 
+    def read_from_runs(self, file_format: str, name: str, schema: str) -> DataFrame:
+        """A CSV or JSON output of every run that has finished writing it, with the name of its ``run_folder``."""
+        locations = files.complete_folders(self.spark, self.path, f"run_*/{name}")
+        if not locations:
+            return empty_table(self.spark, f"{schema}, run_folder string")
+        options = CSV_READ_OPTIONS if file_format == "csv" else {"mode": "FAILFAST"}
+        rows = self.spark.read.format(file_format).schema(schema).options(**options).load(locations)
+        return rows.withColumn("run_folder", F.element_at(F.split("_metadata.file_path", "/"), -3))
+
     def step(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored result of a resumable step. ``build`` is called only if no attempt has finished it."""
         if self.is_complete(name):

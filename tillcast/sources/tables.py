@@ -61,6 +61,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stored.select(*(_as_declared(column, stored.schema[column.name].dataType) for column in declared))
 
 
+def mistyped_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The columns that :func:`read_table` has to convert, because they are stored in another type than declared."""
+    stored = dict(read_as_stored(spark, data_dir, name).dtypes)
+    return [column for column, read_type in read_table(spark, data_dir, name).dtypes if read_type != stored[column]]
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of arriving files, under its declared schema. Fails if its files lack a column."""
     if not files.is_empty_folder(spark, table_path(data_dir, name)):

@@ -81,7 +81,7 @@ def stream_reorder_alerts(
     alert again.
     """
     outputs = OutputFolder.at(spark, output_dir)
-    alerts = DistinctRows(outputs, "reorder_alerts", REORDER_ALERTS, ["count_id"], "counted_at")
+    alerts = DistinctRows(outputs, "reorder_alerts", REORDER_ALERTS, "counted_at", ["count_id"])
     planned = inventory.with_stock_levels(read_forecast_profile(spark, data_dir, model), policy)
     levels = outputs.write_table("reorder_levels", planned.select("stock_code", *inventory.LEVELS))
 

@@ -30,7 +30,7 @@ def stream_clean_sales(
 ) -> DataFrame:
     """Clean arriving invoice lines and append each real sale once, with its revenue, to ``streamed_sales``."""
     outputs = OutputFolder.at(spark, output_dir)
-    sales = DistinctRows(outputs, "streamed_sales", SALES, LINE_COLUMNS, "invoice_date")
+    sales = DistinctRows(outputs, "streamed_sales", SALES, "invoice_date", LINE_COLUMNS)
 
     def append(batch: DataFrame, batch_no: int) -> None:
         sales.append(batch_no, with_revenue(batch.distinct()))
@@ -47,8 +47,8 @@ def stream_daily_demand(
     A late line counts towards its own day, however late it is, and a copy never counts again.
     """
     outputs = OutputFolder.at(spark, output_dir)
-    counted = DistinctRows(outputs, "streamed_demand_lines", schemas.INVOICE_LINES, LINE_COLUMNS, "invoice_date")
-    demand = KeyedTable(outputs, "streamed_demand", DAILY_DEMAND, PRODUCT_DAY, "demand_date")
+    counted = DistinctRows(outputs, "streamed_demand_lines", schemas.INVOICE_LINES, "invoice_date", LINE_COLUMNS)
+    demand = KeyedTable(outputs, "streamed_demand", DAILY_DEMAND, "demand_date", PRODUCT_DAY)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         unseen = counted.append(batch_no, with_product_and_date(batch).distinct())
