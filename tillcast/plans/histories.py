@@ -27,7 +27,9 @@ GOVERNANCE = """
     prediction_drift struct<drift_detected: boolean>,
     performance struct<performance_status: string, mean_weekly_ape_pct: double>,
     verdict struct<governance_status: string, recommendation: string, alert_level: string>"""
-DRIFT_TABLE = "DRIFT_SCHEMA"
+DRIFT_TABLE = """
+    feature_name string, reference_rows bigint, current_rows bigint, drift_score double, drift_detected boolean,
+    test_name string, threshold double"""
 RUN_SUMMARY = """
     run_id string, cutoff_date date, input struct<train_rows: bigint>, drift struct<drifted_features: int>,
     tuning_executed boolean"""
