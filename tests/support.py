@@ -152,6 +152,12 @@ def beats_last_value(forecast: pd.DataFrame, data_dir: str, cutoff: date = TRAIN
     return error < sum(abs(actual[row.stock_code, row.forecast_date] - last[row.stock_code]) for row in scored)
 
 
+def scan_metric(result: DataFrame, name: str) -> int:
+    """Run a query that only scans and filters, and give a metric of its scan."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().collectLeaves().head().longMetric(name).value()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -6,22 +6,34 @@ from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, frame, query, rows_of, settings, table_rows
 from tillcast.models import tuning
 from tillcast.models.sequence import SequenceForecaster
 from tillcast.operators import distributions, series
 from tillcast.operators.grouping import aggregate_by_each
 from tillcast.operators.joins import lookup_join
 from tillcast.operators.ranking import number_within
-from tillcast.plans import baselines, demand, evaluation, exploration, features, forecasts, ledger, revenue
+from tillcast.plans import (
+    baselines,
+    customers,
+    demand,
+    evaluation,
+    exploration,
+    features,
+    forecasts,
+    ledger,
+    ledger_sql,
+    retraining,
+    revenue,
+)
 from tillcast.plans.inputs import read_demand
 from tillcast.session import checkpoint, concurrently, shared_folder
 from tillcast.settings import ALL_ELIGIBLE, TRAINING_CUTOFF
-from tillcast.sources.incremental import DistinctRows
-from tillcast.sources.outputs import OutputFolder
+from tillcast.sources import tables
 
 
 @pytest.fixture
@@ -167,17 +179,44 @@ def test_series_are_shuffled_sorted_and_fitted_once(spark, tiny, capsys, job):
     assert not re.search(r"Filter .*sort_array", plan)
 
 
-def test_a_small_batch_does_not_scan_all_stored_rows(spark, out):
-    def minutes(first: int, end: int):
-        return spark.range(first, end).selectExpr("timestampadd(MINUTE, id, TIMESTAMP_NTZ '2010-01-01') AS time")
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """Per large table, how many rows were read for their values. A bare count reads none."""
+    amounts = {"invoice_lines": "quantity", "demand_history": "demand"}
+    counters, read = {name: spark.sparkContext.accumulator(0) for name in amounts}, tables.read_as_stored
+
+    def read_and_count(session, data_dir, name):
+        def counted(values: pa.Array) -> pa.Array:
+            counters[name].add(len(values))
+            return values
+
+        stored, count = read(session, data_dir, name), F.arrow_udf(counted, "bigint").asNondeterministic()
+        return stored.withColumn(amounts[name], count(amounts[name])) if name in amounts else stored
+
+    monkeypatch.setattr(tables, "read_as_stored", read_and_count)
+    return counters
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "scans"),
+    [
+        (ledger.clean_sales, "invoice_lines", 1),
+        (demand.product_daily_series, "invoice_lines", 1),
+        (customers.customer_rfm, "invoice_lines", 1),
+        (exploration.sales_exploration_report, "invoice_lines", 3),
+        (retraining.weekly_retraining_run, "demand_history", 1),
+    ],
+)
+def test_large_tables_are_scanned_no_more_than_needed(spark, tiny, rows_read, job, table, scans):
+    job(spark, tiny).collect()
+    assert rows_read[table].value == scans * len(table_rows(tiny, table))
 
-    table = DistinctRows(OutputFolder(spark, out), "rows", "time timestamp_ntz", ["time"], "time")
-    table.append(0, minutes(0, 400_000).repartition(2, "time"))
-    same_day = table.stored_alongside(1, minutes(144_000, 144_010))
 
-    assert len(same_day.collect()) == 24 * 60
-    scan = same_day._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 24 * 60 <= scan.longMetric("numOutputRows").value() < 100_000
+def test_a_later_delivery_does_not_read_the_ledger(spark, tiny, out, request):
+    ledger.late_delivery_upsert(spark, tiny, out, through_delivery=5)
+    ledger_rows = request.getfixturevalue("rows_read")["invoice_lines"]
+    assert_same_rows(ledger.late_delivery_upsert(spark, tiny, out), query(tiny, ledger_sql.LATE_DELIVERY_UPSERT))
+    assert ledger_rows.value == 0
 
 
 def test_checkpoints_go_to_the_shared_folder(spark):

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import elapsed_days
-from tillcast.functions.numeric import percent
-from tillcast.operators.kpis import dated, sales_figures
+from tillcast.functions.numeric import percent, ratio_or_zero, total
+from tillcast.operators.cleaning import revenue
+from tillcast.operators.kpis import dated
 from tillcast.session import checkpoint
 from tillcast.settings import CHURN_AFTER_DAYS
 
@@ -18,15 +19,17 @@ def rfm(sales: DataFrame, churn_after_days: int = CHURN_AFTER_DAYS) -> DataFrame
     Recency is counted in whole 24-hour periods up to a day after the ledger's latest sale, which
     may be a guest's. A large account is added up in parts, by invoice, before its row is formed.
     """
-    figures = sales_figures(dated(sales), "customer_id")
-    buyers = checkpoint(figures.select("customer_id", "last_time", "orders", "revenue", "avg_order_value"))
+    by_order = dated(sales).groupBy("customer_id", "invoice")
+    orders = by_order.agg(F.sum(revenue()).alias("value"), F.max("invoice_date").alias("time"))
+    totals = F.max("time").alias("last_time"), F.count("invoice").alias("frequency"), total("value").alias("monetary")
+    buyers = checkpoint(orders.groupBy("customer_id").agg(*totals))
     latest_sale = buyers.agg(F.max("last_time")).scalar()
     customers = buyers.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
         (elapsed_days(F.col("last_time"), latest_sale) + 1).alias("recency"),
-        F.col("orders").alias("frequency"),
-        F.col("revenue").alias("monetary"),
-        "avg_order_value",
+        "frequency",
+        "monetary",
+        ratio_or_zero(F.col("monetary"), F.col("frequency")).alias("avg_order_value"),
     )
     return customers.withColumn("churn", (F.col("recency") > churn_after_days).cast("int"))
 

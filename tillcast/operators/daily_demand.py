@@ -42,13 +42,13 @@ def fill_missing_days(
     """Give each series a row for every day of ``span``, by default its own, with zeros on new days.
 
     Each row generates the empty days up to the next one. The dense table is thus produced where
-    it is used, sorted by series and day, and is never joined or shuffled.
+    it is used, sorted by series and day, and is never joined or shuffled. Days before the span are left out.
     """
     in_order = Window.partitionBy(*keys).orderBy(day)
     first, last = span or (F.col(day), F.col(day))
-    starts = F.when(F.lag(day).over(in_order).isNull(), F.datediff(first, day)).otherwise(0)
+    starts = F.when(F.lag(day).over(in_order).isNull() | (first > F.col(day)), F.datediff(first, day)).otherwise(0)
     ends = F.coalesce(F.datediff(F.lead(day).over(in_order), day) - 1, F.datediff(last, day))
-    stretches = totals.withColumns({"starts": starts, "ends": ends})
+    stretches = totals.withColumns({"starts": starts, "ends": ends}).where(F.col("starts") <= F.col("ends"))
     days = stretches.withColumn("offset", F.explode(F.sequence("starts", "ends")))
     zeros = {name: F.when(F.col("offset") == 0, F.col(name)).otherwise(0) for name in measures}
     return days.withColumns({day: F.date_add(day, F.col("offset")), **zeros}).select(*totals.columns)

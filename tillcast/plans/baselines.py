@@ -33,11 +33,11 @@ def invoices_to_leaderboard(
     outputs = OutputFolder.at(spark, output_dir)
     models = baselines.flat_baselines()
     with cached(daily_demand.daily_totals(daily_demand.with_product_and_date(read_sales(spark, data_dir)))) as totals:
-        span = daily_demand.date_range(totals, F.col("demand_date"))
+        first, last = daily_demand.date_range(totals, F.col("demand_date"))
+        remembered = F.greatest(first, F.lit(cutoff - timedelta(days=MEMORY_ROWS - 1))), last
         eligible = catalogue.only_eligible(totals, min_active_days, days=F.count("*"))
-        dense = daily_demand.fill_missing_days(eligible, ["stock_code"], "demand_date", ["demand"], span)
-        remembered = dense.where(F.col("demand_date") > cutoff - timedelta(days=MEMORY_ROWS))
-        packed = series.guard_cutoff(series.pack(remembered, cutoff), cutoff)
+        dense = daily_demand.fill_missing_days(eligible, ["stock_code"], "demand_date", ["demand"], remembered)
+        packed = series.guard_cutoff(series.pack(dense, cutoff), cutoff)
         forecasts = series.longer_than(packed, 0).withColumns(models)
         predictions = outputs.write_table("baseline_predictions", series.unpack_models(forecasts, list(models)))
     board = checkpoint(scoring.leaderboard(predictions))

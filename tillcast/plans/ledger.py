@@ -91,11 +91,12 @@ def _written_at() -> Column:
 
 def _input_parts(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each delivery with a digest of its lines, and each ledger file with one that needs none of its columns read."""
-    listed = ledger.select("_metadata.file_path", "_metadata.file_size", _written_at()).distinct()
-    ledger_files = listed.toDF("part", "size", "written_at").withColumn("digest", F.concat_ws(":", "size", "written_at"))
+    stamp = F.concat_ws(":", "_metadata.file_size", _written_at())
+    ledger_files = ledger.select("_metadata.file_path", stamp, _written_at()).toDF("part", "digest", "written_at")
     delivered = deliveries.groupBy("delivery_no").agg(content_digest(deliveries))
     named = delivered.withColumn("part", F.concat(F.lit("delivery "), "delivery_no"))
-    return named.unionByName(ledger_files.withColumn("delivery_no", F.lit(FIRST_LOAD)), allowMissingColumns=True)
+    first_load = ledger_files.distinct().withColumn("delivery_no", F.lit(FIRST_LOAD))
+    return named.unionByName(first_load, allowMissingColumns=True)
 
 
 def _lines_of(parts: DataFrame, ledger: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tillcast.models.hybrid import DEFAULT_SETTINGS, SETTINGS_SCHEMA, HybridFore
 from tillcast.operators import drift, scoring, series
 from tillcast.operators.blending import EQUAL_WEIGHT, blend
 from tillcast.operators.catalogue import in_scope
+from tillcast.operators.daily_demand import by_product
 from tillcast.operators.scoring import ROLES
 from tillcast.operators.validation import check_training_input
 from tillcast.plans import records
@@ -169,12 +170,14 @@ def weekly_retraining_run(
         },
     )
 
-    checked = outputs.step("steps/input", lambda: check_training_input(demand, cutoff, scope.min_active_days))
-    drifted = outputs.step("steps/drift", lambda: _eligible_drift(demand, periods, scope))
-    must_tune = force_tuning or drifted.first().dataset_drift
+    # The history is read and shuffled once. Every step below works within these partitions.
+    with cached(by_product(demand)) as daily:
+        checked = outputs.step("steps/input", lambda: check_training_input(daily, cutoff, scope.min_active_days))
+        drifted = outputs.step("steps/drift", lambda: _eligible_drift(daily, periods, scope))
+        must_tune = force_tuning or drifted.first().dataset_drift
 
-    hybrid = HybridForecaster(AdditiveForecaster.with_calendar(outputs.step(HYBRID_CALENDAR, lambda: holidays)))
-    with cached(series.pack_eligible(demand, cutoff, scope)) as packed:
+        hybrid = HybridForecaster(AdditiveForecaster.with_calendar(outputs.step(HYBRID_CALENDAR, lambda: holidays)))
+        packed = series.pack_eligible(daily, cutoff, scope)
         tuned = outputs.step(TUNED_SETTINGS, lambda: _tune(hybrid, packed, cutoff)) if must_tune else None
         candidates = outputs.step(HYBRID_MODELS, lambda: hybrid.fit(series.look_ahead(packed, horizon), cutoff, tuned))
         decision = outputs.step(

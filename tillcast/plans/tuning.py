@@ -30,7 +30,9 @@ from tillcast.sources.run_log import append_runs
 EXPERIMENT = "forecaster-tuning"
 VARIANTS = ("default", "tuned")
 PERIODS = ("validation", "holdout")
-COMPARISON = "period_name string, model_name string, products bigint, mae double, rmse double, mape double, smape double"
+COMPARISON = (
+    "period_name string, model_name string, products bigint, mae double, rmse double, mape double, smape double"
+)
 
 
 def _trials_of(

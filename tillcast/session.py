@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+ACTIONS_AT_ONCE = 5
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -74,10 +76,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order.
+    """Run independent Spark actions side by side, a few at a time, and return their results in order.
 
     All of them finish before the first error, if any, is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
