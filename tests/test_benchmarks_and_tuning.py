@@ -11,19 +11,22 @@ from tests.support import (
     assert_same_rows,
     beats_last_value,
     csv_records,
+    demand_rows,
     eligible_products,
     json_records,
     query,
     rows_of,
     series_of,
     with_other_holdout,
+    write_tables,
 )
 from tillcast.models.boosted import BoostedForecaster
+from tillcast.models.sequence import SequenceForecaster
 from tillcast.models.tuning import validation_problems
 from tillcast.operators import series
-from tillcast.plans import baselines_sql, benchmarks, demand, forecasts, tuning
+from tillcast.plans import baselines_sql, benchmarks, demand, forecasts, retraining, tuning
 from tillcast.plans.inputs import read_demand
-from tillcast.settings import TRAINING_CUTOFF, ProductScope
+from tillcast.settings import TRAINING_CUTOFF, ProductScope, TuningSearch
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.run_log import read_run_log
 
@@ -154,6 +157,8 @@ def test_holdout_reaches_neither_fits_nor_weights_of_the_ensemble(spark, awkward
         tuning.tune_additive_model,
         tuning.tune_sequence_model,
         tuning.tune_forecasters,
+        tuning.tuned_model_comparison,
+        retraining.promoted_model_forecast,
         forecasts.learned_rolling_backtest,
     ],
 )
@@ -228,7 +233,7 @@ def test_tuning_refuses_history_after_the_cutoff(spark, tiny):
         validation_problems(leaky, TRAINING_CUTOFF, 30).collect()
 
 
-def test_tuning_run_records_itself_once(spark, tiny, out):
+def test_tuning_run_records_itself_once_and_its_settings_reach_the_forecast(spark, tiny, out):
     for _ in range(2):
         best = tuning.tune_forecasters(spark, tiny, out, run_id="sweep").toPandas()
     folder = f"{out}/run_sweep"
@@ -247,3 +252,80 @@ def test_tuning_run_records_itself_once(spark, tiny, out):
     assert len(rows_of(spark.read.parquet(f"{folder}/weight_search"))) == 21 * len(best)
     (manifest,) = json_records(f"{folder}/model_manifest")
     assert manifest["selected_model"] == "tuned_ensemble" and manifest["timeline"]["validation_start"] == "2011-10-11"
+
+    actual = read_demand(spark, tiny).withColumnRenamed("demand_date", "forecast_date")
+    for job in (forecasts.hybrid_forecast, forecasts.all_model_forecasts):
+        days = job(spark, tiny, tuned_dir=folder).join(actual, ["stock_code", "forecast_date"]).toPandas()
+        days = days[days.stock_code.isin(best.stock_code) & (days.get("model_name", "production") == "production")]
+        assert errors(days, days.predicted_demand).mean() == pytest.approx(comparison["holdout", "tuned_ensemble"])
+
+
+def test_tuned_models_are_compared_with_the_defaults_and_an_exact_baseline(spark, awkward, out):
+    assert tuning.read_model_comparison(spark, out).isEmpty()
+    board = tuning.tuned_model_comparison(spark, awkward, out).toPandas().set_index(["period_name", "model_name"])
+    best, histories = pd.DataFrame(json_records(f"{out}/best_parameters")), series_of(awkward)
+    demands = [np.array([units for _, units in histories[code]]) for code in eligible_longer_than(awkward, 75)]
+    scores = query(awkward, baselines_sql.BASELINE_PRODUCT_SCORES).to_pandas()
+    scores = scores[scores.stock_code.isin(best.stock_code) & (scores.model_name == "ma_28")]
+
+    assert len(board) == 14 and set(board.products["validation"]) == {len(demands)}
+    baseline_error = np.mean([np.abs(y[-30:] - y[-58:-30].mean()) for y in demands])
+    assert board.mae["validation", "ma_28"] == pytest.approx(baseline_error)
+    assert board.mae["holdout", "ma_28"] == pytest.approx(scores.mae.mean())
+    tuned = {"additive": best.additive_mae, "sequence": best.sequence_mae, "hybrid": best.ensemble_mae}
+    for model, error in tuned.items():
+        assert board.mae["validation", f"{model}_tuned"] == pytest.approx(error.mean())
+        assert error.mean() <= board.mae["validation", f"{model}_default"]
+    listed = [float(row["mae"]) for row in csv_records(f"{out}/holdout_comparison")]
+    assert listed == sorted(board.mae["holdout"])
+
+
+@pytest.mark.parametrize("metric", ["RMSE", "sMAPE"])
+def test_metric_and_grid_can_be_chosen(spark, tiny, metric):
+    trials = tuning.tune_sequence_model(spark, tiny, search=TuningSearch(metric, lookback=[7])).toPandas()
+    days = on_validation_days(spark, tiny, forecasts.sequence_forecast, lookback=7)
+    missed = (days.demand - days.predicted_demand).abs()
+    expected = {
+        "RMSE": (missed**2).groupby(days.stock_code).mean() ** 0.5,
+        "sMAPE": (200 * missed / (days.demand + days.predicted_demand + 1e-8)).groupby(days.stock_code).mean(),
+    }[metric]
+
+    assert set(trials.lookback) == {7, 30}
+    found = trials[trials.lookback == 7].set_index("stock_code")[f"val_{metric.lower()}"]
+    assert found[expected.index].to_dict() == pytest.approx(expected.to_dict())
+    with pytest.raises(ValueError, match="Unknown tuning metric"):
+        TuningSearch("accuracy")
+
+
+def test_a_failed_fit_is_recorded_and_stops_no_other(spark, tmp_path, out, monkeypatch):
+    learn = SequenceForecaster.learn
+
+    def fussy(forecaster, days, units, candidates):
+        if units[0] == 13:
+            raise ValueError("unlucky")
+        return learn(forecaster, days, units, candidates)
+
+    monkeypatch.setattr(SequenceForecaster, "learn", fussy)
+    history = demand_rows("GOOD", [3, 5] * 100) + demand_rows("BAD", [13, 5] * 100)
+    data_dir = write_tables(tmp_path / "data", demand_history=history, shop_holidays=[])
+
+    assert set(tuning.tuned_model_comparison(spark, data_dir, out).toPandas().products) == {1}
+    assert rows_of(spark.read.parquet(f"{out}/failed_fits")) == [("BAD", "sequence", "ValueError: unlucky")]
+
+
+def test_promotion_on_validation_days_decides_the_forecast(spark, awkward, tmp_path, out):
+    other_holdout = with_other_holdout(awkward, tmp_path / "data")
+    promoted = retraining.promoted_model_forecast(spark, awkward, out, run_id="a", min_improvement_pct=-99.0)
+    rejected = retraining.promoted_model_forecast(spark, other_holdout, min_improvement_pct=99.0)
+    shown = "stock_code", "forecast_date", "predicted_demand"
+    saved = forecasts.forecast_from_saved_models(OutputFolder(spark, f"{out}/run_a/active_model"))
+
+    assert_same_rows(*(each.drop("active_model", "predicted_demand") for each in (promoted, rejected)))
+    assert_same_rows(rejected.select(*shown), forecasts.hybrid_forecast(spark, awkward).select(*shown))
+    assert_same_rows(promoted.select(*shown), saved.select(*shown))
+    days = promoted.toPandas()
+    is_default = (days[["trend_flexibility", "seasonality_strength", "lookback"]] == [0.05, 10, 30]).all(axis=1)
+    differs = days.predicted_demand != days.production_prediction
+    assert set(days.active_model) == {"candidate"} and days.predicted_demand.equals(days.candidate_prediction)
+    assert differs[~is_default].any() and not differs[is_default].any()
+    assert is_default[~days.stock_code.isin(eligible_products(awkward))].all()

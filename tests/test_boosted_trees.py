@@ -1,23 +1,18 @@
-"""Boosted trees, per product and pooled, against brute-force versions."""
+"""Boosted trees against a brute-force version."""
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, beats_last_value, frame, rows_of, series_of, with_other_holdout
+from tests.support import assert_same_rows, series_of
 from tillcast.models import boosted
 from tillcast.models.boosted import BoostedForecaster
-from tillcast.models.pooled_trees import PooledTrees
 from tillcast.operators import series
-from tillcast.operators.features import training_matrix
-from tillcast.plans import features, forecasts
+from tillcast.plans import features
 from tillcast.plans.inputs import read_demand
 from tillcast.settings import TRAINING_CUTOFF
-from tillcast.sources.outputs import OutputFolder
 
 EPOCH = date(1970, 1, 1)
 
@@ -92,38 +87,3 @@ def test_stored_product_trees_give_the_same_forecast(spark, tiny, out):
         spark.read.parquet(out).select("stock_code", reloaded),
         packed.select("stock_code", forecaster.forecast()["predicted"]),
     )
-
-
-def test_pooled_trees_cover_the_same_days_and_beat_the_last_value(spark, small):
-    own, pooled = (forecasts.boosted_recursive_forecast(spark, small, pooled=choice) for choice in (False, True))
-    assert_same_rows(pooled.drop("predicted_demand"), own.drop("predicted_demand"))
-    assert beats_last_value(pooled.toPandas(), small)
-
-
-def test_pooled_recursion_equals_applying_the_saved_model_day_by_day(spark, tiny, out):
-    packed = series.pack_history(read_demand(spark, tiny), TRAINING_CUTOFF, 9)
-    rolled = PooledTrees.fit(packed, OutputFolder(spark, out), maxIter=8, stepSize=0.3).with_forecast(packed)
-    saved = GBTRegressionModel.load(f"{out}/boosted_model")
-    histories = {code: rows for code, rows in series_of(tiny).items() if len(rows) >= 38}
-    levels = {code: sum(units for _, units in rows) / len(rows) for code, rows in histories.items()}
-    paths = {code: [(day, units / level) for day, units in histories[code]] for code, level in levels.items() if level}
-
-    for _ in range(9):
-        rows = [(code, *point) for code, path in paths.items() for point in path]
-        rows += [(code, path[-1][0] + timedelta(days=1), None) for code, path in paths.items()]
-        matrix = training_matrix(frame(spark, rows, "stock_code string, demand_date date, demand double"))
-        assembler = VectorAssembler(inputCols=matrix.columns[3:], outputCol="features")
-        for row in saved.transform(assembler.transform(matrix.where("demand IS NULL"))).collect():
-            paths[row.stock_code].append((row.demand_date, max(row.prediction, 0.0)))
-
-    expected = [(code, [levels[code] * value for _, value in path[-9:]]) for code, path in paths.items()]
-    found = rows_of(rolled.select("stock_code", "boosted.predicted"))
-    assert_same_rows([row for row in found if row[0] in paths], expected)
-
-
-def test_pooled_trees_ignore_the_holdout_and_the_order_of_rows(spark, tiny, tmp_path, out):
-    first, second = (
-        PooledTrees.fit(series.pack(read_demand(spark, data_dir), TRAINING_CUTOFF), OutputFolder(spark, out), maxIter=5)
-        for data_dir in (tiny, with_other_holdout(tiny, tmp_path))
-    )
-    assert first == second

@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, csv_records, json_records, table_row
 from tillcast import cli
 from tillcast.catalog import all_jobs
 from tillcast.plans import baselines
-from tillcast.settings import ProductScope, StockPolicy
+from tillcast.settings import ProductScope, SalesSelection, StockPolicy, TuningSearch
 
 
 def arguments_of(command: str) -> dict:
@@ -28,7 +28,9 @@ def test_options_take_the_types_of_the_arguments():
     assert arguments_of("inventory_plan --service-level 0.99")["policy"] == StockPolicy(service_level=0.99)
     assert arguments_of("model_benchmark --top-products 50")["scope"] == ProductScope(top_products=50)
     assert arguments_of("feature_matrix --lags 1 2")["lags"] == [1, 2]
-    assert arguments_of("filtered_monthly_revenue --countries")["selection"].countries == []
+    assert arguments_of("monthly_revenue --countries")["selection"].countries == []
+    assert arguments_of("monthly_revenue --countries Spain")["selection"] == SalesSelection(["Spain"], None, None)
+    assert arguments_of("tune_forecasters --metric sMAPE --lookback 7")["search"] == TuningSearch("smape", lookback=[7])
 
 
 def test_periods_in_the_holdout_are_refused_before_any_data_is_read(capsys):

@@ -1,6 +1,6 @@
 """Segments and churn, against a brute-force clustering and held-out accuracy."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -101,9 +101,9 @@ def test_held_out_labels_do_not_reach_the_model(spark, segments):
     assert_same_rows(*(churn.score_churn(churn.fit_churn(labels), known) for labels in (known, flipped)))
 
 
-def test_scoring_uses_the_saved_model_without_refitting(spark, models, report):
+def test_scoring_uses_the_saved_model_without_refitting(spark, small, models, report):
     before = file_stamps(models)
-    scores = customers.churn_scores(spark, "no-such-folder", models).toPandas()
+    scores = customers.churn_scores(spark, small, models).toPandas()
 
     assert file_stamps(models) == before
     assert scores.churn_probability.between(0, 1).all()
@@ -111,6 +111,24 @@ def test_scoring_uses_the_saved_model_without_refitting(spark, models, report):
     assert scores.groupby("churn").churn_probability.mean().is_monotonic_increasing
 
 
+def test_rerun_on_a_grown_ledger_covers_every_customer_with_the_same_models(spark, tmp_path, out):
+    def ledger(customer_count: int) -> str:
+        bought_at = (datetime(2011, 1, 1) + timedelta(days=4 * n) for n in range(customer_count))
+        lines = [line(customer_id=n, quantity=n + 1, invoice_date=time) for n, time in enumerate(bought_at)]
+        return write_tables(tmp_path / "data", invoice_lines=lines, service_codes=[])
+
+    first = customers.churn_scores(spark, ledger(40), out).toPandas()
+    saved = file_stamps(out)
+    grown = ledger(60)
+    second = customers.churn_scores(spark, grown, out).toPandas()
+    profile = customers.segment_profile(spark, grown, out).toPandas()
+
+    # The last 23 customers bought within 88 days of the latest sale.
+    assert (len(first), first.churn.sum()) == (40, 17)
+    assert (len(second), second.churn.sum()) == (profile.customers.sum(), profile.churned_customers.sum()) == (60, 37)
+    assert file_stamps(out) == saved
+
+
 @pytest.mark.parametrize("tables", ["small", "awkward"])
 def test_requests_get_their_nearest_segment(spark, request, models, segments, report, tables):
     data_dir = request.getfixturevalue(tables)
@@ -162,6 +180,6 @@ def test_ledger_without_customers(spark, empty, out):
 
 
 def test_search_exports_more_than_it_shows(spark, small, segments, out):
-    page = customers.customer_search(spark, small, out, text=" ", shown=5).collect()
+    page = customers.find_customers(spark, small, out, text=" ", shown=5).collect()
     assert [row.customer_id for row in page] == sorted(segments.customer_id)[:5]
     assert {row.total_matches for row in page} == {len(csv_records(f"{out}/customer_matches"))} == {len(segments)}

@@ -11,6 +11,7 @@ from tests.support import (
     assert_same_rows,
     csv_records,
     demand_rows,
+    file_stamps,
     frame,
     json_records,
     line,
@@ -105,11 +106,33 @@ def test_uploads_merge_alike_in_any_order_and_after_a_stop(spark, awkward, tmp_p
         assert_same_rows(demand.demand_upload_merge(spark, early, out), query(awkward, demand_sql.DEMAND_UPLOAD_MERGE))
 
 
+def test_rerun_takes_in_grown_history_and_changed_uploads(spark, tmp_path, out):
+    days = [date(2011, 3, day) for day in range(1, 11)]
+
+    def merge(history_days: int, uploads: list[tuple]):
+        history = demand_rows("A", [1] * history_days, days[history_days - 1])
+        data_dir = write_tables(tmp_path / "data", demand_history=history, demand_uploads=uploads)
+        return demand.demand_upload_merge(spark, data_dir, out)
+
+    def kept(some_days: list[date]) -> list[tuple]:
+        return [("A", day, 1.0, None, "kept") for day in some_days]
+
+    uploads = [(7, days[9], "A", 9.0), (7, days[0], "B", 4.0)]
+    new_product = ("B", days[0], 4.0, 7, "inserted")
+    assert_same_rows(merge(5, uploads), [*kept(days[:5]), ("A", days[9], 9.0, 7, "inserted"), new_product])
+    assert_same_rows(merge(10, uploads), [*kept(days[:9]), ("A", days[9], 9.0, 7, "updated"), new_product])
+
+    before = file_stamps(out)
+    merge(10, uploads[::-1])
+    assert file_stamps(out) == before
+    assert_same_rows(merge(10, [*uploads, (7, days[1], "A", -1.0)]), kept(days))
+
+
 def test_rejected_upload_is_kept_whole_with_its_faults(spark, tmp_path, out):
     uploads = [(1, TRAINING_CUTOFF, "A", 5.0)] * 2 + [(1, TRAINING_CUTOFF, "B", -1.0), (2, TRAINING_CUTOFF, "C", 1.0)]
     demand.demand_upload_merge(spark, write_tables(tmp_path, demand_history=[], demand_uploads=uploads), out)
     faults = ["negative_demand", "duplicate_keys"]
-    rejected = spark.read.parquet(f"{out}/rejected_uploads").select("stock_code", "copies", "faults")
+    rejected = spark.read.parquet(f"{out}/rejected_uploads/batch_no=0/new").select("stock_code", "copies", "faults")
     assert sorted(rows_of(rejected)) == [("A", 2, faults), ("B", 1, faults)]
 
 

@@ -22,6 +22,7 @@ from tests.support import (
     write_tables,
 )
 from tillcast.models.per_product import ProductForecaster
+from tillcast.models.sequence import SequenceForecaster
 from tillcast.operators import series
 from tillcast.plans import baselines, forecasts
 from tillcast.plans.inputs import read_demand
@@ -145,9 +146,16 @@ def test_sequence_model_continues_a_weekly_pattern(spark, tmp_path):
     assert path_of(forecasts.sequence_forecast(spark, data_dir, horizon=14)) == pytest.approx(week * 2, abs=1)
 
 
-def test_a_recent_spike_does_not_echo_in_the_sequence_forecast(spark, tmp_path):
-    data_dir = write_tables(tmp_path, demand_history=demand_rows("A", [9, 11] * 300 + [1000, 9, 11]))
-    assert max(path_of(forecasts.sequence_forecast(spark, data_dir))) < 50
+@pytest.mark.parametrize("job", [*PER_PRODUCT_JOBS, forecasts.hybrid_forecast])
+def test_rare_large_orders_are_forecast_at_their_full_volume(spark, tmp_path, job):
+    month = [0] * 14 + [300] + [0] * 15
+    data_dir = write_tables(tmp_path, demand_history=demand_rows("A", month * 24), shop_holidays=[])
+    assert sum(path_of(job(spark, data_dir))) == pytest.approx(300, rel=0.15)
+
+
+def test_sequence_model_feeds_its_predictions_back_unchanged():
+    doubling = {"last_day": 0, "lowest": 5, "spread": 10, "intercept": 0, "weights": [0, 2], "recent": [0, 1]}
+    assert SequenceForecaster().project(doubling, np.arange(1, 5))["predicted"].tolist() == [25, 45, 85, 165]
 
 
 def brute_force_autoregression(data_dir: str) -> list[tuple]:

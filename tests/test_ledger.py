@@ -1,6 +1,7 @@
 """Ingesting, cleaning and late deliveries: what is stored, and what a rerun or a restart does to it."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from tests.support import (
     line,
     query,
     rows_of,
+    scan_metric,
     settings,
     stopping_at,
     table_rows,
@@ -21,7 +23,9 @@ from tests.support import (
 )
 from tillcast.errors import DataQualityError
 from tillcast.plans import demand, ledger, ledger_sql
-from tillcast.sources import incremental
+from tillcast.plans.inputs import read_selected_sales
+from tillcast.settings import SalesSelection
+from tillcast.sources.incremental import AppliedParts
 from tillcast.sources.outputs import OutputFolder
 
 
@@ -55,13 +59,14 @@ def test_lines_made_equal_by_filling_all_stay(spark, tmp_path):
     assert rows_of(ledger.clean_sales(spark, data_dir)) == [(*line(), 2.5)] * 2
 
 
-def test_sales_are_not_complete_before_the_filled_lines_are_in(spark, awkward, out):
-    with stopping_at("clean_sales", methods=["finish_table"]):
-        ledger.clean_sales(spark, awkward, out)
-    assert not OutputFolder(spark, out).is_complete("clean_sales")
+def test_a_report_on_stored_sales_opens_only_the_months_that_it_covers(spark, awkward, tmp_path, out):
+    ledger.clean_sales(spark, awkward, out)
+    (tmp_path / "clean_sales.parquet").symlink_to(f"{out}/clean_sales")
+    selection = SalesSelection(first_day=date(2011, 9, 2), last_day=date(2011, 9, 14))
+    stored = read_selected_sales(spark, str(tmp_path), selection)
 
-    assert_same_rows(ledger.clean_sales(spark, awkward, out), query(awkward, ledger_sql.CLEAN_SALES))
-    assert OutputFolder(spark, out).is_complete("clean_sales")
+    assert_same_rows(stored.drop("description"), read_selected_sales(spark, awkward, selection).drop("description"))
+    assert scan_metric(stored, "numPartitions") == 1 < len(list(Path(out).glob("clean_sales/sale_month=*")))
 
 
 @pytest.mark.parametrize("job", [ledger.clean_sales, demand.prepare_daily_demand])
@@ -126,8 +131,8 @@ def test_deliveries_applied_one_by_one_equal_a_rebuild(spark, awkward, out):
     for delivery in (1, 5, None):
         totals = ledger.late_delivery_upsert(spark, awkward, out, through_delivery=delivery)
     assert_same_rows(totals, query(awkward, ledger_sql.LATE_DELIVERY_UPSERT))
-    applied = spark.read.parquet(f"{out}/applied_deliveries").select("batch_no", "delivery_no")
-    assert sorted(rows_of(applied)) == [(0, 0), (1, 1), (2, 2), (2, 5), (3, 40)]
+    applied = AppliedParts.at(OutputFolder(spark, out), "applied_deliveries")
+    assert [applied.read(before).where("part LIKE 'delivery %'").count() for before in (1, 2, 3)] == [1, 3, 4]
 
     before = file_stamps(out)
     ledger.late_delivery_upsert(spark, awkward, out)
@@ -139,7 +144,8 @@ def test_deliveries_applied_one_by_one_equal_a_rebuild(spark, awkward, out):
 )
 def test_restart_counts_no_delivery_twice(spark, awkward, out, output):
     with stopping_at(output):
-        ledger.late_delivery_upsert(spark, awkward, out, through_delivery=2)
+        for delivery in (1, 2):
+            ledger.late_delivery_upsert(spark, awkward, out, through_delivery=delivery)
     assert_same_rows(ledger.late_delivery_upsert(spark, awkward, out), query(awkward, ledger_sql.LATE_DELIVERY_UPSERT))
 
 
@@ -159,30 +165,14 @@ def test_deliveries_may_come_out_of_order_and_leave_the_input(spark, tmp_path, a
     assert_same_rows(totals, query(awkward, ledger_sql.LATE_DELIVERY_UPSERT))
 
 
-def test_running_totals_survive_snapshots_and_replays(spark, out, monkeypatch):
-    monkeypatch.setattr(incremental, "SNAPSHOT_EVERY", 3)
-    schema = "key string, units bigint"
-    totals = incremental.KeyedTable(OutputFolder(spark, out), "totals", schema, ["key"])
-    for batch_no in (0, 1, 1, 2, 3, 3, 4):
-        totals.add(batch_no, frame(spark, [("all", 1), (f"only {batch_no}", 5)], schema))
+def test_lines_added_to_a_known_delivery_or_to_the_ledger_are_counted(spark, tmp_path, out):
+    folder, day = tmp_path / "data", date(2011, 1, 3)
+    first, more = (1, *line("1002", quantity=10)), (1, *line("1003", quantity=100))
+    data_dir = write_tables(folder, invoice_lines=[line()], invoice_deliveries=[first], service_codes=[])
+    assert rows_of(ledger.late_delivery_upsert(spark, data_dir, out)) == [("A1", day, 11, 2, 10, 1)]
 
-    assert_same_rows(totals.read(), [("all", 5), *((f"only {batch_no}", 5) for batch_no in range(5))])
-    assert [totals.read_batch(batch_no).count() for batch_no in (2, 3, 4)] == [2, 5, 2]
-    with pytest.raises(RuntimeError, match="already has batches"):
-        totals.add(0, frame(spark, [], schema))
+    write_tables(folder, invoice_deliveries=[first, more])
+    assert rows_of(ledger.late_delivery_upsert(spark, data_dir, out)) == [("A1", day, 111, 3, 110, 1)]
 
-
-def test_copies_are_found_on_widely_scattered_days(spark, out):
-    schema = "id int, time timestamp_ntz"
-    days = [date(1, 1, 1), *(date(2011, 1, 1) + timedelta(days=n * n) for n in range(50))]
-    rows = [
-        (n, datetime.combine(day, time))
-        for n, day in enumerate(days)
-        for time in (datetime.min.time(), datetime.max.time())
-    ]
-    rows += [(None, None)]
-    table = incremental.DistinctRows(OutputFolder(spark, out), "rows", schema, ["id", "time"], "time")
-
-    table.append(0, frame(spark, rows, schema))
-
-    assert rows_of(table.append(1, frame(spark, [*rows, (7, None)], schema))) == [(7, None)]
+    write_tables(folder, invoice_lines=[line(), first[1:], line("1004", quantity=1000)])
+    assert rows_of(ledger.late_delivery_upsert(spark, data_dir, out)) == [("A1", day, 1111, 4, 100, 1)]

@@ -1,7 +1,7 @@
 """Reports and extracts: their parameters, their files, and the error bounds of the estimates."""
 
 from bisect import bisect_left, bisect_right
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -101,10 +101,18 @@ def test_revenue_extracts_are_in_reading_order(spark, small, out):
     )
     assert [row["place"] for row in csv_records(f"{out}/top_products")] == ["1", "2", "3"]
 
-    assert revenue.filtered_monthly_revenue(spark, small, out, selection=SalesSelection(countries=[])).isEmpty()
+    assert revenue.monthly_revenue(spark, small, out, selection=SalesSelection(countries=[])).isEmpty()
     assert csv_records(f"{out}/monthly_revenue") == []
 
 
+def test_choosing_only_a_country_keeps_all_its_months(spark, tmp_path):
+    times = (datetime(2009, 1, 5), datetime(2012, 1, 5))
+    lines = [line(invoice_date=time, country=country) for time in times for country in ("Spain", "Peru")]
+    data_dir = write_tables(tmp_path, invoice_lines=lines, service_codes=[])
+    months = revenue.monthly_revenue(spark, data_dir, selection=SalesSelection(countries=["Spain"]))
+    assert_same_rows(months.select("month_start", "revenue"), [(date(2009, 1, 1), 2.5), (date(2012, 1, 1), 2.5)])
+
+
 @pytest.mark.parametrize(
     "job", [revenue.top_countries_by_revenue, revenue.top_products_by_revenue, revenue.country_month_kpis]
 )

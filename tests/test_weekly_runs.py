@@ -39,6 +39,7 @@ from tillcast.plans import (
 from tillcast.plans.inputs import read_demand
 from tillcast.plans.runs_sql import LOG_FORECAST_RUNS
 from tillcast.settings import MONITORING_PERIODS, RETRAINING_PERIODS, TRAINING_CUTOFF, ProductScope, backtest_cutoffs
+from tillcast.sources import schemas
 from tillcast.sources.outputs import OutputFolder, run_folder_name
 from tillcast.sources.run_log import read_run_log
 
@@ -156,6 +157,15 @@ def test_monitoring_verdicts(spark, tmp_path, history, predictions, options, per
     assert (found.performance_status, found.governance_status) == (performance, verdict)
 
 
+def test_demand_stored_as_text_fails_the_audit(spark, tmp_path, out):
+    as_text = frame(spark, STEADY, schemas.DEMAND_HISTORY).withColumn("demand", F.col("demand").cast("string"))
+    as_text.write.parquet(f"{tmp_path}/data/demand_history.parquet")
+    found = monitoring.weekly_monitoring_run(spark, f"{tmp_path}/data", out, run_id="w").first()
+    (audit,) = json_records(f"{out}/run_w/quality_summary")
+    assert (audit["mismatched_columns"], audit["status"]) == ("demand", "FAIL")
+    assert found.governance_status == "CRITICAL_SCHEMA_FAILURE"
+
+
 def test_restarted_monitoring_completes_its_own_folder(spark, tiny, out):
     expected = rows_of(monitoring.weekly_monitoring_run(spark, tiny, out, run_id="week/45"))
     with stopping_at("feature_scores"):
@@ -299,3 +309,9 @@ def test_manifests_are_nested_and_replaced_by_a_rerun(spark, awkward, tiny, out)
     for run in best:
         (manifest,) = json_records(f"{out}/best_run_manifests/folder={run.folder_name}")
         assert manifest["params"]["model_name"] == run.model_name and "holdout_mae" in manifest["metrics"]
+
+
+def test_long_run_ids_get_separate_folders(spark, tiny, tmp_path, out):
+    reported = [("x" * 300 + run_id, *rest) for run_id, *rest in table_rows(tiny, "forecast_runs")]
+    best = runs.best_run_manifests(spark, write_tables(tmp_path / "data", forecast_runs=reported), out).count()
+    assert len(list(Path(out).glob("best_run_manifests/folder=*"))) == best > 1
