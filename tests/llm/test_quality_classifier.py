@@ -1,4 +1,7 @@
+import subprocess
+import sys
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -87,3 +90,13 @@ def test_scores_without_both_classes(spark, labels, expected):
     model = fit_quality_model(docs, frame(spark, labels, LABELS), n_features=8)
     assert [row["score"] for row in by_id(classify_quality(docs, model))] == [expected] * 2
     assert classify_quality(documents(spark, []), model).count() == 0
+
+
+def test_solving_ends_in_a_process_that_has_forked():
+    script = """
+import os, numpy
+from tillcast.llm.quality_classifier import ridge_inverse
+if os.fork():
+    ridge_inverse(numpy.ones((256, 256)), 1.0)
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=60)

@@ -155,6 +155,15 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures, mean: floa
     return products[:-1, :-1], products[:-1, -1]
 
 
+def ridge_inverse(gram: np.ndarray, penalty: float) -> np.ndarray:
+    """The inverse of ``gram`` with ``penalty`` added to its diagonal.
+
+    It goes by eigenvalues because the threaded LU of OpenBLAS 0.3.30 can hang after a fork, and starting Spark forks.
+    """
+    values, vectors = np.linalg.eigh(gram)
+    return vectors / (values + penalty) @ vectors.T
+
+
 def _calibration(
     examples: DataFrame, features: FourierFeatures, inverse: np.ndarray, weights: np.ndarray, mean: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -204,7 +213,7 @@ def fit_quality_model(
         return QualityModel(features, np.zeros(n_features), 0.0, np.zeros(1), np.array([UNINFORMED_SCORE]))
 
     gram, moments = _normal_equations(examples, features, mean)
-    inverse = np.linalg.inv(gram + penalty * np.eye(n_features))
+    inverse = ridge_inverse(gram, penalty)
     weights = inverse @ moments
     return QualityModel(features, weights, mean, *_calibration(examples, features, inverse, weights, mean))
 
