@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame
 from tillcast.llm.inputs import RANK_FILE, tokenizer_file
-from tillcast.llm.token_counts import CountedText, TokenCounter, apply_edits, count_tokens
+from tillcast.llm.token_counts import CountedText, TokenCounter, apply_edits, count_tokens, with_edits
 
 EDITS = "doc_id bigint, edit_no int, start int, length int, replacement string"
 
@@ -47,23 +47,35 @@ def test_stored_trees_take_edits_without_encoding_the_rest(spark, counter, whole
 
     edits = [
         (0, 1, 0, 0, "was null"),
-        (3, 2, 0, 1, "b"),
+        (3, 2, 2, 1, "ce"),
         (3, 1, 0, None, "a "),
         (3, 1, 0, None, "a "),
         (4, None, 5, 999, None),
-        (8, 1, 0, 0, "y"),
-        (8, 1, 0, 0, "x"),
+        *((8, edit_no, 0, 0, f"v{edit_no} ") for edit_no in range(5000)),
+        *((8, 1, start, 1, "beyond the end") for start in range(100, 5000)),
         (9, 1, 300_000, 7, " it's"),
         (5, 1, None, 3, "no start"),
         (None, 1, 0, 3, "no document"),
     ]
-    changed = {0: "was null", 3: "b one", 4: "  two", 8: "yx" + before[8]}
+    changed = {0: "was null", 3: "a once", 4: "  two", 8: "v4999 " + before[8]}
     changed[9] = long_text[:300_000] + " it's" + long_text[300_007:]
     after = [changed.get(doc_id, text) for doc_id, text in enumerate([*before, None])]
-    rows = by_id(apply_edits(counted, frame(spark, edits, EDITS), counter))
+    rows = by_id(apply_edits(with_edits(counted, frame(spark, edits, EDITS)), "edits", counter))
+    assert max(len(row["edits"] or ()) for row in rows) == 2
     assert [(row["text"], row["n_tokens"], row["start"]) for row in rows] == [(t, whole_count(t), 5) for t in after]
     assert 0 < rows[9]["reencoded_chars"] < 600 and rows[6]["reencoded_chars"] == 0
 
 
+def test_overlapping_repeated_and_null_edits_in_a_row(spark, counter, whole_count):
+    edits = [(6, 1, "B"), (4, 5, "A"), (4, 5, "A"), (13, -1, "!"), (14, 0, "?"), (-1, 3, "?"), (None, 1, "?"), None]
+    schema = "doc_id int, text string, spans array<struct<start: int, length: int, replacement: string>>"
+    docs = frame(spark, [(0, "one two three", edits), (1, "gone", [(0, 4, None)])], schema)
+    edited = apply_edits(count_tokens(docs, counter), "spans", counter)
+    found = [(row["text"], row["n_tokens"]) for row in by_id(edited)]
+    assert found == [("one ABhree!", whole_count("one ABhree!")), ("", 0)]
+    assert edited._jdf.queryExecution().executedPlan().toString().count("over_texts") == 2
+
+
 def test_empty_tables(spark, counter):
-    assert apply_edits(count_tokens(documents(spark, []), counter), frame(spark, [], EDITS), counter).count() == 0
+    docs = with_edits(documents(spark, []), frame(spark, [], EDITS))
+    assert apply_edits(count_tokens(docs, counter), "edits", counter).count() == 0

@@ -16,7 +16,9 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import ColumnOrName
 from tillcast.llm.texts import map_texts
+from tillcast.operators.joins import lookup_join
 
 # The pre-token pattern of the GPT-2 family of vocabularies.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -108,6 +110,13 @@ class CountedText:
                 spliced = nodes[len(nodes) // 2 : first] + values + nodes[last + 1 :]
                 nodes[:] = _sum_tree([value for value in spliced if value])
 
+    def replace_all(self, edits: Iterable[tuple[int, int, str]]) -> None:
+        """Make several replacements whose places all refer to the text as it is now."""
+        size, done = len(self.text), 0
+        for start, length, replacement in sorted({edit for edit in edits if 0 <= edit[0] <= size}):
+            first, done = max(start, done), min(max(start + length, done), size)
+            self.replace(first + len(self.text) - size, done - first, replacement)
+
     def _encode(self, text: str, min_chars: int) -> tuple[list[int], list[int]]:
         self.encoded_chars += len(text)
         segments = _segments(text, min_chars)
@@ -151,38 +160,50 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, segment_chars: int = SE
     return docs.withColumns({"count_tree": tree, "n_tokens": _root_count(tree)})
 
 
+def with_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every row of ``docs`` with its rows of a table of ``edits``, as the array that :func:`apply_edits` takes.
+
+    The table has ``doc_id``, ``edit_no``, ``start``, ``length`` and ``replacement``. Of the edits that start at
+    the same place, the highest ``edit_no`` counts, then the longest. So however many rows name one document, it
+    gets no more edits than it has places. Edits outside any text are ignored, and a column ``edits`` is replaced.
+    """
+    latest = F.max(F.struct("edit_no", "length", "replacement")).alias("latest")
+    by_place = edits.groupBy("doc_id", "start").agg(latest)
+    sizes = docs.groupBy("doc_id").agg(F.coalesce(F.max(F.length("text")), F.lit(0)).alias("size"))
+    within = lookup_join(by_place, sizes, "doc_id", ["start"], "inner").where(F.col("start").between(0, F.col("size")))
+    gathered = F.collect_list(F.struct("start", "latest.length", "latest.replacement")).alias("edits")
+    return docs.drop("edits").join(within.groupBy("doc_id").agg(gathered), "doc_id", "left")
+
+
 def apply_edits(
-    counted: DataFrame, edits: DataFrame, counter: TokenCounter, segment_chars: int = SEGMENT_CHARS
+    counted: DataFrame, edits: ColumnOrName, counter: TokenCounter, segment_chars: int = SEGMENT_CHARS
 ) -> DataFrame:
     """Bring ``text``, ``count_tree`` and ``n_tokens`` of counted documents up to date, and add ``reencoded_chars``.
 
-    A row of ``edits`` (``doc_id``, ``edit_no``, ``start``, ``length``, ``replacement``) replaces ``length``
-    characters from ``start``, counted from 0 in the text as the earlier edits left it. That is why a document's
-    edits go to one task with it. Ties in ``edit_no`` go by the other columns, and a repeated edit applies once.
+    ``edits`` is an array of ``start``, ``length`` and ``replacement``. Places are characters from 0 in the text as
+    it was counted, which is how a diff or a search for spans gives them, so their order does not matter. Where
+    edits overlap, all that any of them covers is replaced. Each row is edited on its own, and nothing is shuffled.
 
-    Ranges are clipped to the text. A null length is 0 and a null replacement is empty. An edit without a start or
-    a document is ignored. A null text is edited as an empty one, and stays null without edits.
+    A repeated edit applies once, and one that does not start within the text or at its end is ignored. A null
+    length is 0 and a null replacement is empty. A null text is edited as an empty one, and stays null if it still is.
     """
-    edit = F.struct(
-        "edit_no",
-        F.col("start").cast("long").alias("start"),
-        F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"),
-        F.coalesce(F.make_valid_utf8("replacement"), F.lit("")).alias("replacement"),
-    )
-    usable = edits.where(F.col("doc_id").isNotNull() & F.col("start").isNotNull())
-    # The scripts ride in a column that the result overwrites, so they can clash with none of the caller's.
-    scripts = usable.groupBy("doc_id").agg(F.sort_array(F.collect_set(edit)).alias("reencoded_chars"))
-
-    def edit_one(text: str | None, tree: dict | None, script: list[dict] | None) -> dict:
+
+    def filled(edit: Column) -> Column:
+        return F.struct(
+            F.coalesce(edit["start"].cast("long"), F.lit(-1)).alias("start"),
+            F.greatest(edit["length"].cast("long"), F.lit(0)).alias("length"),
+            F.coalesce(F.make_valid_utf8(edit["replacement"]), F.lit("")).alias("replacement"),
+        )
+
+    def edit_one(text: str | None, tree: dict | None, own_edits: list[dict] | None) -> dict:
         document = CountedText(text or "", tree, counter, segment_chars)
-        for step in script or ():
-            document.replace(step["start"], step["length"], step["replacement"])
-        text = document.text if script else text
-        return {"text": text, "count_tree": document.tree, "reencoded_chars": document.encoded_chars}
+        document.replace_all(tuple(edit.values()) for edit in own_edits or ())
+        edited = document.text if text or document.text else text
+        return {"text": edited, "count_tree": document.tree, "reencoded_chars": document.encoded_chars}
 
     def edit_all(*columns: pa.Array) -> pa.Array:
         return pa.array(list(map(edit_one, *(column.to_pylist() for column in columns))), ARROW_EDITED)
 
-    edited = map_texts(edit_all, "text", EDITED, beside=("count_tree", "reencoded_chars"))
-    results = {name: edited[name] for name in ARROW_EDITED.names} | {"n_tokens": _root_count(edited["count_tree"])}
-    return counted.drop("reencoded_chars").join(scripts, "doc_id", "left").withColumns(results)
+    edited = map_texts(edit_all, "text", EDITED, beside=("count_tree", F.transform(edits, filled)))
+    results = {name: edited[name] for name in ARROW_EDITED.names}
+    return counted.withColumns(results | {"n_tokens": _root_count(edited["count_tree"])})
