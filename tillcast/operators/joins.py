@@ -50,6 +50,11 @@ def lookup_join(
     return salted.drop("pieces").join(copies.drop("pieces"), [key, "piece"], how).drop("piece")
 
 
+def can_broadcast(lookup: DataFrame) -> bool:
+    """Whether a table of narrow rows is short enough for every executor to hold."""
+    return lookup.count() <= MAX_BROADCAST_ROWS
+
+
 def sized_lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -63,6 +68,6 @@ def sized_lookup_join(
     ``lookup`` must have narrow rows and be cheap to count, as a checkpoint is. Leave ``spread_by`` out
     where no key can be hot.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if can_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     return lookup_join(rows, lookup, key, spread_by, how, counts) if spread_by else rows.join(lookup, key, how)
