@@ -38,7 +38,7 @@ def test_held_out_documents_are_classified_well(scores, small):
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in scores)
 
 
-def test_held_out_labels_change_no_score(spark, scores, small, tmp_path):
+def test_held_out_labels_and_the_kind_of_join_change_no_score(spark, scores, small, tmp_path, no_broadcasts):
     held_out = {row["doc_id"] for row in scores if row["held_out"]}
     flipped = [row | {"quality": row["quality"] ^ (row["doc_id"] in held_out)} for row in stored(small, "labels")]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")

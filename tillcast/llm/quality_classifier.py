@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import ColumnOrName
 from tillcast.llm.arrays import from_matrix, offsets_of, row_numbers, row_sums, to_matrix, to_numpy
 from tillcast.llm.texts import Words, code_points, map_characters, map_texts, window_hashes
+from tillcast.operators.joins import can_broadcast
 from tillcast.session import checkpoint
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "line_break", "sentence_mark", "other")
@@ -203,6 +204,9 @@ def fit_quality_model(
     label it scores 0.5.
     """
     usable = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    # Few labels go to the texts, which spares measuring the others. Many wait for the statistics, so no text moves.
+    if can_broadcast(usable):
+        docs = docs.join(F.broadcast(usable), "doc_id", "semi")
     statistics = map_texts(lambda texts: from_matrix(document_statistics(texts)), "text", "array<double>")
     examples = checkpoint(docs.select("doc_id", statistics.alias("statistics")).join(usable, "doc_id").drop("doc_id"))
 
