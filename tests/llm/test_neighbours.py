@@ -39,7 +39,8 @@ def test_recall_holds_beyond_the_queries_that_set_the_window(spark, data_root):
     points = np.array([row["embedding"] for row in stored(data_dir, "embeddings")])
     found = rows_of(jobs.embedding_neighbours(spark, data_dir, query_every=5, search=CurveSearch(recall_queries=64)))
     assert recall(found, brute_force(points, range(0, len(points), 5))) >= 0.9
-    assert [row[3] for row in found] == pytest.approx([np.linalg.norm(points[row[0]] - points[row[2]]) for row in found])
+    distances = [np.linalg.norm(points[query_id] - points[vec_id]) for query_id, _, vec_id, _ in found]
+    assert [row[3] for row in found] == pytest.approx(distances)
 
 
 def test_narrow_windows_suffice_near_a_surface(spark, monkeypatch):

@@ -4,8 +4,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
 from tests.support import frame
+from tillcast.llm import jobs
 from tillcast.llm.inputs import RANK_FILE, tokenizer_file
 from tillcast.llm.token_counts import CountedText, TokenCounter, apply_edits, count_tokens, with_edits
 
@@ -27,6 +28,11 @@ def whole_count():
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
 
+def test_job_counts_as_another_library_does(spark, tiny, whole_count):
+    rows = by_id(jobs.token_counts(spark, tiny))
+    assert [row["n_tokens"] for row in rows] == [whole_count(row["text"]) for row in stored(tiny, "documents")]
+
+
 @settings(max_examples=400, deadline=None, database=None)
 @given(texts, st.lists(st.tuples(st.integers(-2, 90), st.integers(-1, 25), texts), max_size=8), st.integers(1, 9))
 def test_counts_stay_exact_under_any_edits(counter, whole_count, text, edits, segment_chars):

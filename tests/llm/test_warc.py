@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of, settings
+from tillcast.llm import jobs
 from tillcast.llm.revisits import resolve_revisits
 from tillcast.llm.warc import canonical_url, parse_records, read_archives
 
@@ -95,7 +96,8 @@ def test_validators_and_merged_headers(spark):
 
 def test_a_hot_url_over_many_ranges_equals_brute_force(spark):
     chance = random.Random(0)
-    visits = [(f"{n:04}", f"http://{chance.choice('hhhhhhabcxyz')}.example/", chance.randrange(200)) for n in range(900)]
+    urls = [f"http://{host}.example/" for host in "hhhhhhabcxyz"]
+    visits = [(f"{n:04}", chance.choice(urls), chance.randrange(200)) for n in range(900)]
     responses, revisits = visits[:12], visits[12:]
     records = [response(*visit) for visit in responses] + [revisit(*visit) for visit in revisits]
 
@@ -107,5 +109,12 @@ def test_a_hot_url_over_many_ranges_equals_brute_force(spark):
     assert_same_rows(found, [(name, original(url, minute)) for name, url, minute in revisits])
 
 
+def test_job_resolves_a_revisit_to_a_response_in_another_file(spark, tmp_path):
+    (tmp_path / "march.warc.gz").write_bytes(gzip.compress(response("first", "http://a.example/", 1, 'ETag: "1"')))
+    (tmp_path / "april.warc").write_bytes(revisit("again", "http://a.example/", 2000, 'ETag: "1"'))
+    found = jobs.archive_revisits(spark, str(tmp_path)).select("record_id", "original_id", "payload")
+    assert rows_of(found) == [("again", "first", b"page")]
+
+
 def test_no_records(spark):
     assert resolve_revisits(parsed(spark, [])).count() == 0

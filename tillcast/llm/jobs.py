@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.frames import words
-from tillcast.llm.inputs import PIECE_MODEL_FILE, fold, read_corpus_table, tokenizer_file
+from tillcast.llm.inputs import PIECE_MODEL_FILE, RANK_FILE, fold, read_corpus_table, tokenizer_file
 from tillcast.llm.language_id import fit_language_identifier, identify_languages
 from tillcast.llm.minhash import Similarity
 from tillcast.llm.mixing import MixTarget, mix_sources
@@ -15,6 +15,9 @@ from tillcast.llm.pieces import encode_documents
 from tillcast.llm.quality_classifier import KEEP_THRESHOLD, classify_quality, fit_quality_model
 from tillcast.llm.quality_rules import MIN_LOG_RATIO, apply_quality_rules, fit_log_ratios
 from tillcast.llm.repeats import SHARD_BYTES, remove_repeats
+from tillcast.llm.revisits import resolve_revisits
+from tillcast.llm.token_counts import TokenCounter, count_tokens
+from tillcast.llm.warc import parse_records, read_archives
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = KEEP_THRESHOLD) -> DataFrame:
@@ -67,6 +70,17 @@ def piece_ids(spark: SparkSession, data_dir: str, model_file: str | None = None)
     return encode_documents(docs, PieceModel.load(model_file or tokenizer_file(PIECE_MODEL_FILE))).drop("text")
 
 
+def token_counts(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Give every document its number of tokens, and the tree that keeps that number current under edits."""
+    counter = TokenCounter(rank_file or tokenizer_file(RANK_FILE))
+    return count_tokens(read_corpus_table(spark, data_dir, "documents"), counter)
+
+
+def archive_revisits(spark: SparkSession, data_dir: str, files: str = "*.warc*") -> DataFrame:
+    """Give every not-modified revisit in the folder's WARC files the page and the headers that it stands for."""
+    return resolve_revisits(parse_records(read_archives(spark, f"{data_dir}/{files}")))
+
+
 def embedding_neighbours(
     spark: SparkSession, data_dir: str, query_every: int = 100, k: int = 10, search: CurveSearch = CurveSearch()
 ) -> DataFrame:
