@@ -13,10 +13,14 @@ BUSINESS_OVERVIEW = f"""
            min(invoice_date)::DATE AS first_date, max(invoice_date)::DATE AS last_date
     FROM sales WHERE invoice_date IS NOT NULL"""
 
-FILTERED_MONTHLY_REVENUE = f"""
+_MONTHS = f"""
     WITH {SALES}
-    SELECT date_trunc('month', invoice_date)::DATE AS month_start, count(*) AS line_count, {_FIGURES}
-    FROM sales
+    SELECT date_trunc('month', invoice_date)::DATE AS month_start, count(*) AS line_count, {_FIGURES} FROM sales"""
+
+MONTHLY_REVENUE = f"{_MONTHS} WHERE invoice_date IS NOT NULL GROUP BY month_start"
+
+FILTERED_MONTHLY_REVENUE = f"""
+    {_MONTHS}
     WHERE country IN ('Brévane', 'Corvessa', 'Dunhollow') AND invoice_date::DATE BETWEEN '2010-03-15' AND '2011-09-14'
     GROUP BY month_start"""
 
