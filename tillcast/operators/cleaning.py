@@ -126,11 +126,6 @@ def count_descriptions(sales: DataFrame) -> DataFrame:
     return sales.groupBy("stock_code", "description").agg(F.count("*").alias("lines"))
 
 
-def usual_descriptions(sales: DataFrame) -> DataFrame:
-    """The ``usual_description`` of every stock code in the sales."""
-    return most_used_descriptions(count_descriptions(sales))
-
-
 def fill_descriptions(sales: DataFrame, variants: DataFrame) -> DataFrame:
     """Give the lines without a description their product's usual one, going by :func:`count_descriptions`.
 

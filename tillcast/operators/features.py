@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import calendar_features
-from tillcast.functions.numeric import array_sum, min_max_restore, min_max_scale, not_negative
+from tillcast.functions.numeric import min_max_restore, min_max_scale, not_negative
 
 LAGS = (1, 7, 14, 21, 28)
 ROLLING_WINDOWS = (7, 14, 28)
@@ -66,22 +66,6 @@ def lag_and_rolling(
     return features.select(*demand.columns, "trend_index", *demand_feature_names(lags, windows))
 
 
-def features_after(
-    values: Column, lags: Sequence[int] = LAGS, windows: Sequence[int] = ROLLING_WINDOWS
-) -> list[Column]:
-    """The demand features of the row that follows an array of demands, which must be long enough for all."""
-
-    def mean(w: int) -> Column:
-        return array_sum(F.slice(values, -w, w)) / w
-
-    def deviation(w: int) -> Column:
-        shifts = F.transform(F.slice(values, -w, w), lambda value: value - F.element_at(values, -1))
-        squares = array_sum(F.transform(shifts, lambda shift: shift * shift)) - array_sum(shifts) ** 2 / w
-        return F.sqrt(F.greatest(squares / max(w - 1, 1), F.lit(0.0)))
-
-    return [*(F.element_at(values, -k) for k in lags), *map(mean, windows), *map(deviation, windows)]
-
-
 def training_matrix(
     demand: DataFrame, lags: Sequence[int] = LAGS, windows: Sequence[int] = ROLLING_WINDOWS
 ) -> DataFrame:
