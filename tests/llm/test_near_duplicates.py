@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, over_documents, prose, split
 from tests.support import assert_same_rows, frame, settings
-from tillcast.llm import jobs, jobs_sql, near_duplicates
+from tillcast.llm import components, jobs, jobs_sql, near_duplicates
 from tillcast.llm.components import connected_components
 from tillcast.llm.minhash import Similarity
 from tillcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
@@ -79,7 +79,8 @@ def test_coordinates_agree_as_often_and_as_independently_as_the_threshold_assume
     assert matches.min() >= similarity.min_matches == 34
 
 
-def test_components_of_chains_and_stars_over_many_partitions(spark):
+def test_components_of_chains_and_stars_over_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", 30)
     chain = random.Random(0).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 300)), (7, 7), (500, 501), (501, 500)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

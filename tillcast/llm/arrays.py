@@ -1,5 +1,6 @@
 """Ragged arrays inside a task: one flat numpy array, cut into rows by offsets."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -51,6 +52,13 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def ranks_within(groups: Sequence[np.ndarray], by: Sequence[np.ndarray]) -> np.ndarray:
+    """Each element's place, from 0, among those that are equal to it in ``groups``, in the order of ``by``."""
+    order, ranks = np.lexsort([*groups, *by][::-1]), np.zeros(len(groups[0]), np.int64)
+    ranks[order] = ranges(0, np.diff(run_offsets(*(column[order] for column in groups))))
+    return ranks
+
+
 def chunks(weights: np.ndarray, limit: int) -> list[slice]:
     """At least one slice of consecutive rows; each weighs less than ``limit`` without its last row."""
     edges = run_offsets(offsets_of(weights)[:-1] // limit).tolist()

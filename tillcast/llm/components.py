@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import to_numpy
+from tillcast.llm.frames import compacted
 from tillcast.operators.joins import sized_lookup_join
-from tillcast.session import checkpoint
 
 LINKS = "doc_id bigint, component_id bigint"
 
@@ -48,15 +48,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     A round contracts the links within each partition, and then lets every link skip to its target's own target,
     which halves long chains. A node with very many links is contracted before any shuffle.
     """
-    links = links.select(*(F.col(name).cast("long") for name in links.columns)).mapInArrow(_contract, LINKS)
+    links = links.select(*(F.col(name).cast("long") for name in links.columns))
+    links = links.coalesce(links.count() // LINKS_AT_ONCE + 1)
     while True:
-        links = checkpoint(links.repartition("doc_id").mapInArrow(_contract, LINKS))
+        links = compacted(links.mapInArrow(_contract, LINKS))
         as_target = links.select("component_id", F.lit(None).cast("long"))
         by_node = links.union(as_target).toDF("node", "target").groupBy("node")
-        is_unsettled = (F.min("target") < F.max("target")) | F.count("target").between(1, F.count("*") - 1)
-        nodes = by_node.agg(F.min("target").alias("next"), is_unsettled.alias("unsettled"))
-        moves = checkpoint(nodes.where("unsettled").select(F.col("node").alias("component_id"), "next"))
-        if moves.count() == 0:
-            return checkpoint(links.distinct())
+        is_unsettled = (F.min("target") < F.max("target")) | (F.count("target") < F.count("*"))
+        nodes = compacted(by_node.agg(F.min("target").alias("next"), is_unsettled.alias("unsettled")).dropna())
+        moves = nodes.where("unsettled").select(F.col("node").alias("component_id"), "next")
+        if moves.isEmpty():
+            return nodes.select("node", "next").toDF("doc_id", "component_id")
         moved = sized_lookup_join(links, moves, "component_id", ["doc_id"])
-        links = moved.select("doc_id", F.coalesce("next", "component_id").alias("component_id"))
+        links = moved.select("doc_id", F.coalesce("next", "component_id").alias("component_id")).repartition("doc_id")

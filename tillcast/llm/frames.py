@@ -2,14 +2,18 @@
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import ColumnOrName
+from tillcast.session import checkpoint
 
 # In Java, this is anything but a space and the controls from tab to carriage return.
 WORD = r"\S+"
 
+NARROW_ROWS_PER_TASK = 100_000
+
 
 def words(text: ColumnOrName, pattern: str = WORD) -> Column:
     """The words of a text; none for a null."""
@@ -33,6 +37,20 @@ def whole_row(frame: DataFrame) -> Column:
     return F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in frame.columns))
 
 
+def compacted(frame: DataFrame, rows_per_task: int = NARROW_ROWS_PER_TASK) -> DataFrame:
+    """A checkpoint in only as many files as its rows need.
+
+    A plain one has a file per task. The few rows that are left for the last rounds of a loop would then cost as
+    many files, and as many tasks to read them, as the whole corpus did.
+    """
+    frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # After a single partition Spark may skip the next shuffle, and leave that step's whole work to one task.
+        return checkpoint(frame.coalesce(frame.count() // rows_per_task + 2))
+    finally:
+        frame.unpersist()
+
+
 def one_row_per_id(frame: DataFrame, key: str, content: str, ids: DataFrame | None = None) -> DataFrame:
     """Keep one of the rows that share a ``key``, chosen by a hash of ``content``. Rows without a key all stay.
 

@@ -17,6 +17,7 @@ from tillcast.llm.arrays import (
     mix,
     offsets_of,
     ranges,
+    ranks_within,
     row_numbers,
     row_sums,
     run_offsets,
@@ -34,11 +35,15 @@ PARITY_WORDS = 32
 PAIRS_AT_ONCE = 1 << 15
 COORDINATES_AT_ONCE = 8
 
+# The part of a posting's partners in one round that may come from the same component.
+ONE_COMPONENT_SHARE = 1 / 16
+
 SKETCH = (
     "struct<n_shingles: bigint, digest: struct<low: bigint, high: bigint>, tokens: array<bigint>, "
     "short_values: array<tinyint>, parity: array<bigint>>"
 )
-CANDIDATES = "token bigint, doc_id bigint, other_id bigint"
+CANDIDATE = ["token", "doc_id", "other_id"]
+CANDIDATES = ", ".join(f"{name} bigint" for name in CANDIDATE)
 
 
 def _bit_counts(values: np.ndarray) -> np.ndarray:
@@ -152,23 +157,29 @@ class TileMerge:
         for part in chunks(self.n_partners, PAIRS_AT_ONCE):
             one = np.repeat(np.arange(part.start, part.stop), self.n_partners[part])
             other = ranges(self.first_partner[part], self.n_partners[part])
-            for test in (self._are_comparable, self._meet_here_first, self._collide_enough):
+            for test in (self._are_comparable, self._meet_here_first, self._collide_enough, self._may_overlap_enough):
                 passed = test(one, other)
                 one, other = one[passed], other[passed]
 
-            # This Jaccard index allows no more differing shingles, and differing parity bits are never more.
-            percent, differences = self.similarity.min_percent, _bit_counts(self.parity[one] ^ self.parity[other])
-            possible = (100 + percent) * differences <= (100 - percent) * (self.sizes[one] + self.sizes[other])
-            order = np.flatnonzero(possible)[np.lexsort([differences[possible], one[possible]])]
-            one, other = one[order], other[order]
-            place = ranges(0, np.diff(run_offsets(one)))
-            is_marker = place == max_partners
-            columns = {
-                "token": self.tokens[one],
-                "doc_id": pa.array(self.doc_ids[one], mask=is_marker),
-                "other_id": pa.array(self.doc_ids[other], mask=is_marker),
-            }
-            yield pa.record_batch(columns).filter(place <= max_partners)
+            named = self._are_likeliest(one, other, max_partners)
+            yield pa.record_batch([self.tokens[one], self.doc_ids[one], self.doc_ids[other]], CANDIDATE).filter(named)
+            unfinished = np.unique(self.tokens[one[~named]])
+            yield pa.record_batch([unfinished, *[pa.nulls(len(unfinished), pa.int64())] * 2], CANDIDATE)
+
+    def _differences(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return _bit_counts(self.parity[one] ^ self.parity[other])
+
+    def _may_overlap_enough(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The Jaccard index allows only so many differing shingles, and differing parity bits are never more."""
+        percent = self.similarity.min_percent
+        allowed = (100 - percent) * (self.sizes[one] + self.sizes[other])
+        return (100 + percent) * self._differences(one, other) <= allowed
+
+    def _are_likeliest(self, one: np.ndarray, other: np.ndarray, max_partners: int) -> np.ndarray:
+        """One link joins a whole component, so every component gets its turn before any gets another."""
+        differences = self._differences(one, other)
+        turn = ranks_within([one, self.components[other]], [differences])
+        return (ranks_within([one], [turn, differences]) < max_partners) & (turn < max_partners * ONE_COMPONENT_SHARE)
 
     def _are_comparable(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         sizes = self.sizes[one], self.sizes[other]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import chunks, flatten
 from tillcast.llm.components import LINKS, connected_components
-from tillcast.llm.frames import one_row_per_id, whole_row
+from tillcast.llm.frames import compacted, one_row_per_id, whole_row
 from tillcast.llm.minhash import CANDIDATES, SKETCH, Similarity, TileMerge
 from tillcast.llm.texts import map_texts
 from tillcast.operators.joins import lookup_join, sized_lookup_join
@@ -29,6 +29,7 @@ from tillcast.sources.tables import empty_table
 
 BLOCK_POSTINGS = 256
 POSTINGS_AT_ONCE = 1 << 14
+PREFIXES_PER_TASK = 1 << 14
 
 # How many partners a posting names in the first round, and how many times more in each further one.
 FIRST_PARTNERS, PARTNER_GROWTH = 4, 8
@@ -37,7 +38,7 @@ FIRST_PARTNERS, PARTNER_GROWTH = 4, 8
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that may have a partner, each with the tokens of its ``prefix`` that another set has too."""
     postings = sets.select("doc_id", F.explode("tokens").alias("token"))
-    shared = checkpoint(postings.groupBy("token").count().where(F.col("count") > 1))
+    shared = compacted(postings.groupBy("token").count().where(F.col("count") > 1))
     counted = lookup_join(postings, shared, "token", ["doc_id"], "inner", counts=shared)
     by_set = counted.repartition("doc_id").groupBy("doc_id")
     ranked = by_set.agg(
@@ -96,36 +97,39 @@ def _candidates(tiles: DataFrame, similarity: Similarity, max_partners: int) ->
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose full sets overlap enough. Only the texts that they name are shuffled."""
-    named = checkpoint(pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct())
+    named = compacted(pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).groupBy("doc_id").count())
     texts = sized_lookup_join(texts, named, "doc_id", how="semi")
     # The most typical member of a large group is the other side of very many pairs.
-    with_other = lookup_join(pairs, texts.toDF("other_id", "other_text"), "other_id", ["doc_id"], "inner")
+    others, counts = texts.toDF("other_id", "other_text"), named.toDF("other_id", "count")
+    with_other = lookup_join(pairs, others, "other_id", ["doc_id"], "inner", counts)
     linked = map_texts(similarity.are_linked, "text", "boolean", beside=[F.make_valid_utf8("other_text")])
     judged = with_other.join(texts, "doc_id").select("doc_id", "other_id", linked.alias("linked"))
-    return checkpoint(judged).where("linked").drop("linked")
+    return compacted(judged).where("linked").drop("linked")
 
 
 def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component_id`` of each of these distinct sets that reaches a smaller id."""
-    prefixes = checkpoint(_prefixes(sets, similarity))
+    prefixes = compacted(_prefixes(sets, similarity), PREFIXES_PER_TASK)
     texts = checkpoint(sized_lookup_join(texts, prefixes.select("doc_id"), "doc_id", how="semi"))
     postings = prefixes.withColumn("token", F.explode("prefix"))
-    components, pending = empty_table(sets.sparkSession, LINKS), postings
+    components, pending = empty_table(sets.sparkSession, LINKS), postings.withColumn("component_id", F.col("doc_id"))
     for round_no in count():
-        pending = _in_components(pending, components)
-        lists = checkpoint(_mixed_lists(pending))
-        if lists.count() == 0:
+        lists = compacted(_mixed_lists(pending))
+        if lists.isEmpty():
             break
         tiles = _tiles(pending, lists, only_against_main=round_no == 0)
-        candidates = checkpoint(_candidates(tiles, similarity, FIRST_PARTNERS * PARTNER_GROWTH**round_no))
+        candidates = compacted(_candidates(tiles, similarity, FIRST_PARTNERS * PARTNER_GROWTH**round_no))
         pairs = candidates.drop("token").dropna()
-        if pairs.count() > 0 and (links := _confirmed(pairs, texts, similarity)).count() > 0:
+        if not pairs.isEmpty() and not (links := _confirmed(pairs, texts, similarity)).isEmpty():
             components = connected_components(components.union(links))
 
         unfinished = candidates.where(F.col("doc_id").isNull()).select("token")
         if round_no == 0:
             unfinished = unfinished.union(lists.where(F.col("count") > BLOCK_POSTINGS).select("token"))
-        pending = sized_lookup_join(postings, checkpoint(unfinished.distinct()), "token", ["doc_id"], "semi", lists)
+        if unfinished.isEmpty():
+            break
+        pending = sized_lookup_join(postings, compacted(unfinished.distinct()), "token", ["doc_id"], "semi", lists)
+        pending = _in_components(pending, components)
     return components
 
 
@@ -139,7 +143,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     # Documents with equal sets are represented by the first of them.
     by_set = sketches.where(has_words).groupBy("digest")
-    copied = checkpoint(by_set.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count")).where("count > 1"))
+    copied = compacted(by_set.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count")).where("count > 1"))
     members = sized_lookup_join(sketches, copied.drop("count"), "digest", ["doc_id"], counts=copied)
     members = members.withColumn("first_id", F.coalesce("first_id", "doc_id"))
 
@@ -163,6 +167,6 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`near_duplicate_components` keeps, and those without an id, with all their columns."""
     docs = one_row_per_id(docs, "doc_id", "text")
-    dropped = checkpoint(_components(docs, similarity).where(~F.col("kept")).select("doc_id"))
+    dropped = compacted(_components(docs, similarity).where(~F.col("kept")).select("doc_id"))
     rows = docs.select("doc_id", whole_row(docs).alias("row"))
     return sized_lookup_join(rows, dropped, "doc_id", how="anti").select("row.*")
