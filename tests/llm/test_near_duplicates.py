@@ -60,6 +60,22 @@ def test_a_large_group_costs_few_comparisons_per_member(spark, monkeypatch):
     assert sum(compared) < 5 * 1500
 
 
+def test_a_group_that_drifts_from_its_most_typical_member_is_not_merged_in_full(spark, monkeypatch):
+    chance, base, copies, make_tiles = random.Random(2), split(prose(0, 130)), [], near_duplicates._tiles
+
+    def counting(postings, lists, round_no):
+        tiles = make_tiles(postings, lists, round_no)
+        copies.append(tiles.agg(F.sum(F.size("postings"))).first()[0] / lists.agg(F.sum("count")).first()[0])
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counting)
+    monkeypatch.setattr(near_duplicates, "BLOCK_POSTINGS", 16)
+    texts = [edited(" ".join(base[start % 30 :][:100]), 1, chance) for start in range(1200)]
+    groups = near_duplicate_components(documents(spark, texts))
+    assert_same_rows(groups.groupBy("component_id").count(), [(0, 1200)])
+    assert max(copies) <= 16
+
+
 def test_dropping_keeps_all_columns_and_handles_odd_rows(spark):
     long_text = prose(0, 200_000)
     rows = [(-3, long_text), (4, long_text + " more"), (5, "a b"), (5, "a b"), (6, "A B")]

@@ -6,9 +6,10 @@ candidates if they collide on enough lists, and every candidate is confirmed on
 - **Prefixes.** Sets with that many collisions must share one of their rarest tokens, so only those lists are
   merged. The long lists are skipped: whether a pair is on one is read from the two signatures.
 - **Tiles.** A list that is long all the same is cut into blocks, and a task gets two blocks at most.
-- **Rounds.** A long list is first merged against its most typical member alone, and a posting names only its few
-  likeliest partners. Later rounds take up all that was left, but skip whatever is already connected. So a large
-  group of near copies costs about one link per member, and no link between components goes untried.
+- **Rounds.** A long list is first merged against its most typical member alone, then within random bands that
+  widen until one holds it all. Likewise a posting first names only its few likeliest partners. Every round skips
+  whatever is already connected. So a large group of near copies costs a few comparisons per member, and yet no
+  link between components goes untried.
 """
 
 from collections.abc import Iterator
@@ -31,8 +32,8 @@ BLOCK_POSTINGS = 256
 POSTINGS_AT_ONCE = 1 << 14
 PREFIXES_PER_TASK = 1 << 14
 
-# How many partners a posting names in the first round, and how many times more in each further one.
-FIRST_PARTNERS, PARTNER_GROWTH = 4, 8
+# How many partners a posting names in the first round, and the factor by which partners and bands grow each round.
+FIRST_PARTNERS, GROWTH = 4, 8
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -66,24 +67,35 @@ def _mixed_lists(postings: DataFrame) -> DataFrame:
     return lists.where(F.col("main_size") < F.col("count"))
 
 
-def _tiles(postings: DataFrame, lists: DataFrame, only_against_main: bool) -> DataFrame:
-    """The pairs of blocks to merge, with their postings. A long list's main component has its last blocks."""
-    is_long = F.col("count") > BLOCK_POSTINGS
+def _is_long() -> Column:
+    return F.col("count") > BLOCK_POSTINGS
+
+
+def _bands(round_no: int) -> Column:
+    """Into how many bands a round deals a list, going by its postings outside the main component."""
+    others = F.col("count") - F.col("main_size")
+    return F.ceil(others / (BLOCK_POSTINGS * GROWTH ** (round_no - 1))) if round_no else F.lit(1)
+
+
+def _tiles(postings: DataFrame, lists: DataFrame, round_no: int) -> DataFrame:
+    """The pairs of blocks to merge, with their postings. A long list's main component has each band's last blocks."""
+    is_long, bands = _is_long(), _bands(round_no)
     is_main = is_long & (F.col("component_id") == F.col("main_id"))
-    other_blocks = F.ceil((F.col("count") - F.col("main_size")) / BLOCK_POSTINGS)
-    main_blocks = F.when(is_long, F.ceil(F.col("main_size") / BLOCK_POSTINGS)).otherwise(0)
+    other_blocks = F.ceil((F.col("count") - F.col("main_size")) / (bands * BLOCK_POSTINGS))
+    main_blocks = F.when(is_long, F.ceil(F.col("main_size") / (bands * BLOCK_POSTINGS))).otherwise(0)
+    band = F.pmod(F.xxhash64("doc_id", F.lit(round_no)), bands).alias("band")
 
     def one_of(blocks: Column) -> Column:
         return F.pmod(F.xxhash64("doc_id"), blocks)
 
     block = F.when(is_main, other_blocks + one_of(main_blocks)).otherwise(one_of(other_blocks))
-    first_partner = F.when(is_long & ~is_main & F.lit(only_against_main), other_blocks).otherwise(0)
+    first_partner = F.when(is_long & ~is_main & F.lit(round_no == 0), other_blocks).otherwise(0)
     last_partner = other_blocks - 1 + F.when(is_main, 0).otherwise(main_blocks)
     listed = sized_lookup_join(postings, lists, "token", ["doc_id"], "inner", counts=lists)
     paired = listed.withColumn("block", block).withColumn("partner", F.explode(F.sequence(first_partner, last_partner)))
     blocks = F.least("block", "partner").alias("first_block"), F.greatest("block", "partner").alias("second_block")
     posting = F.struct("doc_id", "component_id", "block", "n_shingles", "prefix", "short_values", "parity")
-    return paired.groupBy("token", *blocks).agg(F.collect_list(posting).alias("postings"))
+    return paired.groupBy("token", band, *blocks).agg(F.collect_list(posting).alias("postings"))
 
 
 def _candidates(tiles: DataFrame, similarity: Similarity, max_partners: int) -> DataFrame:
@@ -117,15 +129,14 @@ def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFram
         lists = compacted(_mixed_lists(pending))
         if lists.isEmpty():
             break
-        tiles = _tiles(pending, lists, only_against_main=round_no == 0)
-        candidates = compacted(_candidates(tiles, similarity, FIRST_PARTNERS * PARTNER_GROWTH**round_no))
+        tiles = _tiles(pending, lists, round_no)
+        candidates = compacted(_candidates(tiles, similarity, FIRST_PARTNERS * GROWTH**round_no))
         pairs = candidates.drop("token").dropna()
         if not pairs.isEmpty() and not (links := _confirmed(pairs, texts, similarity)).isEmpty():
             components = connected_components(components.union(links))
 
-        unfinished = candidates.where(F.col("doc_id").isNull()).select("token")
-        if round_no == 0:
-            unfinished = unfinished.union(lists.where(F.col("count") > BLOCK_POSTINGS).select("token"))
+        merged_in_part = lists.where(_bands(round_no) > 1 if round_no else _is_long())
+        unfinished = candidates.where(F.col("doc_id").isNull()).select("token").union(merged_in_part.select("token"))
         if unfinished.isEmpty():
             break
         pending = sized_lookup_join(postings, compacted(unfinished.distinct()), "token", ["doc_id"], "semi", lists)
