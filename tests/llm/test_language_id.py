@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, documents, stored
 from tests.support import frame
+from tillcast.errors import DataQualityError
 from tillcast.llm import jobs, kneser_ney
 from tillcast.llm.inputs import read_corpus_table
-from tillcast.llm.language_id import fit_language_identifier, identify_languages
+from tillcast.llm.language_id import MAX_LANGUAGES, fit_language_identifier, identify_languages
 
 SCHEMA = "text string, lang string"
 SENTENCES = ["the cat sat on the mat", "then the rat ate that hat", "a cat is not a rat"]
@@ -77,3 +78,8 @@ def test_foreign_texts_are_rejected_and_odd_ones_are_defined(spark, small):
 def test_ties_and_missing_examples(spark, examples, expected):
     identifier = fit_language_identifier(frame(spark, examples, SCHEMA))
     assert identify_languages(documents(spark, ["same"]), identifier).select("lang_pred", "score").first() == expected
+
+
+def test_labels_that_cannot_be_languages_are_refused(spark):
+    with pytest.raises(DataQualityError, match="too many"):
+        fit_language_identifier(frame(spark, [("a", str(n)) for n in range(MAX_LANGUAGES + 1)], SCHEMA))

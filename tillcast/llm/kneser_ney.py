@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import distinct, offsets_of, row_sums, run_offsets, to_numpy
+from tillcast.llm.frames import compacted
 from tillcast.llm.texts import code_points, map_characters
-from tillcast.session import checkpoint
 from tillcast.sources.tables import literal_table
 
 ORDER = 4
@@ -124,7 +124,7 @@ def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterMo
     Totals and discounts come from all n-grams. Should there be more than ``max_ngrams``, the rarest get no entry of
     their own and their share goes to the next lower order, so every distribution still sums to 1.
     """
-    ngrams = checkpoint(_all_orders(counts))
+    ngrams = compacted(_all_orders(counts))
     bands = ngrams.groupBy("lang", "order", "band").count().collect()
     limits = literal_table(counts.sparkSession, _lowest_bands(bands, max_ngrams), "lang string, order int, lowest long")
     listed = ngrams.join(F.broadcast(limits), ["lang", "order"]).where(F.col("band") >= F.col("lowest"))

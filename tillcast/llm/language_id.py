@@ -14,13 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.errors import DataQualityError
 from tillcast.llm.arrays import chunks, from_matrix, to_numpy, to_structs
+from tillcast.llm.frames import compacted
 from tillcast.llm.kneser_ney import CharacterModel, cross_entropies, estimate_models, ngram_keys
 from tillcast.llm.texts import map_texts
 from tillcast.session import checkpoint, concurrently
 
 UNDETERMINED = "und"
 MAX_NGRAMS = 2_000_000
+MAX_LANGUAGES = 2_000
 CALIBRATION_ONE_IN = 10
 TEMPERATURES = (1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0, 128.0, 256.0)
 
@@ -121,6 +124,7 @@ def fit_language_identifier(
 
     Texts in a learned language are rejected at a rate of ``reject_share`` at most; with too few texts to vouch
     for that, none are. ``max_ngrams`` bounds the entries of all models together, which tasks receive.
+    More than ``MAX_LANGUAGES`` labels are refused before any model is collected.
     """
     if not 0 <= reject_share < 1:
         raise ValueError("reject_share must be at least 0 and below 1")
@@ -129,7 +133,9 @@ def fit_language_identifier(
     examples = docs.select(F.col("lang").cast("string"), "text", set_aside.alias("set_aside")).dropna()
     counted = examples.mapInArrow(_count_ngrams, COUNTS).groupBy("lang", "key")
     fitting = F.sum(F.when(~F.col("set_aside"), F.col("count")))
-    counts = checkpoint(counted.agg(F.sum("count").alias("all"), fitting.alias("fitting")))
+    counts = compacted(counted.agg(F.sum("count").alias("all"), fitting.alias("fitting")))
+    if counts.select("lang").distinct().count() > MAX_LANGUAGES:
+        raise DataQualityError(f"lang has over {MAX_LANGUAGES} values, too many to be languages")
 
     def models_of(column: str) -> dict[str, CharacterModel]:
         return estimate_models(counts.select("lang", "key", F.col(column).alias("count")).dropna(), max_ngrams)

@@ -2,7 +2,7 @@
 
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, so training is one linear
 system whose size does not depend on the data. Every partition sums its own share of that system, and only the
-total reaches the driver. All labelled documents take part.
+total is collected. All labelled documents take part.
 """
 
 import unicodedata
