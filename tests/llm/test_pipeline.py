@@ -1,11 +1,16 @@
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, split, stored
+from tests.llm.corpus import DOCS, ODD_TEXTS, prose, split, stored
+from tests.support import frame, rows_of
 
 COPY, NEAR_COPY, QUOTING = 10_000, 10_001, 10_002
+WORKING_COLUMNS = "label quality statistics count kept piece row rest given shard n_removed draw n_tokens".split()
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +62,29 @@ def test_the_mix_meets_its_budget_and_is_encoded_whole(stages):
     assert len(stages[5]) == len(stages[4]) and all(row["round_trip"] and row["token_ids"] for row in stages[5])
 
 
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
+def test_every_stage_takes_odd_rows_and_clashing_columns_of_its_own(spark, tiny, stage):
+    long_text = prose(0, 150_000)
+    rows = [(COPY + n, text, None, None, None) for n, text in enumerate([*ODD_TEXTS, long_text, long_text])]
+    rows += [rows[3], (None, "no id", "en", "web", 5), (None,) * 5]
+    given = frame(spark, rows, f"{DOCS}, lang string, source string, n_chars bigint")
+    docs = given.withColumns(dict.fromkeys(WORKING_COLUMNS, F.lit("mine")))
+
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, tiny)
+
+    found = Counter(row[0] for row in rows_of(result.select("doc_id")))
+    gone = Counter(row[0] for row in rows) - found
+    second_long = COPY + len(ODD_TEXTS) + 1
+    if stage == "source_mix":
+        assert {COPY, COPY + 1, COPY + 2} <= gone.keys() and found
+    else:
+        expected = {"near_duplicates": [second_long, COPY + 3], "repeated_passages": [second_long]}
+        assert gone == Counter(expected.get(stage)) and found.total() == len(rows) - gone.total()
+    if stage != "sentencepiece":
+        assert result.dtypes == docs.dtypes
+        assert set(rows_of(result.select(*WORKING_COLUMNS))) == {("mine",) * len(WORKING_COLUMNS)}
+
+
 def test_no_documents(spark, tiny, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{tiny}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
