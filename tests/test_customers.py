@@ -127,6 +127,7 @@ def test_rerun_on_a_grown_ledger_covers_every_customer_with_the_same_models(spar
     assert (len(first), first.churn.sum()) == (40, 17)
     assert (len(second), second.churn.sum()) == (profile.customers.sum(), profile.churned_customers.sum()) == (60, 37)
     assert file_stamps(out) == saved
+    assert customers.churn_model_training(spark, grown, out).toPandas().customers.sum() == 60
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward"])

@@ -79,14 +79,16 @@ def segment_profile(spark: SparkSession, data_dir: str, output_dir: str | None =
 def churn_model_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, features: Sequence[str] = churn.FEATURES
 ) -> DataFrame:
-    """Train the churn classifier on the current customers, save it, and report on the held-out customers.
+    """Train the churn classifier on the stored segments, save it, and report on the held-out customers.
 
-    The segments are made first if ``output_dir`` has none. The report comes from the reloaded model,
-    so it describes what later jobs will score with. The segment reflects recency, which defines
-    churn; leave ``cluster`` out of ``features`` for a model without that leak.
+    The segments are first brought up to date with the ledger, or made if ``output_dir`` has none. The report comes
+    from the reloaded model, so it describes what later jobs will score with. The segment reflects recency, which
+    defines churn; leave ``cluster`` out of ``features`` for a model without that leak.
     """
     outputs = OutputFolder.at(spark, output_dir)
-    segments = _current_segments(data_dir, outputs)
+    if outputs.is_complete(SEGMENT_MODEL):
+        outputs.write_csv(SEGMENTS, _current_segments(data_dir, outputs))
+    segments = _stored_segments(data_dir, outputs)
     if not segments.isEmpty():
         _train_churn_model(outputs, segments, features)
     return churn.classification_report(_with_churn_scores(outputs, segments), churn.is_test_customer())
