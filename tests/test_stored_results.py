@@ -9,6 +9,8 @@ import pytest
 from tests.support import assert_same_rows, line, query, rows_of, scan_metric, settings, table_rows, write_tables
 from tillcast.plans import demand, demand_sql, forecasts, histories, inventory, monitoring, monitoring_sql, retraining
 from tillcast.settings import TRAINING_CUTOFF
+from tillcast.sources.outputs import OutputFolder
+from tillcast.sources.run_log import read_run_log
 
 
 @pytest.mark.parametrize(
@@ -95,5 +97,6 @@ def test_retraining_history_lists_each_run_once_and_marks_the_latest(spark, tiny
     assert dict(zip(history.run_id, history.is_latest)) == {"scheduled:2011-09-10": False, "scheduled:2011-11-09": True}
     days = np.array([row[0] for row in table_rows(tiny, "demand_history")])
     assert list(history.train_rows) == [sum(days <= cutoff) for cutoff in history.cutoff_date]
+    assert {row.run_id for row in read_run_log(OutputFolder(spark, out)).collect()} == set(history.run_id)
     assert list(history.candidate_status == "ACTIVE_PRODUCTION") == list(history.improvement_pct > 2)
     assert_same_rows(histories.read_retraining_history(spark, out, latest_only=True).select(*latest.columns), latest)

@@ -119,7 +119,6 @@ def retraining_history(
     All runs measure drift from the same first day. A run is named after its cutoff, so repeating one adds no row.
     """
     outputs, start = OutputFolder.at(spark, output_dir), RETRAINING_PERIODS.reference_start
-    # One after the other, because they append to the same run log.
-    for day in cutoffs:
-        weekly_retraining_run(spark, data_dir, outputs.path, run_id=_scheduled(day), cutoff=day, reference_start=start)
+    retrain = partial(weekly_retraining_run, spark, data_dir, outputs.path, reference_start=start)
+    concurrently(spark, *(partial(retrain, run_id=_scheduled(day), cutoff=day) for day in set(cutoffs)))
     return read_retraining_history(spark, outputs.path)

@@ -1,5 +1,7 @@
 """The run log: an append-only table of parameters, tags and metrics, with a folder per experiment."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ RUN_LOG = "run_log"
 ENTRIES = "run_id string, experiment string, kind string, entry_name string, text_value string, number_value double"
 PARTITION = "experiment_folder"
 
+# Appends to one table share its staging folder, so runs that go side by side take turns.
+_APPENDING = Lock()
+
 
 def read_run_log(folder: OutputFolder, experiment: str | None = None) -> DataFrame:
     """All entries, or one experiment's. A log or an experiment that was never started has none."""
@@ -26,6 +31,7 @@ def append_runs(folder: OutputFolder, runs: DataFrame) -> None:
     Runs become entries only after the last shuffle, so each run lies within one file. A write that
     is cut short leaves a run either whole or absent, and the next call adds the absent ones.
     """
-    unlogged = runs.join(read_run_log(folder).select("run_id").distinct(), "run_id", "left_anti")
-    entries = log_entries(unlogged, folder_key("experiment").alias(PARTITION))
-    entries.write.mode("append").partitionBy(PARTITION).parquet(folder.location(RUN_LOG))
+    with _APPENDING:
+        unlogged = runs.join(read_run_log(folder).select("run_id").distinct(), "run_id", "left_anti")
+        entries = log_entries(unlogged, folder_key("experiment").alias(PARTITION))
+        entries.write.mode("append").partitionBy(PARTITION).parquet(folder.location(RUN_LOG))
