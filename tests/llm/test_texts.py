@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import split
 from tests.support import assert_same_rows, frame
-from tillcast.llm.frames import one_row_per_id
+from tillcast.llm.frames import compacted, one_row_per_id
 from tillcast.llm.texts import Words, code_points
 
 batches = st.lists(st.none() | st.text("aaaaab \t\n\x0b\x00é 😀", max_size=40), max_size=8)
@@ -31,3 +31,8 @@ def test_code_points_spell_the_texts(texts):
 def test_one_row_per_id_keeps_rows_without_an_id(spark):
     rows = [(1, "a", 0), (1, "a", 0), (2, "b", 0), (None, "c", 0), (None, "c", 0)]
     assert_same_rows(one_row_per_id(frame(spark, rows, "k int, v string, row int"), "k", "v"), rows[1:])
+
+
+def test_a_compacted_table_has_partitions_for_its_rows_but_never_just_one(spark):
+    few, many = (compacted(spark.range(rows, numPartitions=20), rows_per_task=100) for rows in (3, 800))
+    assert [(each.count(), each.rdd.getNumPartitions()) for each in (few, many)] == [(3, 2), (800, 10)]

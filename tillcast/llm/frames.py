@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import ColumnOrName
@@ -13,6 +13,7 @@ from tillcast.session import checkpoint
 WORD = r"\S+"
 
 NARROW_ROWS_PER_TASK = 100_000
+MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def words(text: ColumnOrName, pattern: str = WORD) -> Column:
@@ -37,12 +38,19 @@ def whole_row(frame: DataFrame) -> Column:
     return F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in frame.columns))
 
 
+def prefer(spark: SparkSession, setting: str, value: int | bool) -> None:
+    """Give a setting this value, unless the session has chosen one."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
 def compacted(frame: DataFrame, rows_per_task: int = NARROW_ROWS_PER_TASK) -> DataFrame:
     """A checkpoint in only as many files as its rows need.
 
     A plain one has a file per task. The few rows that are left for the last rounds of a loop would then cost as
     many files, and as many tasks to read them, as the whole corpus did.
     """
+    prefer(frame.sparkSession, MERGE_CACHED_PARTITIONS, True)
     frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # After a single partition Spark may skip the next shuffle, and leave that step's whole work to one task.

@@ -30,7 +30,7 @@ from tillcast.sources.tables import empty_table
 
 BLOCK_POSTINGS = 256
 POSTINGS_AT_ONCE = 1 << 14
-PREFIXES_PER_TASK = 1 << 14
+PREFIXES_PER_TASK = 1 << 12
 
 # How many partners a posting names in the first round, and the factor by which partners and bands grow each round.
 FIRST_PARTNERS, GROWTH = 4, 8
