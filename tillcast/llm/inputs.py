@@ -5,6 +5,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm.frames import prefer
+from tillcast.llm.texts import BATCH_BYTES
 from tillcast.sources.tables import read_as_stored, require_columns
 
 REQUIRED_COLUMNS = {
@@ -16,9 +18,16 @@ REQUIRED_COLUMNS = {
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with all its columns. Fails if it lacks a required one."""
+    """A table with all its columns. Fails if it lacks a required one.
+
+    A batch of texts is held several times over on its way through Python, and outside the heap. So unless the
+    session has chosen a size for Arrow batches, it is given a smaller one than Spark's default.
+    """
+    prefer(spark, ARROW_BATCH_SETTING, BATCH_BYTES)
     table = read_as_stored(spark, data_dir, name)
     require_columns(table, REQUIRED_COLUMNS[name], name)
     return table

@@ -15,12 +15,11 @@ from tillcast.functions.columns import ColumnOrName
 from tillcast.llm.arrays import chunks, distinct, flatten, offsets_of, row_sums, to_lists, to_structs
 from tillcast.llm.piece_lattice import PieceLattice
 from tillcast.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
-from tillcast.llm.texts import SPACE, from_utf8_bytes, map_texts, utf8_bytes
+from tillcast.llm.texts import BATCH_BYTES, SPACE, from_utf8_bytes, map_texts, utf8_bytes
 
-# Each distinct word of this much text is cut once; the distinct words are indexed in smaller portions.
-BATCH_BYTES = 8 << 20
-LATTICE_BYTES = 1 << 18
-DECODE_TOKENS = 1 << 19
+# Each distinct word of a batch is cut once. The distinct words are indexed in portions of this size.
+LATTICE_BYTES = 1 << 17
+DECODE_TOKENS = 1 << 18
 
 UNKNOWN_TEXT = " ⁇ "
 ENCODED = "struct<token_ids: array<int>, round_trip: boolean>"

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import ColumnOrName
 from tillcast.llm.arrays import GOLDEN, chunks, mix, offsets_of, ranges, row_sums, to_numpy
 
-# Work arrays are many times as large as their text, so a batch is worked on in slices of this size.
+# Work arrays are many times as large as their text, so a batch is worked on in slices.
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 19
 
 SPACE, TAB, CARRIAGE_RETURN = 0x20, 0x09, 0x0D
@@ -32,7 +33,10 @@ def map_texts(
 
     def over_texts(*columns: pa.Array) -> pa.Array:
         parts = chunks(to_numpy(pc.binary_length(columns[0]).fill_null(0)), slice_bytes)
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        result = pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        # Workers outlive their tasks, and numpy cannot use what Arrow's pool holds on to.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(over_texts, result_type)(F.make_valid_utf8(text), *beside)
 
