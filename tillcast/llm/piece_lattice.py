@@ -9,18 +9,20 @@ pieces is what merging yields exactly if every two neighbours, merged on their o
 BPE edge wins that can follow the piece before it, and at each position there is just one such edge.
 """
 
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillcast.llm.arrays import distinct, offsets_of, ranges
+from tillcast.llm.arrays import offsets_of, ranges
 from tillcast.llm.piece_model import NORMAL, UNKNOWN, PieceModel
 
 # How far below the worst piece a unigram model scores a character that it lacks.
 UNKNOWN_PENALTY = 10.0
 
 MAX_REMEMBERED_PAIRS = 500_000
+PAIR_SLOTS = 1_000_003
 
 
 class _CanFollow(dict):
@@ -29,6 +31,20 @@ class _CanFollow(dict):
     def __init__(self, texts: list[str], scores: dict[str, float]):
         self.texts, self.scores = texts, scores
 
+    @cached_property
+    def _latest(self) -> np.ndarray:
+        """Per slot, the key that was last asked for, with its answer as the lowest bit."""
+        return np.full(PAIR_SLOTS, -1)
+
+    def of_all(self, keys: np.ndarray) -> np.ndarray:
+        """The answers for an array of keys. Only those that are not in their slot are looked up one by one."""
+        entries = self._latest[keys % PAIR_SLOTS]
+        missed = entries >> 1 != keys
+        others, numbers = np.unique(keys[missed], return_inverse=True)
+        answered = others << 1 | np.fromiter(map(self.__getitem__, others.tolist()), bool)
+        self._latest[others % PAIR_SLOTS], entries[missed] = answered, answered[numbers]
+        return entries & 1 == 1
+
     def __missing__(self, key: int) -> bool:
         if len(self) >= MAX_REMEMBERED_PAIRS:
             self.clear()
@@ -140,8 +156,7 @@ class PieceLattice:
                 np.maximum.at(total, end, reached)
                 wins = reached == total[end]
             else:
-                pairs, numbers = distinct(best_piece[before] * len(self.scores) + piece)
-                wins = np.fromiter(map(self.can_follow.__getitem__, pairs.to_numpy().tolist()), bool)[numbers]
+                wins = self.can_follow.of_all(best_piece[before] * len(self.scores) + piece)
             best_start[end[wins]], best_piece[end[wins]] = start[wins], piece[wins]
         return best_start, best_piece
 
