@@ -30,25 +30,53 @@ def textbook_probability(ngram: str) -> float:
     return probability
 
 
-def model_of_sentences(spark, max_ngrams):
+def models_of_sentences(spark, max_ngrams):
     counts = Counter(kneser_ney.ngram_keys(pa.array(SENTENCES))[0].tolist())
     rows = frame(spark, [("en", *each) for each in counts.items()], "lang string, key bigint, count bigint")
-    return kneser_ney.estimate_models(rows, max_ngrams)["en"]
+    return kneser_ney.estimate_models(rows, max_ngrams)
 
 
 def test_cross_entropy_follows_the_textbook_formula(spark):
     padded = "^^^that cat zig"
     expected = -np.mean([np.log2(textbook_probability(padded[at : at + 4])) for at in range(len(padded) - 3)])
-    entropies, _ = kneser_ney.cross_entropies([model_of_sentences(spark, 1000)], pa.array(["x", " That, 12 CAT\nzig"]))
+    model = models_of_sentences(spark, 1000)["en"]
+    entropies, _ = kneser_ney.cross_entropies([model], pa.array(["x", " That, 12 CAT\nzig"]))
     assert entropies[1, 0] == pytest.approx(expected)
 
 
-def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
-    model = model_of_sentences(spark, 48)
-    assert 0 < sum(len(keys) for keys, _ in model.shares) <= 48
-    for key in kneser_ney.ngram_keys(pa.array(["the cat zz"]))[0]:
-        context = key >> kneser_ney.SYMBOL_BITS << kneser_ney.SYMBOL_BITS
-        assert model.probabilities(context + np.arange(1, kneser_ney.LETTER_SYMBOLS + 2)).sum() == pytest.approx(1)
+def test_a_model_too_large_to_collect_is_whole_and_sums_to_one(spark):
+    table, model = models_of_sentences(spark, 48), models_of_sentences(spark, 1000)["en"]
+    assert table.entries.count() == sum(len(keys) for keys, _ in model.shares) > 48
+    contexts = np.unique(kneser_ney.ngram_keys(pa.array(["the cat zz"]))[0] >> kneser_ney.SYMBOL_BITS)
+    keys = ((contexts[:, None] << kneser_ney.SYMBOL_BITS) + np.arange(1, kneser_ney.LETTER_SYMBOLS + 2)).ravel()
+    answers = table.probabilities(spark.createDataFrame(pa.table({"key": keys}))).toArrow().sort_by("key")
+    probabilities = answers["probabilities"].combine_chunks().flatten().to_numpy()
+    assert np.array_equal(probabilities, model.probabilities(keys))
+    assert probabilities.reshape(len(contexts), -1).sum(axis=1) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("max_ngrams", [10, 200])
+def test_rare_ngrams_count_however_many_there_are_and_whichever_language_has_them(spark, max_ngrams):
+    examples = frame(spark, [*((text, "en") for text in SENTENCES), ("q", "aa"), ("x", "zz")], SCHEMA)
+    identifier = fit_language_identifier(examples, max_ngrams=max_ngrams)
+    padded = "^^^that cat zig"
+    expected = -np.mean([np.log2(textbook_probability(padded[at : at + 4])) for at in range(len(padded) - 3)])
+    rows = by_id(identify_languages(documents(spark, ["that cat zig", None]), identifier))
+    assert [row["lang_pred"] for row in rows] == ["en", "und"]
+    assert [row["cross_entropy"] for row in rows] == [pytest.approx(expected), None]
+
+
+def test_verdicts_do_not_depend_on_where_the_models_are_held(spark, tiny, no_broadcasts):
+    examples = read_corpus_table(spark, tiny, "documents")
+    texts = [None, "", "12 !?", "совсем другой язык", *(row["text"] for row in stored(tiny, "documents"))]
+    # Bytes that are not UTF-8, made up for the test.
+    damaged = spark.sql("SELECT -1L AS doc_id, CAST(X'74FF6865' AS string) AS text")
+    docs = documents(spark, texts).union(damaged).union(damaged)
+    docs = docs.withColumns(dict.fromkeys(["score", "row", "number", "batch", "result"], F.lit("mine")))
+    collected, joined = fit_language_identifier(examples), fit_language_identifier(examples, max_ngrams=100)
+    assert joined.calibration == collected.calibration
+    expected, found = (identify_languages(docs, each).drop("text") for each in (collected, joined))
+    assert found.dtypes == expected.dtypes and by_id(found) == by_id(expected)
 
 
 def test_held_out_accuracy(spark, small):

@@ -2,18 +2,18 @@
 
 An n-gram's key is the hashes of its characters side by side in 64 bits, so a mask gives its shorter form and a
 shift gives its context. A model is two sorted arrays of such keys per order, which a task searches by bisection.
+Models too large for a task stay in a Spark table. Either way, every n-gram that was counted has its entry.
 """
 
 import unicodedata
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import distinct, offsets_of, row_sums, run_offsets, to_numpy
@@ -85,14 +85,71 @@ class CharacterModel:
         return result
 
 
-def cross_entropies(models: Sequence[CharacterModel], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class ModelTable:
+    """Models that stay in Spark. Like a mapping of models, it iterates over the names of its languages.
+
+    ``entries`` has, per ``lang``, ``order`` and ``key``, the n-gram's ``share`` and its context's ``leftover``.
+    """
+
+    languages: Sequence[str]
+    entries: DataFrame
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.languages)
+
+    def __len__(self) -> int:
+        return len(self.languages)
+
+    def probabilities(self, keys: DataFrame) -> DataFrame:
+        """Each distinct ``key`` with the ``probabilities`` of its last symbol after the others, one per language.
+
+        Every order works on its own distinct n-grams, so no join key has more rows than there are symbols.
+        """
+        keys, key = compacted(keys.select("key").distinct()), F.col("key")
+        context = F.shiftright(key, SYMBOL_BITS).alias("context")
+        number = (F.array_position(F.lit(list(self)), F.col("lang")) - 1).cast("int")
+
+        def by_language(rows: DataFrame, group: str, value: str) -> DataFrame:
+            return rows.groupBy(group).agg(F.map_from_entries(F.collect_list(F.struct(number, value))).alias(value))
+
+        def interpolate(lower, language):
+            share, leftover = (F.try_element_at(name, language) for name in ("share", "leftover"))
+            return F.coalesce(share, F.lit(0.0)) + F.coalesce(leftover, F.lit(1.0)) * lower
+
+        uniform = F.array_repeat(F.lit(1 / (LETTER_SYMBOLS + 1)), len(self))
+        result = None
+        for order in range(1, ORDER + 1):
+            entries = self.entries.where(F.col("order") == order)
+            shares = by_language(entries, "key", "share")
+            leftovers = by_language(entries.select("lang", context, "leftover").distinct(), "context", "leftover")
+            ngrams = keys.select(_last_symbols(key, order).alias("key")).distinct()
+            ngrams = ngrams.select(key, context, _last_symbols(key, order - 1).alias("shorter"))
+            if result is None:
+                ngrams = ngrams.withColumn("probabilities", uniform)
+            else:
+                ngrams = ngrams.join(result.withColumnRenamed("key", "shorter"), "shorter")
+            found = ngrams.join(leftovers, "context", "left").join(shares, "key", "left")
+            result = found.select(key, F.transform("probabilities", interpolate).alias("probabilities"))
+        return result
+
+
+Models = Mapping[str, CharacterModel] | ModelTable
+
+
+def bits_per_symbol(probabilities: Iterable[np.ndarray], places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Of each text (rows) under each model (columns), given its n-grams' ``places`` in the models' probabilities."""
+    sums = [row_sums(np.take(-np.log2(each), places), offsets, float) for each in probabilities]
+    bits = np.column_stack(sums) if sums else np.zeros((len(offsets) - 1, 0))
+    return bits / np.maximum(np.diff(offsets), 1)[:, None]
+
+
+def cross_entropies(models: Iterable[CharacterModel], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bits per symbol of each text (rows) under each model (columns), and the texts' numbers of symbols."""
     keys, offsets = ngram_keys(texts)
     ngrams, numbers = distinct(keys)
-    bits = np.zeros((len(texts), len(models)))
-    for column, model in enumerate(models):
-        bits[:, column] = row_sums(np.take(-np.log2(model.probabilities(to_numpy(ngrams))), numbers), offsets, float)
-    return bits / np.maximum(np.diff(offsets), 1)[:, None], np.diff(offsets)
+    probabilities = (model.probabilities(to_numpy(ngrams)) for model in models)
+    return bits_per_symbol(probabilities, numbers, offsets), np.diff(offsets)
 
 
 def _all_orders(counts: DataFrame) -> DataFrame:
@@ -104,40 +161,37 @@ def _all_orders(counts: DataFrame) -> DataFrame:
     # A context is followed by no more n-grams than there are symbols.
     same_context = Window.partitionBy("lang", "order", F.shiftright("key", SYMBOL_BITS))
     ngrams = reduce(DataFrame.unionByName, levels)
-    return ngrams.withColumns({"total": F.sum("count").over(same_context), "band": F.ceil(F.log2("count"))})
+    return ngrams.withColumns({"total": F.sum("count").over(same_context), "kinds": F.count("*").over(same_context)})
 
 
-def _lowest_bands(bands: Sequence[Row], max_ngrams: int) -> list[dict]:
-    """Per language and order, the lowest band of counts that still fits into its equal part of ``max_ngrams``."""
-    room = max_ngrams / max(len({(row.lang, row.order) for row in bands}), 1)
-    taken, lowest = Counter(), {}
-    for lang, order, band, size in sorted(bands, key=lambda row: -row.band):
-        taken[lang, order] += size
-        if taken[lang, order] <= room:
-            lowest[lang, order] = band
-    return [{"lang": lang, "order": order, "lowest": band} for (lang, order), band in lowest.items()]
+def _discount(seen_once: int, seen_twice: int) -> float:
+    return float(np.clip(seen_once / max(seen_once + 2 * seen_twice, 1), *DISCOUNT_RANGE))
 
 
-def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
+def estimate_models(counts: DataFrame, max_ngrams: int) -> Models:
     """A model per language from the ``count`` of every ``lang`` and ``key``, in the order of the languages' names.
 
-    Totals and discounts come from all n-grams. Should there be more than ``max_ngrams``, the rarest get no entry of
-    their own and their share goes to the next lower order, so every distribution still sums to 1.
+    Every n-gram is kept. The models are collected if together they have no more than ``max_ngrams``, and otherwise
+    stay in Spark.
     """
-    ngrams = compacted(_all_orders(counts))
-    bands = ngrams.groupBy("lang", "order", "band").count().collect()
-    limits = literal_table(counts.sparkSession, _lowest_bands(bands, max_ngrams), "lang string, order int, lowest long")
-    listed = ngrams.join(F.broadcast(limits), ["lang", "order"]).where(F.col("band") >= F.col("lowest"))
-    table = listed.select("lang", "order", "key", "count", "total").toArrow().sort_by("key")
-    sizes = Counter({(lang, order, band): size for lang, order, band, size in bands})
+    ngrams, count, total = compacted(_all_orders(counts)), F.col("count"), F.col("total")
+    rare = F.count_if(count == 1).alias("once"), F.count_if(count == 2).alias("twice")
+    levels = ngrams.groupBy("lang", "order").agg(F.count("*").alias("size"), *rare).collect()
+    discounts = [{"lang": row.lang, "order": row.order, "discount": _discount(row.once, row.twice)} for row in levels]
+    discounts = literal_table(counts.sparkSession, discounts, "lang string, order int, discount double")
+    share, leftover = (count - F.col("discount")) / total, F.col("discount") * F.col("kinds") / total
+    discounted = ngrams.join(F.broadcast(discounts), ["lang", "order"])
+    entries = discounted.select("lang", "order", "key", share.alias("share"), leftover.alias("leftover"))
+
+    languages = sorted({row.lang for row in levels})
+    if sum(row.size for row in levels) > max_ngrams:
+        return ModelTable(languages, entries)
+    table = entries.toArrow().sort_by("key")
 
     def level(lang: str, order: int) -> tuple[SortedMap, SortedMap]:
         rows = table.filter((pc.field("lang") == lang) & (pc.field("order") == order))
-        seen_once, seen_twice = sizes[lang, order, 0], sizes[lang, order, 1]
-        discount = np.clip(seen_once / max(seen_once + 2 * seen_twice, 1), *DISCOUNT_RANGE)
-        keys, shares = to_numpy(rows["key"]), (to_numpy(rows["count"]) - discount) / to_numpy(rows["total"])
-        contexts = run_offsets(keys >> SYMBOL_BITS)
-        return (keys, shares), (keys[contexts[:-1]] >> SYMBOL_BITS, 1 - row_sums(shares, contexts, float))
+        keys, shares, leftovers = (to_numpy(rows[name]) for name in ("key", "share", "leftover"))
+        contexts = run_offsets(keys >> SYMBOL_BITS)[:-1]
+        return (keys, shares), (keys[contexts] >> SYMBOL_BITS, leftovers[contexts])
 
-    languages = sorted({row.lang for row in bands})
     return {lang: CharacterModel(*zip(*(level(lang, order + 1) for order in range(ORDER)))) for lang in languages}

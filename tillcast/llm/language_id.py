@@ -5,8 +5,9 @@ final models count all training texts.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from tillcast.errors import DataQualityError
 from tillcast.llm.arrays import chunks, from_matrix, to_numpy, to_structs
 from tillcast.llm.frames import compacted
-from tillcast.llm.kneser_ney import CharacterModel, cross_entropies, estimate_models, ngram_keys
-from tillcast.llm.texts import map_texts
+from tillcast.llm.kneser_ney import Models, estimate_models, ngram_keys
+from tillcast.llm.model_scoring import SLICE_BYTES, with_scores
 from tillcast.session import checkpoint, concurrently
 
 UNDETERMINED = "und"
@@ -31,8 +32,6 @@ TEMPERATURES = (1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0, 128.0, 256.0)
 STEADY_SYMBOLS = 200
 SURPRISE_STEP = 0.002
 
-SLICE_BYTES = 2 << 20
-
 COUNTS = "lang string, set_aside boolean, key bigint, count bigint"
 VERDICT = "struct<lang_pred: string, score: double, cross_entropy: double, rejected: boolean>"
 
@@ -53,23 +52,25 @@ class Calibration:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    models: Mapping[str, CharacterModel]
+    models: Models
     calibration: Calibration
 
-    def verdicts(self, texts: pa.Array) -> pa.Array:
-        """A ``VERDICT`` for each text."""
-        entropies, n_symbols = cross_entropies(list(self.models.values()), texts)
-        known = (n_symbols > 0) & bool(self.models)
-        lowest = entropies.min(axis=1, initial=np.inf)
-        best = np.where(known, entropies.argmin(axis=1) if self.models else 0, len(self.models))
-        odds = np.exp2((lowest[:, None] - entropies) * n_symbols[:, None] / self.calibration.temperature).sum(axis=1)
-        usual = np.array([self.calibration.usual_entropy.get(lang, np.nan) for lang in (*self.models, None)])
-        return to_structs(
-            lang_pred=pa.array([*self.models, UNDETERMINED]).take(best),
-            score=known / np.maximum(odds, 1),
-            cross_entropy=pa.array(lowest, mask=~known),
-            rejected=~known | (_surprise(lowest, usual[best], n_symbols) > self.calibration.max_surprise),
-        )
+
+def _verdicts(
+    languages: Sequence[str], calibration: Calibration, entropies: np.ndarray, n_symbols: np.ndarray
+) -> pa.Array:
+    """A ``VERDICT`` for each text."""
+    known = (n_symbols > 0) & bool(languages)
+    lowest = entropies.min(axis=1, initial=np.inf)
+    best = np.where(known, entropies.argmin(axis=1) if languages else 0, len(languages))
+    odds = np.exp2((lowest[:, None] - entropies) * n_symbols[:, None] / calibration.temperature).sum(axis=1)
+    usual = np.array([calibration.usual_entropy.get(lang, np.nan) for lang in (*languages, None)])
+    return to_structs(
+        lang_pred=pa.array([*languages, UNDETERMINED]).take(best),
+        score=known / np.maximum(odds, 1),
+        cross_entropy=pa.array(lowest, mask=~known),
+        rejected=~known | (_surprise(lowest, usual[best], n_symbols) > calibration.max_surprise),
+    )
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,19 +84,19 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.record_batch(labels | {"key": keys, "count": counts})
 
 
-def _calibrate(examples: DataFrame, models: Mapping[str, CharacterModel], reject_share: float) -> Calibration:
+def _calibrate(examples: DataFrame, models: Models, reject_share: float) -> Calibration:
     """Fit to all ``examples``, which ``models`` have not counted."""
     if not models:
         return Calibration()
 
-    def measure(texts: pa.Array) -> pa.Array:
-        entropies, n_symbols = cross_entropies(list(models.values()), texts)
+    def measure(entropies: np.ndarray, n_symbols: np.ndarray) -> pa.Array:
         return to_structs(entropies=from_matrix(entropies), n_symbols=n_symbols)
 
-    measures = map_texts(measure, "text", "struct<entropies: array<double>, n_symbols: bigint>", SLICE_BYTES)
-    measured = checkpoint(examples.where(F.col("lang").isin(*models)).select("lang", measures.alias("measures")))
+    learned = examples.where(F.col("lang").isin(*models)).select("lang", "text")
+    measures = with_scores(learned, models, measure, "struct<entropies: array<double>, n_symbols: bigint>")
+    measured = checkpoint(measures.drop("text"))
     own = F.element_at("entropies", F.array_position(F.lit(list(models)), F.col("lang")).cast("int"))
-    measured = measured.select("lang", "measures.*").where(F.col("n_symbols") > 0).withColumn("own", own)
+    measured = measured.where(F.col("n_symbols") > 0).withColumn("own", own)
     own, n_symbols = F.col("own"), F.col("n_symbols")
 
     def squared_error(temperature: float):
@@ -123,7 +124,8 @@ def fit_language_identifier(
     """Count every whole ``text`` of ``docs`` under its ``lang``. Rows that lack either are ignored.
 
     Texts in a learned language are rejected at a rate of ``reject_share`` at most; with too few texts to vouch
-    for that, none are. ``max_ngrams`` bounds the entries of all models together, which tasks receive.
+    for that, none are. Tasks receive the models if together they have no more than ``max_ngrams`` entries.
+    Larger ones stay in Spark and give the same verdicts, at the cost of storing and shuffling the texts.
     More than ``MAX_LANGUAGES`` labels are refused before any model is collected.
     """
     if not 0 <= reject_share < 1:
@@ -137,7 +139,7 @@ def fit_language_identifier(
     if counts.select("lang").distinct().count() > MAX_LANGUAGES:
         raise DataQualityError(f"lang has over {MAX_LANGUAGES} values, too many to be languages")
 
-    def models_of(column: str) -> dict[str, CharacterModel]:
+    def models_of(column: str) -> Models:
         return estimate_models(counts.select("lang", "key", F.col(column).alias("count")).dropna(), max_ngrams)
 
     models, provisional = concurrently(docs.sparkSession, lambda: models_of("all"), lambda: models_of("fitting"))
@@ -151,5 +153,5 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     ones and ``cross_entropy`` its bits per symbol. ``rejected`` marks a text that fits even that language badly.
     A null text, one without a letter, and any text when nothing was learned is ``und``, scores 0 and is rejected.
     """
-    verdict = map_texts(identifier.verdicts, "text", VERDICT, SLICE_BYTES)
-    return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "cross_entropy", "rejected")})
+    verdicts = partial(_verdicts, list(identifier.models), identifier.calibration)
+    return with_scores(docs, identifier.models, verdicts, VERDICT)
