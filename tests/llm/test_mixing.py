@@ -59,6 +59,12 @@ def test_mix_does_not_depend_on_partitions_or_broadcasts(spark, mix, no_broadcas
     assert_same_rows(mix_sources(frame(spark, ROWS[::-1], SCHEMA).repartition(3), TARGET), mix)
 
 
+def test_sources_that_are_even_enough_keep_every_document_once_by_default(spark):
+    rows = [(doc_id, text, f"source {doc_id % 4}") for doc_id, text, _ in ROWS]
+    mixed = mix_sources(frame(spark, rows, SCHEMA)).select("doc_id", "epoch")
+    assert_same_rows(mixed, [(doc_id, 0) for doc_id, _, _ in rows])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, "a"), (2, " ", "b"), (None, "x y", "a"), (3, "x", "a"), (3, "x", "a"), (4, "x " * 200_000, "a")]
     docs = frame(spark, rows, SCHEMA).withColumns({"epoch": F.lit("clash"), "draw": F.lit(1), "row": F.lit(2)})

@@ -58,7 +58,7 @@ def test_copies_go_and_a_quoted_passage_is_cut(stages):
 
 def test_the_mix_meets_its_budget_and_is_encoded_whole(stages):
     before, after = (sum(len(split(row["text"])) for row in rows) for rows in stages[3:5])
-    assert after / before == pytest.approx(0.8, abs=0.02)
+    assert after / before == pytest.approx(1.0, abs=0.02)
     assert len(stages[5]) == len(stages[4]) and all(row["round_trip"] and row["token_ids"] for row in stages[5])
 
 

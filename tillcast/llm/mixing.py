@@ -28,12 +28,12 @@ class MixTarget:
 
     ``entropy`` is that of the weights, as a share of the most that so many sources can have. ``max_epochs`` is
     how often any source may be repeated, and wins where the two conflict. ``budget`` is the size of the mix, as
-    a multiple of the corpus's tokens.
+    a multiple of the corpus's tokens. At 1, only a source that weighs less than its share loses documents.
     """
 
     entropy: float = 0.98
     max_epochs: float = 2.0
-    budget: float = 0.8
+    budget: float = 1.0
 
     def __post_init__(self):
         if not 0 <= self.entropy <= 1 or not 0 < self.budget <= self.max_epochs:
