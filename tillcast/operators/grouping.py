@@ -1,13 +1,39 @@
-"""Several aggregations of one large input for the price of a single pass."""
+"""Aggregating large inputs: in tasks of bounded size, and in several ways for the price of a single pass."""
 
+import math
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import ColumnOrName
 from tillcast.session import checkpoint
 
+# Rows in a task: the fewest that are worth one, the usual number, and the most.
+FEWEST_TASK_ROWS, USUAL_TASK_ROWS, MOST_TASK_ROWS = 50_000, 350_000, 2_500_000
+
+# By default, Spark writes a shuffle of up to this many partitions without sorting it in memory.
+UNSORTED_PARTITIONS = 200
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share ``rows`` rows, so that each can hold its own in memory. Never just one."""
+    return max(
+        min(math.ceil(rows / FEWEST_TASK_ROWS), spark.sparkContext.defaultParallelism),
+        min(math.ceil(rows / USUAL_TASK_ROWS), UNSORTED_PARTITIONS),
+        math.ceil(rows / MOST_TASK_ROWS),
+        2,
+    )
+
+
+def gather(frame: DataFrame, rows: int, *keys: ColumnOrName) -> DataFrame:
+    """Partition ``frame``, which has about ``rows`` rows, for a grouping that includes ``keys`` and merges few rows.
+
+    Left to itself, Spark would first group each input split in memory, and spill most of it for no gain.
+    """
+    return frame.repartition(partitions_for(frame.sparkSession, rows), *keys)
+
 
 def aggregate_by_each(frame: DataFrame, key_sets: Sequence[Sequence[str]], *measures: Column) -> list[DataFrame]:
     """One table of ``measures`` for each set of keys.

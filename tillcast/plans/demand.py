@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import catalogue, daily_demand, product_sales, splits, uploads, validation
 from tillcast.operators.drift import split_periods
+from tillcast.operators.grouping import gather
 from tillcast.plans.inputs import has_only_clean_sales, read_demand, read_ledger, read_sales
 from tillcast.session import checkpoint, concurrently
 from tillcast.settings import MIN_ACTIVE_DAYS, MONITORING_PERIODS, TRAINING_CUTOFF, VALIDATION_DAYS, MonitoringPeriods
@@ -179,7 +180,8 @@ def demand_upload_merge(spark: SparkSession, data_dir: str, output_dir: str | No
         changes = [arrived, history.where(on_days(new_days, "demand_date"))]
         if not outdated.isEmpty():
             changes += [table.read(batch_no, new_days), accepted.read(batch_no).join(outdated, "digest", "left_semi")]
-        touched = checkpoint(reduce(DataFrame.union, (each.select(*table.keys) for each in changes)).distinct())
+        keys = reduce(DataFrame.union, (each.select(*table.keys) for each in changes))
+        touched = checkpoint(gather(keys, keys.count(), *table.keys).distinct())
 
         days = days_of(touched, "demand_date")
         versions = applied.read().join(pending, "part", "left_anti").select("digest").union(pending.select("digest"))
