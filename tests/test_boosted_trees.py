@@ -87,3 +87,12 @@ def test_stored_product_trees_give_the_same_forecast(spark, tiny, out):
         spark.read.parquet(out).select("stock_code", reloaded),
         packed.select("stock_code", forecaster.forecast()["predicted"]),
     )
+
+
+def test_products_learned_together_get_their_own_trees():
+    rng, settings = np.random.default_rng(0), {"trees": 3, "learning_rate": 0.5, "depth": 3}
+    shapes = [(120, 20), (60, 0), (150, 10**9)]
+    histories = [(15_000 + np.arange(rows), level * rng.gamma(2, 1, rows)) for rows, level in shapes]
+    forecaster = BoostedForecaster()
+    for history, model in zip(histories, forecaster.learn_together(histories, settings), strict=True):
+        np.testing.assert_equal(model, forecaster.learn(*history, [settings])[0])

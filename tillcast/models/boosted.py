@@ -5,6 +5,7 @@ The catalogue is trained in one pass, where trees pooled over all products take
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -40,11 +41,27 @@ def or_moving_average(predictions: Column, memory: int) -> Column:
     return F.when(has_enough_history(memory), by_trees).otherwise(fallback)
 
 
-def _candidate_splits(examples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Feature and threshold of every split to try. The first sends everything right: a node that stays whole."""
-    limits = np.sort(examples, axis=0)[np.arange(1, BINS + 1) * (len(examples) - 1) // BINS].T
-    features, bins = np.nonzero(limits[:, :-1] < limits[:, 1:])
-    return np.append(0, features), np.append(-np.inf, limits[features, bins])
+def _binned(examples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per feature, the bin of each example and the threshold that each bin lies above.
+
+    A split sends one bin and all higher ones right. The first sends everything right: a node that stays whole.
+    """
+    values = np.ascontiguousarray(examples.T)
+    limits = np.sort(values)[:, np.arange(1, BINS) * (len(examples) - 1) // BINS]
+    bins = (values[:, None] > limits[:, :, None]).sum(axis=1, dtype=np.uint8)
+    return bins, np.insert(limits, 0, -np.inf, axis=1)
+
+
+def _right_sums(bins: np.ndarray, nodes: np.ndarray, count: int, rounded: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes, the count and the residual that each split sends right."""
+    # Each example adds a unit that no sum of residuals reaches half of, so one pass gives both figures.
+    unit = 4 * EXACT_TOTAL
+    totals, starts, weights = np.empty((count, len(bins), BINS)), nodes * BINS, rounded + unit
+    for feature, own_bins in enumerate(bins):
+        totals[:, feature] = np.bincount(starts + own_bins, weights, count * BINS).reshape(count, BINS)
+    sizes = np.rint(totals * (1 / unit))
+    both = np.array([sizes, totals - sizes * unit], np.float32)
+    return (both.reshape(-1, BINS) @ np.tri(BINS, dtype=np.float32)).reshape(2, count, -1)
 
 
 def _best_splits(sums: np.ndarray) -> np.ndarray:
@@ -55,28 +72,31 @@ def _best_splits(sums: np.ndarray) -> np.ndarray:
     return (gain * (np.minimum(right_size, size - right_size) >= MIN_LEAF_EXAMPLES)).argmax(axis=1)
 
 
-def _grow_tree(goes_right: np.ndarray, residuals: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The splits level by level, left children before right ones, and the leaf of each example.
+def _grow_trees(
+    bins: np.ndarray, products: np.ndarray, residuals: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One tree per product: the splits level by level, left children before right ones, and each example's leaf.
 
-    ``goes_right`` has a row per candidate split, so one matrix product scores them all at every node
-    of a level. Residuals are rounded first, which makes the sums exact and the tree the same on
-    any processor.
+    Nodes are numbered across all ``products``. Only a node's smaller child is added up; the other has the rest.
+    Residuals are rounded first, which makes the sums exact and the trees the same on any processor.
     """
-
-    def sums_of(members: np.ndarray) -> np.ndarray:
-        return (goes_right @ members.reshape(-1, len(residuals)).T).T.reshape(2, -1, len(goes_right)).copy()
-
-    rounded = np.rint(residuals / (np.abs(residuals).sum() or 1.0) * EXACT_TOTAL)
-    members = np.array([[np.ones_like(rounded)], [rounded]], np.float32)
-    sums, splits = sums_of(members), []
+    nodes, count, rows, errors = products, int(products[-1]) + 1, np.arange(len(products)), np.abs(residuals)
+    spans = pairwise(np.searchsorted(products, np.arange(count + 1)))
+    scales = np.array([errors[start:end].sum() or 1.0 for start, end in spans])
+    rounded = np.rint(residuals / scales[products] * EXACT_TOTAL)
+    sums, splits = _right_sums(bins, nodes, count, rounded), []
     for level in range(1, depth + 1):
         splits.append(_best_splits(sums))
-        right = members * goes_right[splits[-1]]
-        members = np.concatenate([members - right, right], axis=1)
+        features, lowest = np.divmod(splits[-1], BINS)
+        goes_right = bins.take((features * len(rows))[nodes] + rows) >= lowest[nodes]
         if level < depth:
-            right_sums = sums_of(right)
-            sums = np.concatenate([sums - right_sums, right_sums], axis=1)
-    return np.concatenate(splits), (np.arange(2**depth, dtype=np.float32) @ members[0]).astype(int)
+            right_is_smaller = 2 * sums[0, np.arange(count), splits[-1]] < sums[0, :, 0]
+            few = np.flatnonzero(goes_right == right_is_smaller[nodes])
+            smaller = _right_sums(bins.take(few, axis=1), nodes[few], count, rounded[few])
+            sums = np.concatenate([smaller, sums - smaller], axis=1)
+            sums = sums.take((np.arange(2 * count) + count * np.tile(right_is_smaller, 2)) % (2 * count), axis=1)
+        nodes, count = nodes + count * goes_right, 2 * count
+    return np.concatenate(splits), nodes
 
 
 class BoostedForecaster(ProductForecaster):
@@ -108,24 +128,36 @@ class BoostedForecaster(ProductForecaster):
         return np.hstack([known, self._demand_features(sliding_window_view(demand[:-1], self._memory))])
 
     def learn(self, days: np.ndarray, demand: np.ndarray, candidates: Sequence[Record]) -> list[Record]:
-        examples, labels = self.examples(days, demand), demand[self._memory :]
-        features, thresholds = _candidate_splits(examples)
-        goes_right = (examples.T[features] > thresholds[:, None]).astype(np.float32)
-        series = {"last_day": int(days[-1]), "history_rows": len(days), "recent": demand[-self._memory :]}
-        models = []
-        for settings in candidates:
-            residuals, splits, leaves = labels - labels.mean(), [], []
-            width = 2 ** settings["depth"]
-            for _ in range(settings["trees"]):
-                chosen, leaf_of = _grow_tree(goes_right, residuals, settings["depth"])
-                means = np.bincount(leaf_of, residuals, width) / np.maximum(np.bincount(leaf_of, None, width), 1)
-                splits.append(chosen)
-                leaves.append(settings["learning_rate"] * means)
-                residuals -= leaves[-1][leaf_of]
-            nodes = np.concatenate(splits)
-            trees = {"features": features[nodes], "thresholds": thresholds[nodes], "leaves": np.concatenate(leaves)}
-            models.append({**series, "mean": labels.mean(), "depth": settings["depth"], **trees})
-        return models
+        return [self.learn_together([(days, demand)], settings)[0] for settings in candidates]
+
+    def learn_together(self, histories: Sequence[tuple[np.ndarray, np.ndarray]], settings: Record) -> list[Record]:
+        """Grow the products' trees in step, as one product's arrays are too short to repay a call to numpy."""
+        bins, thresholds = zip(*(_binned(self.examples(*history)) for history in histories))
+        labels = [demand[self._memory :] for _, demand in histories]
+        bins = np.ascontiguousarray(np.hstack(bins))
+        products = np.repeat(np.arange(len(labels)), list(map(len, labels)))
+        width = len(labels) * 2 ** settings["depth"]
+        residuals, splits, leaves = np.concatenate([own - own.mean() for own in labels]), [], []
+        for _ in range(settings["trees"]):
+            chosen, leaf_of = _grow_trees(bins, products, residuals, settings["depth"])
+            means = np.bincount(leaf_of, residuals, width) / np.maximum(np.bincount(leaf_of, None, width), 1)
+            splits.append(chosen)
+            leaves.append(settings["learning_rate"] * means)
+            residuals -= leaves[-1][leaf_of]
+        splits, leaves = (np.reshape(values, (-1, len(labels))).T.copy() for values in (splits, leaves))
+        return [
+            {
+                "last_day": int(days[-1]),
+                "history_rows": len(days),
+                "recent": demand[-self._memory :],
+                "mean": labels[product].mean(),
+                "depth": settings["depth"],
+                "features": splits[product] // BINS,
+                "thresholds": thresholds[product].take(splits[product]),
+                "leaves": leaves[product],
+            }
+            for product, (days, demand) in enumerate(histories)
+        ]
 
     def project(self, model: Record, days: np.ndarray) -> Record:
         width = 2 ** model["depth"]

@@ -8,7 +8,8 @@ spreads the products, and a fitted model is a struct that can be stored in any t
 import copy
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from itertools import product
+from contextlib import suppress
+from itertools import compress, product
 from typing import Any, Self
 
 import numpy as np
@@ -26,6 +27,11 @@ cloudpickle.register_pickle_by_value(tillcast)
 
 Record = Mapping[str, Any]
 
+# So many products are fitted together: enough to share the cost of numpy's calls, and few enough for the CPU's cache.
+PRODUCTS_AT_ONCE = 32
+
+VALUE_ERRORS = (ArithmeticError, LookupError, ValueError)
+
 
 def _cells(column: pa.Array) -> Sequence[Any]:
     """A column's values row by row: lists of numbers and dates as numpy views, the rest as Python objects."""
@@ -36,10 +42,13 @@ def _cells(column: pa.Array) -> Sequence[Any]:
     return [flat[start:end] for start, end in zip(offsets, offsets[1:])]
 
 
-def _attempt_each_product(function: Callable[..., Any], result_type: str) -> Callable[..., Column]:
+def _attempt_each_product(
+    function: Callable[..., Any], result_type: str, together: Callable[[list[tuple]], list] | None = None
+) -> Callable[..., Column]:
     """A column function that applies ``function`` to the rows of each Arrow batch, giving ``value`` or ``failure``.
 
     An error that a product's values cause is recorded for that product, and stops no other.
+    ``together`` gives the same values for several rows at once. Where it fails, they are tried one by one.
     """
     outcome_type = f"struct<value: {result_type}, failure: string>"
     arrow_type = to_arrow_type(DataType.fromDDL(outcome_type))
@@ -47,12 +56,20 @@ def _attempt_each_product(function: Callable[..., Any], result_type: str) -> Cal
     def attempt(*cells: Any) -> Record:
         try:
             return {"value": function(*cells)}
-        except (ArithmeticError, LookupError, ValueError) as error:
+        except VALUE_ERRORS as error:
             return {"failure": f"{type(error).__name__}: {error}"}
 
+    def attempt_all(rows: list[tuple]) -> list[Record]:
+        if together:
+            with suppress(*VALUE_ERRORS):
+                return [{"value": value} for value in together(rows)]
+        return [attempt(*cells) for cells in rows]
+
     def per_product(*columns: pa.Array) -> pa.Array:
+        rows = list(zip(*map(_cells, columns)))
+        groups = (rows[start : start + PRODUCTS_AT_ONCE] for start in range(0, len(rows), PRODUCTS_AT_ONCE))
         with np.errstate(over="raise", divide="raise", invalid="raise"):
-            return pa.array([attempt(*cells) for cells in zip(*map(_cells, columns))], arrow_type)
+            return pa.array([outcome for group in groups for outcome in attempt_all(group)], arrow_type)
 
     return F.arrow_udf(per_product, outcome_type)
 
@@ -83,9 +100,14 @@ class ProductForecaster(ABC):
     def project(self, model: Record, days: np.ndarray) -> Record:
         """A ``forecast_type`` record for days after the model's history."""
 
+    def learn_together(self, histories: Sequence[tuple[np.ndarray, np.ndarray]], settings: Record) -> list[Record]:
+        """The models of several products' days and demand. A forecaster that can share work among them does so here."""
+        return [self.learn(days, demand, [settings])[0] for days, demand in histories]
+
     def fit(self, settings: Column | None = None) -> Column:
         """The model of a packed series; null if the history is too short or the fit fails."""
-        return _for_each_product(self._fit, self.model_type)(*self._history(), self._chosen(settings))
+        fit = _attempt_each_product(self._fit, self.model_type, self._fit_all)
+        return fit(*self._history(), self._chosen(settings))["value"]
 
     def predict(self, model: Column, dates: Column) -> Column:
         """What a fitted model forecasts for an array of dates."""
@@ -101,7 +123,10 @@ class ProductForecaster(ABC):
         def fit_and_predict(days, demand, chosen, target_days):
             return self._predict(self._fit(days, demand, chosen), target_days)
 
-        forecast = _attempt_each_product(fit_and_predict, self.forecast_type)
+        def fit_and_predict_all(rows):
+            return [self._predict(model, row[-1]) for model, row in zip(self._fit_all(rows), rows)]
+
+        forecast = _attempt_each_product(fit_and_predict, self.forecast_type, fit_and_predict_all)
         return forecast(*self._history(), self._chosen(settings), F.col("targets.demand_date"))
 
     def searching(self, grid: Mapping[str, Sequence[Any]]) -> Self:
@@ -149,5 +174,16 @@ class ProductForecaster(ABC):
     def _fit(self, days: np.ndarray, demand: np.ndarray, settings: Record) -> Record | None:
         return self._learn(days, demand, [settings])[0] if len(days) >= self.min_rows(settings) else None
 
+    def _fit_all(self, rows: Sequence[tuple]) -> list[Record | None]:
+        """:meth:`_fit` for rows that start with its arguments. Sound ones with the first's settings go together."""
+        settings = rows[0][2]
+        joining = [
+            chosen == settings and len(days) >= self.min_rows(chosen) and np.isfinite(demand).all()
+            for days, demand, chosen, *_ in rows
+        ]
+        histories = [row[:2] for row in compress(rows, joining)]
+        models = iter(self.learn_together(histories, settings) if histories else [])
+        return [next(models) if joins else self._fit(*row[:3]) for row, joins in zip(rows, joining)]
+
     def _predict(self, model: Record | None, days: np.ndarray) -> Record | None:
         return None if model is None else self.project(model, days)
