@@ -1,17 +1,24 @@
 """What a task or a broadcast holds, and how often work is repeated, must not grow with the input."""
 
+import math
 import re
+from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, demand_rows, frame, query
-from tillcast.operators import grouping, uploads
-from tillcast.plans import demand, demand_sql
+from tests.support import NAN, assert_same_rows, demand_rows, frame, line, query, rows_of, table_rows
+from tillcast.operators import cleaning, grouping, uploads
+from tillcast.plans import demand, demand_sql, ledger
 from tillcast.settings import TRAINING_CUTOFF
 from tillcast.sources import schemas
 from tillcast.sources.outputs import OutputFolder
 
+LEDGER_JOBS = [
+    ledger.late_delivery_upsert,
+]
+
 
 @pytest.fixture
 def plans_of(spark, tiny, capsys, monkeypatch):
@@ -58,3 +65,18 @@ def test_only_touched_product_days_are_restated(spark, monkeypatch, broadcast_ro
         uploads.restated(history, accepted, touched),
         [("A", before, 2.0, None, "kept"), ("A", last, 9.0, 7, "updated"), ("B", last, None, None, None)],
     )
+
+
+@pytest.mark.parametrize("job", LEDGER_JOBS)
+def test_whole_lines_are_grouped_only_in_tasks_of_bounded_size(tiny, plans_of, monkeypatch, job):
+    monkeypatch.setattr(grouping, "MOST_TASK_ROWS", math.ceil(len(table_rows(tiny, "invoice_lines")) / 2.5))
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*price#.*, (\d+)\), (\w+)", plans_of(job))
+    assert set(shuffles) == {("3", "REPARTITION_BY_NUM")}
+
+
+def test_lines_without_an_invoice_are_spread_and_still_meet_their_copies(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "MOST_TASK_ROWS", 100)
+    rows = [line(invoice=None, quantity=n, price=price) for n in range(200) for price in (0.0, -0.0, NAN, -NAN)]
+    merged = cleaning.merge_copies(frame(spark, rows, schemas.INVOICE_LINES), len(rows), F.count("*").alias("copies"))
+    tasks, copies = zip(*rows_of(merged.select(F.spark_partition_id(), "copies")))
+    assert copies == (2,) * 400 and max(Counter(tasks).values()) < 100

@@ -6,8 +6,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import ColumnOrName, as_column
 from tillcast.functions.numeric import percent, total
 from tillcast.functions.text import normalise_code
+from tillcast.operators.grouping import gather
 from tillcast.operators.joins import lookup_join
 from tillcast.settings import UNKNOWN_PRODUCT
 
@@ -47,6 +49,23 @@ def sale_lines(lines: DataFrame, service_codes: DataFrame) -> DataFrame:
     return sold.join(service_codes, "stock_code", "left_anti").select(*lines.columns)
 
 
+def merge_copies(
+    lines: DataFrame, rows: int, *measures: Column, owner: str = "invoice", period: ColumnOrName = "invoice_date"
+) -> DataFrame:
+    """Each distinct one of about ``rows`` lines, with any ``measures`` over its copies.
+
+    The lines of one ``owner`` and ``period`` travel together, so they compress well and later totals by these
+    shrink before their shuffle. Lines without an owner are spread over all tasks.
+    """
+    party = F.coalesce(F.col(owner), F.xxhash64(*LINE_COLUMNS).cast("string"))
+    keys = {"party": party, "period": as_column(period)}
+    # With the keys among its columns, the grouping needs no shuffle of its own.
+    gathered = gather(lines, rows, *keys.values()).withColumns(keys)
+    columns = [*keys, *LINE_COLUMNS]
+    merged = gathered.groupBy(columns).agg(*measures) if measures else gathered.select(columns).distinct()
+    return merged.drop(*keys)
+
+
 def clean_lines(lines: DataFrame, service_codes: DataFrame) -> DataFrame:
     """Each real sale once. Guests' lines stay.
 

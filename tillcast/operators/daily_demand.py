@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import day_of
 from tillcast.functions.numeric import total
+from tillcast.operators.grouping import gather
 from tillcast.session import shuffle_partitions
 
 PRODUCT_DAY = ("stock_code", "demand_date")
@@ -20,6 +21,11 @@ def with_product_and_date(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("stock_code").isNotNull() & F.col("invoice_date").isNotNull())
 
 
+def by_product_day(sales: DataFrame) -> DataFrame:
+    """Stored sales, which are cheap to count, in partitions of bounded size for :func:`daily_totals`."""
+    return gather(sales, sales.count(), "stock_code", day_of("invoice_date"))
+
+
 def daily_totals(sales: DataFrame, *extra: Column) -> DataFrame:
     """Units per product and day with sales, and any ``extra`` aggregates. Undated lines form a null day."""
     days = sales.groupBy("stock_code", day_of("invoice_date").alias("demand_date"))

@@ -7,7 +7,7 @@ from tillcast.functions.dates import day_of, month_start
 from tillcast.functions.numeric import total
 from tillcast.operators import cleaning
 from tillcast.operators.cleaning import LINE_COLUMNS
-from tillcast.operators.daily_demand import PRODUCT_DAY, daily_totals, with_product_and_date
+from tillcast.operators.daily_demand import PRODUCT_DAY, by_product_day, daily_totals, with_product_and_date
 from tillcast.operators.grouping import aggregate_by_each
 from tillcast.plans.inputs import read_ledger
 from tillcast.session import checkpoint, concurrently
@@ -75,10 +75,15 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.audit(lines, cleaning.count_outcomes(cleaning.screen_lines(lines, service_codes)))
 
 
+def _first_deliveries(lines: DataFrame, rows: int) -> DataFrame:
+    """Each of about ``rows`` lines once, with the lowest delivery that has it."""
+    return cleaning.merge_copies(lines, rows, F.min("delivery_no").alias("delivery_no"))
+
+
 def _delivered_totals(lines: DataFrame) -> DataFrame:
-    """Totals per product-day. A line counts once, for the lowest delivery that has it."""
+    """Totals per product-day of distinct lines."""
     return daily_totals(
-        lines.groupBy(*LINE_COLUMNS).agg(F.min("delivery_no").alias("delivery_no")),
+        lines,
         F.count("*").alias("line_count"),
         total(F.when(F.col("delivery_no") > FIRST_LOAD, F.col("quantity"))).alias("late_demand"),
         F.max("delivery_no").alias("last_delivery"),
@@ -129,10 +134,12 @@ def late_delivery_upsert(
     pending = applied.pending(_input_parts(ledger, deliveries))
     if not pending.isEmpty():
         batch_no, lines = applied.next_batch(), _lines_of(pending, ledger, deliveries)
-        arrived = sales.write(batch_no, with_product_and_date(cleaning.sale_lines(lines, service_codes)))
-        changed = _delivered_totals(arrived)
+        sold = with_product_and_date(cleaning.sale_lines(lines, service_codes))
+        arrived = sales.write(batch_no, _first_deliveries(sold, lines.count()))
+        changed = _delivered_totals(by_product_day(arrived))
         if batch_no > 0:
             so_far = sales.read(batch_no + 1, days_of(arrived, "invoice_date"))
+            so_far = _first_deliveries(so_far, so_far.count())
             # Spark moves this join ahead of the shuffle whenever the deliveries are small enough to broadcast.
             changed = _delivered_totals(so_far).join(changed, list(PRODUCT_DAY), "left_semi")
         totals.write(batch_no, changed)
