@@ -17,6 +17,7 @@ from tillcast.sources.outputs import OutputFolder
 
 LEDGER_JOBS = [
     ledger.late_delivery_upsert,
+    ledger.clean_sales,
 ]
 
 

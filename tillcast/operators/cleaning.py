@@ -75,15 +75,16 @@ def clean_lines(lines: DataFrame, service_codes: DataFrame) -> DataFrame:
     return sale_lines(lines, service_codes).distinct()
 
 
-def screen_lines(lines: DataFrame, service_codes: DataFrame) -> DataFrame:
+def screen_lines(lines: DataFrame, service_codes: DataFrame, **together: ColumnOrName) -> DataFrame:
     """Every distinct line with the first rule it is ``removed_by``, if any.
 
     Both the clean lines and the audit follow from this, so a job that needs both shuffles once.
+    ``together`` may name the ``owner`` and the ``period`` for :func:`merge_copies`.
     """
     is_service = F.col("stock_code").isin(service_codes.select("stock_code"))
     verdicts = [F.when(~passes, name) for name, passes in _line_rules().items()]
     removed_by = F.coalesce(*verdicts, F.when(is_service, SERVICE_CODE_RULE))
-    return normalise_ids(lines).withColumn("removed_by", removed_by).distinct()
+    return merge_copies(normalise_ids(lines), lines.count(), **together).withColumn("removed_by", removed_by)
 
 
 def is_kept() -> Column:

@@ -1,5 +1,6 @@
 """Getting invoice lines into the ledger: ingesting exports, cleaning, and taking in late deliveries."""
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from tillcast.operators.cleaning import LINE_COLUMNS
 from tillcast.operators.daily_demand import PRODUCT_DAY, by_product_day, daily_totals, with_product_and_date
 from tillcast.operators.grouping import aggregate_by_each
 from tillcast.plans.inputs import read_ledger
-from tillcast.session import checkpoint, concurrently
+from tillcast.session import cached, concurrently
 from tillcast.sources import schemas
 from tillcast.sources.exports import read_export_files, split_export_lines
 from tillcast.sources.incremental import AppliedParts, BatchedTable, KeyedTable, content_digest, days_of
@@ -55,17 +56,18 @@ def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     outputs = OutputFolder.at(spark, output_dir)
     lines, service_codes = read_ledger(spark, data_dir)
-    screened = checkpoint(cleaning.screen_lines(lines, service_codes))
     key_sets = [("removed_by", "stock_code", "description"), cleaning.OUTCOME_COLUMNS]
-    variants, outcomes = aggregate_by_each(cleaning.with_outcomes(screened), key_sets, F.count("*").alias("lines"))
-    filled = cleaning.fill_descriptions(screened.where(cleaning.is_kept()), variants.where(cleaning.is_kept()))
     dates = {"sale_date": day_of("invoice_date"), "sale_month": month_start("invoice_date")}
-    dated = cleaning.with_revenue(filled).withColumns(dates).sortWithinPartitions("sale_month", "sale_date")
-    sales, _ = concurrently(
-        spark,
-        lambda: outputs.write_table("clean_sales", dated, partition_by=["sale_month"]),
-        lambda: outputs.write_json("cleaning_audit", cleaning.audit(lines, outcomes)),
-    )
+    # Cached columns are smaller than checkpointed rows, and on disk they leave the memory to grouping and sorting.
+    with cached(cleaning.screen_lines(lines, service_codes), StorageLevel.DISK_ONLY) as screened:
+        variants, outcomes = aggregate_by_each(cleaning.with_outcomes(screened), key_sets, F.count("*").alias("lines"))
+        filled = cleaning.fill_descriptions(screened.where(cleaning.is_kept()), variants.where(cleaning.is_kept()))
+        dated = cleaning.with_revenue(filled).withColumns(dates).sortWithinPartitions("sale_month", "sale_date")
+        sales, _ = concurrently(
+            spark,
+            lambda: outputs.write_table("clean_sales", dated, partition_by=["sale_month"]),
+            lambda: outputs.write_json("cleaning_audit", cleaning.audit(lines, outcomes)),
+        )
     return sales.drop(*dates)
 
 

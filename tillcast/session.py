@@ -62,12 +62,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
+def cached(frame: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the length of a block. Lost blocks are recomputed.
 
     The cache is filled at once, because readers that start together would each compute it.
     """
-    frame.persist(StorageLevel.MEMORY_AND_DISK)
+    frame.persist(level)
     try:
         frame.count()
         yield frame

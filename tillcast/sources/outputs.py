@@ -86,7 +86,7 @@ class OutputFolder:
 
     def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``frame`` as Parquet and return the stored table, so that it is not computed again."""
-        self._replacing(frame, partition_by).parquet(self.location(name))
+        self._replacing(frame, partition_by).parquet(self.location(name), compression="zstd")
         return self.read_table(name, frame.schema)
 
     def replace_partitions(self, name: str, frame: DataFrame, partition_column: str) -> DataFrame:
