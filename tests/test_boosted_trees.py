@@ -96,3 +96,8 @@ def test_products_learned_together_get_their_own_trees():
     forecaster = BoostedForecaster()
     for history, model in zip(histories, forecaster.learn_together(histories, settings), strict=True):
         np.testing.assert_equal(model, forecaster.learn(*history, [settings])[0])
+
+
+def test_one_lookup_takes_all_trees_a_level_down():
+    roots, left, right = map(list, boosted._links(trees=2, depth=2))
+    assert (roots, left, right) == ([0, 3], [1, 0, 1, 4, 4, 5], [2, 2, 3, 5, 6, 7])

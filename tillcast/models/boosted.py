@@ -99,6 +99,14 @@ def _grow_trees(
     return np.concatenate(splits), nodes
 
 
+def _links(trees: int, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each tree starts in a model's splits, and where each split leads: to another, or at last to a leaf."""
+    size, tree = 2**depth - 1, np.arange(trees)[:, None]
+    widths = np.repeat(2 ** np.arange(depth), 2 ** np.arange(depth))
+    left = np.arange(size) + widths + np.where(2 * widths > size, tree * (size + 1) - size, tree * size)
+    return tree.ravel() * size, left.ravel(), (left + widths).ravel()
+
+
 class BoostedForecaster(ProductForecaster):
     """Least-squares boosting (Friedman, 2001) on the features of the training matrix.
 
@@ -160,28 +168,27 @@ class BoostedForecaster(ProductForecaster):
         ]
 
     def project(self, model: Record, days: np.ndarray) -> Record:
-        width = 2 ** model["depth"]
-        leaves = np.reshape(model["leaves"], (-1, width))
-        features, thresholds = (np.reshape(model[name], (-1, width - 1)) for name in ("features", "thresholds"))
-        trees, steps = np.arange(len(leaves)), days - model["last_day"]
+        features, thresholds, leaves = (np.asarray(model[name]) for name in ("features", "thresholds", "leaves"))
+        roots, left, right = _links(len(leaves) // 2 ** model["depth"], model["depth"])
+        steps = days - model["last_day"]
         ahead = self._known_in_advance(model["last_day"] + 1 + np.arange(steps.max(initial=0)), model["history_rows"])
         path = np.concatenate([model["recent"], np.empty(len(ahead))])
         for step, known in enumerate(ahead):
-            example = np.append(known, self._demand_features(path[None, step : step + self._memory]))
-            goes_right, nodes = example[features] > thresholds, np.zeros_like(trees)
-            for level in range(model["depth"]):
-                nodes += 2**level * goes_right[trees, 2**level - 1 + nodes]
-            path[step + self._memory] = max(model["mean"] + leaves[trees, nodes].sum(), 0.0)
+            example = np.concatenate([known, self._demand_features(path[step : step + self._memory])])
+            following, nodes = np.where(example[features] > thresholds, right, left), roots
+            for _ in range(model["depth"]):
+                nodes = following[nodes]
+            path[step + self._memory] = max(model["mean"] + leaves[nodes].sum(), 0.0)
         return {"predicted": path[self._memory - 1 + steps]}
 
     def _known_in_advance(self, days: np.ndarray, earlier_rows: int) -> np.ndarray:
         return np.column_stack([calendar_matrix(days), earlier_rows + np.arange(len(days))])
 
     def _demand_features(self, recent: np.ndarray) -> np.ndarray:
-        """Lags, rolling means and rolling deviations of the days that follow rows of recent demand."""
+        """Lags, rolling means and rolling deviations of the day after ``recent`` demand, or after each row of it."""
         means, deviations = [], []
         for window in self._windows:
-            values = recent[:, -window:]
-            means.append(values.sum(axis=1, keepdims=True) / window)
-            deviations.append(np.sqrt(((values - means[-1]) ** 2).sum(axis=1, keepdims=True) / max(window - 1, 1)))
-        return np.hstack([recent[:, -self._lags], *means, *deviations])
+            values = recent[..., -window:]
+            means.append(values.sum(axis=-1) / window)
+            deviations.append(np.sqrt(np.square(values - means[-1][..., None]).sum(axis=-1) / max(window - 1, 1)))
+        return np.concatenate([recent.T[-self._lags], means + deviations]).T
