@@ -14,10 +14,12 @@ from tillcast.plans import demand, demand_sql, ledger
 from tillcast.settings import TRAINING_CUTOFF
 from tillcast.sources import schemas
 from tillcast.sources.outputs import OutputFolder
+from tillcast.streaming import sales
 
 LEDGER_JOBS = [
     ledger.late_delivery_upsert,
     ledger.clean_sales,
+    sales.stream_clean_sales,
 ]
 
 

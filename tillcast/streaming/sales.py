@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import total
-from tillcast.operators.cleaning import LINE_COLUMNS, revenue, sale_lines, with_revenue
+from tillcast.operators.cleaning import LINE_COLUMNS, merge_copies, revenue, sale_lines, with_revenue
 from tillcast.operators.daily_demand import PRODUCT_DAY, daily_totals, with_product_and_date
 from tillcast.sources import schemas
 from tillcast.sources.incremental import DistinctRows, KeyedTable
@@ -33,7 +33,7 @@ def stream_clean_sales(
     sales = DistinctRows(outputs, "streamed_sales", SALES, "invoice_date", LINE_COLUMNS)
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        sales.append(batch_no, with_revenue(batch.distinct()))
+        sales.append(batch_no, with_revenue(merge_copies(batch, batch.count())))
 
     process_new_input(_arriving_sales(spark, data_dir, files_per_batch), outputs, sales.name, append)
     return sales.read()
