@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, demand_rows, frame, line, query, rows_of, table_rows
-from tillcast.operators import cleaning, grouping, uploads
-from tillcast.plans import demand, demand_sql, ledger
+from tillcast.operators import cleaning, grouping, product_sales, uploads
+from tillcast.plans import demand, demand_sql, inventory, ledger
+from tillcast.plans.inputs import read_ledger
 from tillcast.settings import TRAINING_CUTOFF
 from tillcast.sources import schemas
 from tillcast.sources.outputs import OutputFolder
@@ -20,6 +21,7 @@ LEDGER_JOBS = [
     ledger.late_delivery_upsert,
     ledger.clean_sales,
     sales.stream_clean_sales,
+    inventory.invoices_to_inventory_plan,
 ]
 
 
@@ -83,3 +85,12 @@ def test_lines_without_an_invoice_are_spread_and_still_meet_their_copies(spark,
     merged = cleaning.merge_copies(frame(spark, rows, schemas.INVOICE_LINES), len(rows), F.count("*").alias("copies"))
     tasks, copies = zip(*rows_of(merged.select(F.spark_partition_id(), "copies")))
     assert copies == (2,) * 400 and max(Counter(tasks).values()) < 100
+
+
+def dense_demand(spark, data_dir: str):
+    products, _ = product_sales.clean_and_add_up(*read_ledger(spark, data_dir))
+    return product_sales.dense_demand(products)
+
+
+def test_lines_meet_by_product_before_they_are_added_up_by_day(plans_of):
+    assert "Exchange hashpartitioning(coalesce(stock_code" in plans_of(dense_demand)

@@ -51,7 +51,9 @@ def _in_one_pass(lines: DataFrame, *other_key_sets: Sequence[str]) -> tuple[Prod
 
 def clean_and_add_up(lines: DataFrame, service_codes: DataFrame) -> tuple[ProductSales, DataFrame]:
     """The products' sales and the cleaning audit, from a single pass over the raw lines."""
-    screened = cleaning.with_outcomes(cleaning.screen_lines(lines, service_codes))
+    # A task gets whole product-days, which shrink before they are shuffled again. Weeks spread a best seller.
+    week = F.trunc(day_of("invoice_date"), "week")
+    screened = cleaning.with_outcomes(cleaning.screen_lines(lines, service_codes, owner="stock_code", period=week))
     # Removed lines lose their code, so they count towards the audit alone.
     kept_code = F.when(cleaning.is_kept(), F.col("stock_code"))
     products, (outcomes,) = _in_one_pass(screened.withColumn("stock_code", kept_code), cleaning.OUTCOME_COLUMNS)
