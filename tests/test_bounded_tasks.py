@@ -22,6 +22,7 @@ LEDGER_JOBS = [
     ledger.clean_sales,
     sales.stream_clean_sales,
     inventory.invoices_to_inventory_plan,
+    demand.prepare_daily_demand,
 ]
 
 
@@ -94,3 +95,8 @@ def dense_demand(spark, data_dir: str):
 
 def test_lines_meet_by_product_before_they_are_added_up_by_day(plans_of):
     assert "Exchange hashpartitioning(coalesce(stock_code" in plans_of(dense_demand)
+
+
+def test_names_are_not_joined_to_every_day_before_the_shuffle(spark, tiny, capsys):
+    dense_demand(spark, tiny).explain()
+    assert "Join" not in capsys.readouterr().out

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import day_of
@@ -12,7 +12,7 @@ from tillcast.functions.numeric import total
 from tillcast.functions.text import normalise_code
 from tillcast.operators import cleaning
 from tillcast.operators.daily_demand import PRODUCT_DAY, daily_totals, date_range, fill_missing_days
-from tillcast.operators.grouping import aggregate_by_each
+from tillcast.operators.grouping import aggregate_by_each, partitions_for
 from tillcast.session import shuffle_partitions
 from tillcast.settings import MIN_ACTIVE_DAYS
 from tillcast.sources.tables import literal_table
@@ -65,10 +65,16 @@ def _names(products: ProductSales) -> DataFrame:
 
 
 def _zero_filled(products: ProductSales, span: tuple[Column, Column]) -> DataFrame:
-    """The sparse totals are cut into ranges of products, so the dense table comes out sorted without a shuffle."""
-    named = products.days.join(_names(products), "stock_code")
-    ranged = named.repartitionByRange(shuffle_partitions(named.sparkSession), "stock_code")
-    sold = ranged.select("demand_date", "stock_code", "description", "demand")
+    """The sparse totals are cut into ranges of products, so the dense table comes out sorted without a shuffle.
+
+    A product's name travels once, in an undated row that sorts before its days.
+    """
+    spark, days = products.days.sparkSession, products.days.select(*PRODUCT_DAY, "demand")
+    ranges = max(shuffle_partitions(spark), partitions_for(spark, days.count()))
+    ranged = days.unionByName(_names(products), allowMissingColumns=True).repartitionByRange(ranges, "stock_code")
+    in_order = Window.partitionBy("stock_code").orderBy("demand_date")
+    name = F.first("description").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sold = ranged.select("demand_date", "stock_code", name.alias("description"), "demand").dropna(subset=PRODUCT_DAY)
     return fill_missing_days(sold, ["stock_code"], "demand_date", ["demand"], span)
 
 
