@@ -23,6 +23,7 @@ LEDGER_JOBS = [
     sales.stream_clean_sales,
     inventory.invoices_to_inventory_plan,
     demand.prepare_daily_demand,
+    demand.stored_product_lookup,
 ]
 
 
