@@ -24,6 +24,7 @@ LEDGER_JOBS = [
     inventory.invoices_to_inventory_plan,
     demand.prepare_daily_demand,
     demand.stored_product_lookup,
+    sales.stream_daily_demand,
 ]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import total
 from tillcast.operators.cleaning import LINE_COLUMNS, merge_copies, revenue, sale_lines, with_revenue
-from tillcast.operators.daily_demand import PRODUCT_DAY, daily_totals, with_product_and_date
+from tillcast.operators.daily_demand import PRODUCT_DAY, by_product_day, daily_totals, with_product_and_date
 from tillcast.sources import schemas
 from tillcast.sources.incremental import DistinctRows, KeyedTable
 from tillcast.sources.outputs import OutputFolder
@@ -51,9 +51,9 @@ def stream_daily_demand(
     demand = KeyedTable(outputs, "streamed_demand", DAILY_DEMAND, "demand_date", PRODUCT_DAY)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        unseen = counted.append(batch_no, with_product_and_date(batch).distinct())
-        increments = daily_totals(unseen, F.count("*").alias("line_count"), total(revenue()).alias("revenue"))
-        demand.add(batch_no, increments)
+        unseen = counted.append(batch_no, merge_copies(with_product_and_date(batch), batch.count()))
+        measures = F.count("*").alias("line_count"), total(revenue()).alias("revenue")
+        demand.add(batch_no, daily_totals(by_product_day(unseen), *measures))
 
     process_new_input(_arriving_sales(spark, data_dir, files_per_batch), outputs, demand.name, upsert)
     return demand.read()
