@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, demand_rows, frame, line, query, rows_of, table_rows
 from tillcast.operators import cleaning, grouping, product_sales, uploads
-from tillcast.plans import demand, demand_sql, inventory, ledger
+from tillcast.plans import demand, demand_sql, exploration, inventory, ledger
 from tillcast.plans.inputs import read_ledger
 from tillcast.settings import TRAINING_CUTOFF
 from tillcast.sources import schemas
@@ -102,3 +102,10 @@ def test_lines_meet_by_product_before_they_are_added_up_by_day(plans_of):
 def test_names_are_not_joined_to_every_day_before_the_shuffle(spark, tiny, capsys):
     dense_demand(spark, tiny).explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_the_report_counts_copies_and_invoices_after_one_shuffle(plans_of):
+    plans = plans_of(exploration.sales_exploration_report).split("== Physical Plan ==")
+    (items,) = (plan for plan in plans if "copies#" in plan)
+    shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", items)]
+    assert shuffles == [["item", "description"], ["stock_code", "description", "share"]]

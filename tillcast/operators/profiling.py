@@ -11,7 +11,7 @@ from tillcast.functions.text import trim_space
 from tillcast.operators.cleaning import CANCELLATION_PREFIX
 from tillcast.operators.daily_demand import fill_missing_days, trailing_mean
 from tillcast.operators.distributions import describe, value_counts
-from tillcast.operators.grouping import aggregate_by_each
+from tillcast.operators.grouping import aggregate_by_each, gather
 from tillcast.operators.kpis import ALL
 from tillcast.operators.ranking import top_k
 from tillcast.session import checkpoint
@@ -27,6 +27,9 @@ ORDINARY_QUANTITY, BINS = 50, 50
 
 BEST_SELLERS = 10
 
+# An item's invoices are counted in this many separate shares, so that a best seller is spread over as many tasks.
+INVOICE_SHARES = 64
+
 # Outliers lie more than this many interquartile ranges outside the middle half.
 FENCE_WIDTH = 1.5
 
@@ -115,11 +118,20 @@ def quality_flags(lines: DataFrame) -> DataFrame:
 
 
 def flags_and_best_sellers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """:func:`quality_flags` and :func:`best_sellers` from one scan, by counting the flags item by item."""
-    item = F.when(_is_valid(), trim_space("stock_code")).alias("stock_code"), "description"
+    """:func:`quality_flags` and :func:`best_sellers` from one scan, by counting the flags item by item.
+
+    The lines are shuffled once. An invoice falls into one share only, so the shares' distinct counts add up.
+    """
+    shared = lines.withColumn("share", F.pmod(F.hash(trim_space("invoice")), INVOICE_SHARES))
+    gathered = gather(shared, lines.count(), "stock_code", "description", "share")
+    counted = gathered.groupBy(shared.columns).agg(F.count("*").alias("copies"))
+    item = F.when(_is_valid(), trim_space("stock_code")).alias("item")
     units = F.sum(F.when(_is_valid(), F.col("quantity") * F.col("copies"))).alias("units")
     invoices = F.count_distinct(trim_space("invoice")).alias("invoices")
-    items = checkpoint(_with_copies(lines).groupBy(*item).agg(units, invoices, *_flag_counts()))
+    keys = [item, "stock_code", "description", "share"]
+    shares = counted.groupBy(keys).agg(units, invoices, *_flag_counts())
+    sums = (F.sum(name).alias(name) for name in shares.columns[len(keys) :])
+    items = checkpoint(shares.groupBy(F.col("item").alias("stock_code"), "description").agg(*sums))
     flags = items.drop("stock_code", "description", "units", "invoices")
     return flags.agg(*(total(name).alias(name) for name in flags.columns)), _top_items(items.drop(*flags.columns))
 
