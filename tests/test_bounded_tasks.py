@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, demand_rows, frame, line, query, rows_of, table_rows
-from tillcast.operators import cleaning, grouping, product_sales, uploads
-from tillcast.plans import demand, demand_sql, exploration, inventory, ledger
-from tillcast.plans.inputs import read_ledger
-from tillcast.settings import TRAINING_CUTOFF
+from tillcast.operators import cleaning, grouping, product_sales, series, uploads
+from tillcast.plans import demand, demand_sql, exploration, inventory, ledger, retraining
+from tillcast.plans.inputs import read_demand, read_ledger
+from tillcast.settings import ALL_PRODUCTS, TRAINING_CUTOFF
 from tillcast.sources import schemas
 from tillcast.sources.outputs import OutputFolder
 from tillcast.streaming import sales
@@ -109,3 +109,18 @@ def test_the_report_counts_copies_and_invoices_after_one_shuffle(plans_of):
     (items,) = (plan for plan in plans if "copies#" in plan)
     shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", items)]
     assert shuffles == [["item", "description"], ["stock_code", "description", "share"]]
+
+
+@pytest.mark.parametrize("days", [-9000, -30, 0, 9000])
+def test_timelines_cut_at_any_day_equal_series_packed_for_it(spark, awkward, days):
+    daily, cutoff = read_demand(spark, awkward), TRAINING_CUTOFF + timedelta(days=days)
+    cut = series.cut_at(series.eligible_timelines(daily, ALL_PRODUCTS), cutoff)
+    assert_same_rows(cut, series.pack(daily, cutoff).drop("active_days"))
+
+
+def test_a_finished_run_leaves_the_shared_history_to_the_others(spark, tiny):
+    with retraining.cached_history(read_demand(spark, tiny)) as shared:
+        with retraining.cached_history(read_demand(spark, tiny)) as own:
+            assert all(mine.sameSemantics(ours) for mine, ours in zip(own, shared))
+        assert all(each.storageLevel.useMemory for each in shared)
+    assert not any(each.storageLevel.useMemory for each in shared)

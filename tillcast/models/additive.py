@@ -44,6 +44,7 @@ MAX_HOLIDAYS = 36_525
 MAX_HOLIDAY_NAMES = 366
 
 DESIGN_CACHE_SIZE = 16
+PRIOR_CACHE_SIZE = 1024
 
 
 class Design(NamedTuple):
@@ -85,6 +86,7 @@ class AdditiveForecaster(ProductForecaster):
         self._weekly_harmonics = WEEKLY_HARMONICS if "weekly" in effects else 0
         self._yearly_harmonics = YEARLY_HARMONICS if "yearly" in effects else 0
         self._designs: dict[tuple, Design] = {}
+        self._prior_variances: dict[tuple, np.ndarray] = {}
 
     @classmethod
     def with_calendar(cls, holidays: DataFrame, effects: Sequence[str] = EFFECTS) -> "AdditiveForecaster":
@@ -102,10 +104,12 @@ class AdditiveForecaster(ProductForecaster):
         terms, gram = self._design(days, **span)
         level = np.abs(demand).mean() or 1.0
         relative = demand / level
+        moments = relative @ terms
 
         def solve(noise_variance: float, settings: Record) -> np.ndarray:
-            penalty = max(noise_variance, MIN_NOISE_VARIANCE) / self._priors(settings) ** 2
-            return np.linalg.solve(gram + np.diag(penalty), relative @ terms)
+            system = gram.copy()
+            system.ravel()[:: len(gram) + 1] += max(noise_variance, MIN_NOISE_VARIANCE) / self._variances(settings)
+            return np.linalg.solve(system, moments)
 
         # A first fit tells how noisy the series is, and so how much the priors should weigh.
         noise_variance = np.mean((relative - terms @ solve(relative.var(), self.default_settings)) ** 2)
@@ -153,6 +157,15 @@ class AdditiveForecaster(ProductForecaster):
             ]
         )
 
+    def _variances(self, settings: Record) -> np.ndarray:
+        """The squared priors. Products try the same settings, so these are kept."""
+        key = (settings["trend_flexibility"], settings["seasonality_strength"])
+        if key not in self._prior_variances:
+            if len(self._prior_variances) == PRIOR_CACHE_SIZE:
+                self._prior_variances.clear()
+            self._prior_variances[key] = self._priors(settings) ** 2
+        return self._prior_variances[key]
+
     def _priors(self, settings: Record) -> np.ndarray:
         """Prior deviation of each column. Finer yearly waves are trusted less, as few years show them."""
         strength = settings["seasonality_strength"]

@@ -44,6 +44,20 @@ def pack_eligible(demand: DataFrame, cutoff: date, scope: ProductScope) -> DataF
     return pack(narrowed(demand, scope), cutoff).where(F.col("active_days") >= scope.min_active_days)
 
 
+def eligible_timelines(demand: DataFrame, scope: ProductScope) -> DataFrame:
+    """Each eligible product's days and demand as two plain arrays: small to keep, and quick to :func:`cut_at`."""
+    return pack_eligible(demand, date.max, scope).select("stock_code", "history.demand_date", "history.demand")
+
+
+def cut_at(timelines: DataFrame, cutoff: date) -> DataFrame:
+    """The packed series of :func:`eligible_timelines`, with their ``history`` up to ``cutoff``."""
+    points = F.arrays_zip("demand_date", "demand")
+    history = F.filter(points, lambda point: point["demand_date"] <= cutoff).alias("history")
+    targets = F.filter(points, lambda point: point["demand_date"] > cutoff).alias("targets")
+    # As plain columns, these would be computed again in every later filter.
+    return timelines.select("stock_code", F.inline(F.array(F.struct(history, targets))))
+
+
 def keep_recent(demand: DataFrame, cutoff: date, rows: int, last_day: date | None = None) -> DataFrame:
     """Each product's last ``rows`` rows up to ``cutoff``, and its later ones up to ``last_day``.
 

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.plans.evaluation import DECISION_SCHEMA, STANDING_SCHEMA
+from tillcast.plans.inputs import read_demand
 from tillcast.plans.monitoring import governance_columns, weekly_monitoring_run
-from tillcast.plans.retraining import weekly_retraining_run
+from tillcast.plans.retraining import cached_history, weekly_retraining_run
 from tillcast.session import concurrently
 from tillcast.settings import MONITORING_PERIODS, RETRAINING_PERIODS, TRAINING_CUTOFF, backtest_cutoffs
 from tillcast.sources.outputs import OutputFolder
@@ -120,5 +121,6 @@ def retraining_history(
     """
     outputs, start = OutputFolder.at(spark, output_dir), RETRAINING_PERIODS.reference_start
     retrain = partial(weekly_retraining_run, spark, data_dir, outputs.path, reference_start=start)
-    concurrently(spark, *(partial(retrain, run_id=_scheduled(day), cutoff=day) for day in set(cutoffs)))
+    with cached_history(read_demand(spark, data_dir)):
+        concurrently(spark, *(partial(retrain, run_id=_scheduled(day), cutoff=day) for day in set(cutoffs)))
     return read_retraining_history(spark, outputs.path)

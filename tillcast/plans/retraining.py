@@ -1,5 +1,7 @@
 """The weekly retraining: tune only if demand has drifted, and promote only a clearly better model."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -13,7 +15,7 @@ from tillcast.models.hybrid import DEFAULT_SETTINGS, SETTINGS_SCHEMA, HybridFore
 from tillcast.operators import drift, scoring, series
 from tillcast.operators.blending import EQUAL_WEIGHT, blend
 from tillcast.operators.catalogue import in_scope
-from tillcast.operators.daily_demand import by_product
+from tillcast.operators.daily_demand import PRODUCT_DAY, by_product
 from tillcast.operators.scoring import ROLES
 from tillcast.operators.validation import check_training_input
 from tillcast.plans import records
@@ -63,6 +65,16 @@ def retraining_drift_gate(
     )
 
 
+@contextmanager
+def cached_history(demand: DataFrame, scope: ProductScope = ALL_ELIGIBLE) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The daily rows in order and the eligible products' timelines. Runs within the block share both."""
+    with (
+        cached(by_product(demand).sortWithinPartitions(*PRODUCT_DAY)) as daily,
+        cached(series.eligible_timelines(daily, scope)) as timelines,
+    ):
+        yield daily, timelines
+
+
 def _tune(hybrid: HybridForecaster, packed: DataFrame, cutoff: date) -> DataFrame:
     trials = tuning.run_trials(tuning.validation_problems(packed, cutoff, VALIDATION_DAYS), hybrid.components)
     return tuning.best_settings(trials, hybrid.components)
@@ -170,14 +182,14 @@ def weekly_retraining_run(
         },
     )
 
-    # The history is read and shuffled once. Every step below works within these partitions.
-    with cached(by_product(demand)) as daily:
+    # The history is read, shuffled and packed once. Every step below works within these partitions.
+    with cached_history(demand, scope) as (daily, timelines):
         checked = outputs.step("steps/input", lambda: check_training_input(daily, cutoff, scope.min_active_days))
         drifted = outputs.step("steps/drift", lambda: _eligible_drift(daily, periods, scope))
         must_tune = force_tuning or drifted.first().dataset_drift
 
         hybrid = HybridForecaster(AdditiveForecaster.with_calendar(outputs.step(HYBRID_CALENDAR, lambda: holidays)))
-        packed = series.pack_eligible(daily, cutoff, scope)
+        packed = series.cut_at(timelines, cutoff)
         tuned = outputs.step(TUNED_SETTINGS, lambda: _tune(hybrid, packed, cutoff)) if must_tune else None
         candidates = outputs.step(HYBRID_MODELS, lambda: hybrid.fit(series.look_ahead(packed, horizon), cutoff, tuned))
         decision = outputs.step(

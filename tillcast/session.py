@@ -66,7 +66,11 @@ def cached(frame: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK)
     """Keep ``frame`` on the executors for the length of a block. Lost blocks are recomputed.
 
     The cache is filled at once, because readers that start together would each compute it.
+    Rows that an enclosing block keeps already are left to that block.
     """
+    if frame.storageLevel != StorageLevel.NONE:
+        yield frame
+        return
     frame.persist(level)
     try:
         frame.count()
