@@ -25,6 +25,7 @@ LEDGER_JOBS = [
     demand.prepare_daily_demand,
     demand.stored_product_lookup,
     sales.stream_daily_demand,
+    exploration.quality_flag_counts,
 ]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import DAY_NAMES, day_of, month_label, month_start
 from tillcast.functions.numeric import or_zero, percent, total
 from tillcast.functions.text import trim_space
-from tillcast.operators.cleaning import CANCELLATION_PREFIX
+from tillcast.operators.cleaning import CANCELLATION_PREFIX, merge_copies
 from tillcast.operators.daily_demand import fill_missing_days, trailing_mean
 from tillcast.operators.distributions import describe, value_counts
 from tillcast.operators.grouping import aggregate_by_each, gather
@@ -92,10 +92,6 @@ def column_profile(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_copies(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
-
-
 def _flag_counts() -> list[Column]:
     is_negative = F.col("quantity") < 0
     flags = {
@@ -114,7 +110,7 @@ def _flag_counts() -> list[Column]:
 
 def quality_flags(lines: DataFrame) -> DataFrame:
     """One row that counts copies, cancellations, negative quantities and implausible prices."""
-    return _with_copies(lines).agg(*_flag_counts())
+    return merge_copies(lines, lines.count(), F.count("*").alias("copies")).agg(*_flag_counts())
 
 
 def flags_and_best_sellers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
