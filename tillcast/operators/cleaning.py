@@ -67,12 +67,8 @@ def merge_copies(
 
 
 def clean_lines(lines: DataFrame, service_codes: DataFrame) -> DataFrame:
-    """Each real sale once. Guests' lines stay.
-
-    The shuffle is on the whole line, so no product, customer or country can overload a task, and
-    copies collapse before they are shuffled.
-    """
-    return sale_lines(lines, service_codes).distinct()
+    """Each real sale once. Guests' lines stay. The raw lines are counted, which reads none of their columns."""
+    return merge_copies(sale_lines(lines, service_codes), lines.count())
 
 
 def screen_lines(lines: DataFrame, service_codes: DataFrame, **together: ColumnOrName) -> DataFrame:

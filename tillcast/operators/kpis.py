@@ -50,8 +50,8 @@ def _summarise(sales: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[DataFram
     """Shrink sales to what their figures need: sums per group, and its distinct invoices and customers.
 
     The two are taken apart because copies of a line cannot change the second. Spark therefore
-    reads it straight from the ledger, where the lines of an invoice still lie together and
-    collapse before the shuffle.
+    takes it from the lines before their copies are merged. Those of an invoice lie together there, and
+    collapse before the next shuffle.
     """
     sums = _sums(sales, keys)
     names = sums.columns[: len(keys)]
