@@ -27,6 +27,7 @@ LEDGER_JOBS = [
     sales.stream_daily_demand,
     exploration.quality_flag_counts,
     revenue.business_overview,
+    revenue.top_countries_by_revenue,
 ]
 
 
