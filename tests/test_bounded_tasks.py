@@ -28,6 +28,7 @@ LEDGER_JOBS = [
     exploration.quality_flag_counts,
     revenue.business_overview,
     revenue.top_countries_by_revenue,
+    revenue.monthly_revenue,
 ]
 
 
