@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, demand_rows, frame, line, query, rows_of, table_rows
 from tillcast.operators import cleaning, grouping, product_sales, series, uploads
-from tillcast.plans import demand, demand_sql, exploration, inventory, ledger, retraining, revenue
+from tillcast.plans import customers, demand, demand_sql, exploration, inventory, ledger, retraining, revenue
 from tillcast.plans.inputs import read_demand, read_ledger
 from tillcast.settings import ALL_PRODUCTS, TRAINING_CUTOFF
 from tillcast.sources import schemas
@@ -29,6 +29,7 @@ LEDGER_JOBS = [
     revenue.business_overview,
     revenue.top_countries_by_revenue,
     revenue.monthly_revenue,
+    customers.churn_scores,
 ]
 
 
