@@ -30,6 +30,7 @@ LEDGER_JOBS = [
     revenue.top_countries_by_revenue,
     revenue.monthly_revenue,
     customers.churn_scores,
+    customers.customer_segmentation,
 ]
 
 
