@@ -31,6 +31,7 @@ LEDGER_JOBS = [
     revenue.monthly_revenue,
     customers.churn_scores,
     customers.customer_segmentation,
+    customers.churn_model_training,
 ]
 
 
