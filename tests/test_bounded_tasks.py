@@ -32,6 +32,7 @@ LEDGER_JOBS = [
     customers.churn_scores,
     customers.customer_segmentation,
     customers.churn_model_training,
+    customers.score_churn_requests,
 ]
 
 
