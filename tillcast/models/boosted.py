@@ -135,10 +135,16 @@ class BoostedForecaster(ProductForecaster):
         known = self._known_in_advance(days[self._memory :], self._memory)
         return np.hstack([known, self._demand_features(sliding_window_view(demand[:-1], self._memory))])
 
-    def learn(self, days: np.ndarray, demand: np.ndarray, candidates: Sequence[Record]) -> list[Record]:
-        return [self.learn_together([(days, demand)], settings)[0] for settings in candidates]
+    def learn(
+        self, days: np.ndarray, demand: np.ndarray, candidates: Sequence[Record], *others: tuple[np.ndarray, np.ndarray]
+    ) -> list[Record]:
+        """For each of the candidate settings the model of this series, followed by those of any ``others``."""
+        return [model for settings in candidates for model in self._boost([(days, demand), *others], settings)]
 
     def learn_together(self, histories: Sequence[tuple[np.ndarray, np.ndarray]], settings: Record) -> list[Record]:
+        return self.learn(*histories[0], [settings], *histories[1:])
+
+    def _boost(self, histories: Sequence[tuple[np.ndarray, np.ndarray]], settings: Record) -> list[Record]:
         """Grow the products' trees in step, as one product's arrays are too short to repay a call to numpy."""
         bins, thresholds = zip(*(_binned(self.examples(*history)) for history in histories))
         labels = [demand[self._memory :] for _, demand in histories]
