@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, demand_rows, frame, line, query, rows_of, table_rows
-from tillcast.operators import cleaning, grouping, product_sales, series, uploads
+from tillcast.operators import cleaning, grouping, product_sales, profiling, series, uploads
 from tillcast.plans import customers, demand, demand_sql, exploration, inventory, ledger, retraining, revenue
 from tillcast.plans.inputs import read_demand, read_ledger
 from tillcast.settings import ALL_PRODUCTS, TRAINING_CUTOFF
@@ -116,7 +116,7 @@ def test_the_report_counts_copies_and_invoices_after_one_shuffle(plans_of):
     plans = plans_of(exploration.sales_exploration_report).split("== Physical Plan ==")
     (items,) = (plan for plan in plans if "copies#" in plan)
     shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", items)]
-    assert shuffles == [["item", "description"], ["stock_code", "description", "share"]]
+    assert shuffles == [["item", "description"], ["description", "share"]]
 
 
 @pytest.mark.parametrize("days", [-9000, -30, 0, 9000])
@@ -132,3 +132,9 @@ def test_a_finished_run_leaves_the_shared_history_to_the_others(spark, tiny):
             assert all(mine.sameSemantics(ours) for mine, ours in zip(own, shared))
         assert all(each.storageLevel.useMemory for each in shared)
     assert not any(each.storageLevel.useMemory for each in shared)
+
+
+def test_an_invoice_counts_once_for_an_item_however_its_code_is_padded(spark):
+    lines = frame(spark, [line(), line(stock_code=" A1"), line(invoice="1001 ")], schemas.INVOICE_LINES)
+    _, best_sellers = profiling.flags_and_best_sellers(lines)
+    assert rows_of(best_sellers.select("stock_code", "units", "invoices")) == [("A1", 3, 1)] * 2

@@ -118,13 +118,14 @@ def flags_and_best_sellers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The lines are shuffled once. An invoice falls into one share only, so the shares' distinct counts add up.
     """
-    shared = lines.withColumn("share", F.pmod(F.hash(trim_space("invoice")), INVOICE_SHARES))
-    gathered = gather(shared, lines.count(), "stock_code", "description", "share")
+    share = F.hash(trim_space("stock_code"), F.pmod(F.hash(trim_space("invoice")), INVOICE_SHARES))
+    shared = lines.withColumn("share", share)
+    gathered = gather(shared, lines.count(), "description", "share")
     counted = gathered.groupBy(shared.columns).agg(F.count("*").alias("copies"))
     item = F.when(_is_valid(), trim_space("stock_code")).alias("item")
     units = F.sum(F.when(_is_valid(), F.col("quantity") * F.col("copies"))).alias("units")
     invoices = F.count_distinct(trim_space("invoice")).alias("invoices")
-    keys = [item, "stock_code", "description", "share"]
+    keys = [item, "description", "share"]
     shares = counted.groupBy(keys).agg(units, invoices, *_flag_counts())
     sums = (F.sum(name).alias(name) for name in shares.columns[len(keys) :])
     items = checkpoint(shares.groupBy(F.col("item").alias("stock_code"), "description").agg(*sums))
