@@ -33,6 +33,7 @@ LEDGER_JOBS = [
     customers.customer_segmentation,
     customers.churn_model_training,
     customers.score_churn_requests,
+    customers.segment_profile,
 ]
 
 
