@@ -3,12 +3,12 @@
 import math
 import re
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_same_rows, demand_rows, frame, line, query, rows_of, table_rows
+from tests.support import NAN, assert_same_rows, demand_rows, frame, line, query, rows_of, table_rows, write_tables
 from tillcast.operators import cleaning, grouping, product_sales, profiling, series, uploads
 from tillcast.plans import customers, demand, demand_sql, exploration, inventory, ledger, retraining, revenue
 from tillcast.plans.inputs import read_demand, read_ledger
@@ -108,6 +108,32 @@ def test_lines_meet_by_product_before_they_are_added_up_by_day(plans_of):
     assert "Exchange hashpartitioning(coalesce(stock_code" in plans_of(dense_demand)
 
 
+@pytest.mark.parametrize("products", [1, 12, 200])
+def test_product_days_are_added_up_without_a_second_shuffle(tmp_path, plans_of, products):
+    lines = [line(invoice=str(n), stock_code=f"A{n % products}") for n in range(200)]
+    data_dir = write_tables(tmp_path, invoice_lines=lines, service_codes=[("POST",)])
+    plans = plans_of(lambda spark, _: product_sales.clean_and_add_up(*read_ledger(spark, data_dir))[0].days)
+    assert plans.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("other_products", [0, 400])
+def test_a_product_is_added_up_whole_whether_cut_by_day_or_by_year(spark, tmp_path, other_products):
+    times = [datetime(year, 1, 3, 10) for year in (2009, 2010, 2011)]
+    lines = [line(invoice_date=time) for time in times] + [line(description="CUP", quantity=n) for n in (2, 3)]
+    others = [line(stock_code=f"B{n}") for n in range(other_products)]
+    data_dir = write_tables(tmp_path, invoice_lines=[*lines, line(stock_code=" a1"), *others], service_codes=[])
+    products, _ = product_sales.clean_and_add_up(*read_ledger(spark, data_dir))
+    assert_same_rows(
+        product_sales.eligibility(products).where(F.col("stock_code") == "A1"),
+        [("A1", "MUG", times[0].date(), times[-1].date(), 3, 8, 5, False)],
+    )
+
+
+def test_only_values_that_would_crowd_a_task_are_frequent(spark):
+    codes = ["hot"] * 300 + [None] * 300 + [f"k{n}" for n in range(400)]
+    assert grouping.frequent_values(frame(spark, zip(codes), "code string"), len(codes), F.col("code")) == ["hot"]
+
+
 def test_names_are_not_joined_to_every_day_before_the_shuffle(spark, tiny, capsys):
     dense_demand(spark, tiny).explain()
     assert "Join" not in capsys.readouterr().out

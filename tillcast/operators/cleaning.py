@@ -20,6 +20,9 @@ SERVICE_CODE_RULE = "service_codes"
 # What the audit needs to know about a screened line.
 OUTCOME_COLUMNS = ("removed_by", "is_undescribed", "is_guest", "lacks_id")
 
+# The columns by which lines are partitioned once their copies are merged.
+GATHERING_KEYS = ("party", "period")
+
 
 def revenue() -> Column:
     return F.col("quantity") * F.col("price")
@@ -50,20 +53,26 @@ def sale_lines(lines: DataFrame, service_codes: DataFrame) -> DataFrame:
 
 
 def merge_copies(
-    lines: DataFrame, rows: int, *measures: Column, owner: str = "invoice", period: ColumnOrName = "invoice_date"
+    lines: DataFrame,
+    rows: int,
+    *measures: Column,
+    owner: str = "invoice",
+    period: ColumnOrName = "invoice_date",
+    keep_keys: bool = False,
 ) -> DataFrame:
     """Each distinct one of about ``rows`` lines, with any ``measures`` over its copies.
 
     The lines of one ``owner`` and ``period`` travel together, so they compress well and later totals by these
-    shrink before their shuffle. Lines without an owner are spread over all tasks.
+    shrink before their shuffle. Lines without an owner are spread over all tasks. With ``keep_keys`` the lines
+    also have the :data:`GATHERING_KEYS`, within which totals need no shuffle at all.
     """
     party = F.coalesce(F.col(owner), F.xxhash64(*LINE_COLUMNS).cast("string"))
-    keys = {"party": party, "period": as_column(period)}
+    keys = dict(zip(GATHERING_KEYS, (party, as_column(period))))
     # With the keys among its columns, the grouping needs no shuffle of its own.
     gathered = gather(lines, rows, *keys.values()).withColumns(keys)
     columns = [*keys, *LINE_COLUMNS]
     merged = gathered.groupBy(columns).agg(*measures) if measures else gathered.select(columns).distinct()
-    return merged.drop(*keys)
+    return merged if keep_keys else merged.drop(*keys)
 
 
 def clean_lines(lines: DataFrame, service_codes: DataFrame) -> DataFrame:
@@ -71,11 +80,11 @@ def clean_lines(lines: DataFrame, service_codes: DataFrame) -> DataFrame:
     return merge_copies(sale_lines(lines, service_codes), lines.count())
 
 
-def screen_lines(lines: DataFrame, service_codes: DataFrame, **together: ColumnOrName) -> DataFrame:
+def screen_lines(lines: DataFrame, service_codes: DataFrame, **together: ColumnOrName | bool) -> DataFrame:
     """Every distinct line with the first rule it is ``removed_by``, if any.
 
     Both the clean lines and the audit follow from this, so a job that needs both shuffles once.
-    ``together`` may name the ``owner`` and the ``period`` for :func:`merge_copies`.
+    ``together`` may give ``owner``, ``period`` and ``keep_keys`` for :func:`merge_copies`.
     """
     is_service = F.col("stock_code").isin(service_codes.select("stock_code"))
     verdicts = [F.when(~passes, name) for name, passes in _line_rules().items()]

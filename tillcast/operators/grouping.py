@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import ColumnOrName
+from tillcast.operators.joins import PIECES_PER_PARTITION
 from tillcast.session import checkpoint
 
 # Rows in a task: the fewest that are worth one, the usual number, and the most.
@@ -35,18 +36,35 @@ def gather(frame: DataFrame, rows: int, *keys: ColumnOrName) -> DataFrame:
     return frame.repartition(partitions_for(frame.sparkSession, rows), *keys)
 
 
-def aggregate_by_each(frame: DataFrame, key_sets: Sequence[Sequence[str]], *measures: Column) -> list[DataFrame]:
+def frequent_values(frame: DataFrame, rows: int, key: Column) -> list:
+    """The values of ``key`` that hold too many of the ``rows`` rows to be gathered whole.
+
+    Each would fill more than one piece of a task, so there are only a few of them per task.
+    """
+    piece = rows / (PIECES_PER_PARTITION * partitions_for(frame.sparkSession, rows))
+    counts = frame.groupBy(key.alias("value")).count()
+    return [row.value for row in counts.where(F.col("count") > piece).collect() if row.value is not None]
+
+
+def aggregate_by_each(
+    frame: DataFrame, key_sets: Sequence[Sequence[str]], *measures: Column, within: Sequence[str] = ()
+) -> list[DataFrame]:
     """One table of ``measures`` for each set of keys.
 
     The totals are checkpointed together, so they can be used any number of times without the input
-    being cached or computed again.
+    being cached or computed again. They need no shuffle if taken ``within`` the columns that ``frame``
+    is partitioned by; a group that spans several values of those then has a row for each.
     """
     keys = list(dict.fromkeys(chain.from_iterable(key_sets)))
-    totals = checkpoint(frame.groupingSets(key_sets, *keys).agg(F.grouping_id().alias("key_set"), *measures))
 
-    def table_of(key_set: Sequence[str]) -> DataFrame:
-        others = [key for key in keys if key not in key_set]
-        grouping_id = sum(2**bit for bit, key in enumerate(reversed(keys)) if key in others)
-        return totals.where(F.col("key_set") == grouping_id).drop("key_set", *others)
+    def where_used(key: str) -> Column:
+        numbers = [number for number, key_set in enumerate(key_sets) if key in key_set]
+        return F.when(F.col("key_set").isin(numbers), F.col(key)).alias(key)
 
-    return [table_of(key_set) for key_set in key_sets]
+    # Unlike grouping sets, exploded rows keep their partitioning.
+    repeated = frame.withColumn("key_set", F.explode(F.lit(list(range(len(key_sets))))))
+    totals = checkpoint(repeated.groupBy(*within, "key_set", *map(where_used, keys)).agg(*measures).drop(*within))
+    return [
+        totals.where(F.col("key_set") == number).drop("key_set", *(key for key in keys if key not in key_set))
+        for number, key_set in enumerate(key_sets)
+    ]

@@ -12,7 +12,7 @@ from tillcast.functions.numeric import total
 from tillcast.functions.text import normalise_code
 from tillcast.operators import cleaning
 from tillcast.operators.daily_demand import PRODUCT_DAY, daily_totals, date_range, fill_missing_days
-from tillcast.operators.grouping import aggregate_by_each, partitions_for
+from tillcast.operators.grouping import aggregate_by_each, frequent_values, partitions_for
 from tillcast.session import shuffle_partitions
 from tillcast.settings import MIN_ACTIVE_DAYS
 from tillcast.sources.tables import literal_table
@@ -36,27 +36,36 @@ def add_up(sales: DataFrame) -> ProductSales:
     return ProductSales(daily_totals(coded, _transactions()), cleaning.count_descriptions(coded))
 
 
-def _in_one_pass(lines: DataFrame, *other_key_sets: Sequence[str]) -> tuple[ProductSales, list[DataFrame]]:
-    """The products' sales, and the ``lines`` per each of the other sets of keys."""
+def _in_one_pass(
+    lines: DataFrame, *other_key_sets: Sequence[str], within: Sequence[str] = ()
+) -> tuple[ProductSales, list[DataFrame]]:
+    """The products' sales, and the ``lines`` per each of the other sets of keys.
+
+    ``within`` is as for :func:`aggregate_by_each`, and must not cut through a product-day.
+    """
     days, variants, *others = aggregate_by_each(
         lines.withColumn("demand_date", day_of("invoice_date")),
         [PRODUCT_DAY, ("stock_code", "description"), *other_key_sets],
         total("quantity").alias("demand"),
         _transactions(),
         F.count("*").alias("lines"),
+        within=within,
     )
+    if within:
+        variants = variants.groupBy("stock_code", "description").agg(total("lines").alias("lines"))
     has_code = F.col("stock_code").isNotNull()
     return ProductSales(days.where(has_code), variants.where(has_code)), others
 
 
 def clean_and_add_up(lines: DataFrame, service_codes: DataFrame) -> tuple[ProductSales, DataFrame]:
-    """The products' sales and the cleaning audit, from a single pass over the raw lines."""
-    # A task gets whole product-days, which shrink before they are shuffled again. Weeks spread a best seller.
-    week = F.trunc(day_of("invoice_date"), "week")
-    screened = cleaning.with_outcomes(cleaning.screen_lines(lines, service_codes, owner="stock_code", period=week))
+    """The products' sales and the cleaning audit, from a count of the stock codes and one shuffle of the raw lines."""
+    # A task gets whole product-days and adds them up itself: a product's year, or a single day of a best seller.
+    best_sellers, day = frequent_values(lines, lines.count(), normalise_code("stock_code")), day_of("invoice_date")
+    period = F.when(F.col("stock_code").isin(best_sellers), day).otherwise(F.trunc(day, "year"))
+    screened = cleaning.screen_lines(lines, service_codes, owner="stock_code", period=period, keep_keys=True)
     # Removed lines lose their code, so they count towards the audit alone.
-    kept_code = F.when(cleaning.is_kept(), F.col("stock_code"))
-    products, (outcomes,) = _in_one_pass(screened.withColumn("stock_code", kept_code), cleaning.OUTCOME_COLUMNS)
+    coded = cleaning.with_outcomes(screened).withColumn("stock_code", F.when(cleaning.is_kept(), F.col("stock_code")))
+    products, (outcomes,) = _in_one_pass(coded, cleaning.OUTCOME_COLUMNS, within=cleaning.GATHERING_KEYS)
     return products, cleaning.audit(lines, outcomes)
 
 
