@@ -76,6 +76,15 @@ def test_stored_audit_accounts_for_every_line(spark, awkward, out, job):
     assert json_records(f"{out}/cleaning_audit") == [pytest.approx(expected)]
 
 
+@pytest.mark.parametrize(("copies", "kept", "retention"), [(0, 0, None), (4, 1, 25.0)])
+def test_audit_counts_an_empty_ledger_and_repeated_empty_lines(spark, tmp_path, out, copies, kept, retention):
+    data_dir = write_tables(tmp_path, invoice_lines=[(None,) * 8] * copies, service_codes=[("POST",)])
+    assert ledger.clean_sales(spark, data_dir, out).count() == kept
+    (audit,) = json_records(f"{out}/cleaning_audit")
+    found = [audit[name] for name in ("initial_rows", "duplicates_removed", "null_id_rows", "retention_pct")]
+    assert found == [copies, copies - kept, kept, retention]
+
+
 def test_ledger_from_a_spreadsheet_is_read_in_the_declared_types(spark, tmp_path):
     loose = (
         "invoice bigint, stock_code int, description string, quantity int, "

@@ -212,6 +212,26 @@ def test_large_tables_are_scanned_no_more_than_needed(spark, tiny, rows_read, jo
     assert rows_read[table].value == scans * len(table_rows(tiny, table))
 
 
+@pytest.mark.parametrize(
+    ("job", "passes"), [(ledger.clean_sales, 2), (ledger.cleaning_audit, 2), (demand.prepare_daily_demand, 3)]
+)
+def test_one_count_of_the_ledger_serves_the_shuffle_and_the_audit(spark, tiny, monkeypatch, job, passes):
+    seen, read = spark.sparkContext.accumulator(0), tables.read_as_stored
+
+    def counted(flags: pa.Array) -> pa.Array:
+        seen.add(len(flags))
+        return flags
+
+    def read_and_count(session, data_dir, name):
+        # Unlike a column, a filter is evaluated for a bare count too.
+        stored, count = read(session, data_dir, name), F.arrow_udf(counted, "boolean").asNondeterministic()
+        return stored.where(count(F.lit(True))) if name == "invoice_lines" else stored
+
+    monkeypatch.setattr(tables, "read_as_stored", read_and_count)
+    job(spark, tiny).collect()
+    assert seen.value == passes * len(table_rows(tiny, "invoice_lines"))
+
+
 def test_a_later_delivery_does_not_read_the_ledger(spark, tiny, out, request):
     ledger.late_delivery_upsert(spark, tiny, out, through_delivery=5)
     ledger_rows = request.getfixturevalue("rows_read")["invoice_lines"]

@@ -80,8 +80,8 @@ def clean_lines(lines: DataFrame, service_codes: DataFrame) -> DataFrame:
     return merge_copies(sale_lines(lines, service_codes), lines.count())
 
 
-def screen_lines(lines: DataFrame, service_codes: DataFrame, **together: ColumnOrName | bool) -> DataFrame:
-    """Every distinct line with the first rule it is ``removed_by``, if any.
+def screen_lines(lines: DataFrame, rows: int, service_codes: DataFrame, **together: ColumnOrName | bool) -> DataFrame:
+    """Each distinct one of about ``rows`` lines, with the first rule it is ``removed_by``, if any.
 
     Both the clean lines and the audit follow from this, so a job that needs both shuffles once.
     ``together`` may give ``owner``, ``period`` and ``keep_keys`` for :func:`merge_copies`.
@@ -89,7 +89,7 @@ def screen_lines(lines: DataFrame, service_codes: DataFrame, **together: ColumnO
     is_service = F.col("stock_code").isin(service_codes.select("stock_code"))
     verdicts = [F.when(~passes, name) for name, passes in _line_rules().items()]
     removed_by = F.coalesce(*verdicts, F.when(is_service, SERVICE_CODE_RULE))
-    return merge_copies(normalise_ids(lines), lines.count(), **together).withColumn("removed_by", removed_by)
+    return merge_copies(normalise_ids(lines), rows, **together).withColumn("removed_by", removed_by)
 
 
 def is_kept() -> Column:
@@ -115,10 +115,10 @@ def count_outcomes(screened: DataFrame) -> DataFrame:
     return with_outcomes(screened).groupBy(*OUTCOME_COLUMNS).agg(F.count("*").alias("lines"))
 
 
-def audit(raw_lines: DataFrame, outcomes: DataFrame) -> DataFrame:
+def audit(raw_rows: int, outcomes: DataFrame) -> DataFrame:
     """One row that accounts for every raw line: as a copy, as removed by a rule, or as kept.
 
-    ``outcomes`` counts the distinct lines. Of the raw ones only the number is read.
+    ``outcomes`` counts the distinct lines among the ``raw_rows`` that the ledger has.
     """
 
     def lines(condition: Column) -> Column:
@@ -132,7 +132,7 @@ def audit(raw_lines: DataFrame, outcomes: DataFrame) -> DataFrame:
         lines(is_kept() & F.col("is_guest")).alias("guest_rows"),
         lines(is_kept() & F.col("lacks_id")).alias("null_id_rows"),
     )
-    return counts.withColumn("initial_rows", raw_lines.agg(F.count("*")).scalar()).select(
+    return counts.withColumn("initial_rows", F.lit(raw_rows).cast("bigint")).select(
         "initial_rows",
         (F.col("initial_rows") - F.col("distinct_rows")).alias("duplicates_removed"),
         *counts.drop("distinct_rows").columns,

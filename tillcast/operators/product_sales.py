@@ -59,14 +59,15 @@ def _in_one_pass(
 
 def clean_and_add_up(lines: DataFrame, service_codes: DataFrame) -> tuple[ProductSales, DataFrame]:
     """The products' sales and the cleaning audit, from a count of the stock codes and one shuffle of the raw lines."""
+    rows = lines.count()
     # A task gets whole product-days and adds them up itself: a product's year, or a single day of a best seller.
-    best_sellers, day = frequent_values(lines, lines.count(), normalise_code("stock_code")), day_of("invoice_date")
+    best_sellers, day = frequent_values(lines, rows, normalise_code("stock_code")), day_of("invoice_date")
     period = F.when(F.col("stock_code").isin(best_sellers), day).otherwise(F.trunc(day, "year"))
-    screened = cleaning.screen_lines(lines, service_codes, owner="stock_code", period=period, keep_keys=True)
+    screened = cleaning.screen_lines(lines, rows, service_codes, owner="stock_code", period=period, keep_keys=True)
     # Removed lines lose their code, so they count towards the audit alone.
     coded = cleaning.with_outcomes(screened).withColumn("stock_code", F.when(cleaning.is_kept(), F.col("stock_code")))
     products, (outcomes,) = _in_one_pass(coded, cleaning.OUTCOME_COLUMNS, within=cleaning.GATHERING_KEYS)
-    return products, cleaning.audit(lines, outcomes)
+    return products, cleaning.audit(rows, outcomes)
 
 
 def _names(products: ProductSales) -> DataFrame:

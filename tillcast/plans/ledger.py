@@ -50,23 +50,24 @@ def ingest_invoice_exports(
 def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the raw ledger into the sales table: each real sale once, with a description and its revenue.
 
-    Writes ``clean_sales`` and the ``cleaning_audit`` that accounts for every removed line; the ledger is screened
-    once for both. The stored table also has each line's ``sale_date`` and is partitioned by ``sale_month``, so
-    that a report on some days reads only those.
+    Writes ``clean_sales`` and the ``cleaning_audit`` that accounts for every removed line; the ledger is counted
+    and screened once for both. The stored table also has each line's ``sale_date`` and is partitioned by
+    ``sale_month``, so that a report on some days reads only those.
     """
     outputs = OutputFolder.at(spark, output_dir)
     lines, service_codes = read_ledger(spark, data_dir)
+    rows = lines.count()
     key_sets = [("removed_by", "stock_code", "description"), cleaning.OUTCOME_COLUMNS]
     dates = {"sale_date": day_of("invoice_date"), "sale_month": month_start("invoice_date")}
     # Cached columns are smaller than checkpointed rows, and on disk they leave the memory to grouping and sorting.
-    with cached(cleaning.screen_lines(lines, service_codes), StorageLevel.DISK_ONLY) as screened:
+    with cached(cleaning.screen_lines(lines, rows, service_codes), StorageLevel.DISK_ONLY) as screened:
         variants, outcomes = aggregate_by_each(cleaning.with_outcomes(screened), key_sets, F.count("*").alias("lines"))
         filled = cleaning.fill_descriptions(screened.where(cleaning.is_kept()), variants.where(cleaning.is_kept()))
         dated = cleaning.with_revenue(filled).withColumns(dates).sortWithinPartitions("sale_month", "sale_date")
         sales, _ = concurrently(
             spark,
             lambda: outputs.write_table("clean_sales", dated, partition_by=["sale_month"]),
-            lambda: outputs.write_json("cleaning_audit", cleaning.audit(lines, outcomes)),
+            lambda: outputs.write_json("cleaning_audit", cleaning.audit(rows, outcomes)),
         )
     return sales.drop(*dates)
 
@@ -74,7 +75,8 @@ def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines that each cleaning rule removes, in the order of the rules, and those that remain."""
     lines, service_codes = read_ledger(spark, data_dir)
-    return cleaning.audit(lines, cleaning.count_outcomes(cleaning.screen_lines(lines, service_codes)))
+    rows = lines.count()
+    return cleaning.audit(rows, cleaning.count_outcomes(cleaning.screen_lines(lines, rows, service_codes)))
 
 
 def _first_deliveries(lines: DataFrame, rows: int) -> DataFrame:
