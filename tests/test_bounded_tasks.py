@@ -165,3 +165,32 @@ def test_an_invoice_counts_once_for_an_item_however_its_code_is_padded(spark):
     lines = frame(spark, [line(), line(stock_code=" A1"), line(invoice="1001 ")], schemas.INVOICE_LINES)
     _, best_sellers = profiling.flags_and_best_sellers(lines)
     assert rows_of(best_sellers.select("stock_code", "units", "invoices")) == [("A1", 3, 1)] * 2
+
+
+def test_the_report_keeps_an_item_in_one_task_unless_it_would_crowd_it(spark, monkeypatch):
+    gathered = []
+
+    def gather(*arguments):
+        gathered.append(grouping.gather(*arguments))
+        return gathered[-1]
+
+    monkeypatch.setattr(grouping, "MOST_TASK_ROWS", 200)
+    monkeypatch.setattr(profiling, "gather", gather)
+    names = ["MUG"] * 400 + [None] * 400 + [f"CUP {n % 40}" for n in range(400)]
+    lines = [line(invoice=str(n), description=name) for n, name in enumerate(names)]
+    profiling.flags_and_best_sellers(frame(spark, lines, schemas.INVOICE_LINES))
+
+    tasks = Counter(name for name, _ in set(rows_of(gathered[0].select("description", F.spark_partition_id()))))
+    assert tasks.pop("MUG") == tasks.pop(None) == 6 and set(tasks.values()) == {1}
+
+
+@pytest.mark.parametrize("other_items", [0, 400])
+def test_flags_and_best_sellers_are_alike_whether_or_not_an_item_is_cut(spark, other_items):
+    odd = [line(invoice=invoice) for invoice in ("1001", " 1001", "1002", "", " ", "C1003", None)]
+    odd += [line(stock_code=code) for code in (" A1", "A2", None)] + [line(description=name) for name in ("", None)]
+    odd += [line(price=price) for price in (0.0, -0.0, NAN, None)] + [line(quantity=-1, invoice_date=None), (None,) * 8]
+    others = [line(stock_code=f"B{n}", description=f"CUP {n}") for n in range(other_items)]
+    lines = frame(spark, odd + odd[::3] + others, schemas.INVOICE_LINES)
+    flags, best_sellers = profiling.flags_and_best_sellers(lines)
+    assert_same_rows(flags, profiling.quality_flags(lines))
+    assert_same_rows(best_sellers, profiling.best_sellers(profiling.valid_lines(lines)))

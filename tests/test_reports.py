@@ -24,12 +24,14 @@ from tillcast.sources.extracts import read_extracts
 from tillcast.sources.outputs import OutputFolder, run_folder_name
 
 
-def test_exploration_report_writes_every_table(spark, tiny, out):
-    exploration.sales_exploration_report(spark, tiny, out)
+@pytest.mark.parametrize("tables", ["tiny", "awkward", "empty"])
+def test_exploration_report_writes_every_table(spark, request, out, tables):
+    data_dir = request.getfixturevalue(tables)
+    exploration.sales_exploration_report(spark, data_dir, out)
     profiles = {path.name for path in Path(out).iterdir() if path.is_dir()} - {"headline"}
     assert len(profiles) == 9
     for name in profiles:
-        assert_same_rows(spark.read.parquet(f"{out}/{name}"), query(tiny, getattr(exploration_sql, name.upper())))
+        assert_same_rows(spark.read.parquet(f"{out}/{name}"), query(data_dir, getattr(exploration_sql, name.upper())))
 
 
 @pytest.mark.parametrize("quantities", [[7, 7], [1, 2], [10, 15, 35], [51]])

sales_exploration_report: shuffle an item's lines together

Symptom: The report shuffled 579 MB for a ledger of 0.06 GB.
Evidence: The shuffle of whole lines wrote 425 MB and the item totals 28 MB more. Every item was cut into 64 shares, so its lines were scattered, each with a hash of its own, and compressed badly.
Fix: Lay that shuffle out by item: cut only frequent or missing descriptions into shares, and put columns that repeat together side by side. The scan that counted the lines now also finds the frequent descriptions. Whole items make tasks less even, so invoices are counted by a sort, which takes less memory than the distinct count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1386 -> 852 s, shuffle 6.27 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.80 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 509 -> 454 MB; at 6 GB of input CPU 6248 -> 4661 s, shuffle 38.86 -> 26.20 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 10.78 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 2835 -> 2050 MB; with hot keys, at 1 GB of input CPU 1355 -> 988 s, shuffle 6.27 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.82 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 510 -> 454 MB.

@@ -17,6 +17,10 @@ LINE_COLUMNS = ("invoice", "stock_code", "description", "quantity", "invoice_dat
 CANCELLATION_PREFIX = "C"
 SERVICE_CODE_RULE = "service_codes"
 
+# Spark stores a row's texts behind its numbers. In this order, the customer, time, number and country that
+# an invoice's lines share lie side by side, as do a product's code and name, so each repeat compresses as one.
+SHUFFLE_ORDER = ("invoice", "country", "stock_code", "description", "price", "quantity", "customer_id", "invoice_date")
+
 # What the audit needs to know about a screened line.
 OUTCOME_COLUMNS = ("removed_by", "is_undescribed", "is_guest", "lacks_id")
 
@@ -52,6 +56,11 @@ def sale_lines(lines: DataFrame, service_codes: DataFrame) -> DataFrame:
     return sold.join(service_codes, "stock_code", "left_anti").select(*lines.columns)
 
 
+def in_shuffle_order(lines: DataFrame) -> DataFrame:
+    """The same lines with their columns in :data:`SHUFFLE_ORDER`, after any others that they have."""
+    return lines.select(*lines.drop(*SHUFFLE_ORDER).columns, *SHUFFLE_ORDER)
+
+
 def merge_copies(
     lines: DataFrame,
     rows: int,

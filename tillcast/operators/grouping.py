@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import ColumnOrName
+from tillcast.functions.numeric import total
 from tillcast.operators.joins import PIECES_PER_PARTITION
 from tillcast.session import checkpoint
 
@@ -36,14 +37,24 @@ def gather(frame: DataFrame, rows: int, *keys: ColumnOrName) -> DataFrame:
     return frame.repartition(partitions_for(frame.sparkSession, rows), *keys)
 
 
+def _frequent_among(counts: DataFrame, rows: int) -> list:
+    piece = rows / (PIECES_PER_PARTITION * partitions_for(counts.sparkSession, rows))
+    return [row.value for row in counts.where(F.col("count") > piece).collect() if row.value is not None]
+
+
 def frequent_values(frame: DataFrame, rows: int, key: Column) -> list:
     """The values of ``key`` that hold too many of the ``rows`` rows to be gathered whole.
 
     Each would fill more than one piece of a task, so there are only a few of them per task.
     """
-    piece = rows / (PIECES_PER_PARTITION * partitions_for(frame.sparkSession, rows))
-    counts = frame.groupBy(key.alias("value")).count()
-    return [row.value for row in counts.where(F.col("count") > piece).collect() if row.value is not None]
+    return _frequent_among(frame.groupBy(key.alias("value")).count(), rows)
+
+
+def rows_and_frequent_values(frame: DataFrame, key: Column) -> tuple[int, list]:
+    """The number of rows and the :func:`frequent_values` from one scan, for a frame that was not counted yet."""
+    counts = checkpoint(frame.groupBy(key.alias("value")).count())
+    rows = counts.agg(total("count")).first()[0]
+    return rows, _frequent_among(counts, rows)
 
 
 def aggregate_by_each(

@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import DAY_NAMES, day_of, month_label, month_start
 from tillcast.functions.numeric import or_zero, percent, total
 from tillcast.functions.text import trim_space
-from tillcast.operators.cleaning import CANCELLATION_PREFIX, merge_copies
+from tillcast.operators.cleaning import CANCELLATION_PREFIX, in_shuffle_order, merge_copies
 from tillcast.operators.daily_demand import fill_missing_days, trailing_mean
 from tillcast.operators.distributions import describe, value_counts
-from tillcast.operators.grouping import aggregate_by_each, gather
+from tillcast.operators.grouping import aggregate_by_each, gather, rows_and_frequent_values
 from tillcast.operators.kpis import ALL
 from tillcast.operators.ranking import top_k
 from tillcast.session import checkpoint
@@ -27,7 +27,7 @@ ORDINARY_QUANTITY, BINS = 50, 50
 
 BEST_SELLERS = 10
 
-# An item's invoices are counted in this many separate shares, so that a best seller is spread over as many tasks.
+# A best seller's invoices are counted in this many separate shares, so that it is spread over as many tasks.
 INVOICE_SHARES = 64
 
 # Outliers lie more than this many interquartile ranges outside the middle half.
@@ -116,17 +116,24 @@ def quality_flags(lines: DataFrame) -> DataFrame:
 def flags_and_best_sellers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """:func:`quality_flags` and :func:`best_sellers` from one scan, by counting the flags item by item.
 
-    The lines are shuffled once. An invoice falls into one share only, so the shares' distinct counts add up.
+    The lines are shuffled once. Those of an item travel together, so they compress well and add up to one row.
+    Only lines without a description, or with one that a count shows to be frequent, are cut into shares.
+    An invoice falls into one share only, so the shares' distinct counts add up.
     """
+    rows, frequent = rows_and_frequent_values(lines, F.col("description"))
+    is_crowded = F.col("description").isNull() | F.col("description").isin(frequent)
     share = F.hash(trim_space("stock_code"), F.pmod(F.hash(trim_space("invoice")), INVOICE_SHARES))
-    shared = lines.withColumn("share", share)
-    gathered = gather(shared, lines.count(), "description", "share")
+    shared = in_shuffle_order(lines.withColumn("share", F.when(is_crowded, share).otherwise(0)))
+    gathered = gather(shared, rows, "description", "share")
     counted = gathered.groupBy(shared.columns).agg(F.count("*").alias("copies"))
-    item = F.when(_is_valid(), trim_space("stock_code")).alias("item")
+    itemised = counted.withColumn("item", F.when(_is_valid(), trim_space("stock_code")))
+    keys = ["item", "description", "share"]
+    # An invoice counts with its first line of an item. This sort takes less memory than a distinct count.
+    on_invoice = Window.partitionBy(trim_space("invoice"), *keys).orderBy("invoice_date")
+    numbered = itemised.withColumn("line_no", F.row_number().over(on_invoice))
+    invoices = F.count(F.when(F.col("line_no") == 1, F.col("invoice"))).alias("invoices")
     units = F.sum(F.when(_is_valid(), F.col("quantity") * F.col("copies"))).alias("units")
-    invoices = F.count_distinct(trim_space("invoice")).alias("invoices")
-    keys = [item, "description", "share"]
-    shares = counted.groupBy(keys).agg(units, invoices, *_flag_counts())
+    shares = numbered.groupBy(keys).agg(units, invoices, *_flag_counts())
     sums = (F.sum(name).alias(name) for name in shares.columns[len(keys) :])
     items = checkpoint(shares.groupBy(F.col("item").alias("stock_code"), "description").agg(*sums))
     flags = items.drop("stock_code", "description", "units", "invoices")
