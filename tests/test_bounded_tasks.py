@@ -194,3 +194,14 @@ def test_flags_and_best_sellers_are_alike_whether_or_not_an_item_is_cut(spark, o
     flags, best_sellers = profiling.flags_and_best_sellers(lines)
     assert_same_rows(flags, profiling.quality_flags(lines))
     assert_same_rows(best_sellers, profiling.best_sellers(profiling.valid_lines(lines)))
+
+
+def test_the_report_counts_active_days_without_shuffling_product_days_again(spark, capsys):
+    times = [datetime(2011, 1, 3, 10), datetime(2011, 1, 3, 11), datetime(2011, 1, 4), None]
+    lines = [line(invoice_date=time) for time in times * 2] + [line(stock_code=code) for code in (" A1", None)]
+    lines.append(line(stock_code="B2", invoice_date=None))
+    _, activity, _ = profiling.counts_in_one_pass(profiling.valid_lines(frame(spark, lines, schemas.INVOICE_LINES)))
+    activity.explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\)", capsys.readouterr().out)
+    assert [keys.count("#") for keys in shuffles] == [1, 1]
+    assert_same_rows(activity, [(0, 1), (2, 1)])

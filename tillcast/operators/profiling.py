@@ -148,7 +148,7 @@ def counts_in_one_pass(valid: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
         F.sum("quantity").alias("units"),
         F.count("*").alias("line_count"),
     )
-    activity = active_day_counts(product_days.withColumnRenamed("sale_date", "invoice_date"))
+    activity = active_day_counts(product_days, days=F.count("sale_date"))
     return volume_by_day(product_days), activity, quantities.select("value", F.col("line_count").alias("rows"))
 
 
@@ -285,10 +285,15 @@ def monthly_volume(volume: DataFrame) -> DataFrame:
     return _volume_by(_dated(volume), month_start("sale_date").alias("month_start"))
 
 
-def active_day_counts(valid: DataFrame) -> DataFrame:
-    """How many products sold on each number of days. Those with undated lines only sold on none."""
+def active_day_counts(valid: DataFrame, days: Column | None = None) -> DataFrame:
+    """How many products sold on each number of days. Those with undated lines only sold on none.
+
+    ``days`` is the aggregate that counts a product's days. The default, a distinct count over its lines,
+    takes a shuffle that rows with one product-day each can do without.
+    """
+    counted = F.count_distinct(day_of("invoice_date")) if days is None else days
     products = valid.where(F.col("stock_code").isNotNull()).groupBy("stock_code")
-    return value_counts(products.agg(F.count_distinct(day_of("invoice_date")).alias("days")), "days")
+    return value_counts(products.agg(counted.alias("days")), "days")
 
 
 def product_activity(counts: DataFrame) -> DataFrame:
