@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, demand_rows, frame, line, query, rows_of, table_rows, write_tables
-from tillcast.operators import cleaning, grouping, product_sales, profiling, series, uploads
+from tillcast.operators import cleaning, grouping, product_sales, profiling, series, uploads, validation
 from tillcast.plans import customers, demand, demand_sql, exploration, inventory, ledger, retraining, revenue
 from tillcast.plans.inputs import read_demand, read_ledger
 from tillcast.settings import ALL_PRODUCTS, TRAINING_CUTOFF
@@ -139,6 +139,15 @@ def test_names_are_not_joined_to_every_day_before_the_shuffle(spark, tiny, capsy
     assert "Join" not in capsys.readouterr().out
 
 
+def test_daily_demand_is_checked_and_stored_from_one_shuffle_of_its_days(spark, plans_of, monkeypatch):
+    monkeypatch.setattr(validation, "require_sound_demand", lambda dense: validation.demand_faults(dense).explain())
+    caches = set(spark.sparkContext._jsc.getPersistentRDDs())
+    plans = plans_of(demand.prepare_daily_demand).split("== Physical Plan ==")
+    checked, stored = (plan.split("InMemoryTableScan")[0] for plan in plans if "offset#" in plan)
+    assert not re.search("Exchange (hash|range)partitioning", checked + stored)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= caches
+
+
 def test_the_report_counts_copies_and_invoices_after_one_shuffle(plans_of):
     plans = plans_of(exploration.sales_exploration_report).split("== Physical Plan ==")
     (items,) = (plan for plan in plans if "copies#" in plan)

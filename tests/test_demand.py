@@ -48,6 +48,21 @@ def test_days_without_sales_are_zero(spark, tmp_path, out):
     assert [audit["final_rows"] for audit in json_records(f"{out}/cleaning_audit")] == [4]
 
 
+def test_copies_and_incomplete_lines_add_no_demand(spark, tmp_path):
+    first, second = date(2011, 1, 3), date(2011, 1, 4)
+    lines = [
+        line(invoice=None, description=None, quantity=4),
+        line(description="CUP", invoice_date=None),
+        line(stock_code=None, invoice_date=datetime(2011, 1, 9)),
+        line(stock_code="B2", invoice_date=None),
+        line(stock_code=" ", description=None, quantity=None, invoice_date=datetime(2011, 1, 4)),
+        (None,) * 8,
+    ]
+    grid = demand.prepare_daily_demand(spark, write_tables(tmp_path, invoice_lines=lines * 2, service_codes=[]))
+    blank = [(day, "", "UNKNOWN PRODUCT", 0) for day in (first, second)]
+    assert_same_rows(grid, [(first, "A1", "CUP", 4), (second, "A1", "CUP", 0), *blank])
+
+
 def test_calendar_can_be_cut_and_extended(spark, tmp_path):
     lines = [line(quantity=day, invoice_date=datetime(2011, 1, day)) for day in (1, 3)]
     data_dir = write_tables(tmp_path, invoice_lines=lines, service_codes=[])

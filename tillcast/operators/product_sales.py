@@ -1,9 +1,11 @@
 """From clean sales to each product's zero-filled daily demand, its name and its sales history."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tillcast.functions.text import normalise_code
 from tillcast.operators import cleaning
 from tillcast.operators.daily_demand import PRODUCT_DAY, daily_totals, date_range, fill_missing_days
 from tillcast.operators.grouping import aggregate_by_each, frequent_values, partitions_for
-from tillcast.session import shuffle_partitions
+from tillcast.session import cached, shuffle_partitions
 from tillcast.settings import MIN_ACTIVE_DAYS
 from tillcast.sources.tables import literal_table
 
@@ -74,7 +76,7 @@ def _names(products: ProductSales) -> DataFrame:
     return cleaning.most_used_descriptions(products.variants).withColumnRenamed("usual_description", "description")
 
 
-def _zero_filled(products: ProductSales, span: tuple[Column, Column]) -> DataFrame:
+def _zero_filled(products: ProductSales, span: tuple[Column, Column], keep: ExitStack | None = None) -> DataFrame:
     """The sparse totals are cut into ranges of products, so the dense table comes out sorted without a shuffle.
 
     A product's name travels once, in an undated row that sorts before its days.
@@ -85,18 +87,24 @@ def _zero_filled(products: ProductSales, span: tuple[Column, Column]) -> DataFra
     in_order = Window.partitionBy("stock_code").orderBy("demand_date")
     name = F.first("description").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     sold = ranged.select("demand_date", "stock_code", name.alias("description"), "demand").dropna(subset=PRODUCT_DAY)
+    if keep is not None:
+        # Unlike a checkpoint, a cache keeps the ranges and their order.
+        sold = keep.enter_context(cached(sold, StorageLevel.DISK_ONLY))
     return fill_missing_days(sold, ["stock_code"], "demand_date", ["demand"], span)
 
 
-def dense_demand(products: ProductSales, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+def dense_demand(
+    products: ProductSales, first_day: date | None = None, last_day: date | None = None, keep: ExitStack | None = None
+) -> DataFrame:
     """Every product sold within a period on each of its days, zero where it did not sell.
 
-    The period runs from the first sale to the last, unless its limits are given.
+    The period runs from the first sale to the last, unless its limits are given. For a result that is used more
+    than once, give ``keep``: the days with sales are then shuffled once, and stay on disk until it is closed.
     """
     day = F.col("demand_date")
     sold = products.days.where(day.between(first_day or day, last_day or day))
     first, last = date_range(sold, day)
-    return _zero_filled(products._replace(days=sold), (F.lit(first_day or first), F.lit(last_day or last)))
+    return _zero_filled(products._replace(days=sold), (F.lit(first_day or first), F.lit(last_day or last)), keep)
 
 
 def requested_demand(sales: DataFrame, stock_codes: Sequence[str], has_copies: bool = False) -> DataFrame:

@@ -1,6 +1,7 @@
 """Building, checking, splitting and restating the daily demand table."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date
 from functools import reduce
 
@@ -50,16 +51,17 @@ def prepare_daily_demand(
     """
     outputs = OutputFolder.at(spark, output_dir)
     products, audit = product_sales.clean_and_add_up(*read_ledger(spark, data_dir))
-    demand = product_sales.dense_demand(products, first_day, last_day)
-    validation.require_sound_demand(demand)
     histories = product_sales.eligibility(products, min_active_days)
     best_first = histories.orderBy(F.desc("eligible"), F.desc("total_demand"), "stock_code")
-    stored, *_ = concurrently(
-        spark,
-        lambda: outputs.write_table("daily_demand", demand),
-        lambda: outputs.write_csv("product_eligibility", best_first),
-        lambda: outputs.write_json("cleaning_audit", audit),
-    )
+    with ExitStack() as until_stored:
+        demand = product_sales.dense_demand(products, first_day, last_day, keep=until_stored)
+        validation.require_sound_demand(demand)
+        stored, *_ = concurrently(
+            spark,
+            lambda: outputs.write_table("daily_demand", demand),
+            lambda: outputs.write_csv("product_eligibility", best_first),
+            lambda: outputs.write_json("cleaning_audit", audit),
+        )
     return stored
 
 
