@@ -108,6 +108,11 @@ def test_lines_meet_by_product_before_they_are_added_up_by_day(plans_of):
     assert "Exchange hashpartitioning(coalesce(stock_code" in plans_of(dense_demand)
 
 
+def test_values_that_repeat_together_are_shuffled_side_by_side(plans_of):
+    plans = plans_of(dense_demand)
+    assert re.search(r"AS invoice#\d+, country#", plans) and re.search(r"customer_id#\d+L, invoice_date#\d+\]", plans)
+
+
 @pytest.mark.parametrize("products", [1, 12, 200])
 def test_product_days_are_added_up_without_a_second_shuffle(tmp_path, plans_of, products):
     lines = [line(invoice=str(n), stock_code=f"A{n % products}") for n in range(200)]

@@ -65,7 +65,8 @@ def clean_and_add_up(lines: DataFrame, service_codes: DataFrame) -> tuple[Produc
     # A task gets whole product-days and adds them up itself: a product's year, or a single day of a best seller.
     best_sellers, day = frequent_values(lines, rows, normalise_code("stock_code")), day_of("invoice_date")
     period = F.when(F.col("stock_code").isin(best_sellers), day).otherwise(F.trunc(day, "year"))
-    screened = cleaning.screen_lines(lines, rows, service_codes, owner="stock_code", period=period, keep_keys=True)
+    arranged = cleaning.in_shuffle_order(lines)
+    screened = cleaning.screen_lines(arranged, rows, service_codes, owner="stock_code", period=period, keep_keys=True)
     # Removed lines lose their code, so they count towards the audit alone.
     coded = cleaning.with_outcomes(screened).withColumn("stock_code", F.when(cleaning.is_kept(), F.col("stock_code")))
     products, (outcomes,) = _in_one_pass(coded, cleaning.OUTCOME_COLUMNS, within=cleaning.GATHERING_KEYS)
